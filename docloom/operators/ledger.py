@@ -97,7 +97,8 @@ def entries(settled: DataFrame) -> DataFrame:
         )
         for side, delta in (("from", -moved), ("to", moved))
     ]
-    return settled.select("transfer_id", "created_at", "committed", F.inline(F.array(*sides)))
+    to_self = F.col("from_account").eqNullSafe(F.col("to_account")).alias("to_self")
+    return settled.select("transfer_id", "created_at", "committed", to_self, F.inline(F.array(*sides)))
 
 
 def with_balances(booked: DataFrame) -> DataFrame:

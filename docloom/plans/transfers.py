@@ -141,7 +141,8 @@ def transfer_serial_settlement(spark: SparkSession, data_dir: str, *, out_dir: s
         draft.replace("accounts", ledger.post(ledger.open_books(accounts), settled))
         ledger.check_conserved(accounts, draft.read("accounts"))
     booked = ledger.with_balances(ledger.entries(settled).where("committed OR NOT is_credit"))
-    return booked.where("NOT is_credit").selectExpr("transfer_id", "committed", "balance_after AS payer_balance")
+    balance = F.when(F.col("to_self"), F.col("balance_before")).otherwise(F.col("balance_after"))
+    return booked.where("NOT is_credit").select("transfer_id", "committed", balance.alias("payer_balance"))
 
 
 def transfer_daily_settlement(
