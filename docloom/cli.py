@@ -14,9 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docloom import plans
 from docloom.functions.embedding import TextModel
+from docloom.functions.onnx_model import OnnxModel
 from docloom.plans import backups, restores
 from docloom.session import build_session
 
+
+def _text_model(name: str) -> TextModel:
+    return pkgutil.resolve_name(name) if ":" in name else OnnxModel(name)
+
+
 # How the text of an option becomes a value of the parameter's type.
 _READERS = {
     str: {"type": str},
@@ -26,7 +32,7 @@ _READERS = {
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     Sequence[str]: {"nargs": "*"},
-    TextModel: {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"},
+    TextModel: {"type": _text_model, "metavar": "ONNX_FOLDER|MODULE:NAME"},
 }
 
 # Jobs that report failures as rows instead of raising, and the rows that make the command end with an error.

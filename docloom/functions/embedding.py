@@ -19,18 +19,20 @@ TextModel = Callable[[Sequence[str]], np.ndarray]
 MAX_TEXT_BYTES = 4000
 
 
+def distinct_words(text: str) -> list[str]:
+    """A text without letters or digits is its own single word, so that it still gets a direction."""
+    return sorted(set(re.findall(r"[^\W_]+", text.lower()))) or [text]
+
+
+def sign_vectors(words: Sequence[str]) -> np.ndarray:
+    """For each word a fixed random vector of 1 and -1, read from the bits of its hash."""
+    digests = b"".join(hashlib.blake2b(word.encode(), digest_size=DIMENSIONS // 8).digest() for word in words)
+    return np.unpackbits(np.frombuffer(digests, np.uint8)).view(np.int8).reshape(-1, DIMENSIONS) * 2 - 1
+
+
 def word_hash_model(texts: Sequence[str]) -> np.ndarray:
-    """A stand-in that needs no model file: the sum of one fixed random sign vector per distinct word.
-
-    Texts are close when they share words. It knows nothing of meaning.
-    """
-    vectors = np.empty((len(texts), DIMENSIONS))
-    for row, text in enumerate(texts):
-        words = set(re.findall(r"[^\W_]+", text.lower())) or {text}
-        digests = b"".join(hashlib.blake2b(word.encode(), digest_size=DIMENSIONS // 8).digest() for word in words)
-        ones = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, DIMENSIONS).sum(axis=0, dtype=np.int32)
-        vectors[row] = 2 * ones - len(words)
-    return vectors
+    """A stand-in that needs no model file. Texts are close when they share words; it knows nothing of meaning."""
+    return np.array([sign_vectors(distinct_words(text)).sum(axis=0, dtype=np.int32) for text in texts])
 
 
 def is_embeddable(text: Column, max_bytes: int = MAX_TEXT_BYTES) -> Column:

@@ -84,7 +84,7 @@ def merge_patch(document: Column, patch: Column) -> Column:
 
 def quoted(text: Column) -> Column:
     """Text as a JSON string; null stays null."""
-    return F.to_json(text.cast("variant"))
+    return F.when(text.isNotNull(), F.btrim(F.to_json(F.array(text)), F.lit("[]")))
 
 
 def object_text(fields: Mapping[str, Column]) -> Column:

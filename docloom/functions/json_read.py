@@ -11,7 +11,6 @@ _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER_TOKEN = r"-?[0-9][0-9.eE+-]*+"
 _NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _UTC_TIME = r"^((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)Z\z"
-_END_MARK = "end of line"
 
 
 def parse(text: Column | str) -> Column:
@@ -19,16 +18,6 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(text)
 
 
-def parse_line(text: Column) -> Column:
-    """Untrusted text as a variant; null unless it is exactly one JSON value.
-
-    Spark's parser stops after the first value and ignores what follows it. Parsing the text as the first element of
-    an array that must end in a known mark makes it read to the end.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return F.when(F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK, at(wrapped, "$[0]"))
-
-
 def parse_as_written(text: Column | str) -> Column:
     """Like ``parse``, but each number becomes a string with its original spelling, such as ``1.50`` or ``1e3``."""
     up_to_next_number = rf'\G((?:{_STRING_TOKEN}|[^"0-9-]++)*+)({_NUMBER_TOKEN})'
@@ -55,11 +44,9 @@ def null_or_missing(value: Column, path: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; SQL null for a missing value."""
-    by_first_character = F.expr(
-        """map('{', 'object', '[', 'array', '"', 'string', '0', 'number', 't', 'boolean', 'n', 'null')"""
-    )
-    first = F.translate(F.substring(F.to_json(value), 1, 1), "-123456789f", "0000000000t")
-    return F.try_element_at(by_first_character, first)
+    names = F.expr("map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null')")
+    named = F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
+    return F.when(value.isNotNull(), F.coalesce(named, F.lit("number")))
 
 
 def members(value: Column, path: str = "$") -> Column:
@@ -111,8 +98,8 @@ def lenient_text(value: Column, path: str, max_bytes: int) -> Column:
     return F.when(json_type(found).isin("string", "number", "boolean") & (F.octet_length(text) <= max_bytes), text)
 
 
-def same_value(left: Column, right: Column) -> Column:
-    """Whether two variants are equal as JSON; two missing values are equal.
+def same_value(one: Column, other: Column) -> Column:
+    """Whether two texts, each ``to_json`` of a variant, are equal as JSON; two missing values are equal.
 
     A variant prints with sorted members and uniform escapes, so equal values nearly always print alike. The
     exception is a number written with an exponent, which is held as a double and prints as ``100.0`` or ``1.0E-9``.
@@ -121,21 +108,29 @@ def same_value(left: Column, right: Column) -> Column:
     printed_double = r"[0-9](\.0|E-?[0-9]+)([,\]}]|\z)"
     token = F.lit(rf'{_STRING_TOKEN}|{_NUMBER_TOKEN}|[^"0-9-]++')
 
-    def same_token(one: Column, other: Column) -> Column:
-        same_number = one.try_cast("double") == other.try_cast("double")
-        return (one == other) | (same_number & (one.rlike(printed_double) | other.rlike(printed_double)))
+    def same_token(left: Column, right: Column) -> Column:
+        same_number = left.try_cast("double") == right.try_cast("double")
+        return (left == right) | (same_number & (left.rlike(printed_double) | right.rlike(printed_double)))
 
-    one, other = F.to_json(left), F.to_json(right)
     agreements = F.zip_with(F.regexp_extract_all(one, token, 0), F.regexp_extract_all(other, token, 0), same_token)
     by_token = F.forall(agreements, lambda agrees: agrees).eqNullSafe(True)
     return one.eqNullSafe(other) | (F.concat_ws(",", one, other).rlike(printed_double) & by_token)
 
 
-def nodes(document: Column, enter_arrays: bool = True) -> Column:
-    """Every value inside an object, at any depth, as an array of ``(path, is_member, value)``.
+def _depth(text: Column) -> Column:
+    def follow(state: Column, bracket: Column) -> Column:
+        level = state[0] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
+        return F.array(level, F.greatest(level, state[1]))
+
+    brackets = F.regexp_extract_all(F.regexp_replace(text, _STRING_TOKEN, ""), F.lit(r"[\[\]{}]"), 0)
+    return F.aggregate(brackets, F.lit([0, 0]), follow)[1]
+
+
+def nodes(text: Column, enter_arrays: bool = True) -> Column:
+    """Every value inside the text of an object, at any depth, as an array of ``(path, is_member, value)``.
 
-    A path joins member names with dots and adds ``[]`` for an array element. The walk opens one level per step. A
-    document has no more levels than opening brackets, so each row gets as many steps as it can need.
+    A path joins member names with dots and adds ``[]`` for an array element. The walk opens one level per step,
+    and each row takes as many steps as it has levels.
     """
 
     def node(path: Column, value: Column, is_member: bool = True) -> Column:
@@ -156,11 +151,12 @@ def nodes(document: Column, enter_arrays: bool = True) -> Column:
         return F.struct(F.concat(walk.above, walk.level).alias("above"), deeper.alias("level"))
 
     node_list = "array<struct<path: string, is_member: boolean, value: variant>>"
-    start = F.struct(F.array(), in_object(F.lit(""), document)).cast(f"struct<above: {node_list}, level: {node_list}>")
-    steps = F.array_repeat(F.lit(0), F.regexp_count(F.to_json(document), F.lit(r"(?<=[:,\[])[\[{]")))
+    top = in_object(F.lit(""), parse(text))
+    start = F.struct(F.array(), top).cast(f"struct<above: {node_list}, level: {node_list}>")
+    steps = F.array_repeat(F.lit(0), _depth(text) - 1)
     return F.aggregate(steps, start, open_level, lambda walk: F.concat(walk.above, walk.level))
 
 
-def member_paths(document: Column, enter_arrays: bool = True) -> Column:
+def member_paths(text: Column, enter_arrays: bool = True) -> Column:
     """The path of every member at any depth, spelled as in ``nodes``."""
-    return F.filter(nodes(document, enter_arrays), lambda node: node.is_member).path
+    return F.filter(nodes(text, enter_arrays), lambda node: node.is_member).path

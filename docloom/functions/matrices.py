@@ -12,11 +12,23 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
 
 
-def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long vectors without nulls as a matrix of unit rows."""
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long vectors without nulls as a matrix."""
     column = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     values = column.flatten().to_numpy(zero_copy_only=False)
-    return unit_rows(values.reshape(len(column), len(values) // max(len(column), 1)))
+    return values.reshape(len(column), len(values) // max(len(column), 1))
+
+
+def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return unit_rows(as_matrix(vectors))
+
+
+def sums_by_label(labels: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct labels, and for each the sum of the matrix rows that have it."""
+    order = np.argsort(labels, kind="stable")
+    distinct, starts = np.unique(labels[order], return_index=True)
+    sums = [matrix[rows].sum(axis=0) for rows in np.split(order, starts)[1:]]
+    return distinct, np.reshape(sums, (len(distinct), matrix.shape[1]))
 
 
 def vector_column(matrix: np.ndarray) -> pa.ListArray:

@@ -9,4 +9,5 @@ def terms(text: Column | str) -> Column:
 
     There is no stemming, stop list or accent folding, and apostrophes and hyphens split a word.
     """
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    # Naming a-z first spares most characters the slower look-up of their Unicode category.
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{N}]++"), 0)

@@ -12,7 +12,7 @@ def moment(value: datetime) -> Column:
     """A time as a literal. One that has a zone is converted to UTC first."""
     if value.tzinfo is not None:
         value = value.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def utc_now() -> Column:

@@ -1,6 +1,6 @@
 """Document-store rules for typed values: object ids, id lists, list matches and patterns."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,13 @@ def split_list(text: Column) -> Column:
     return F.coalesce(F.split(text, ","), F.array())
 
 
+def is_among(expression: str, values: Collection[int | str]) -> Column:
+    """``isin`` for a long list, which is handed to Spark at once instead of value by value."""
+    escaped = {ord("\\"): "\\\\", ord("'"): "\\'"}
+    literals = (f"'{value.translate(escaped)}'" if isinstance(value, str) else str(value) for value in values)
+    return F.expr(f"{expression} IN ({', '.join(literals)})") if values else F.lit(False)
+
+
 def shared_values(array: Column, wanted: Sequence) -> Column:
     """The distinct wanted values that the array has, in order."""
     return F.sort_array(F.array_intersect(array, F.lit(list(wanted))))

@@ -2,9 +2,13 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docloom.functions.matrices import unit_matrix
+
 DIMENSIONS = 384
 _FLAT_ARRAY = r"""^\s*+\[[^\[\]"']*+\]\s*+\z"""
 
@@ -20,14 +24,9 @@ def vector_text(vector: Column) -> Column:
     return F.regexp_replace(F.to_json(vector), '"[^"]*"', "null")
 
 
-def largest_magnitude(vector: Column) -> Column:
-    """The largest absolute element; NaN if any element is NaN."""
-    return F.greatest(F.array_max(vector), -F.array_min(vector)).cast("double")
-
-
 def verdict(vector: Column, dimensions: int = DIMENSIONS) -> Column:
     """``ok`` if cosine search can use the vector, else ``missing``, ``wrong_length``, ``bad_value`` or ``zero``."""
-    largest = largest_magnitude(vector)
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     # Looking for a value that is absent gives null rather than false exactly when an element is null.
     has_null = F.array_contains(vector, math.inf).isNull()
     return (
@@ -48,14 +47,14 @@ def norm(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value))
 
 
-def dot(left: Column, right: Column) -> Column:
-    products = F.zip_with(left, right, lambda one, other: one.cast("double") * other)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def cosine(left: Column, right: Column) -> Column:
+    """The cosine similarity of two usable vectors. NumPy is several times faster here than Spark's array lambdas."""
 
+    @F.arrow_udf("double")
+    def row_cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(np.einsum("ij,ij->i", unit_matrix(ones), unit_matrix(others)))
 
-def divided(vector: Column, divisor: Column) -> Column:
-    """Each element divided by a number that is worked out once, not once per element."""
-    return F.zip_with(vector, F.array_repeat(divisor, F.size(vector)), F.try_divide)
+    return row_cosines(left, right)
 
 
 def fingerprint(vector: Column) -> Column:

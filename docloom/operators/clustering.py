@@ -1,33 +1,32 @@
 """Spherical k-means: centres of length 1 that maximise the mean cosine similarity of vectors to their nearest."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.functions.matrices import unit_matrix, unit_rows, vector_column
-from docloom.functions.vectors import divided, largest_magnitude
+from docloom.functions.matrices import sums_by_label, unit_matrix, unit_rows
+from docloom.operators.matrix_sums import sum_matrix
 
-# Training ends when one more step would raise the mean similarity by less than this.
-TOLERANCE = 0.005
+# Training ends when moving the centres raises the mean similarity by less than this.
+TOLERANCE = 0.002
 _SAMPLE_STEPS = 10
 _ROWS_PER_PRODUCT = 1024
 
 
-def sample_directions(vectors: DataFrame, size: int) -> np.ndarray:
-    """At most ``size`` unit vectors of distinct directions, the same in every run.
+def count_distinct(vectors: DataFrame) -> int:
+    """About how many different vectors there are."""
+    return vectors.agg(F.approx_count_distinct(F.xxhash64("vector"))).first()[0]
+
 
-    Sampling directions rather than rows keeps a vector with very many copies from filling the sample.
+def sample_distinct(vectors: DataFrame, size: int, distinct: int) -> np.ndarray:
+    """At most ``size`` of the about ``distinct`` different vectors, at length 1 and the same in every run.
+
+    Drawing by value rather than by row keeps a vector with very many copies from filling the sample.
     """
-    vector = F.col("vector")
-    direction = F.xxhash64(divided(vector, largest_magnitude(vector) / 1000.5).cast("array<int>"))
-    drawn = vectors.select("vector", (direction / 2.0**64 + 0.5).alias("draw"))
-    (directions,) = drawn.agg(F.approx_count_distinct("draw")).first()
-    lucky = drawn.where(F.col("draw") <= 1.5 * size / max(directions, 1))
-    sample = lucky.groupBy("draw").agg(F.min(vector).alias("vector")).orderBy("draw").limit(size)
-    return unit_matrix(sample.toArrow()["vector"])
+    draw = F.xxhash64("vector") / 2.0**64 + 0.5
+    lucky = vectors.select("vector").where(draw <= 1.5 * size / max(distinct, 1)).distinct()
+    return unit_matrix(lucky.orderBy(draw).limit(size).toArrow()["vector"])
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -36,16 +35,8 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(part @ centres.T).round(9).argmax(axis=1) for part in parts])
 
 
-def _cell_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre, the sum of its points with their number as a last element."""
-    sums = np.zeros((len(centres), centres.shape[1] + 1))
-    np.add.at(sums, nearest_centres(points, centres), np.hstack([points, np.ones((len(points), 1))]))
-    return sums
-
-
 def _moved(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    means = unit_rows(sums[:, :-1])
-    return np.where(means.any(axis=1, keepdims=True), means, centres)
+    return np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
 
 
 def seed_centres(sample: np.ndarray, cells: int) -> np.ndarray:
@@ -56,41 +47,23 @@ def seed_centres(sample: np.ndarray, cells: int) -> np.ndarray:
         distance = np.clip(1 - sample @ sample[chosen[-1]], 0, distance)
     centres = sample[chosen]
     for _ in range(_SAMPLE_STEPS):
-        centres = _moved(centres, _cell_sums(sample, centres))
+        used, sums = sums_by_label(nearest_centres(sample, centres), sample)
+        centres[used] = _moved(centres[used], sums)
     return centres
 
 
-def _total_cell_sums(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """``_cell_sums`` over a whole table. Each task emits one sum per cell, and Spark adds those up."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = _cell_sums(shared.value[:0], shared.value)
-        for batch in batches:
-            sums += _cell_sums(unit_matrix(batch["vector"]), shared.value)
-        used = np.flatnonzero(sums[:, -1])
-        yield pa.record_batch({"cell": used, "sums": vector_column(sums[used])})
-
-    totals = (
-        vectors.select("vector")
-        .mapInArrow(partial_sums, "cell bigint, sums array<double>")
-        .select("cell", F.posexplode("sums").alias("element", "value"))
-        .groupBy("cell", "element")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    shared.unpersist()
-    sums = np.zeros((len(centres), centres.shape[1] + 1))
-    sums[totals["cell"].to_numpy(), totals["element"].to_numpy()] = totals["value"].to_numpy()
-    return sums
+def _cell_sums(batch: pa.RecordBatch, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per cell, the sum of its points with their number as a last element."""
+    points = unit_matrix(batch["vector"])
+    return sums_by_label(nearest_centres(points, centres), np.hstack([points, np.ones((len(points), 1))]))
 
 
 def refine_centres(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Take k-means steps over all vectors until the next one is measured to gain less than ``TOLERANCE``."""
-    kept, kept_similarity = centres, -np.inf
+    """Take k-means steps over all vectors until one gains less than ``TOLERANCE``."""
+    cells, dimensions = centres.shape
     while True:
-        sums = _total_cell_sums(vectors, centres)
-        similarity = np.sum(sums[:, :-1] * centres) / sums[:, -1].sum()
-        if similarity - kept_similarity < TOLERANCE:
-            return kept
-        kept, kept_similarity, centres = centres, similarity, _moved(centres, sums)
+        totals = sum_matrix(vectors.select("vector"), _cell_sums, centres, (cells, dimensions + 1))
+        sums, count = totals[:, :-1], totals[:, -1].sum()
+        before, centres = centres, _moved(centres, sums)
+        if np.sum(sums * (centres - before)) / count < TOLERANCE:
+            return centres

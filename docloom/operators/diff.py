@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.functions import json_read
@@ -20,19 +20,24 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
     operation = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
     is_update = operation == "update"
     difference = F.struct(
-        F.map_filter(now, lambda name, value: ~json_read.same_value(was[name], value)).alias("updated"),
+        F.map_filter(now, lambda name, text: ~json_read.same_value(was[name], text)).alias("updated"),
         F.sort_array(F.array_except(F.map_keys(was), F.map_keys(now))).alias("removed"),
     )
+    new_values = F.transform_values("difference.updated", lambda _, text: json_read.parse(text))
+
+    def member_texts(document: Column) -> Column:
+        members = json_read.members(json_read.parse(F.when(is_update, document)))
+        return F.transform_values(members, lambda _, value: F.to_json(value))
+
     return (
         pairs.where(~before.eqNullSafe(after))
-        .withColumn("was", json_read.members(json_read.parse(F.when(is_update, before))))
-        .withColumn("now", json_read.members(json_read.parse(F.when(is_update, after))))
+        .withColumns({"was": member_texts(before), "now": member_texts(after)})
         .transform(with_computed, "difference", difference)
         .where(~is_update | (F.size("difference.updated") + F.size("difference.removed") > 0))
         .select(
             *key,
             operation.alias("operation_type"),
-            F.to_json("difference.updated").alias("updated_fields"),
+            F.to_json(new_values).alias("updated_fields"),
             F.col("difference.removed").alias("removed_fields"),
             F.when(before.isNull(), after).alias("full_document"),
             before.alias("full_document_before_change"),

@@ -12,13 +12,26 @@ from pyspark.sql import functions as F
 from docloom.functions import json_read
 from docloom.operators.stages import with_computed
 
+_END_MARK = "end of line"
+
+
+def with_untrusted(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add the column ``text`` parsed as a variant; null unless it is exactly one JSON value.
+
+    Spark's parser stops after the first value and ignores what follows it. Parsing the text as the first element of
+    an array that must end in a known mark makes it read to the end.
+    """
+    wrapped = json_read.parse(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
+    return rows.withColumn(name, wrapped).withColumn(name, F.when(is_whole, json_read.at(F.col(name), "$[0]")))
+
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Add ``document_id``, and for a line that has none its ``fault``: ``malformed`` or ``no_id``."""
     parsed = F.col("_parsed")
     fault = F.when(json_read.members(parsed).isNull(), "malformed").otherwise("no_id")
     return (
-        lines.withColumn("_parsed", json_read.parse_line(F.col("doc")))
+        with_untrusted(lines, "_parsed", "doc")
         .transform(with_computed, "document_id", json_read.string_only(parsed, "$._id"))
         .withColumn("fault", F.when(F.col("document_id").isNull(), fault))
         .drop("_parsed")

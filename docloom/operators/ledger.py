@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.functions.times import plus_seconds
+from docloom.operators.funds import MONEY, by_payer, with_available
 from docloom.operators.lookup import attach
 from docloom.operators.ordered import OrderedGroups, sum_of
-from docloom.operators.settlement import MONEY, Spendable, covered_transfers
+from docloom.operators.settlement import Spendable, covered_transfers
 from docloom.session import materialize
 
 # How long a request waits for its decision.
@@ -37,38 +38,31 @@ def objection() -> Column:
 
 
 def with_accounts(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Transfers with ``transfer_id`` and, prefixed ``from_`` and ``to_``, the account's owner, balance and ``found``."""
-    result = transfers.withColumnRenamed("_id", "transfer_id")
+    """Transfers with each side's ``owner``, ``balance`` and ``found``, prefixed ``from_`` and ``to_``."""
     for side in ("from", "to"):
         party = accounts.selectExpr("_id", f"owner {side}_owner", f"balance {side}_balance", f"true {side}_found")
-        result = attach(result, party, f"{side}_account", "_id")
-    return result
+        transfers = attach(transfers, party, f"{side}_account", "_id")
+    return transfers
 
 
-def settle(transfers: DataFrame, accounts: DataFrame, spendable: Spendable = Spendable.NEXT_BATCH) -> DataFrame:
-    """Every transfer with its ``objection``, its ``approval`` and whether it is ``committed``.
-
-    ``from_balance`` and ``to_balance`` are the opening balances, null only for an unknown account.
-    """
-    openings = [
-        F.when(F.col(f"{side}_found"), F.zeroifnull(f"{side}_balance")).alias(f"{side}_balance")
-        for side in ("from", "to")
-    ]
-    screened = materialize(
-        with_accounts(transfers, accounts).select(
-            *("transfer_id", "created_at", "amount", "from_account", "to_account"),
-            *openings,
-            objection().alias("objection"),
-            approval().alias("approval"),
-        )
+def _screened(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add ``objection``, ``approval``, both opening balances, and the ``claim`` of a transfer that lacks only funds."""
+    sides = ("from", "to")
+    openings = {f"{side}_balance": F.when(F.col(f"{side}_found"), F.zeroifnull(f"{side}_balance")) for side in sides}
+    claim = F.when(F.col("objection").isNull() & (F.col("approval") == "approved"), F.col("amount"))
+    return (
+        with_accounts(transfers, accounts)
+        .withColumns({**openings, "objection": objection(), "approval": approval()})
+        .withColumn("claim", claim)
+        .drop("decision", "decided_at", "note", "from_owner", "from_found", "to_owner", "to_found")
     )
-    covered = covered_transfers(screened.where("objection IS NULL AND approval = 'approved'"), spendable)
-    return screened.join(covered.withColumn("committed", F.lit(True)), "transfer_id", "left").fillna(False, "committed")
 
 
-def outcomes(settled: DataFrame) -> DataFrame:
-    """Add to a settled batch what the payer had ``available`` for each transfer, and its ``outcome``."""
-    spent = sum_of(F.when(F.col("committed"), F.col("amount")))
+def settle_batch(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every transfer with what its payer had ``available``, its ``outcome`` and whether it is ``committed``.
+
+    Money received cannot be spent within the batch.
+    """
     outcome = (
         F.when(F.col("objection").isNotNull(), F.col("objection"))
         .when(F.col("available") < F.col("amount"), "insufficient_funds")
@@ -76,13 +70,15 @@ def outcomes(settled: DataFrame) -> DataFrame:
         .when(F.col("approval") == "denied", "not_approved")
         .otherwise("committed")
     )
-    return (
-        OrderedGroups.of(materialize(settled), ["from_account"], ["created_at", "transfer_id"])
-        .with_earlier(spent=spent)
-        .result()
-        .withColumn("available", (F.col("from_balance") - F.col("spent")).cast(MONEY))
-        .withColumn("outcome", outcome)
-    )
+    funded = with_available(by_payer(transfers).transform(lambda rows: _screened(rows, accounts)))
+    return funded.withColumns({"outcome": outcome, "committed": outcome == "committed"})
+
+
+def settle_with_credits(transfers: DataFrame, accounts: DataFrame, spendable: Spendable) -> DataFrame:
+    """Every transfer with whether it is ``committed``, when money received can be spent."""
+    screened = materialize(_screened(transfers, accounts))
+    covered = covered_transfers(screened.where("claim IS NOT NULL"), spendable)
+    return screened.join(covered.withColumn("committed", F.lit(True)), "transfer_id", "left").fillna(False, "committed")
 
 
 def entries(settled: DataFrame) -> DataFrame:
@@ -103,7 +99,7 @@ def entries(settled: DataFrame) -> DataFrame:
 
 def with_balances(booked: DataFrame) -> DataFrame:
     """Entries with ``balance_before`` and ``balance_after``, in time order with a debit before its credit."""
-    accounts = OrderedGroups.of(materialize(booked), ["account_id"], ["created_at", "transfer_id", "is_credit"])
+    accounts = OrderedGroups.of(booked, ["account_id"], ["created_at", "transfer_id", "is_credit"])
     before = F.col("opening") + F.col("moved")
     return (
         accounts.with_earlier(moved=sum_of(F.col("delta")))

@@ -6,8 +6,18 @@ from pyspark.sql import functions as F
 from docloom.functions import json_read
 from docloom.functions.json_edit import object_text, quoted
 from docloom.functions.times import epoch_seconds, from_epoch_seconds
+from docloom.operators.documents import with_untrusted
 from docloom.operators.stages import with_computed
 
+# What a message says about its change outside the value, so that it can be counted and routed without being parsed.
+HEADERS = {
+    "change_id": "bigint",
+    "operation_type": "string",
+    "document_id": "string",
+    "cluster_time": "timestamp_ntz",
+    "payload_bytes": "bigint",
+}
+
 
 def payload_bytes() -> Column:
     """The size of the documents that a change carries."""
@@ -18,8 +28,7 @@ def payload_bytes() -> Column:
 def to_messages(changes: DataFrame) -> DataFrame:
     """One message per change, keyed by document.
 
-    The stored JSON texts are embedded character for character, and members without a value are left out. The headers
-    carry what the value has no place for: the event's id, its exact time and its payload size.
+    The stored JSON texts are embedded character for character, and members without a value are left out.
     """
     key = object_text({"_id": quoted(F.col("document_id"))})
     description = object_text({"updatedFields": F.col("updated_fields"), "removedFields": F.to_json("removed_fields")})
@@ -36,40 +45,45 @@ def to_messages(changes: DataFrame) -> DataFrame:
             "clusterTime": epoch_seconds(F.col("cluster_time")).cast("string"),
         }
     )
-    facts = {"change_id": F.col("change_id"), "cluster_time": F.col("cluster_time"), "payload_bytes": payload_bytes()}
-    headers = F.map_from_arrays(F.lit(list(facts)), F.array(*(fact.cast("string") for fact in facts.values())))
-    return changes.select(key.alias("key"), value.alias("value"), headers.alias("headers"))
+    headers = F.map_from_arrays(F.lit(list(HEADERS)), F.array(*(F.col(name).cast("string") for name in HEADERS)))
+    sized = changes.withColumn("payload_bytes", payload_bytes())
+    return sized.select(key.alias("key"), value.alias("value"), headers.alias("headers"))
+
+
+def _header(name: str) -> Column:
+    return F.col("headers")[name].try_cast(HEADERS[name])
+
+
+def with_headers(messages: DataFrame) -> DataFrame:
+    """Messages with each of ``HEADERS`` as a typed column."""
+    return messages.withColumns({name: _header(name) for name in HEADERS})
 
 
 def from_messages(messages: DataFrame) -> DataFrame:
     """Add the columns of the change that a message carries, its documents as variants, and whether it is ``readable``.
 
-    A message from a producer that sends no headers has no ``change_id``, and its time is in whole seconds.
+    The time of a message without headers is in whole seconds.
     """
     body, key = F.col("_body"), F.col("_key")
 
-    def header(name: str, kind: str) -> Column:
-        return F.col("headers")[name].try_cast(kind)
-
     def document(path: str) -> Column:
         return F.when(~json_read.null_or_missing(body, path), json_read.at(body, path))
 
     operation = json_read.string_only(body, "$.operationType")
     sent_time = from_epoch_seconds(json_read.number_only(body, "$.clusterTime"))
     return (
-        messages.transform(with_computed, "_key", json_read.parse_line(F.col("key")))
-        .transform(with_computed, "_body", json_read.parse_line(F.col("value")))
+        messages.transform(with_untrusted, "_key", "key")
+        .transform(with_untrusted, "_body", "value")
+        .transform(with_computed, "readable", json_read.members(key).isNotNull() & operation.isNotNull())
         .select(
             *messages.columns,
-            (json_read.members(key).isNotNull() & operation.isNotNull()).alias("readable"),
-            header("change_id", "bigint").alias("change_id"),
+            "readable",
             operation.alias("operation_type"),
             json_read.string_only(key, "$._id").alias("document_id"),
             document("$.fullDocument").alias("full_document"),
             document("$.fullDocumentBeforeChange").alias("full_document_before_change"),
             document("$.updateDescription.updatedFields").alias("updated_fields"),
             F.try_variant_get(body, "$.updateDescription.removedFields", "array<string>").alias("removed_fields"),
-            F.coalesce(header("cluster_time", "timestamp_ntz"), sent_time).alias("cluster_time"),
-            header("payload_bytes", "bigint").alias("payload_bytes"),
+            F.coalesce(_header("cluster_time"), sent_time).alias("cluster_time"),
         )
     )

@@ -5,6 +5,7 @@ Results have ``query_id``, ``item_id``, ``score`` and ``rank``. Scores are matri
 passes on only each query's ``k`` best, so pairs never become rows.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docloom.functions.matrices import unit_matrix
+from docloom.functions.values import is_among
 from docloom.operators.ordered import best_scores
+from docloom.session import materialize
 
-# Up to this many queries (12 MB at 384 dimensions) are sent to every task; more are joined in tiles.
-MAX_BROADCAST = 4096
+# Up to this many queries (3 MB at 384 dimensions) are sent to every task; more are joined in tiles.
+MAX_BROADCAST = 1024
 # The most items, and the most queries, that a tile is meant to hold.
 TILE_ROWS = 8192
 _QUERIES_PER_PRODUCT = 256
@@ -44,26 +47,45 @@ def _best_pairs(items: pa.Table, queries: pa.Table, k: int) -> pa.Table:
 
 
 def exact_nearest(items: DataFrame, queries: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST) -> DataFrame:
-    """The true ``k`` nearest items of each query. For a small batch of queries the items are read once, unshuffled."""
-    items, queries = items.select("item_id", "vector"), queries.select("query_id", "vector")
-    batch = queries.limit(max_broadcast + 1).toArrow()
+    """The true ``k`` nearest items of each query."""
+    in_one_cell = items.withColumn("cell_id", F.lit(0)), queries.withColumn("cells", F.lit([0]))
+    return nearest_within_cells(*in_one_cell, k, max_broadcast)
+
+
+def nearest_within_cells(items: DataFrame, queries: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST) -> DataFrame:
+    """Each query's ``k`` nearest among the items whose ``cell_id`` is in its array ``cells``.
+
+    A small batch of queries is sent to the items, which are read once and not shuffled. A larger one goes in tiles.
+    """
+    batch = queries.select("query_id", "vector", "cells").limit(max_broadcast + 1).toArrow()
     if len(batch) > max_broadcast:
-        return nearest_within_cells(items.withColumn("cell_id", F.lit(0)), queries.withColumn("cell_id", F.lit(0)), k)
-    shared = items.sparkSession.sparkContext.broadcast(batch)
+        return nearest_in_tiles(items, queries, k)
+    askers = defaultdict(list)
+    for row, cells in enumerate(batch["cells"].to_pylist()):
+        for cell in cells:
+            askers[cell].append(row)
+    shared = items.sparkSession.sparkContext.broadcast((batch.drop_columns("cells"), askers))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            yield from _best_pairs(pa.table(part), shared.value, k).to_batches()
+    def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, rows_by_cell = shared.value
+        for part in parts:
+            cell_ids = part["cell_id"].to_numpy()
+            for cell in np.unique(cell_ids):
+                in_cell = pa.table(part.filter(cell_ids == cell))
+                yield from _best_pairs(in_cell, asked.take(rows_by_cell[cell]), k).to_batches()
 
-    return best_scores(items.mapInArrow(scan, _pair_schema(items, queries)), "query_id", "item_id", k)
+    probed = items.where(is_among("cell_id", askers)).select("cell_id", "item_id", "vector")
+    pairs = probed.mapInArrow(scan, _pair_schema(items, queries))
+    return best_scores(pairs, "query_id", "item_id", k)
 
 
-def nearest_within_cells(items: DataFrame, queries: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Each query's ``k`` nearest among the items that share a ``cell_id`` with one of its rows.
+def nearest_in_tiles(items: DataFrame, queries: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """``nearest_within_cells`` for any number of queries.
 
     A cell is cut into a grid of tiles by how many items and queries it has, so no task gets more than a tile
-    however crowded the cell is. Both inputs are read twice.
+    however crowded the cell is.
     """
+    queries = materialize(queries.select("query_id", "vector", "cells")).withColumn("cell_id", F.explode("cells"))
 
     def cuts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell_id").agg(F.ceil(F.count("*") / tile_rows).alias(name))

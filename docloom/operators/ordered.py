@@ -12,9 +12,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docloom.functions.values import is_among
 from docloom.session import materialize, task_rows
 
 SLICE = "_slice"
+# Slices land on tasks by hash, so they are cut finer than the limit to even out when several meet.
+_SLICES_PER_LIMIT = 4
 
 
 class Total(NamedTuple):
@@ -62,8 +65,8 @@ class OrderedGroups:
         whole = rows.withColumn(SLICE, F.lit(None).cast("int"))
         if not large:
             return cls(whole, keys, order, is_sliced=False)
-        is_large = F.expr(f"{group} IN ({', '.join(map(str, large))})")
-        slices = min(partitions, math.ceil(sum(large.values()) / limit))
+        is_large = is_among(group, large)
+        slices = min(partitions, math.ceil(_SLICES_PER_LIMIT * sum(large.values()) / limit))
         cut = rows.where(is_large).repartitionByRange(slices, *keys, *order).withColumn(SLICE, F.spark_partition_id())
         # Range bounds come from a sample, so the cut is stored: every later step must see the same slices.
         return cls(whole.where(~is_large).unionByName(materialize(cut)), keys, order, is_sliced=True)

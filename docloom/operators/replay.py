@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docloom.functions import exact_json, json_read
 from docloom.operators.ordered import SLICE, OrderedGroups, max_of, sum_of
+from docloom.session import materialize
 
 DOCUMENT = ("document_id",)
 _EDITS = "array<struct<member: string, change_id: bigint, value: string>>"
@@ -175,7 +176,7 @@ def member_history(documents: DataFrame, changes: DataFrame, member: str) -> Dat
         return differing.withColumns({"closes": existed, "opens": exists, "value": new})
 
     numbered = (
-        OrderedGroups.of(_member_steps(documents, changes, member), DOCUMENT, ["change_id"])
+        OrderedGroups.of(materialize(_member_steps(documents, changes, member)), DOCUMENT, ["change_id"])
         .with_earlier(
             previous=max_of(F.struct("change_id", "exists")),
             last_write=max_of(F.when(F.col("writes"), F.struct("change_id", "written"))),

@@ -1,12 +1,11 @@
-"""Deciding which approved transfers are covered by funds, with the result of running them one at a time.
+"""Deciding which approved transfers are covered when money received can be spent, as if they ran one at a time.
 
 Whether a transfer is covered depends on which earlier ones were, so this is no running sum. It is solved in passes
 over the open legs: the debit and the credit of every transfer that is still undecided.
 
 * An *account pass* walks all accounts in parallel. Each keeps a lower and an upper bound on its balance, which
   differ by the credits it may or may not get. A debit within the lower bound commits and one above the upper bound
-  fails. A large account is walked in slices, each starting from bounds on the slices before it. Where credits cannot
-  be spent and no account is large, one such pass decides everything.
+  fails. A large account is walked in slices, each starting from bounds on the slices before it.
 * A *front pass* runs the earliest open legs, at most ``task_rows`` of them, in one task. Nothing open precedes them,
   so it decides them all. It finishes a small remainder, and gets through long chains of transfers that each wait for
   the one before, where an account pass would advance by a single step.
@@ -23,17 +22,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docloom.operators.funds import MONEY
 from docloom.operators.ordered import SLICE, OrderedGroups, sum_of, with_position
 from docloom.session import materialize, task_rows
 
-MONEY = "decimal(28,2)"
 _VERDICTS = "transfer_id string, covered boolean"
 
 
 class Spendable(Enum):
     """When a payee can spend what it receives. The value is the order of the legs that brings this about."""
 
-    NEXT_BATCH = ("created_at", "transfer_id")
     NEXT_DAY = ("day", "is_credit", "created_at", "transfer_id")
     AT_ONCE = ("created_at", "transfer_id", "is_credit")
 
@@ -45,11 +43,7 @@ def covered_transfers(approved: DataFrame, spendable: Spendable) -> DataFrame:
     both sides: ``from_account``, ``from_balance``, ``to_account`` and ``to_balance``.
     """
     limit = task_rows(approved.sparkSession)
-    has_credits = spendable is not Spendable.NEXT_BATCH
-    legs = OrderedGroups.of(_legs(approved, has_credits), ["account"], spendable.value)
-    if not has_credits and not legs.is_sliced:
-        return _account_pass(legs).where("covered").select("transfer_id")
-
+    legs = OrderedGroups.of(_legs(approved), ["account"], spendable.value)
     passes, take_front, remaining = [], False, approved.count()
     while True:
         verdicts = materialize(_front_pass(legs, limit) if take_front else _account_pass(legs))
@@ -60,10 +54,10 @@ def covered_transfers(approved: DataFrame, spendable: Spendable) -> DataFrame:
             return reduce(DataFrame.union, passes).where("covered").select("transfer_id")
         legs = _without_decided(legs, verdicts)
         stalled = not take_front and 2 * decided < limit
-        take_front = has_credits and (2 * remaining <= limit or stalled)
+        take_front = 2 * remaining <= limit or stalled
 
 
-def _legs(approved: DataFrame, has_credits: bool) -> DataFrame:
+def _legs(approved: DataFrame) -> DataFrame:
     """``settled`` is the account's balance before the leg, counting only transfers that are already decided."""
     sides = [
         F.struct(
@@ -71,7 +65,7 @@ def _legs(approved: DataFrame, has_credits: bool) -> DataFrame:
             F.lit(side == "to").alias("is_credit"),
             F.zeroifnull(f"{side}_balance").cast(MONEY).alias("settled"),
         )
-        for side in (("from", "to") if has_credits else ("from",))
+        for side in ("from", "to")
     ]
     day = F.col("created_at").cast("date").alias("day")
     return approved.select("transfer_id", "created_at", day, "amount", F.inline(F.array(*sides)))
@@ -118,8 +112,8 @@ def _walk_accounts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _front_pass(legs: OrderedGroups, limit: int) -> DataFrame:
     front = with_position(legs.result(), legs.order).where(F.col("position") <= limit)
-    in_order = front.repartition(1).sortWithinPartitions("position")
-    return in_order.select("transfer_id", "account", "is_credit", "amount", "settled").mapInPandas(_run_front, _VERDICTS)
+    columns = ["transfer_id", "account", "is_credit", "amount", "settled"]
+    return front.repartition(1).sortWithinPartitions("position").select(columns).mapInPandas(_run_front, _VERDICTS)
 
 
 def _run_front(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

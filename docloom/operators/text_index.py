@@ -22,12 +22,12 @@ def field_texts(documents: DataFrame, fields: Sequence[str], key: str = "_id") -
 
 
 def dynamic_texts(documents: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The same rows from every string, at any depth, of parsed documents, except their ``_id``.
+    """The same rows from every string, at any depth, of JSON documents, except their ``_id``.
 
     ``field`` is a struct of the ``scope`` columns and the string's ``path``.
     """
     return (
-        documents.select(*scope, "document_id", F.inline(json_read.nodes(F.col("body"))))
+        documents.select(*scope, "document_id", F.inline(json_read.nodes(F.col("doc"))))
         .withColumn("text", json_read.string_only(F.col("value")))
         .where("text IS NOT NULL AND path <> '_id'")
         .groupBy(*scope, "document_id", "path")
@@ -53,6 +53,13 @@ def postings_of(texts: DataFrame) -> DataFrame:
     )
 
 
+def presence_of(texts: DataFrame) -> DataFrame:
+    """Postings that count each term once per text. They cost half as much and do for all but ranking."""
+    distinct = with_computed(texts, "terms", F.array_distinct(terms("text")))
+    listed = distinct.select("field", "doc_id", F.size("terms").alias("field_length"), F.posexplode("terms"))
+    return listed.selectExpr("field", "doc_id", "field_length", "col term", "1 term_frequency", "pos = 0 is_first")
+
+
 @dataclass(frozen=True)
 class TextIndex:
     """The tables of an index.
@@ -70,9 +77,11 @@ class TextIndex:
     @classmethod
     def over(cls, postings: DataFrame) -> "TextIndex":
         """The index of the given postings. It can be searched without being stored."""
-        occurrences = F.sum("term_frequency").alias("occurrences")
-        dictionary = postings.groupBy(*ENTRY).agg(F.count("*").alias("document_frequency"), occurrences)
-        fields = postings.groupBy("field").agg(F.count_if("is_first").alias("documents"), occurrences)
+        dictionary = postings.groupBy(*ENTRY).agg(
+            F.count("*").alias("document_frequency"), F.sum("term_frequency").alias("occurrences")
+        )
+        texts = postings.where("is_first").groupBy("field")
+        fields = texts.agg(F.count("*").alias("documents"), F.sum("field_length").alias("occurrences"))
         return cls(postings, dictionary, fields)
 
     @classmethod

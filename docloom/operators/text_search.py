@@ -1,19 +1,23 @@
 """Answering a batch of text searches by joining their terms with an index.
 
-A search is a row of ``request_id``, ``field``, ``text`` and ``match_all``. The side with the search terms is small
-as a rule, and Spark broadcasts it when it measures so; the postings are then filtered where they lie.
+A search is a row of ``request_id``, ``field``, ``text`` and ``match_all``. Only the postings of the search
+terms are ever shuffled, unless the batch itself is too large to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.functions.text import terms
+from docloom.functions.values import is_among
 from docloom.operators.lookup import attach
 from docloom.operators.ordered import best_scores
 from docloom.operators.text_index import ENTRY, TextIndex
+from docloom.session import materialize
 
 MAX_EDITS = 2
 BM25_SATURATION, BM25_LENGTH_WEIGHT = 1.2, 0.75
+# Up to this many different terms become a filter on the scan of the postings.
+MAX_FILTER_TERMS = 1000
 
 
 def query_terms(searches: DataFrame) -> DataFrame:
@@ -70,20 +74,35 @@ def _matches(hits: DataFrame, matched_terms: Column, *figures: Column) -> DataFr
     return counted.where("matched_terms >= needed").drop("needed")
 
 
+def _is_wanted(wanted: DataFrame) -> Column:
+    """A cheap test that every wanted ``term`` passes. As a list of values it lets Parquet skip all other postings."""
+    listed = wanted.select("term").distinct().limit(MAX_FILTER_TERMS + 1).toArrow()["term"].to_pylist()
+    return is_among("term", listed) if len(listed) <= MAX_FILTER_TERMS else F.lit(True)
+
+
 def search(index: TextIndex, searches: DataFrame, max_edits: int = 0) -> DataFrame:
     """Every matching ``request_id`` and ``doc_id``, with the number of distinct query terms that matched."""
-    wanted = query_terms(searches)
-    if not max_edits:
-        return _matches(index.postings.join(wanted.withColumnRenamed("query_term", "term"), ENTRY), F.count("*"))
-    hits = index.postings.join(expand(wanted, index.dictionary, max_edits), ENTRY)
-    return _matches(hits, F.count_distinct("query_term"))
+    if max_edits:
+        wanted = materialize(expand(query_terms(searches), index.dictionary, max_edits))
+        matched_terms = F.count_distinct("query_term")
+    else:
+        wanted = query_terms(searches).withColumnRenamed("query_term", "term")
+        matched_terms = F.count("*")
+    return _matches(index.postings.where(_is_wanted(wanted)).join(wanted, ENTRY), matched_terms)
+
+
+def narrowed(postings: DataFrame, searches: DataFrame) -> TextIndex:
+    """An index that is right for these searches only, from one pass over postings that are not stored."""
+    wanted = query_terms(searches).selectExpr("field", "query_term AS term", "true AS is_wanted").distinct()
+    return TextIndex.over(materialize(postings.join(wanted, ENTRY, "left").where("is_wanted OR is_first")))
 
 
 def ranked_search(index: TextIndex, searches: DataFrame, k: int) -> DataFrame:
     """The ``k`` best matches of each search by BM25, with ``score`` and ``rank``."""
     documents, holding = F.col("documents"), F.col("document_frequency")
     wanted = query_terms(searches).withColumnRenamed("query_term", "term")
-    known = wanted.join(index.dictionary.drop("occurrences"), ENTRY)
+    is_wanted = _is_wanted(wanted)
+    known = wanted.join(index.dictionary.where(is_wanted).drop("occurrences"), ENTRY)
     weighted = attach(known, index.fields, "field", "field", "inner").select(
         *wanted.columns,
         F.log1p((documents - holding + 0.5) / (holding + 0.5)).alias("rarity"),
@@ -92,4 +111,5 @@ def ranked_search(index: TextIndex, searches: DataFrame, k: int) -> DataFrame:
     frequency, relative_length = F.col("term_frequency"), F.col("field_length") / F.col("mean_length")
     damping = BM25_SATURATION * (1 - BM25_LENGTH_WEIGHT + BM25_LENGTH_WEIGHT * relative_length)
     score = F.sum(F.col("rarity") * (BM25_SATURATION + 1) * frequency / (frequency + damping)).alias("score")
-    return best_scores(_matches(index.postings.join(weighted, ENTRY), F.count("*"), score), "request_id", "doc_id", k)
+    hits = index.postings.where(is_wanted).join(weighted, ENTRY)
+    return best_scores(_matches(hits, F.count("*"), score), "request_id", "doc_id", k)

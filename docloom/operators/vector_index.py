@@ -1,6 +1,7 @@
 """A stored index for approximate cosine search: vectors are grouped in cells, and a query reads only the nearest."""
 
 import math
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,9 +14,9 @@ from docloom.functions.matrices import unit_matrix, vector_column
 from docloom.functions.vectors import DIMENSIONS, fingerprint
 from docloom.operators import clustering
 from docloom.operators.lookup import attach, ordered_list
-from docloom.operators.nearest import exact_nearest, nearest_within_cells
+from docloom.operators.nearest import exact_nearest, nearest_in_tiles, nearest_within_cells
 from docloom.operators.ordered import top_per_group
-from docloom.session import materialize
+from docloom.session import materialize, side_by_side
 from docloom.sources.store import Draft, Store, Version
 
 # The centres are sent to every task and the sample is held in one place, so both have a fixed largest size.
@@ -31,7 +32,7 @@ _TRIAL_QUERIES, _TRIAL_NEIGHBOURS = 128, 10
 class VectorIndex:
     """``vectors`` has ``item_id``, ``vector``, ``cell_id`` and the ``similarity`` to that cell's centre.
 
-    ``probes`` is the number of cells that a search reads by default.
+    ``probes`` is the number of cells in which stored vectors were measured to find their neighbours.
     """
 
     vectors: DataFrame
@@ -46,22 +47,28 @@ class VectorIndex:
         return cls(version.read(f"{name}.vectors"), unit_matrix(cells["centre"]), cells["size"].to_numpy(), probes)
 
     def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
-        """Like ``exact_nearest``, within each query's nearest cells. More are read if those hold fewer than ``k``."""
+        """Like ``exact_nearest``, within each query's ``probes`` nearest cells.
+
+        New vectors are harder to place than stored ones, so the default is at least the root of the number of cells.
+        """
+        default = max(self.probes, math.isqrt(len(self.centres)))
+        return nearest_within_cells(self.vectors, self.with_cells(queries, k, probes or default), k)
+
+    def with_cells(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
+        """Queries with their ``probes`` nearest ``cells``, or more where those hold fewer than ``k`` vectors."""
         shared = queries.sparkSession.sparkContext.broadcast((self.centres, self.sizes))
-        at_least = probes or self.probes
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             centres, sizes = shared.value
             for batch in batches:
                 cells = [
-                    order[: max(at_least, np.searchsorted(np.cumsum(sizes[order]), k) + 1)].astype(np.int32)
+                    order[: max(probes, np.searchsorted(np.cumsum(sizes[order]), k) + 1)].astype(np.int32)
                     for order in _cell_orders(unit_matrix(batch["vector"]), centres)
                 ]
                 yield batch.append_column("cells", pa.array(cells, pa.list_(pa.int32())))
 
         asked = queries.select("query_id", "vector")
-        routed = materialize(asked.mapInArrow(route, f"{asked.schema.toDDL()}, cells array<int>"))
-        return nearest_within_cells(self.vectors, routed.withColumn("cell_id", F.explode("cells")), k)
+        return asked.mapInArrow(route, f"{asked.schema.toDDL()}, cells array<int>")
 
 
 def _cell_orders(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
@@ -73,29 +80,39 @@ def _cell_orders(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray
 def build_vector_index(
     draft: Draft, name: str, items: DataFrame, cells: int | None = None, dimensions: int = DIMENSIONS
 ) -> VectorIndex:
-    """Learn at most ``cells`` centres, by default the square root of the number of items, and store the index."""
-    if cells is None:
-        cells = min(MAX_CELLS, math.isqrt(items.count()) + 1)
-    if not 1 <= cells <= MAX_CELLS:
+    """Learn at most ``cells`` centres, by default the root of the number of distinct vectors, and store the index."""
+    if cells is not None and not 1 <= cells <= MAX_CELLS:
         raise ValueError(f"cells must lie between 1 and {MAX_CELLS}")
-    sample = clustering.sample_directions(items, min(MAX_SAMPLE, SAMPLE_PER_CELL * cells))
+    distinct = clustering.count_distinct(items)
+    cells = cells or min(MAX_CELLS, math.isqrt(distinct) + 1)
+    sample = clustering.sample_distinct(items, min(MAX_SAMPLE, SAMPLE_PER_CELL * cells), distinct)
     centres = np.empty((0, dimensions))
     if len(sample):
         centres = clustering.refine_centres(items, clustering.seed_centres(sample, cells))
 
-    vectors = draft.replace(f"{name}.vectors", _with_cells(items, centres).sortWithinPartitions("cell_id"))
-    counts = dict(vectors.groupBy("cell_id").count().collect())
-    sizes = np.array([counts.get(cell, 0) for cell in range(len(centres))], np.int64)
-    table = {"cell_id": np.arange(len(centres), dtype=np.int32), "centre": vector_column(centres), "size": sizes}
-    draft.replace(f"{name}.centres", draft.spark.createDataFrame(pa.table(table)))
-
-    probes = _probes_needed(vectors, centres, sample[:_TRIAL_QUERIES]) if len(sample) else 0
+    # Storing each cell's vectors together lets a search skip the other cells; a crowded cell is spread over files.
+    by_cell = _assigned(items, centres).hint("rebalance", "cell_id").sortWithinPartitions("cell_id")
+    vectors = draft.replace(f"{name}.vectors", by_cell)
+    steps = (
+        lambda: _store_centres(draft, f"{name}.centres", vectors, centres),
+        lambda: _probes_needed(vectors, centres, sample[:_TRIAL_QUERIES]) if len(sample) else 1,
+    )
+    sizes, probes = side_by_side(draft.spark, operator.call, steps)
     definition = {"dimensions": dimensions, "similarity": "cosine", "cells": len(centres), "probes": probes}
     draft.notes.setdefault("indexes", {})[name] = {"kind": "vector", **definition}
     return VectorIndex(vectors, centres, sizes, probes)
 
 
-def _with_cells(items: DataFrame, centres: np.ndarray) -> DataFrame:
+def _store_centres(draft: Draft, table: str, vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Store the centres with the sizes of their cells, and return those sizes."""
+    counts = dict(vectors.groupBy("cell_id").count().collect())
+    sizes = np.array([counts.get(cell, 0) for cell in range(len(centres))], np.int64)
+    columns = {"cell_id": np.arange(len(centres), dtype=np.int32), "centre": vector_column(centres), "size": sizes}
+    draft.replace(table, draft.spark.createDataFrame(pa.table(columns)).coalesce(1))
+    return sizes
+
+
+def _assigned(items: DataFrame, centres: np.ndarray) -> DataFrame:
     shared = items.sparkSession.sparkContext.broadcast(centres)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,8 +129,7 @@ def _with_cells(items: DataFrame, centres: np.ndarray) -> DataFrame:
 def _probes_needed(vectors: DataFrame, centres: np.ndarray, trials: np.ndarray) -> int:
     """How many cells a search must read to reach ``TARGET_RECALL``, measured by exact searches for stored vectors.
 
-    Data without clusters thus costs speed, not recall. Stored vectors are easier than new ones, so the answer is
-    never less than the square root of the number of cells.
+    Data without clusters thus costs speed, not recall.
     """
     queries = pa.table({"query_id": np.arange(len(trials)), "vector": vector_column(trials)})
     labelled = vectors.select(F.col("cell_id").alias("item_id"), "vector")
@@ -121,8 +137,7 @@ def _probes_needed(vectors: DataFrame, centres: np.ndarray, trials: np.ndarray)
     neighbours = found.where("rank > 1").toArrow()
     places = np.argsort(np.array(list(_cell_orders(trials, centres))), axis=1)
     needed = places[neighbours["query_id"].to_numpy(), neighbours["item_id"].to_numpy()] + 1
-    measured = np.quantile(needed, TARGET_RECALL, method="higher") if len(needed) else 1
-    return max(int(measured), math.isqrt(len(centres)))
+    return int(np.quantile(needed, TARGET_RECALL, method="higher")) if len(needed) else 1
 
 
 def nearest_others(items: DataFrame, k: int, store: Store) -> DataFrame:
@@ -135,7 +150,8 @@ def nearest_others(items: DataFrame, k: int, store: Store) -> DataFrame:
     leading = materialize(top_per_group(keyed, ["copy_of"], ["item_id"], k + 1))
     with store.publish() as draft:
         index = build_vector_index(draft, "neighbours", leading)
-    found = index.search(leading.where("rank = 1").select(F.col("copy_of").alias("query_id"), "vector"), k + 1)
+    queries = leading.where("rank = 1").withColumnRenamed("copy_of", "query_id")
+    found = nearest_in_tiles(index.vectors, index.with_cells(queries, k + 1, index.probes), k + 1)
     lists = found.groupBy("query_id").agg(ordered_list(F.struct("item_id", "score"), "rank").alias("near"))
     others = F.slice(F.filter("near", lambda other: other.item_id != F.col("item_id")), 1, k)
     return (

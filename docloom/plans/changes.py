@@ -1,6 +1,6 @@
 """Jobs that rebuild and audit the order collection from a backup and the change feed since."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.functions import json_read
@@ -85,16 +85,20 @@ def cdc_pre_images(spark: SparkSession, data_dir: str, *, run: str = LATEST_RUN)
 
 def cdc_gap_check(spark: SparkSession, data_dir: str, *, run: str = LATEST_RUN) -> DataFrame:
     """The events that do not fit the state replayed so far, which is the sign that an earlier one was lost."""
-    is_insert, replayed = F.col("operation_type") == "insert", F.col("before")
-    differs = F.col("supplied").isNotNull() & ~json_read.same_value(F.col("supplied"), F.col("body"))
+    is_insert = F.col("operation_type") == "insert"
+    supplied, replayed = F.col("full_document_before_change"), F.col("before")
     problem = (
         F.when(is_insert, F.when(replayed.isNotNull(), "already_present"))
         .when(replayed.isNull(), "not_present")
-        .when(differs, "image_differs")
+        .when(~json_read.same_value(F.col("claimed"), F.col("found")), "image_differs")
     )
+
+    def normalised_if_unlike(image: Column) -> Column:
+        return F.when(supplied != replayed, F.to_json(json_read.parse(image)))
+
     return (
-        with_body(_history(spark, data_dir, run), "before")
-        .withColumn("supplied", json_read.parse("full_document_before_change"))
+        _history(spark, data_dir, run)
+        .withColumns({"claimed": normalised_if_unlike(supplied), "found": normalised_if_unlike(replayed)})
         .transform(with_computed, "problem", problem)
         .where(F.col("problem").isNotNull())
         .select("change_id", F.col("document_id").alias("order_id"), "problem")
@@ -104,19 +108,19 @@ def cdc_gap_check(spark: SparkSession, data_dir: str, *, run: str = LATEST_RUN)
 def cdc_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per member that an update set or removed, with its old and new value as JSON text."""
     updates = of_collection(read_changes(spark, data_dir), SHOP, ORDERS, ["update"]).dropDuplicates(["change_id"])
-    image, new = F.col("image"), F.col("value")
-    old = image[F.col("member")]
+    image, old, new = F.col("image"), F.col("old_value"), F.col("new_value")
     return (
         updates.withColumn("image", json_read.members(json_read.parse("full_document_before_change")))
         .select("change_id", "document_id", "image", F.inline(replay.member_writes()))
+        .withColumns({"old_value": F.to_json(image[F.col("member")]), "new_value": F.to_json("value")})
         .select(
             "change_id",
             F.col("member").alias("field"),
             F.col("document_id").alias("order_id"),
             F.when(new.isNull(), "removed").otherwise("set").alias("action"),
             F.when(image.isNotNull(), ~json_read.same_value(old, new)).alias("changed"),
-            F.to_json(old).alias("old_value"),
-            F.to_json(new).alias("new_value"),
+            old,
+            new,
         )
     )
 

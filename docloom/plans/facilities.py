@@ -90,6 +90,11 @@ def facility_first_plant(
     return _publish(view, rows, locations)
 
 
+def facility_plant_documents(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """One document per facility with all its plants and their codes nested in an array, ordered by plant id."""
+    return _with_plants(read_table(spark, data_dir, "locations"), strict).drop("pieces")
+
+
 def unwind_plant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every id list with its verdict: ``matched``, ``unknown``, ``malformed`` or ``no_list``."""
     locations = read_table(spark, data_dir, "locations")
@@ -113,7 +118,11 @@ def plant_facility_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = (
         link(_facilities(locations), F.transform("pieces", try_object_id), plants.select("plant_id"), "plant_id")
         .groupBy("plant_id")
-        .agg(F.count("*").alias("count"), F.collect_list("facility_id").alias("ids"), F.collect_set("facility").alias("names"))
+        .agg(
+            F.count("*").alias("count"),
+            F.collect_list("facility_id").alias("ids"),
+            F.collect_set("facility").alias("names"),
+        )
     )
     return plants.join(sets, "plant_id", "left").select(
         "plant_id",

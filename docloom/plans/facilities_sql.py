@@ -29,6 +29,13 @@ FIRST_PLANT = f"""{_LINKS}
     LEFT JOIN plants ON plant_id = ids[1]
 """
 
+NESTED_PLANTS = f"""{_LINKS}
+    SELECT facility_id, facility, facility_atlas,
+           coalesce(list(p ORDER BY plant_id) FILTER (plant_id IS NOT NULL), []) AS plants
+    FROM facilities LEFT JOIN links USING (facility_id) LEFT JOIN plants p USING (plant_id)
+    GROUP BY facility_id, facility, facility_atlas
+"""
+
 JUDGED_PIECES = f"""{_LINKS}
     SELECT pieces.*,
            CASE WHEN object_id IS NULL THEN 'malformed' WHEN plant_id IS NULL THEN 'unknown' ELSE 'matched' END

@@ -82,10 +82,10 @@ def json_path_presence(
 
 def document_schema_profile(spark: SparkSession, data_dir: str, *, run: str = LATEST_RUN) -> DataFrame:
     """Every path and JSON type that occurs in each collection, to declare typed schemas from."""
-    documents = with_body(run_documents(spark, data_dir, run))
+    documents = run_documents(spark, data_dir, run)
     # The documents are still partitioned by id, so the first grouping needs no shuffle.
     return (
-        documents.select(*COLLECTION, "document_id", F.inline(json_read.nodes(F.col("body"))))
+        documents.select(*COLLECTION, "document_id", F.inline(json_read.nodes(F.col("doc"))))
         .groupBy(*COLLECTION, "document_id", "path", json_read.json_type(F.col("value")).alias("json_type"))
         .count()
         .groupBy(*COLLECTION, "path", "json_type")

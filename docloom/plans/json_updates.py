@@ -44,7 +44,7 @@ def json_merge_patch(spark: SparkSession, data_dir: str, *, run: str = LATEST_RU
         orders.withColumn("doc", json_edit.merge_patch(F.col("doc"), F.col("patch"))),
         F.col("patch").isNotNull().alias("patched"),
         *order_fields(body, "status", "total", "city"),
-        F.sort_array(json_read.member_paths(body, enter_arrays=False)).alias("paths"),
+        F.sort_array(json_read.member_paths(F.col("doc"), enter_arrays=False)).alias("paths"),
         F.col("doc").alias("document"),
     )
 
@@ -87,7 +87,9 @@ def update_orders_where(
     updated = update_where(with_body(_current_orders(store, data_dir, run)), due, {"doc": F.to_json(raised)})
     stored = store.save(ORDERS, updated.drop("body"))
     log.info("updated %d orders", stored.where("matched").count())
-    return _report(stored, F.col("matched").alias("updated"), *order_fields(body, "total"), F.col("doc").alias("document"))
+    return _report(
+        stored, F.col("matched").alias("updated"), *order_fields(body, "total"), F.col("doc").alias("document")
+    )
 
 
 def update_one_per_customer(
@@ -111,11 +113,11 @@ def reshape_orders(spark: SparkSession, data_dir: str, *, run: str = LATEST_RUN)
         with_body(collection_documents(spark, data_dir, run, SHOP, ORDERS))
         .withColumn("city", F.coalesce(order_field(body, "city"), F.lit("unknown")))
         .transform(with_computed, "body", trimmed)
-        .transform(with_computed, "body", json_edit.set_member(body, ["meta", "delivery", "city"], F.col("city")))
+        .withColumn("document", F.to_json(json_edit.set_member(body, ["meta", "delivery", "city"], F.col("city"))))
         .select(
             F.col("document_id").alias("order_id"),
             "city",
-            F.sort_array(F.array_distinct(json_read.member_paths(body))).alias("paths"),
-            F.to_json(body).alias("document"),
+            F.sort_array(F.array_distinct(json_read.member_paths(F.col("document")))).alias("paths"),
+            "document",
         )
     )

@@ -12,6 +12,7 @@ from docloom.functions.times import moment
 from docloom.operators import rollup
 from docloom.operators.lookup import attach
 from docloom.operators.rollup import DAY, LABELS, OFFER_KEY, OFFER_RANGE, TIME_SPAN, WEIGHTS
+from docloom.operators.stages import patch_fields, sql_stage
 from docloom.sources.store import Store
 from docloom.sources.tables import read_table, stream_table
 from docloom.streaming.offers import keep_offer_summary
@@ -21,6 +22,19 @@ BOUND = datetime(2024, 6, 6)
 # 2^14 registers keep a distinct count within about one percent.
 SKETCH_BITS = 14
 
+# The summary as a statement over the events joined with their offers, for a team that maintains its metrics in SQL.
+SUMMARY_STATEMENT = """
+    WITH devices AS (
+        SELECT struct(offer_id, widget_type, target_country) AS _id, avg(weight) AS weight,
+               min(event_time) AS first_seen, max(event_time) AS last_seen
+        FROM events WHERE event_time >= range_from_time AND event_time < :bound
+        GROUP BY offer_id, widget_type, target_country, ifa
+    )
+    SELECT _id, :bound - INTERVAL 1 DAY AS agg_date, min(first_seen) AS min_time, max(last_seen) AS max_time,
+           sum(weight) AS reach, avg(weight) AS avg_event_weight, max(weight) AS max_event_weight
+    FROM devices GROUP BY _id
+"""
+
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "offer_events"), read_table(spark, data_dir, "offers")
@@ -46,6 +60,19 @@ def offer_summary_own_range(spark: SparkSession, data_dir: str, *, out_dir: str
     return rollup.as_rows(stored).select(*OFFER_KEY, *TIME_SPAN, "events", "devices", *WEIGHTS)
 
 
+def offer_summary_sql(
+    spark: SparkSession, data_dir: str, *, bound: datetime = BOUND, statement: str = SUMMARY_STATEMENT
+) -> DataFrame:
+    """Patch each offer document with the metrics that a caller's SQL statement gives for it.
+
+    The statement reads ``events``, may use ``:bound``, and returns one row per offer ``_id``.
+    """
+    events, offers = _inputs(spark, data_dir)
+    metrics = sql_stage(rollup.with_offer(events, offers), statement, "events", binds={"bound": moment(bound)})
+    patch = {"replacement": F.array(F.struct(*metrics.drop("_id").columns))}
+    return patch_fields(offers.join(metrics, "_id"), patch).select(*offers.columns, *patch)
+
+
 def offer_device_rollup(spark: SparkSession, data_dir: str, *, bound: datetime = BOUND) -> DataFrame:
     """The first level of the summary: the time span and weights of each device under each offer."""
     return rollup.per_device(_matched(spark, data_dir, bound), labels=["offer_group_id"]).drop("weighted_events")

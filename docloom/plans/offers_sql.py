@@ -61,6 +61,12 @@ REFRESHED_SUMMARY = f"""
 
 METRICS = f"SELECT {_KEY}, {_TIME_SPAN}, {_WEIGHTS} FROM ({_devices(_BOUND)}) GROUP BY ALL"
 
+PATCHED_OFFERS = f"""
+    SELECT struct_pack({_KEY}) AS _id, range_from_time, range_to_time,
+           [struct_pack(agg_date, min_time, max_time, reach, avg_event_weight, max_event_weight)] AS replacement
+    FROM ({SUMMARY})
+"""
+
 UNMATCHED_EVENTS = f"""
     SELECT {_KEY},
            CASE WHEN NOT has_offer THEN 'no_offer'

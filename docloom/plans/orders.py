@@ -35,8 +35,11 @@ def enrich_orders_merge(
 
     ``where`` picks the orders to enrich. Old dependencies are replaced whole, so a second run changes nothing.
     """
-    catalog = _catalog(spark, data_dir)
-    return _merge_back(Store(spark, out_dir), data_dir, lambda orders: enrichment.enrich(orders.where(where), **catalog))
+
+    def enrich_chosen(orders: DataFrame) -> DataFrame:
+        return enrichment.enrich(orders.where(where), **_catalog(spark, data_dir))
+
+    return _merge_back(Store(spark, out_dir), data_dir, enrich_chosen)
 
 
 def enrich_new_orders_sql(
@@ -89,7 +92,7 @@ def orders_matching_products(spark: SparkSession, data_dir: str, *, pattern: str
 
 
 def order_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product ids that enrichment would leave empty or fill more than once, and the regions it would leave empty."""
+    """The product ids that enrichment would leave empty or fill more than once, and the regions without a match."""
 
     def counts(table: str, field: str, name: str) -> DataFrame:
         rows = read_table(spark, data_dir, table)
@@ -119,9 +122,9 @@ def dependency_documents(spark: SparkSession, data_dir: str, *, out_dir: str | N
         "warehouses_v1": ("warehouses", "region", "warehouse"),
     }
     products, warehouses = (
-        read_table(spark, data_dir, table).select(
-            F.lit(member).alias("member"), "_id", F.col("value")[code].alias("code"), F.col("value")[label].alias("label")
-        )
+        read_table(spark, data_dir, table)
+        .selectExpr("_id", f"value.{code} AS code", f"value.{label} AS label")
+        .withColumn("member", F.lit(member))
         for member, (table, code, label) in layouts.items()
     )
     entries = materialize(with_position(products.union(warehouses), order=["_id"], keys=["member"]))

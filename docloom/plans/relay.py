@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.functions.shop import ORDERS, SHOP
-from docloom.operators.messages import from_messages
+from docloom.operators.messages import with_headers
 from docloom.operators.ordered import with_position
 from docloom.session import output_folder
 from docloom.sources.change_feed import of_collection, stream_changes
@@ -82,7 +82,7 @@ def cdc_publish_once(
     changes = of_collection(stream_changes(spark, data_dir), db, coll)
     folder, target = _outputs(spark, out_dir, topic)
     wait_for(relay.relay(changes, target, f"{folder}/relay", every, skip_copies=True))
-    sent = from_messages(target.read(spark))
+    sent = with_headers(target.read(spark))
     return sent.selectExpr("change_id", "key AS message_key", "operation_type", "cluster_time")
 
 
@@ -141,7 +141,7 @@ def cdc_fan_out(
         for name in (*consumers, *late_consumers)
     ]
     return (
-        from_messages(reduce(DataFrame.union, held))
+        with_headers(reduce(DataFrame.union, held))
         .groupBy("consumer", "operation_type")
         .agg(
             F.count("*").alias("deliveries"),

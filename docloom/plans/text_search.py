@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.functions.values import has_any, shared_values
-from docloom.operators import text_search
-from docloom.operators.documents import with_body
-from docloom.operators.text_index import ENTRY, TextIndex, build_text_index, dynamic_texts, field_texts, postings_of
+from docloom.operators import text_index, text_search
+from docloom.operators.text_index import ENTRY, TextIndex, build_text_index, field_texts
+from docloom.session import materialize
 from docloom.sources.dumps import COLLECTION, LATEST_RUN, run_documents
 from docloom.sources.store import Store
-from docloom.sources.tables import read_table, stream_table
+from docloom.sources.tables import read_table, small_table, stream_table
 from docloom.streaming.runner import wait_for
 from docloom.streaming.search import keep_text_index
 
@@ -29,7 +29,7 @@ def movie_index(
 ) -> TextIndex:
     if index_dir:
         return TextIndex.load(Store(spark, index_dir).current(), MOVIE_INDEX)
-    return TextIndex.over(postings_of(field_texts(read_table(spark, data_dir, "movies"), fields)))
+    return TextIndex.over(text_index.presence_of(field_texts(read_table(spark, data_dir, "movies"), fields)))
 
 
 def _searches(spark: SparkSession, data_dir: str, fuzzy: bool) -> DataFrame:
@@ -41,15 +41,38 @@ def _searches(spark: SparkSession, data_dir: str, fuzzy: bool) -> DataFrame:
     )
 
 
-def _answer(spark: SparkSession, data_dir: str, index_dir: str | None, *, fuzzy: bool, match_all: bool) -> DataFrame:
-    searches = _searches(spark, data_dir, fuzzy).where(F.col("match_all") == match_all)
+def _matching_movies(searches: DataFrame, data_dir: str, index_dir: str | None, fuzzy: bool) -> DataFrame:
+    spark = searches.sparkSession
     found = text_search.search(movie_index(spark, data_dir, index_dir), searches, text_search.MAX_EDITS if fuzzy else 0)
     movies = read_table(spark, data_dir, "movies").withColumnRenamed("_id", "doc_id")
-    return found.join(movies, "doc_id").selectExpr(
+    return materialize(found).join(movies, "doc_id").selectExpr(
         "request_id", "doc_id AS movie_id", "title", "year", "plot", "matched_terms"
     )
 
 
+def _answer(spark: SparkSession, data_dir: str, index_dir: str | None, *, fuzzy: bool, match_all: bool) -> DataFrame:
+    searches = _searches(spark, data_dir, fuzzy).where(F.col("match_all") == match_all)
+    return _matching_movies(searches, data_dir, index_dir, fuzzy)
+
+
+def search_movies(
+    spark: SparkSession,
+    data_dir: str,
+    query: str,
+    *,
+    field: str = "title",
+    match_all: bool = False,
+    fuzzy: bool = False,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """Answer one search that is given directly rather than stored as a request."""
+    if field not in SEARCHED_FIELDS:
+        raise ValueError(f"field must be one of {SEARCHED_FIELDS}, not {field!r}")
+    schema = "request_id bigint, field string, text string, match_all boolean"
+    search = small_table(spark, [(1, field, query, match_all)], schema)
+    return _matching_movies(search, data_dir, index_dir, fuzzy).drop("request_id")
+
+
 def text_search_any(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
     """Answer the searches in which any term may match."""
     return _answer(spark, data_dir, index_dir, fuzzy=False, match_all=False)
@@ -72,8 +95,13 @@ def text_search_fuzzy_all(spark: SparkSession, data_dir: str, *, index_dir: str
 
 def text_search_ranked(spark: SparkSession, data_dir: str, *, k: int = 10, index_dir: str | None = None) -> DataFrame:
     """The most relevant movies for each search that is not fuzzy, by BM25."""
-    best = text_search.ranked_search(movie_index(spark, data_dir, index_dir), _searches(spark, data_dir, False), k)
-    return best.selectExpr("request_id", "rank", "doc_id AS movie_id", "score")
+    searches = _searches(spark, data_dir, fuzzy=False)
+    if index_dir:
+        index = movie_index(spark, data_dir, index_dir)
+    else:
+        texts = field_texts(read_table(spark, data_dir, "movies"), SEARCHED_FIELDS)
+        index = text_search.narrowed(text_index.postings_of(texts), searches)
+    return text_search.ranked_search(index, searches, k).selectExpr("request_id", "rank", "doc_id AS movie_id", "score")
 
 
 def fuzzy_term_expansion(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
@@ -106,7 +134,7 @@ def dynamic_text_index(
     spark: SparkSession, data_dir: str, *, run: str = LATEST_RUN, index_dir: str | None = None
 ) -> DataFrame:
     """Index every string of every schema-free document, without a mapping, and return the dictionary."""
-    texts = dynamic_texts(with_body(run_documents(spark, data_dir, run)), COLLECTION)
+    texts = text_index.dynamic_texts(run_documents(spark, data_dir, run), COLLECTION)
     with Store(spark, index_dir).publish() as draft:
         index = build_text_index(draft, "all_strings", texts, {"dynamic": True})
     return index.dictionary.select("field.*", "term", "document_frequency", "occurrences")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from docloom.functions.times import seconds_between
 from docloom.operators import ledger
+from docloom.operators.funds import MONEY
 from docloom.operators.ordered import with_position
-from docloom.operators.settlement import MONEY, Spendable
+from docloom.operators.settlement import Spendable
 from docloom.session import materialize
 from docloom.sources.store import Store, Version
 from docloom.sources.tables import read_table, stream_table
@@ -22,7 +23,8 @@ from docloom.streaming.runner import wait_for
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "transfers"), read_table(spark, data_dir, "accounts")
+    transfers = read_table(spark, data_dir, "transfers").withColumnRenamed("_id", "transfer_id")
+    return transfers, read_table(spark, data_dir, "accounts")
 
 
 def approval_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def transfer_snapshot_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_outcomes(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Store for every transfer whether it commits or why it is aborted, and what the payer had available."""
-    decided = ledger.outcomes(ledger.settle(*_inputs(spark, data_dir)))
+    decided = ledger.settle_batch(*_inputs(spark, data_dir))
     return Store(spark, out_dir).save("outcomes", decided.select("transfer_id", "outcome", "available"))
 
 
@@ -83,17 +85,15 @@ def transfer_apply(spark: SparkSession, data_dir: str, *, reset: bool = False, o
             books = ledger.open_books(accounts)
         else:
             books = draft.read("accounts")
-            transfers = transfers.join(draft.read("journal").selectExpr("transfer_id AS _id"), "_id", "anti")
-        settled = materialize(ledger.settle(transfers, books))
-        draft.append("journal", settled)
-        draft.replace("accounts", ledger.post(books, settled))
-        ledger.check_conserved(books, draft.read("accounts"))
+            transfers = transfers.join(draft.read("journal"), "transfer_id", "anti")
+        settled = draft.append("journal", ledger.settle_batch(transfers, books))
+        ledger.check_conserved(books, draft.replace("accounts", ledger.post(books, settled)))
     return draft.read("accounts").withColumnRenamed("_id", "account_id")
 
 
 def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The debit and the credit of every committed transfer, with the account's balance before and after."""
-    committed = ledger.settle(*_inputs(spark, data_dir)).where("committed")
+    committed = materialize(ledger.settle_batch(*_inputs(spark, data_dir)).where("committed"))
     return ledger.with_balances(ledger.entries(committed)).select(
         "transfer_id",
         F.when(F.col("is_credit"), "credit").otherwise("debit").alias("side"),
@@ -110,7 +110,7 @@ def balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     transfers, accounts = _inputs(spark, data_dir)
     debit = ~F.col("is_credit")
     moves = (
-        ledger.entries(ledger.settle(transfers, accounts).where("committed"))
+        ledger.entries(ledger.settle_batch(transfers, accounts).where("committed"))
         .groupBy(F.col("account_id").alias("_id"))
         .agg(
             F.count_if(debit).alias("payments"),
@@ -136,10 +136,9 @@ def transfer_serial_settlement(spark: SparkSession, data_dir: str, *, out_dir: s
     Stores the closing balances and returns each transfer with its payer's balance just after it.
     """
     transfers, accounts = _inputs(spark, data_dir)
-    settled = materialize(ledger.settle(transfers, accounts, Spendable.AT_ONCE))
+    settled = materialize(ledger.settle_with_credits(transfers, accounts, Spendable.AT_ONCE))
     with Store(spark, out_dir).publish() as draft:
-        draft.replace("accounts", ledger.post(ledger.open_books(accounts), settled))
-        ledger.check_conserved(accounts, draft.read("accounts"))
+        ledger.check_conserved(accounts, draft.replace("accounts", ledger.post(ledger.open_books(accounts), settled)))
     booked = ledger.with_balances(ledger.entries(settled).where("committed OR NOT is_credit"))
     balance = F.when(F.col("to_self"), F.col("balance_before")).otherwise(F.col("balance_after"))
     return booked.where("NOT is_credit").select("transfer_id", "committed", balance.alias("payer_balance"))
@@ -182,7 +181,7 @@ def _carried_forward(accounts: DataFrame, version: Version) -> DataFrame:
 
 
 def _settle_days(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
-    settled = ledger.settle(transfers, accounts, Spendable.NEXT_DAY)
+    settled = ledger.settle_with_credits(transfers, accounts, Spendable.NEXT_DAY)
     daily = ledger.turnover(settled, by=[F.col("created_at").cast("date").alias("settle_date")])
     net = F.sum(F.col("credited") - F.col("debited")).over(Window.partitionBy("account_id").orderBy("settle_date"))
     closing = (F.col("opening") + net).cast(MONEY).alias("closing_balance")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docloom.functions import vectors
-from docloom.functions.embedding import TextModel, embed, word_hash_model
+from docloom.functions.embedding import TextModel, embed, is_embeddable
 from docloom.functions.values import has_any
 from docloom.operators import text_search
 from docloom.operators.lookup import attach, ordered_list
@@ -18,11 +18,12 @@ from docloom.operators.nearest import exact_nearest
 from docloom.operators.ordered import best_scores
 from docloom.operators.stages import with_computed
 from docloom.operators.vector_index import VectorIndex, build_vector_index, nearest_others
+from docloom.operators.word_model import learn_word_model
 from docloom.plans.embeddings import PROMPT_KINDS, with_plot_embedding
 from docloom.plans.text_search import movie_index
 from docloom.session import materialize
 from docloom.sources.store import Store
-from docloom.sources.tables import read_table, stream_table
+from docloom.sources.tables import read_table, small_table, stream_table
 from docloom.streaming.runner import wait_for
 from docloom.streaming.search import keep_best_matches
 
@@ -48,7 +49,7 @@ def _queries(spark: SparkSession, data_dir: str, kind: str = "vector") -> DataFr
 
 def _with_movies(found: DataFrame, data_dir: str) -> DataFrame:
     """Matches with the columns of their movie. Only the few winners are joined with the wide rows."""
-    joined = attach(found, read_table(found.sparkSession, data_dir, "movies"), "item_id", "_id", "inner")
+    joined = attach(materialize(found), read_table(found.sparkSession, data_dir, "movies"), "item_id", "_id", "inner")
     return joined.withColumnsRenamed({"query_id": "request_id", "item_id": "movie_id"})
 
 
@@ -65,7 +66,7 @@ def _approximate(spark: SparkSession, data_dir: str, k: int, index_dir: str | No
 
 
 def vector_index_train(
-    spark: SparkSession, data_dir: str, *, cells: int = 64, index_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, cells: int | None = 64, index_dir: str | None = None
 ) -> DataFrame:
     """Learn cells of similar plot vectors, store them as the index, and return each movie's cell."""
     with Store(spark, index_dir).publish() as draft:
@@ -143,15 +144,13 @@ def similar_movies(spark: SparkSession, data_dir: str, *, k: int = 5, index_dir:
 
 def hybrid_search(spark: SparkSession, data_dir: str, *, k: int = 10, index_dir: str | None = None) -> DataFrame:
     """Of the movies whose plot has a word of the request, the nearest to its vector. ``index_dir`` is a text index."""
-    queries, vector = _queries(spark, data_dir, "hybrid"), F.col("vector")
+    queries = _queries(spark, data_dir, "hybrid")
     searches = queries.selectExpr("query_id request_id", "'plot' field", "query_text text", "false match_all")
-    candidates = text_search.search(movie_index(spark, data_dir, index_dir, ["plot"]), searches)
-    scaled = queries.select("query_id", vectors.divided(vector, vectors.largest_magnitude(vector)).alias("asked"))
-    asked = scaled.withColumn("asked_norm", vectors.norm(F.col("asked")))
-    score = vectors.dot(vector, F.col("asked")) / (vectors.norm(vector) * F.col("asked_norm"))
+    candidates = materialize(text_search.search(movie_index(spark, data_dir, index_dir, ["plot"]), searches))
+    score = vectors.cosine(F.col("vector"), F.col("asked"))
     scored = (
         attach(candidates, _items(read_table(spark, data_dir, "movies"), "title"), "doc_id", "item_id", "inner")
-        .transform(attach, asked, "request_id", "query_id", "inner")
+        .transform(attach, queries.selectExpr("query_id", "vector AS asked"), "request_id", "query_id", "inner")
         .select("request_id", F.col("doc_id").alias("movie_id"), score.alias("score"), "matched_terms", "title")
     )
     best = best_scores(scored, "request_id", "movie_id", k)
@@ -159,14 +158,29 @@ def hybrid_search(spark: SparkSession, data_dir: str, *, k: int = 10, index_dir:
 
 
 def semantic_prompt_search(
-    spark: SparkSession, data_dir: str, *, k: int = 5, model: TextModel = word_hash_model, index_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    prompts: Sequence[str] = (),
+    k: int = 5,
+    model: TextModel | None = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
-    """From text to answers: embed the plots, index them, embed each prompt and return its nearest movies."""
-    embedded = with_plot_embedding(read_table(spark, data_dir, "movies"), model).select("_id", "plot_embedding")
+    """From text to answers: embed the plots, index them, embed each prompt and return its nearest movies.
+
+    Without ``prompts`` the stored requests are answered. Without a ``model``, one is learned from which words occur
+    together in the plots.
+    """
+    movies = read_table(spark, data_dir, "movies").where(is_embeddable(F.col("plot")))
+    model = model or learn_word_model(movies.select(F.col("plot").alias("text")))
+    embedded = with_plot_embedding(movies, model).select("_id", "plot_embedding")
     with Store(spark, index_dir).publish() as draft:
         index = build_vector_index(draft, "embedded_plots", _items(materialize(embedded)))
+    if prompts:
+        requests = small_table(spark, list(enumerate(prompts, start=1)), "request_id bigint, query_text string")
+    else:
+        requests = read_table(spark, data_dir, "search_requests").where(F.col("kind").isin(*PROMPT_KINDS))
     text = F.col("query_text")
-    prompts = read_table(spark, data_dir, "search_requests").where(F.col("kind").isin(*PROMPT_KINDS) & (text != ""))
-    queries = prompts.select(F.col("request_id").alias("query_id"), embed(text, model).alias("vector"))
+    queries = requests.where(text != "").withColumns({"query_id": F.col("request_id"), "vector": embed(text, model)})
     found = _with_movies(index.search(queries, k), data_dir)
     return found.select("request_id", "rank", "movie_id", "score", "title", "year", "genres", "plot")

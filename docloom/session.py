@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from docloom.sources.files import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 TASK_ROWS = "spark.docloom.taskRows"
 DEFAULT_TASK_ROWS = 200_000
@@ -19,7 +22,11 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -36,28 +43,42 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder, reachable from every executor, for checkpoints and for outputs that were given no folder."""
+    """The folder, reachable from every executor, for intermediate tables and for outputs that were given no folder."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="docloom-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="docloom-"))
+    return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The chosen folder, or a new one inside the shared folder."""
-    return chosen or f"{shared_folder(spark).rstrip('/')}/output-{uuid.uuid4().hex}"
+    return chosen or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a table in the shared folder, which is removed when the application ends.
+
+    The rows then outlive any executor, and the optimizer knows their true size: it broadcasts them in a join if they
+    are small, instead of shuffling the other side on the strength of a guess.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    Folder(spark, path).remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize`` for the length of a block, leaving nothing behind; for the batches of an endless stream."""
+    rows.persist().count()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:

@@ -48,5 +48,9 @@ class Folder:
             self._system.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
+    def remove_on_exit(self) -> None:
+        """Only for a folder that this application has just made for its own use."""
+        self._system.deleteOnExit(self._child(""))
+
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")

@@ -30,8 +30,8 @@ class Version:
     def __init__(self, spark: SparkSession, path: str, number: int, manifest: dict):
         self.spark, self.path, self.number = spark, path, number
         self.manifest = manifest
-        self.notes: dict = manifest["notes"]
-        self._tables: dict = manifest["tables"]
+        self.notes: dict = manifest.setdefault("notes", {})
+        self._tables: dict = manifest.setdefault("tables", {})
 
     def has(self, name: str) -> bool:
         return name in self._tables
@@ -39,6 +39,11 @@ class Version:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
+    def folders(self) -> set[str]:
+        """The folders under ``data`` that this version reads from."""
+        paths = (path for table in self._tables.values() for path in (*table["folders"], *table["upserts"]))
+        return {path.split("/")[1] for path in paths}
+
     def read(self, name: str) -> DataFrame:
         if not self.has(name):
             raise LookupError(f"no table {name!r} in {self.path}")
@@ -130,6 +135,10 @@ class Draft(Version):
         return {f"{folder}/{name}": unquote(name.removeprefix(prefix)) for name in made}
 
 
+def _manifest_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 class Store:
     """A folder of versioned tables; without a path, a new one in the shared folder."""
 
@@ -137,14 +146,20 @@ class Store:
         self.spark = spark
         self.path = output_folder(spark, path).rstrip("/")
         self._versions = Folder(spark, f"{self.path}/versions")
+        self._newest = 0
 
     def current(self) -> Version:
         """The newest published version; an empty one if there is none."""
-        published = self._versions.names()
-        if not published:
-            return Version(self.spark, self.path, 0, {"tables": {}, "notes": {}})
-        manifest = json.loads(self._versions.read_text(published[-1]))
-        return Version(self.spark, self.path, int(published[-1].removesuffix(".json")), manifest)
+        if not self._newest:
+            self._newest = max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
+        while self._versions.exists(_manifest_name(self._newest + 1)):
+            self._newest += 1
+        return self.version(self._newest)
+
+    def version(self, number: int) -> Version:
+        """The store as it was after its first ``number`` publications."""
+        manifest = json.loads(self._versions.read_text(_manifest_name(number))) if number else {}
+        return Version(self.spark, self.path, number, manifest)
 
     def read(self, name: str) -> DataFrame:
         return self.current().read(name)
@@ -156,7 +171,7 @@ class Store:
         draft = Draft(self.spark, self.path, base.number + 1, copy.deepcopy(base.manifest))
         yield draft
         if draft.manifest != base.manifest:
-            self._versions.create_text(f"{draft.number:012d}.json", json.dumps(draft.manifest))
+            self._versions.create_text(_manifest_name(draft.number), json.dumps(draft.manifest))
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the whole of one table and return them as stored."""
@@ -167,3 +182,10 @@ class Store:
         """The stored table, which is first filled with ``rows`` if it does not exist yet."""
         version = self.current()
         return version.read(name) if version.has(name) else self.save(name, rows)
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that none of the newest versions needs. Their owner may delete them while no job runs."""
+        newest = self.current().number
+        kept = (self.version(number).folders() for number in range(max(0, newest - keep_versions) + 1, newest + 1))
+        present = set(Folder(self.spark, self.path).names("data"))
+        return [f"{self.path}/data/{name}" for name in sorted(present.difference(*kept))]

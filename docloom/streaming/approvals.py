@@ -10,11 +10,11 @@ from docloom.streaming.runner import maintain
 
 
 def keep_verdicts(requests: DataFrame, decisions: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Maintain ``verdicts`` from requests (``_id``, ``created_at``) and decisions (``_id``, ``decision``, ``decided_at``).
+    """Maintain ``verdicts`` from requests and decisions that share an ``_id``.
 
+    A request has ``created_at``; a decision has ``decision`` and ``decided_at``, and of several the earliest counts.
     Either may arrive first and arbitrarily late, so no watermark can close a request. An unanswered request stands as
-    timed out, and its row is replaced if a decision that was made in time still arrives. Of several decisions the
-    earliest counts.
+    timed out, and its row is replaced if a decision that was made in time still arrives.
     """
     answer = F.when(F.col("decided_at").isNotNull(), F.struct("decided_at", "decision"))
     resolved_at = F.when(F.col("verdict") == "timed_out", deadline()).otherwise(F.col("decided_at"))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docloom.functions.shop import order_fields
 from docloom.functions.times import utc_now
-from docloom.operators.messages import from_messages, payload_bytes, to_messages
+from docloom.operators.messages import from_messages, payload_bytes, to_messages, with_headers
 from docloom.sources.topics import Topic
 from docloom.streaming.runner import append_rows, start, wait_for
 
@@ -38,7 +38,7 @@ def status_entries(changes: DataFrame, topic: Topic, max_bytes: int) -> DataFram
     """
     noticed = F.array_compact(F.array(F.lit("change_seen"), F.when(~fits(max_bytes), "publish_error")))
     seen = changes.withColumn("payload_bytes", payload_bytes()).withColumn("entry_type", F.explode(noticed))
-    published = from_messages(topic.stream(changes.sparkSession)).withColumn("entry_type", F.lit("published"))
+    published = with_headers(topic.stream(changes.sparkSession)).withColumn("entry_type", F.lit("published"))
     columns = ("change_id", "entry_type", "operation_type", "document_id", "payload_bytes")
     return seen.select(*columns).union(published.select(*columns)).withColumn("logged_at", utc_now())
 

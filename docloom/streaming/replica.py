@@ -1,5 +1,8 @@
 """Keeping a replica of a collection, and totals over it, current from the change feed."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,15 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 from docloom.functions.shop import order_fields
 from docloom.operators import replay
 from docloom.operators.documents import with_body
-from docloom.session import materialize
+from docloom.session import cached
 from docloom.sources.store import Draft, Store
 from docloom.streaming.runner import maintain
 
 _SUMS = ("order_count", "with_total", "exact_sum")
 
 
-def _touched(draft: Draft, batch: DataFrame) -> DataFrame:
-    return draft.read("replica").join(batch.select("document_id").distinct(), "document_id", "semi")
+@contextmanager
+def _touched(draft: Draft, batch: DataFrame) -> Iterator[DataFrame]:
+    """The replica's rows for a batch. Measuring the batch's ids first spares the replica a shuffle if they are few."""
+    with cached(batch.select("document_id").distinct()) as ids:
+        yield draft.read("replica").join(ids, "document_id", "semi")
 
 
 def keep_replica(documents: DataFrame, changes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -26,7 +32,8 @@ def keep_replica(documents: DataFrame, changes: DataFrame, store: Store, every:
     store.seed("replica", replay.as_replica(documents))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        draft.upsert("replica", replay.advance(_touched(draft, batch), batch), replay.DOCUMENT)
+        with _touched(draft, batch) as before:
+            draft.upsert("replica", replay.advance(before, batch), replay.DOCUMENT)
 
     return maintain(changes, store, apply, every)
 
@@ -78,8 +85,9 @@ def keep_status_totals(
             _publish_totals(first, _contributions(first.replace("replica", replay.as_replica(documents)), 1))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        before = materialize(_touched(draft, batch))
-        after = draft.upsert("replica", replay.advance(before, batch), replay.DOCUMENT)
-        _publish_totals(draft, draft.read("totals").union(_contributions(before, -1)).union(_contributions(after, 1)))
+        with _touched(draft, batch) as before:
+            after = draft.upsert("replica", replay.advance(before, batch), replay.DOCUMENT)
+            difference = _contributions(before, -1).union(_contributions(after, 1))
+            _publish_totals(draft, draft.read("totals").union(difference))
 
     return maintain(changes, store, apply, every)

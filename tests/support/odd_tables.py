@@ -1,17 +1,19 @@
-"""Small tables full of the cases that break naive code. All content, damaged text included, is made up for the tests."""
+"""Small tables full of cases that break naive code. All content, damaged text included, is made up for the tests."""
 
 import json
 import math
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import cycle
 
 import numpy as np
 
 OLD_RUN, NEW_RUN = "20240513_000000", "20240520_000000"
 
 SCALARS = [
-    *("null", "true", "false", "0", "0.0", "-0", "7", "100", "1e2", "100.00", "99.99", "-12.50", "1e-09", "0.000000001"),
+    *("null", "true", "false"),
+    *("0", "0.0", "-0", "7", "100", "1e2", "100.00", "99.99", "-12.50", "1e-09", "0.000000001"),
     *("9007199254740993", "9007199254740992", "2.5E+12", '""', '"0"', '" 12.5 "', '"1e3"', '"12,5"', '"012"', '"7\\n"'),
     *('"NEW"', '"NEW"', '"new"', '"PAID"', '"paid"', '"N\\u0045W"', '"Ann"', '"ann "', '"say \\"1.0\\", [ok]\\\\"'),
     '"\\ud83d\\ude00 Zo\\u00eb"',
@@ -43,7 +45,8 @@ def odd_tables() -> dict[str, list[dict]]:
 
 
 def _orders(dice):
-    codes, regions, categories = ["P1", "P1", "P2", "p1", " P1", "", None], ["W", "E", "w", None], ["toys", "Toys", None]
+    codes = ["P1", "P1", "P2", "p1", " P1", "", None]
+    regions, categories = ["W", "E", "w", None], ["toys", "Toys", None]
     names = ["Widget One", "widget", "a widget", "x\nwidget", "wídget", " widget", None]
     leftovers = [None] * 4 + [{}, {"products_v1": [None, {"value": {"product_id": "gone"}}], "warehouses_v1": []}]
 
@@ -71,17 +74,17 @@ def _orders(dice):
             }
             for i in range(30)
         ],
-        "warehouses": [{"_id": object_id(50 - i), "value": value(region=regions, warehouse=["z", None])} for i in range(9)],
+        "warehouses": [
+            {"_id": object_id(50 - i), "value": value(region=regions, warehouse=["z", None])} for i in range(9)
+        ],
     }
 
 
 def _locations(dice):
     pieces = [object_id(0xA0 + i) for i in range(4)] * 2 + [object_id(0xA1).upper(), object_id(0xFF), object_id(1)]
     pieces += ["", "xyz", f" {object_id(0xA0)}", f"{object_id(0xA0)}\n"]
-    plants = [
-        {"_id": object_id(0xA0 + i), "kind": "plant", "name": f"Plant {i}", "meta": {"mapping": {"atlas": "A", "sap": "S"}}}
-        for i in range(1, 5)
-    ]
+    codes = {"mapping": {"atlas": "A", "sap": "S"}}
+    plants = [{"_id": object_id(0xA0 + i), "kind": "plant", "name": f"Plant {i}", "meta": codes} for i in range(1, 5)]
     lists = [",".join(dice.choices(pieces, k=dice.randrange(6))) for _ in range(30)]
     metas = [{"mapping": {"atlas": "F"}, "hierarchy": {"parents": {"loc_plants": text}}} for text in [*lists, None]]
     facilities = [
@@ -156,15 +159,17 @@ def _object_text(dice, fixed=None, depth=3):
     pairs = [(name, text) for name, text in (members | (fixed or {})).items() if text is not None]
     dice.shuffle(pairs)
     colon = dice.choice([":", " : "])
-    return "{" + ",".join(json.dumps(name, ensure_ascii=dice.random() < 0.5) + colon + text for name, text in pairs) + "}"
+    written = (json.dumps(name, ensure_ascii=dice.random() < 0.5) + colon + text for name, text in pairs)
+    return "{" + ",".join(written) + "}"
 
 
 def _order_text(dice, document_id):
     address = f'{{"address":{{"city":{dice.choice(SCALARS)},"zip":null}}}}'
+    with_address = ['{"address":null}', f"[{address}]", address, address]
     lines = f'[{{"_id":1,"sku":{dice.choice(SCALARS)}}},3,null,[{{"_id":2}}]]'
     fixed = {
         "_id": json.dumps(document_id),
-        "shipping": dice.choice([None, None, "null", "{}", '"post"', '{"address":null}', f"[{address}]", address, address]),
+        "shipping": dice.choice([None, None, "null", "{}", '"post"', *with_address]),
         "lines": dice.choice([None, None, "[]", '{"_id":1,"sku":"s"}', lines, lines]),
     }
     if dice.random() < 0.3:
@@ -211,8 +216,8 @@ def _dump_lines(dice):
             *BAD_LINES[:4],
         ],
         (NEW_RUN, "ads", "impressions"): [
-            _object_text(dice, {"_id": f'"i{i}"', "offer": f'{{"offerId":{s}}}', "weight": s, "time": times[i % len(times)]})
-            for i, s in enumerate(SCALARS)
+            _object_text(dice, {"_id": f'"i{i}"', "offer": f'{{"offerId":{s}}}', "weight": s, "time": time})
+            for i, (s, time) in enumerate(zip(SCALARS, cycle(times)))
         ],
         (OLD_RUN, "Shop", "gone"): shared,
         (OLD_RUN, "admin", "settings"): shared,
@@ -276,7 +281,8 @@ def _movies(dice):
         return dice.choice([" ", ", ", " "]).join(dice.choices(WORDS, k=dice.randrange(most))).capitalize()
 
     copied = vector()
-    unusable = [None, [], copied[1:], [0.0] * 384, *([bad, *copied[1:]] for bad in (None, math.nan, math.inf, -math.inf))]
+    unusable = [None, [], copied[1:], [0.0] * 384]
+    unusable += [[bad, *copied[1:]] for bad in (None, math.nan, math.inf, -math.inf)]
     scaled = [[value * factor for value in copied] for factor in (2, 2.0**100, 2.0**-100, -1)]
     embeddings = [*unusable, *scaled, *[copied] * 40, *(vector() for _ in range(70))]
     dice.shuffle(embeddings)

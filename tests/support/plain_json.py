@@ -10,6 +10,7 @@ from tests.support.tables import table_rows
 
 MISSING = object()
 SYSTEM = ("admin", "local", "config")
+OPERATIONS = ("insert", "replace", "update", "delete")
 
 
 @dataclass(frozen=True)
@@ -110,12 +111,13 @@ def replay(data_dir, keep):
     for _, event in sorted(events.items()):
         key = (at(event, "ns", "db"), at(event, "ns", "coll"), at(event, "document_key", "_id"))
         operation = event["operation_type"]
-        if None in map(string, key) or operation not in ("insert", "replace", "update", "delete") or not keep(key, event):
+        if None in map(string, key) or operation not in OPERATIONS or not keep(key, event):
             continue
         before = documents.pop(key, MISSING)
         if operation == "update":
             description = event["update_description"] or {}
-            merged = ({"_id": key[2]} if before is MISSING else before) | parse(description.get("updated_fields") or "{}")
+            start = {"_id": key[2]} if before is MISSING else before
+            merged = start | parse(description.get("updated_fields") or "{}")
             removed = description.get("removed_fields") or []
             documents[key] = {name: value for name, value in merged.items() if name not in removed}
         elif operation != "delete":

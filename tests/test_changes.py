@@ -125,8 +125,9 @@ def test_field_audit(spark, data_dir):
     for event in table_rows(data_dir, "change_events"):
         if event["ns"] == ORDERS and event["operation_type"] == "update" and event["update_description"]:
             before = plain.parse(event["full_document_before_change"])
-            removed = {name: MISSING for name in event["update_description"]["removed_fields"] or () if name is not None}
-            for name, new in (plain.parse(event["update_description"]["updated_fields"] or "{}") | removed).items():
+            updated, removed = event["update_description"].values()
+            gone = {name: MISSING for name in removed or () if name is not None}
+            for name, new in (plain.parse(updated or "{}") | gone).items():
                 expected[event["change_id"], name] = {
                     "change_id": event["change_id"],
                     "field": name,
@@ -157,7 +158,8 @@ def test_status_history(spark, data_dir):
             stretches[step["key"][2]][-1]["valid_to"] = step["cluster_time"]
         if old != new and new is not MISSING:
             begin(step["key"][2], new, step["cluster_time"])
-    assert_same_rows(changes.order_status_history(spark, data_dir), [row for rows in stretches.values() for row in rows])
+    expected = [row for rows in stretches.values() for row in rows]
+    assert_same_rows(changes.order_status_history(spark, data_dir), expected)
 
 
 def test_snapshot_diff(spark, data_dir):

@@ -16,7 +16,8 @@ def test_options_are_read_by_the_type_of_their_parameter():
     assert parse(["find_orders", "data", "--statuses", "A", "B"]).statuses == ["A", "B"]
     assert parse(["restore_backup", "run", "--no-skip-system"]).skip_system is False
     assert parse(["enrich_orders_merge", "data", "--where", "pk = 1"]).where == "pk = 1"
-    assert parse(["embed_plots", "data", "--model", "docloom.functions.embedding:word_hash_model"]).model is word_hash_model
+    model = "docloom.functions.embedding:word_hash_model"
+    assert parse(["embed_plots", "data", "--model", model]).model is word_hash_model
 
 
 def test_the_result_is_written_where_asked(spark, odd_dir, out_dir):

@@ -92,7 +92,8 @@ def test_vectors_come_back_from_text_exactly(spark, data_dir):
 
 
 def test_only_a_json_array_of_numbers_parses(spark):
-    unreadable = ["", "[1,", "[1] x", "[1][2]", '["1"]', '["NaN"]', "[NaN]", "[true]", "[[1]]", "[{}]", "{}", "1", "[1,]"]
+    unreadable = ["", "[1,", "[1,]", "[1] x", "[1][2]", "{}", "1"]
+    unreadable += ['["1"]', '["NaN"]', "[NaN]", "[true]", "[[1]]", "[{}]"]
     expected = {" [-2.5E-002, 3] ": [-0.025, 3.0], "[]": [], **dict.fromkeys(unreadable)}
     texts = small_table(spark, [(text,) for text in expected], "text string")
     assert dict(texts.select("text", parse_vector(F.col("text"))).collect()) == expected

@@ -11,6 +11,7 @@ from tests.support.tables import sql_rows, write_tables
 JOBS_WITH_SQL = {
     facilities.facility_plant_map: facilities_sql.PLANT_MAP,
     facilities.facility_first_plant: facilities_sql.FIRST_PLANT,
+    facilities.facility_plant_documents: facilities_sql.NESTED_PLANTS,
     facilities.unwind_plant_ids: facilities_sql.JUDGED_PIECES,
     facilities.plant_facility_sets: facilities_sql.FACILITY_SETS,
 }
@@ -29,7 +30,8 @@ def test_malformed_ids_are_reported_and_fail_a_strict_view(spark, odd_dir):
 
 
 def test_view_shows_a_plant_that_is_added_later(spark, tmp_path):
-    facility = {"_id": object_id(1), "kind": "facility", "meta": {"hierarchy": {"parents": {"loc_plants": object_id(2)}}}}
+    meta = {"hierarchy": {"parents": {"loc_plants": object_id(2)}}}
+    facility = {"_id": object_id(1), "kind": "facility", "meta": meta}
     source = write_tables(tmp_path, locations=[facility])
     assert only(facilities.facility_plant_map(spark, source, view="sites", strict=True), "plant") == [{"plant": None}]
     write_tables(source, locations=[{"_id": object_id(2), "kind": "plant", "name": "North"}])

@@ -67,8 +67,9 @@ def test_merge_patch(spark, data_dir):
     def patched(target, patch):
         if not isinstance(patch, dict):
             return patch
-        untouched = {name: value for name, value in target.items() if name not in patch} if isinstance(target, dict) else {}
-        return untouched | {name: patched(at(target, name), value) for name, value in patch.items() if value is not None}
+        members = target if isinstance(target, dict) else {}
+        kept = {name: value for name, value in members.items() if name not in patch}
+        return kept | {name: patched(at(target, name), value) for name, value in patch.items() if value is not None}
 
     patches = plain.collection(data_dir, "order_patches")
     results = {key: patched(order, patches.get(key, {})) for key, order in plain.collection(data_dir).items()}

@@ -64,7 +64,8 @@ def test_backup_refuses_an_unknown_mode_or_an_empty_selection(spark, odd_dir, ou
 
 def test_restore_keeps_good_lines_and_logs_bad_ones(spark, odd_dir, tmp_path, out_dir):
     archives.write_database_archives(run_lines(spark, odd_dir, NEW_RUN), str(tmp_path / "run"))
-    summary = {row.db: row[1:] for row in restores.restore_backup(spark, str(tmp_path / "run"), out_dir=out_dir).collect()}
+    result = restores.restore_backup(spark, str(tmp_path / "run"), out_dir=out_dir)
+    summary = {row.db: row[1:] for row in result.collect()}
     assert summary["admin"] == (None, "Skipped", "SKIPPED")
     assert summary["Admin"] == (3, "No", "OK")
     assert summary["broken"] == (0, "Yes", "FAILED")
@@ -108,6 +109,13 @@ def test_restoring_over_a_target_twice_equals_once(spark, tmp_path, out_dir, dro
 def test_comparison_notices_repeats_nulls_and_order(spark):
     schema = "text string, numbers array<double>, nested struct<a: int>"
     same = ("x", [1.0], {"a": 1})
-    source = [same, same, (None, None, None), ("a", [None, 1.0], None), ("b", [], None), ("c", [0.0], None), ("d", [], None)]
-    copy = [same, ("", None, None), ("a", [1.0, None], None), ("b", None, None), ("c", [-0.0], None), ("d", [], {})]
+    near_misses = [
+        ((None, None, None), ("", None, None)),
+        (("a", [None, 1.0], None), ("a", [1.0, None], None)),
+        (("b", [], None), ("b", None, None)),
+        (("c", [0.0], None), ("c", [-0.0], None)),
+        (("d", [], None), ("d", [], {})),
+    ]
+    originals, altered = zip(*near_misses)
+    source, copy = [same, same, *originals], [same, *altered]
     assert compare_rows(small_table(spark, source, schema), small_table(spark, copy, schema)).first() == (7, 6, 6, 5)

@@ -42,6 +42,16 @@ def test_stored_document_carries_the_mean_of_device_means(spark, tmp_path, out_d
     assert (metrics["reach"], metrics["avg_event_weight"], metrics["max_event_weight"]) == (10, 5, 8)
 
 
+def test_offers_patched_from_a_statement(spark, data_dir):
+    def flat(documents):
+        for document in documents:
+            [metrics] = document.pop("replacement")
+            yield document | metrics
+
+    result = rows_of(offers.offer_summary_sql(spark, data_dir))
+    assert_same_rows(flat(result), flat(sql_rows(data_dir, offers_sql.PATCHED_OFFERS)))
+
+
 def test_backfill_replaces_only_its_own_dates_even_with_nothing(spark, tmp_path, out_dir):
     first = write_tables(tmp_path / "first", offers=[OFFER], offer_events=[event("a", 1, 1.0)])
     corrected = write_tables(tmp_path / "corrected", offers=[OFFER], offer_events=[event("a", 3, 2.0)])

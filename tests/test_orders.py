@@ -49,14 +49,16 @@ def test_a_statement_that_invents_orders_fails_the_merge_and_changes_nothing(spa
 
 
 def test_json_export(spark, data_dir):
-    products = elements(data_dir, "products", "product_id", "description")
-    warehouses = elements(data_dir, "warehouses", "region", "warehouse")
+    lookups = (
+        ("products_v1", elements(data_dir, "products", "product_id", "description"), "product_id"),
+        ("warehouses_v1", elements(data_dir, "warehouses", "region", "warehouse"), "region"),
+    )
     expected = []
     for order in table_rows(data_dir, "order_docs"):
         value = order["value"] or {"product_id": None, "region": None}
         found = {
             name: [each for each in candidates if value[key] is not None and each["value"][key] == value[key]]
-            for name, candidates, key in (("products_v1", products, "product_id"), ("warehouses_v1", warehouses, "region"))
+            for name, candidates, key in lookups
         }
         dependencies = {name: matches or None for name, matches in found.items()}
         expected.append(

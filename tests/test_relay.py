@@ -31,7 +31,8 @@ UPDATE = {
 
 @pytest.mark.parametrize("job", JOBS_WITH_SQL)
 def test_job_equals_its_sql_across_a_restart(spark, data_dir, job, tmp_path):
-    assert_same_rows(in_deliveries(spark, job, data_dir, "change_events", tmp_path), sql_rows(data_dir, JOBS_WITH_SQL[job]))
+    result = in_deliveries(spark, job, data_dir, "change_events", tmp_path)
+    assert_same_rows(result, sql_rows(data_dir, JOBS_WITH_SQL[job]))
 
 
 def test_status_log_agrees_with_the_topic(spark, data_dir, tmp_path):
@@ -45,7 +46,8 @@ def test_status_log_agrees_with_the_topic(spark, data_dir, tmp_path):
 def test_a_batch_repeated_after_a_stop_is_sent_once_and_reads_back(spark, tmp_path, out_dir):
     source, topic = write_tables(tmp_path / "source", change_events=[UPDATE]), str(tmp_path / "topic")
     relay.cdc_publish_messages(spark, source, topic=topic, out_dir=out_dir)
-    [message] = rows_of(relay.cdc_publish_messages(spark, source, topic=topic, out_dir=stopped_before_commit(out_dir, 0)))
+    stopped = stopped_before_commit(out_dir, 0)
+    [message] = rows_of(relay.cdc_publish_messages(spark, source, topic=topic, out_dir=stopped))
     assert message["message_value"] == (
         '{"operationType":"update","database":"shop","collection":"orders","documentKey":{"_id":"7"},'
         '"updateDescription":{"updatedFields":{"status": "paid", "note": null},"removedFields":["gift",null]},'

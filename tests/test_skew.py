@@ -61,7 +61,8 @@ def test_a_hot_lookup_key_is_split(spark, skewed):
 
 
 def test_a_hot_offer_is_split_although_a_rollup_on_the_same_key_follows(spark, odd_dir):
-    events = read_table(spark, odd_dir, "offer_events").withColumn("weight", F.explode(F.sequence(F.lit(1), F.lit(100))))
+    hundredfold = F.explode(F.sequence(F.lit(1), F.lit(100)))
+    events = read_table(spark, odd_dir, "offer_events").withColumn("weight", hundredfold)
     with settings(spark, AS_IF_LARGE):
         matched = rollup.matched_events(events.repartition(4), read_table(spark, odd_dir, "offers"), BOUND)
         assert "skew=true" in final_plan(rollup.summarize(matched))

@@ -41,6 +41,14 @@ def test_a_reader_keeps_its_version(store, rows):
     assert (contents(old), contents(new)) == ([("a", 1)], [("a", 2)])
 
 
+def test_folders_are_unused_once_no_kept_version_reads_them(store, rows):
+    old = store.save("table", rows(("a", 1)))
+    store.save("table", rows(("a", 2)))
+    assert store.unused_folders(keep_versions=2) == []
+    [unused] = store.unused_folders()
+    assert all(unused in file for file in old.inputFiles())
+
+
 def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(store, rows):
     with pytest.raises(FileExistsError), store.publish() as draft:
         draft.replace("table", rows(("slow", 1)))

@@ -1,5 +1,6 @@
 """Text indexes and searches."""
 
+import json
 from collections import Counter
 from functools import cache
 from itertools import product
@@ -9,7 +10,7 @@ import regex
 
 from docloom.operators.text_index import TextIndex
 from docloom.operators.text_search import expand
-from docloom.plans import text_search, text_search_sql
+from docloom.plans import embeddings_sql, indexes, text_search, text_search_sql
 from docloom.sources.store import Store
 from docloom.sources.tables import small_table
 from tests.support import plain_json as plain
@@ -49,6 +50,32 @@ def test_a_streamed_index_equals_one_built_at_once_and_can_be_searched(spark, da
         assert_same_rows(job(spark, data_dir, index_dir=str(tmp_path / "out")), sql_rows(data_dir, JOBS_WITH_SQL[job]))
 
 
+@pytest.mark.parametrize(
+    ("query", "options", "expected"),
+    [
+        ("night harbour", {}, ["Harbour Lights", "The Night Porter's Ledger"]),
+        ("ledger NIGHT", {"match_all": True}, ["The Night Porter's Ledger"]),
+        ("harbr", {}, []),
+        ("harbr ligts", {"match_all": True, "fuzzy": True}, ["Harbour Lights"]),
+    ],
+)
+def test_a_single_search(spark, tmp_path, query, options, expected):
+    titles = ["Harbour Lights", "The Night Porter's Ledger", "Nightfall"]
+    source = write_tables(tmp_path, movies=[{"_id": title, "title": title} for title in titles])
+    assert sorted(row.title for row in text_search.search_movies(spark, source, query, **options).collect()) == expected
+
+
+def test_the_catalog_lists_complete_indexes_with_their_sizes(spark, odd_dir, out_dir):
+    assert indexes.list_search_indexes(spark, out_dir).isEmpty()
+    text, vector = sorted(indexes.search_index_catalog(spark, odd_dir, index_dir=out_dir).collect())
+    postings = sql_rows(odd_dir, text_search_sql.POSTINGS)
+    usable = sum(row["verdict"] == "ok" for row in sql_rows(odd_dir, embeddings_sql.VECTOR_VERDICTS))
+    assert (text.documents, text.entries) == (len({row["movie_id"] for row in postings}), len(postings))
+    assert (vector.documents, vector.entries) == (usable, usable)
+    definition = json.loads(vector.definition)
+    assert definition.items() >= {"kind": "vector", "dimensions": 384, "similarity": "cosine"}.items()
+
+
 def test_a_rebuild_replaces_the_index(spark, tmp_path, out_dir):
     for title in ("First", "Second"):
         source = write_tables(tmp_path / title, movies=[{"_id": "1", "title": title}])

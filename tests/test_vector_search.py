@@ -2,12 +2,15 @@
 
 import json
 import math
+import os
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from docloom.operators.nearest import exact_nearest, nearest_within_cells
+from docloom.functions.embedding import word_hash_model
+from docloom.operators.nearest import exact_nearest, nearest_in_tiles
 from docloom.operators.vector_index import VectorIndex, build_vector_index
 from docloom.plans import vector_search, vector_search_sql
 from docloom.sources.store import Store
@@ -82,7 +85,8 @@ def test_streamed_best_matches(spark, data_dir, tmp_path):
 
 
 def test_index_assigns_nearest_centres_and_has_converged(spark, data_dir, out_dir):
-    result, movies = rows_of(vector_search.vector_index_train(spark, data_dir, index_dir=out_dir)), movie_vectors(data_dir)
+    movies = movie_vectors(data_dir)
+    result = rows_of(vector_search.vector_index_train(spark, data_dir, index_dir=out_dir))
     centres = VectorIndex.load(Store(spark, out_dir).current(), vector_search.PLOT_INDEX).centres
     assert sorted(row["movie_id"] for row in result) == sorted(movies)
     points, cells = np.array([movies[row["movie_id"]] for row in result]), np.array([row["cell_id"] for row in result])
@@ -143,8 +147,8 @@ def test_tiles_give_the_same_answer_as_one_scan(spark):
     items, queries = random_vectors(spark, "item_id", 200, 1), random_vectors(spark, "query_id", 30, 2)
     expected = rows_of(exact_nearest(items, queries, 4))
     assert_same_rows(exact_nearest(items, queries, 4, max_broadcast=29), expected)
-    in_one_cell = (rows.selectExpr("*", "0 AS cell_id") for rows in (items, queries))
-    assert_same_rows(nearest_within_cells(*in_one_cell, 4, tile_rows=7), expected)
+    in_one_cell = items.selectExpr("*", "0 AS cell_id"), queries.selectExpr("*", "array(0) AS cells")
+    assert_same_rows(nearest_in_tiles(*in_one_cell, 4, tile_rows=7), expected)
 
 
 def test_an_index_over_vectors_without_clusters_reads_more_cells_to_keep_its_recall(spark, out_dir):
@@ -155,11 +159,24 @@ def test_an_index_over_vectors_without_clusters_reads_more_cells_to_keep_its_rec
     assert index.search(queries, 10).join(exact_nearest(items, queries, 10), ["query_id", "item_id"]).count() >= 900
 
 
+def test_learned_model_finds_more_movies_on_the_topic_than_shared_words_do(spark):
+    """The topic is judged by the delivered vectors, which neither model sees."""
+    data_dir = str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    movies, queries = movie_vectors(data_dir), query_vectors(data_dir)
+
+    def share_on_topic(**options):
+        found = vector_search.semantic_prompt_search(spark, data_dir, **options)["request_id", "movie_id"].collect()
+        judged = [(asked, movie) for asked, movie in found if asked in queries and movie in movies]
+        return np.mean([queries[asked] @ movies[movie] > 0.3 for asked, movie in judged])
+
+    assert share_on_topic() > max(0.5, 1.5 * share_on_topic(model=word_hash_model))
+
+
 def test_a_prompt_finds_the_plots_of_its_subject(spark, tmp_path):
     subjects = [[f"{name}{i}" for i in range(12)] for name in ("sea", "space", "court", "farm")]
     dice = np.random.default_rng(5)
     movies = [{"_id": f"{i % 4}-{i}", "plot": " ".join(dice.choice(subjects[i % 4], 6))} for i in range(80)]
-    prompts = [{"request_id": i, "kind": "vector", "query_text": " ".join(words[:3])} for i, words in enumerate(subjects)]
+    prompts = [{"request_id": i, "kind": "vector", "query_text": " ".join(subjects[i][:3])} for i in range(4)]
     source = write_tables(tmp_path, movies=movies, search_requests=[*prompts, {"request_id": 9, "kind": "vector"}])
     result = rows_of(vector_search.semantic_prompt_search(spark, source))
     assert len(result) == 20
