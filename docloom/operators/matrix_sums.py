@@ -5,9 +5,10 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from docloom.functions.matrices import as_matrix, vector_column
+from docloom.functions.matrices import as_matrix, sums_by_label, vector_column
 
 Contribution = Callable[[pa.RecordBatch, Any], tuple[np.ndarray, np.ndarray]]
 _ROWS = "row bigint, values array<double>"
@@ -20,7 +21,8 @@ def sum_matrix(table: DataFrame, contribution: Contribution, model: Any, shape:
     ``model`` is sent to every task and must be of bounded size. Each task passes on one sum per matrix row, and a
     shuffle by row adds those up, so the caller receives the matrix once however many tasks there are.
     """
-    shared = table.sparkSession.sparkContext.broadcast(model)
+    # A broadcast alone would pickle the model's class by name, which executors without this package cannot resolve.
+    shared = table.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
 
     def add_up(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
@@ -30,12 +32,12 @@ def sum_matrix(table: DataFrame, contribution: Contribution, model: Any, shape:
         yield pa.record_batch({"row": used, "values": vector_column(total[used])})
 
     def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = _INPUT_ROWS_AT_ONCE
+        local_model, step = cloudpickle.loads(shared.value), _INPUT_ROWS_AT_ONCE
         pieces = (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step))
-        return add_up(contribution(piece, shared.value) for piece in pieces)
+        return add_up(contribution(piece, local_model) for piece in pieces)
 
     def across_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return add_up((batch["row"].to_numpy(), as_matrix(batch["values"])) for batch in batches)
+        return add_up(sums_by_label(batch["row"].to_numpy(), as_matrix(batch["values"])) for batch in batches)
 
     sums = table.mapInArrow(within_task, _ROWS).repartition("row").mapInArrow(across_tasks, _ROWS).toArrow()
     shared.unpersist()

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the sets of tables that the jobs are compared on."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -21,16 +22,17 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone has daylight saving, so that a job that depends on the session's zone gives wrong results."""
-    session = build_session(
-        "local[8]",
-        {
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
-        },
-    )
+    """A session that exposes hidden assumptions.
+
+    Its time zone has daylight saving, and it starts in a folder from which Python workers cannot import the package.
+    """
+    options = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/New_York",
+        CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
+    }
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[8]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -38,7 +40,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+    """Each table is two files, so that partial results of different tasks have to be combined."""
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in odd_tables().items():
+        for half in (rows[::2], rows[1::2]):
+            write_tables(folder, **{name: half})
+    return str(folder)
 
 
 @pytest.fixture

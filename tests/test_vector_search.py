@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 
 from docloom.functions.embedding import word_hash_model
+from docloom.functions.matrices import sums_by_label
+from docloom.operators.matrix_sums import sum_matrix
 from docloom.operators.nearest import exact_nearest, nearest_in_tiles
 from docloom.operators.vector_index import VectorIndex, build_vector_index
 from docloom.plans import vector_search, vector_search_sql
@@ -143,6 +145,15 @@ def test_similar_movies(spark, data_dir):
     assert hits >= 0.9 * 5 * len(movies)
 
 
+def test_matrix_rows_from_several_tasks_add_up(spark):
+    def by_remainder(batch, divisor):
+        numbers = batch["id"].to_numpy()
+        return sums_by_label(numbers % divisor, np.column_stack([numbers, np.ones(len(numbers))]))
+
+    total = sum_matrix(spark.range(6000, numPartitions=4), by_remainder, 2, (3, 2))
+    assert total.tolist() == [[sum(range(0, 6000, 2)), 3000], [sum(range(1, 6000, 2)), 3000], [0, 0]]
+
+
 def test_tiles_give_the_same_answer_as_one_scan(spark):
     items, queries = random_vectors(spark, "item_id", 200, 1), random_vectors(spark, "query_id", 30, 2)
     expected = rows_of(exact_nearest(items, queries, 4))
