@@ -10,6 +10,7 @@ from docloom.operators.matrix_sums import sum_matrix
 
 # Training ends when moving the centres raises the mean similarity by less than this.
 TOLERANCE = 0.002
+_MAX_SEED_STEPS = 256
 _SAMPLE_STEPS = 10
 _ROWS_PER_PRODUCT = 1024
 
@@ -40,11 +41,12 @@ def _moved(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
 
 
 def seed_centres(sample: np.ndarray, cells: int) -> np.ndarray:
-    """Starting centres from the sample alone: k-means++ followed by a few steps."""
+    """Starting centres from the sample alone: k-means++, several at a time if they are many, and then a few steps."""
     random, chosen, distance = np.random.default_rng(0), [], np.full(len(sample), 2.0)
-    while len(chosen) < cells and distance.max() > 1e-9:
-        chosen.append(random.choice(len(sample), p=distance / distance.sum()))
-        distance = np.clip(1 - sample @ sample[chosen[-1]], 0, distance)
+    while draws := min(cells - len(chosen), 1 + cells // _MAX_SEED_STEPS, np.count_nonzero(distance > 1e-9)):
+        drawn = random.choice(len(sample), draws, replace=False, p=distance / distance.sum())
+        chosen.extend(drawn)
+        distance = np.clip(1 - (sample @ sample[drawn].T).max(axis=1), 0, distance)
     centres = sample[chosen]
     for _ in range(_SAMPLE_STEPS):
         used, sums = sums_by_label(nearest_centres(sample, centres), sample)

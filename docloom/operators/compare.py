@@ -1,25 +1,38 @@
 """Proving that two tables hold the same rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructType
 
 
-def _fingerprints(rows: DataFrame, is_source: bool) -> DataFrame:
-    """Spark's hash sees every bit of each value but skips nulls; the JSON text shows where the nulls are."""
-    values, shape = F.xxhash64(*rows.columns), F.unhex(F.md5(F.to_json(F.struct(*rows.columns))))
-    return rows.select(values.alias("values"), shape.alias("shape"), F.lit(is_source).alias("is_source"))
+def _digest(value: Column, kind: DataType) -> Column:
+    """A hash of the value. Spark's own passes over nulls and the sign of zero, so those are spelled out."""
+    if isinstance(kind, StructType):
+        parts = [_digest(value[field.name], field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType):
+        parts = [F.transform(value, lambda element: _digest(element, kind.elementType))]
+    elif isinstance(kind, FloatType | DoubleType):
+        parts = [value, F.when(value == 0, value.cast("string"))]
+    else:
+        parts = [value]
+    return F.xxhash64(value.isNull(), *parts)
+
+
+def _digests(rows: DataFrame, schema: StructType, is_source: bool) -> DataFrame:
+    digest = F.xxhash64(*(_digest(rows[field.name], field.dataType) for field in schema))
+    return rows.select(digest.alias("digest"), F.lit(is_source).alias("is_source"))
 
 
 def compare_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
     """One row with both row counts and the rows that the copy lacks or has too many of; repeats count.
 
-    Only 24 bytes of fingerprint per distinct row are shuffled, however wide the rows are.
+    Only a 64-bit digest per distinct row is shuffled, however wide the rows are.
     """
     in_source, in_copy = F.col("in_source"), F.col("in_copy")
     return (
-        _fingerprints(source, True)
-        .union(_fingerprints(copy.select(*source.columns), False))
-        .groupBy("values", "shape")
+        _digests(source, source.schema, True)
+        .union(_digests(copy, source.schema, False))
+        .groupBy("digest")
         .agg(F.count_if("is_source").alias("in_source"), F.count_if(~F.col("is_source")).alias("in_copy"))
         .agg(
             F.zeroifnull(F.sum(in_source)).alias("source_rows"),

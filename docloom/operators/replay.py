@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docloom.functions import exact_json, json_read
 from docloom.operators.ordered import SLICE, OrderedGroups, max_of, sum_of
+from docloom.operators.stages import with_computed
 from docloom.session import materialize
 
 DOCUMENT = ("document_id",)
@@ -68,19 +69,19 @@ def advance(replica: DataFrame, changes: DataFrame, key: Sequence[str] = DOCUMEN
     net = net_changes(changes, key).select(*key, F.struct("document", "reset_id", "edits").alias("net"))
     reset_id = F.greatest("reset_id", "net.reset_id")
     base = F.when(reset_id.eqNullSafe(F.col("reset_id")), F.col("document")).otherwise(F.col("net.document"))
-    known = F.array_union(F.coalesce("edits", F.array()), F.coalesce("net.edits", F.array()))
+    known = F.sort_array(F.concat(F.coalesce("edits", F.array()), F.coalesce("net.edits", F.array())))
 
-    def still_counts(edit: Column) -> Column:
-        def overwrites(other: Column) -> Column:
-            return other.member.eqNullSafe(edit.member) & (other.change_id > edit.change_id)
-
-        return ~F.exists("known", overwrites) & F.coalesce(edit.change_id > F.col("reset_id"), F.lit(True))
+    def still_counts(edit: Column, place: Column) -> Column:
+        following = F.get("known", place + 1)
+        is_last_of_member = following.isNull() | ~following.member.eqNullSafe(edit.member)
+        return is_last_of_member & F.coalesce(edit.change_id > F.col("reset_id"), F.lit(True))
 
     return (
         replica.join(net, list(key), "full")
         .select(*key, base.alias("base"), reset_id.alias("reset_id"), known.alias("known"))
         .withColumn("edits", F.filter("known", still_counts))
-        .select(*key, _edited(F.col("base"), F.col("edits")).alias("document"), "reset_id", "edits")
+        .transform(with_computed, "document", _edited(F.col("base"), F.col("edits")))
+        .select(*key, "document", "reset_id", "edits")
     )
 
 

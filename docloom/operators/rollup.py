@@ -36,6 +36,12 @@ def matched_events(events: DataFrame, offers: DataFrame, bound: datetime | None)
     return with_offer(events, offers).where((time >= F.col("range_from_time")) & (time < end))
 
 
+def of_offers(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose offer occurs in ``wanted``."""
+    offer = F.struct(*OFFER_KEY)
+    return attach(rows, wanted.select(*OFFER_KEY).distinct().select(offer.alias("offer")), offer, "offer", "semi")
+
+
 def _any_of(labels: Sequence[str]) -> list[Column]:
     """Any non-null value would do; the smallest makes runs repeatable."""
     return [F.min(name).alias(name) for name in labels]
@@ -54,6 +60,18 @@ def per_device(matched: DataFrame, keys: Sequence[str] = OFFER_KEY, labels: Sequ
     )
 
 
+def combined_device_figures() -> list[Column]:
+    """The aggregates that make one ``per_device`` row out of several for the same device."""
+    return [
+        F.sum("events").alias("events"),
+        F.min("min_time").alias("min_time"),
+        F.max("max_time").alias("max_time"),
+        F.try_divide(F.sum("total_weight"), F.sum("weighted_events")).alias("avg_weight"),
+        F.sum("total_weight").alias("total_weight"),
+        F.sum("weighted_events").alias("weighted_events"),
+    ]
+
+
 def per_offer(devices: DataFrame, keys: Sequence[str] = OFFER_KEY, labels: Sequence[str] = ()) -> DataFrame:
     return devices.groupBy(*keys).agg(
         F.min("min_time").alias("min_time"),

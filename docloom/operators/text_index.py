@@ -102,14 +102,8 @@ def extend_text_index(draft: Draft, name: str, texts: DataFrame, definition: dic
     Each file of postings is sorted by term, which makes it small and lets Parquet's statistics answer a filter on term.
     """
     added = TextIndex.over(draft.append(f"{name}.postings", postings_of(texts).sortWithinPartitions("term", "field")))
-    _add_counts(draft, f"{name}.dictionary", added.dictionary, ENTRY)
-    _add_counts(draft, f"{name}.fields", added.fields, ["field"])
+    for table, counts, key in (("dictionary", added.dictionary, ENTRY), ("fields", added.fields, ["field"])):
+        sums = [F.sum(column).alias(column) for column in counts.columns if column not in key]
+        draft.accumulate(f"{name}.{table}", counts, key, sums)
     draft.notes.setdefault("indexes", {})[name] = {"kind": "text", **definition}
     return TextIndex.load(draft, name)
-
-
-def _add_counts(draft: Draft, table: str, counts: DataFrame, key: list[str]) -> None:
-    if draft.has(table):
-        sums = [F.sum(column).alias(column) for column in counts.columns if column not in key]
-        counts = draft.read(table).join(counts, key, "semi").unionByName(counts).groupBy(*key).agg(*sums)
-    draft.upsert(table, counts, key)

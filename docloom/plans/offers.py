@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from docloom.functions.times import moment
 from docloom.operators import rollup
-from docloom.operators.lookup import attach
 from docloom.operators.rollup import DAY, LABELS, OFFER_KEY, OFFER_RANGE, TIME_SPAN, WEIGHTS
 from docloom.operators.stages import patch_fields, sql_stage
+from docloom.session import materialize
 from docloom.sources.store import Store
 from docloom.sources.tables import read_table, stream_table
 from docloom.streaming.offers import keep_offer_summary
@@ -108,13 +108,13 @@ def offer_summary_refresh(
     """
     store = Store(spark, out_dir)
     before = store.seed("summary", rollup.summarize(_matched(spark, data_dir, bound - DAY)))
-    matched, offer = _matched(spark, data_dir, bound), F.struct(*OFFER_KEY)
+    matched = _matched(spark, data_dir, bound)
     counts = matched.groupBy(*OFFER_KEY).agg(F.count("*").alias("events"))
-    changed = counts.join(before, [*OFFER_KEY, "events"], "anti").select(offer.alias("offer"))
+    changed = counts.join(before, [*OFFER_KEY, "events"], "anti")
     with store.publish() as draft:
         if bound.isoformat() < draft.notes.get("bound", ""):
             raise ValueError(f"the stored summary already reaches {draft.notes['bound']}")
-        draft.upsert("summary", rollup.summarize(attach(matched, changed, offer, "offer", "semi")), OFFER_KEY)
+        draft.upsert("summary", rollup.summarize(rollup.of_offers(matched, materialize(changed))), OFFER_KEY)
         draft.notes["bound"] = bound.isoformat()
     earlier = F.col("events_before")
     action = F.when(earlier.isNull(), "inserted").when(earlier != F.col("events"), "updated").otherwise("unchanged")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docloom.sources.files import Folder
-from docloom.sources.json_files import read_json, write_json_lines
+from docloom.sources.json_files import GZIP, read_json, write_json_lines
 
 # A document's text is held as a JSON string, so it comes back unchanged whatever it contains.
 LINE_SCHEMA = "db string, coll string, line_id bigint, doc string"
@@ -34,7 +34,7 @@ def write_database_archives(lines: DataFrame, run_folder: str, also_if_empty: It
     """Write each database's lines to its own archive in a new folder, all in one pass."""
     label = F.concat(F.url_encode("db"), F.lit(_SUFFIX)).alias("database")
     labelled = lines.select("db", "coll", "line_id", "doc", label)
-    labelled.write.partitionBy("database").json(run_folder, compression="gzip")
+    labelled.write.partitionBy("database").options(**GZIP).json(run_folder)
     for name in set(also_if_empty) - set(list_archives(lines.sparkSession, run_folder)):
         Folder(lines.sparkSession, run_folder).make(f"{_PREFIX}{quote(quote_plus(name))}{_SUFFIX}")
 
@@ -64,7 +64,7 @@ def damage(spark: SparkSession, path: str) -> str | None:
 
 def write_table_archive(rows: DataFrame, run_folder: str, name: str) -> None:
     path = f"{run_folder}/{name}{_TABLE_SUFFIX}"
-    write_json_lines(rows, path, compression="gzip")
+    write_json_lines(rows, path, gzip=True)
     Folder(rows.sparkSession, path).create_text(_SCHEMA_FILE, rows.schema.json())
 
 

@@ -12,8 +12,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        system = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._system = system.getRawFileSystem() if system.getUri().getScheme() == "file" else system
+        self._system = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._child(name))

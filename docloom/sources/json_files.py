@@ -13,12 +13,13 @@ _TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
 }
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 FILE_FORMS = ("lines", "array")
 
 
-def write_json_lines(rows: DataFrame, path: str, compression: str = "none") -> None:
+def write_json_lines(rows: DataFrame, path: str, gzip: bool = False) -> None:
     """Write one document per line to a new folder."""
-    rows.write.options(compression=compression, **_TIME_FORMATS).json(path)
+    rows.write.options(**_TIME_FORMATS, **(GZIP if gzip else {})).json(path)
 
 
 def write_json_arrays(rows: DataFrame, path: str, key: str = "_id", rows_per_file: int = 1000) -> None:

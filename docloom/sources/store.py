@@ -24,6 +24,11 @@ MAX_PENDING_UPSERTS = 8
 _PARTITION = "partition"
 
 
+def _by_key(stored: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """The stored rows whose key is (``semi``) or is not (``anti``) among the others. Null is a key like any other."""
+    return stored.join(others, [stored[column].eqNullSafe(others[column]) for column in key], how)
+
+
 class Version:
     """The tables of a store at one moment. ``notes`` holds small facts that were published with them."""
 
@@ -52,8 +57,7 @@ class Version:
         if not table["upserts"]:
             return rows
         newer = self._latest_upserts(table)
-        same_key = [rows[column].eqNullSafe(newer[column]) for column in table["key"]]
-        return rows.join(newer, same_key, "left_anti").unionByName(newer)
+        return _by_key(rows, newer, table["key"], "anti").unionByName(newer)
 
     def _scan(self, table: dict, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
@@ -115,6 +119,12 @@ class Draft(Version):
             self.replace(name, self.read(name))
         return self._scan(table, written)
 
+    def accumulate(self, name: str, rows: DataFrame, key: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+        """``upsert``, after combining each row with the stored one of its key through the given aggregates."""
+        if self.has(name):
+            rows = _by_key(self.read(name), rows, key, "semi").unionByName(rows).groupBy(*key).agg(*aggregates)
+        return self.upsert(name, rows, key)
+
     def _table_for(self, name: str, rows: DataFrame) -> dict:
         if not self.has(name):
             self.create(name, rows.schema)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docloom.functions.times import hour_start
 from docloom.sources.store import Draft, Store
+from docloom.streaming.copies import first_deliveries
 from docloom.streaming.runner import maintain
 
 
@@ -22,13 +23,13 @@ def keep_timeline(changes: DataFrame, length: int, store: Store, every: str | No
 def keep_hourly_activity(changes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Maintain ``activity``: changes, redeliveries and pre-images by hour, collection and operation.
 
-    Events may be any amount late, so there is no watermark and every id stays in Spark's state store.
+    Events may be any amount late, so there is no watermark and no hour is ever closed.
     """
     key = ["hour_start", "db", "coll", "operation_type"]
     delivered = changes.withColumn("hour_start", hour_start(F.col("cluster_time"))).select(
         *key, "change_id", F.col("full_document_before_change").isNotNull().alias("has_image")
     )
-    distinct = delivered.dropDuplicates(["change_id"])
+    distinct = first_deliveries(delivered)
     is_event = F.col("is_event")
     activity = (
         distinct.withColumn("is_event", F.lit(True))

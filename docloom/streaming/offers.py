@@ -3,11 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docloom.operators.lookup import attach
-from docloom.operators.rollup import OFFER_KEY, matched_events, per_device, per_offer
+from docloom.operators import rollup
 from docloom.sources.store import Draft, Store
 from docloom.streaming.runner import maintain
 
@@ -15,17 +13,15 @@ from docloom.streaming.runner import maintain
 def keep_offer_summary(
     events: DataFrame, offers: DataFrame, bound: datetime, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain the tables ``devices`` and ``summary``.
+    """Maintain the tables ``devices`` and ``summary``; a batch rewrites only the devices and offers that it touches.
 
-    The device level is Spark state without a watermark, so no event is too late. A batch rewrites only the devices
-    it touched and the summaries of their offers.
+    The device table is the state, so no event is ever too late. Holding it in the store rather than in Spark's state
+    also leaves adaptive execution switched on, which is what splits a hot offer in the join.
     """
-    devices = per_device(matched_events(events, offers, bound))
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        changed = draft.upsert("devices", batch, [*OFFER_KEY, "ifa"])
-        offer = F.struct(*OFFER_KEY)
-        touched = attach(draft.read("devices"), changed.select(offer.alias("offer")).distinct(), offer, "offer", "semi")
-        draft.upsert("summary", per_offer(touched), OFFER_KEY)
+        arrived = rollup.per_device(rollup.matched_events(batch, offers, bound))
+        changed = draft.accumulate("devices", arrived, [*rollup.OFFER_KEY, "ifa"], rollup.combined_device_figures())
+        draft.upsert("summary", rollup.per_offer(rollup.of_offers(draft.read("devices"), changed)), rollup.OFFER_KEY)
 
-    return maintain(devices, store, update, every)
+    return maintain(events, store, update, every)

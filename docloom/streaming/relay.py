@@ -11,18 +11,15 @@ from docloom.functions.shop import order_fields
 from docloom.functions.times import utc_now
 from docloom.operators.messages import from_messages, payload_bytes, to_messages, with_headers
 from docloom.sources.topics import Topic
+from docloom.streaming.copies import first_deliveries
 from docloom.streaming.runner import append_rows, start, wait_for
 
 
 def relay(
     changes: DataFrame, topic: Topic, checkpoint: str, every: str | None = None, skip_copies: bool = False
 ) -> StreamingQuery:
-    """Send one message per change.
-
-    With ``skip_copies`` an event that is delivered again is not sent again, however much later it returns. That keeps
-    every id in Spark's state store, spread by id.
-    """
-    outgoing = changes.dropDuplicates(["change_id"]) if skip_copies else changes
+    """Send one message per delivery or, with ``skip_copies``, one per distinct event."""
+    outgoing = first_deliveries(changes) if skip_copies else changes
     return start(topic.writer(to_messages(outgoing)), checkpoint, every)
 
 

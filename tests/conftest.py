@@ -24,11 +24,13 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     """A session that exposes hidden assumptions.
 
-    Its time zone has daylight saving, and it starts in a folder from which Python workers cannot import the package.
+    Its time zone has daylight saving, it refuses joins without a condition, and it starts in a folder from which Python
+    workers cannot import the package.
     """
     options = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.crossJoin.enabled": "false",
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
     }
     with chdir(tmp_path_factory.mktemp("session")):
