@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from docloom.functions.matrices import as_matrix, sums_by_label, vector_column
 
 Contribution = Callable[[pa.RecordBatch, Any], tuple[np.ndarray, np.ndarray]]
-_ROWS = "row bigint, values array<double>"
+_ROWS = "row bigint, values array<float>"
 _INPUT_ROWS_AT_ONCE = 1024
 
 
@@ -29,7 +29,7 @@ def sum_matrix(table: DataFrame, contribution: Contribution, model: Any, shape:
         for rows, values in parts:
             total[rows] += values
         used = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch({"row": used, "values": vector_column(total[used])})
+        yield pa.record_batch({"row": used, "values": vector_column(total[used].astype(np.float32))})
 
     def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local_model, step = cloudpickle.loads(shared.value), _INPUT_ROWS_AT_ONCE

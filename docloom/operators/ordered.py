@@ -40,7 +40,7 @@ def max_of(value: Column) -> Total:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and ordered by ``order``, which must have no ties within a group.
+    """Rows grouped by ``keys`` and ordered by ``order``, in which only copies of a row may tie.
 
     The column ``SLICE`` rises along the order of a group that was cut, and is null in all other groups.
     """
@@ -51,11 +51,14 @@ class OrderedGroups:
     is_sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "OrderedGroups":
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], has_copies: bool = False
+    ) -> "OrderedGroups":
         """Measure the groups and cut the large ones. This reads ``rows`` more than once.
 
         With P shuffle partitions only the P largest groups can exceed an average partition, so the list of large
-        keys never has more than P entries.
+        keys never has more than P entries. Copies of a row cannot be cut apart, so with ``has_copies`` they are dropped
+        from the large groups; the others keep theirs.
         """
         spark = rows.sparkSession
         limit, partitions = task_rows(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -67,7 +70,8 @@ class OrderedGroups:
             return cls(whole, keys, order, is_sliced=False)
         is_large = is_among(group, large)
         slices = min(partitions, math.ceil(_SLICES_PER_LIMIT * sum(large.values()) / limit))
-        cut = rows.where(is_large).repartitionByRange(slices, *keys, *order).withColumn(SLICE, F.spark_partition_id())
+        crowded = rows.where(is_large).distinct() if has_copies else rows.where(is_large)
+        cut = crowded.repartitionByRange(slices, *keys, *order).withColumn(SLICE, F.spark_partition_id())
         # Range bounds come from a sample, so the cut is stored: every later step must see the same slices.
         return cls(whole.where(~is_large).unionByName(materialize(cut)), keys, order, is_sliced=True)
 
@@ -93,7 +97,7 @@ class OrderedGroups:
 
     def with_earlier(self, **totals: Total) -> "OrderedGroups":
         """Add, for each total, its value over all earlier rows of the row's group."""
-        earlier = Window.partitionBy(SLICE, *self.keys).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
         complete = {
             name: total.combine(F.col(name), total.aggregate(total.value).over(earlier))
             for name, total in totals.items()
@@ -102,7 +106,7 @@ class OrderedGroups:
 
     def in_order(self) -> DataFrame:
         """The rows with each slice of each group in one partition, unbroken and in order, for a task to walk."""
-        return self.rows.repartition(SLICE, *self.keys).sortWithinPartitions(SLICE, *self.keys, *self.order)
+        return self.rows.repartition(*self.keys, SLICE).sortWithinPartitions(*self.keys, SLICE, *self.order)
 
     def result(self) -> DataFrame:
         return self.rows.drop(SLICE)

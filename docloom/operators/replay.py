@@ -18,7 +18,8 @@ from docloom.session import materialize
 
 DOCUMENT = ("document_id",)
 _EDITS = "array<struct<member: string, change_id: bigint, value: string>>"
-_PAYLOAD = ("operation_type", "full_document", "updated_fields", "removed_fields")
+_EVENT = ("document_id", "change_id", "operation_type")
+_PAYLOAD = ("full_document", "updated_fields", "removed_fields")
 
 
 def member_writes() -> Column:
@@ -100,14 +101,15 @@ def existing(replica: DataFrame) -> DataFrame:
     return replica.where(F.col("document").isNotNull()).withColumn("last_change_id", last).drop("reset_id", "edits")
 
 
-def with_images(documents: DataFrame, changes: DataFrame) -> DataFrame:
+def with_images(documents: DataFrame, changes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each distinct change of one collection with the replayed document ``before`` and ``after`` it.
 
-    The history of a busy document is walked in slices, each from the state in which the slices before it end.
+    Rows keep their ids, their operation and the columns in ``carry``. The history of a busy document is walked in
+    slices, each from the state in which the slices before it end.
     """
     touched = documents.join(changes.select("document_id").distinct(), "document_id", "semi")
     starts = touched.select("document_id", F.col("doc").alias("full_document"))
-    histories = OrderedGroups.of(changes.dropDuplicates(["change_id"]), DOCUMENT, ["change_id"])
+    histories = OrderedGroups.of(changes.select(*_EVENT, *_PAYLOAD, *carry), DOCUMENT, ["change_id"], has_copies=True)
     if histories.is_sliced:
         starts = starts.unionByName(_slice_starts(histories.rows, starts), allowMissingColumns=True)
     return _walk(histories, starts).drop(SLICE)
@@ -132,33 +134,45 @@ def _slice_starts(changes: DataFrame, starts: DataFrame) -> DataFrame:
 def _walk(histories: OrderedGroups, starts: DataFrame) -> DataFrame:
     """A start row has no ``change_id``, so it sorts before the events of its slice."""
     rows = histories.transform(lambda changes: changes.unionByName(starts, allowMissingColumns=True)).in_order()
-    schema = f"{rows.schema.toDDL()}, before string, after string"
-    return rows.mapInArrow(_add_images, schema).where(F.col("change_id").isNotNull())
+    return rows.mapInArrow(_add_images, f"{rows.drop(*_PAYLOAD).schema.toDDL()}, before string, after string")
+
+
+class _Document:
+    """One document while its history is walked: its text and, once an update needs them, its members."""
+
+    def __init__(self, document_id: str, text: str | None = None):
+        self.document_id, self.text, self._members = document_id, text, None
+
+    def apply(self, operation: str, full_document: str | None, updated: str | None, removed: list[str] | None) -> None:
+        if operation != "update":
+            self.text, self._members = None if operation == "delete" else full_document or "{}", None
+            return
+        if self._members is None:
+            present = exact_json.loads(self.text) if self.text else {"_id": self.document_id}
+            self._members = exact_json.member_texts(present)
+        self._members.update(exact_json.member_texts(exact_json.loads(updated or "{}")))
+        for name in removed or ():
+            self._members.pop(name, None)
+        self.text = "{" + ",".join(self._members.values()) + "}"
 
 
 def _add_images(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Holds one document at a time, as text and, once an update needs them, as members."""
-    run = text = members = None
+    run = document = last_change = None
     for batch in batches:
-        before, after = [], []
-        columns = (batch[name].to_pylist() for name in ("document_id", SLICE, *_PAYLOAD))
-        for document_id, part, operation, full_document, updated, removed in zip(*columns):
+        kept, before, after = [], [], []
+        columns = (batch[name].to_pylist() for name in (SLICE, *_EVENT, *_PAYLOAD))
+        for row, (part, document_id, change_id, operation, full_document, *update) in enumerate(zip(*columns)):
+            is_start = change_id is None
             if run != (document_id, part):
-                run, text, members = (document_id, part), None, None
-            before.append(text)
-            if operation == "update":
-                if members is None:
-                    members = exact_json.member_texts(exact_json.loads(text) if text else {"_id": document_id})
-                members.update(exact_json.member_texts(exact_json.loads(updated or "{}")))
-                for name in removed or ():
-                    members.pop(name, None)
-                text = "{" + ",".join(members.values()) + "}"
-            elif operation is None:
-                text, members = full_document, None
-            else:
-                text, members = None if operation == "delete" else full_document or "{}", None
-            after.append(text)
-        with_before = batch.append_column("before", pa.array(before, pa.string()))
+                run, document = (document_id, part), _Document(document_id, full_document if is_start else None)
+            if not is_start and change_id != last_change:
+                kept.append(row)
+                before.append(document.text)
+                document.apply(operation, full_document, *update)
+                after.append(document.text)
+            last_change = change_id
+        events = batch.drop_columns(_PAYLOAD).take(pa.array(kept, pa.int64()))
+        with_before = events.append_column("before", pa.array(before, pa.string()))
         yield with_before.append_column("after", pa.array(after, pa.string()))
 
 

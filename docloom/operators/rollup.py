@@ -72,7 +72,7 @@ def combined_device_figures() -> list[Column]:
     ]
 
 
-def per_offer(devices: DataFrame, keys: Sequence[str] = OFFER_KEY, labels: Sequence[str] = ()) -> DataFrame:
+def per_offer(devices: DataFrame, keys: Sequence[str] = OFFER_KEY) -> DataFrame:
     return devices.groupBy(*keys).agg(
         F.min("min_time").alias("min_time"),
         F.max("max_time").alias("max_time"),
@@ -81,13 +81,27 @@ def per_offer(devices: DataFrame, keys: Sequence[str] = OFFER_KEY, labels: Seque
         F.sum("avg_weight").alias("reach"),
         F.avg("avg_weight").alias("avg_event_weight"),
         F.max("avg_weight").alias("max_event_weight"),
-        *_any_of(labels),
     )
 
 
-def summarize(matched: DataFrame, keys: Sequence[str] = OFFER_KEY, labels: Sequence[str] = ()) -> DataFrame:
+def summarize(matched: DataFrame, keys: Sequence[str] = OFFER_KEY) -> DataFrame:
     """Both levels at once."""
-    return per_offer(per_device(matched, keys, labels), keys, labels)
+    return per_offer(per_device(matched, keys), keys)
+
+
+def offer_labels(events: DataFrame, offers: DataFrame, bound: datetime) -> DataFrame:
+    """Each offer that has a matched event, with its range and a value of each of the ``LABELS`` from those events.
+
+    An aggregate over text would make Spark sort all events. An offer has few combinations of labels, so these are
+    found first by hashing, each with its latest event, which tells whether any of its events matches.
+    """
+    combinations = (
+        events.where(F.col("event_time") < moment(bound))
+        .groupBy(*(f"_id.{name}" for name in OFFER_KEY), *LABELS)
+        .agg(F.max("event_time").alias("event_time"))
+        .select(F.struct(*OFFER_KEY).alias("_id"), "event_time", *LABELS)
+    )
+    return matched_events(combinations, offers, bound).groupBy(*OFFER_KEY, *OFFER_RANGE).agg(*_any_of(LABELS))
 
 
 def summarize_daily(events: DataFrame, offers: DataFrame, first_bound: datetime, days: int) -> DataFrame:
@@ -99,7 +113,7 @@ def summarize_daily(events: DataFrame, offers: DataFrame, first_bound: datetime,
     elapsed = F.floor(seconds_between(moment(first_bound), F.col("event_time")))
     first_day = F.greatest(F.floor(elapsed / DAY.total_seconds()) + 1, F.lit(0)).cast("int")
     matched = matched_events(events, offers, first_bound + (days - 1) * DAY).withColumn("day", first_day)
-    so_far = Window.partitionBy(*OFFER_KEY, "ifa").orderBy("day")
+    so_far = Window.partitionBy("ifa", *OFFER_KEY).orderBy("day")
     running = per_device(matched, [*OFFER_KEY, "day"]).select(
         *OFFER_KEY,
         F.sequence("day", F.lead("day", 1, days).over(so_far) - 1).alias("days"),

@@ -26,8 +26,8 @@ def _replayable(changes: DataFrame) -> DataFrame:
     return of_collection(changes, SHOP, ORDERS).where(F.col("document_id").isNotNull()).drop(*COLLECTION)
 
 
-def _history(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    return replay.with_images(_backup(spark, data_dir, run), _replayable(read_changes(spark, data_dir)))
+def _history(spark: SparkSession, data_dir: str, run: str, *carry: str) -> DataFrame:
+    return replay.with_images(_backup(spark, data_dir, run), _replayable(read_changes(spark, data_dir)), carry)
 
 
 def _as_orders(rows: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def cdc_pre_images(spark: SparkSession, data_dir: str, *, run: str = LATEST_RUN)
     supplied, replayed = F.col("full_document_before_change"), F.col("before")
     source = F.when(supplied.isNotNull(), "feed").when(replayed.isNotNull(), "replay").otherwise("none")
     images = (
-        _history(spark, data_dir, run)
+        _history(spark, data_dir, run, "full_document_before_change")
         .where("operation_type <> 'insert'")
         .withColumns({"image_source": source, "document": F.coalesce(supplied, replayed)})
     )
@@ -97,7 +97,7 @@ def cdc_gap_check(spark: SparkSession, data_dir: str, *, run: str = LATEST_RUN)
         return F.when(supplied != replayed, F.to_json(json_read.parse(image)))
 
     return (
-        _history(spark, data_dir, run)
+        _history(spark, data_dir, run, "full_document_before_change")
         .withColumns({"claimed": normalised_if_unlike(supplied), "found": normalised_if_unlike(replayed)})
         .transform(with_computed, "problem", problem)
         .where(F.col("problem").isNotNull())

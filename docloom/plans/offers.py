@@ -48,7 +48,8 @@ def offer_summary(
     spark: SparkSession, data_dir: str, *, bound: datetime = BOUND, out_dir: str | None = None
 ) -> DataFrame:
     """Store each offer document with its metrics up to ``bound``, and return them as flat rows."""
-    summary = rollup.summarize(_matched(spark, data_dir, bound), OFFER_KEY + OFFER_RANGE, LABELS)
+    labels = rollup.offer_labels(*_inputs(spark, data_dir), bound)
+    summary = rollup.summarize(_matched(spark, data_dir, bound)).join(labels, list(OFFER_KEY))
     stored = Store(spark, out_dir).save("offers", rollup.as_documents(summary, moment(bound - DAY)))
     return rollup.as_rows(stored).select(*OFFER_KEY, *OFFER_RANGE, "agg_date", *TIME_SPAN, *WEIGHTS, *LABELS)
 
@@ -107,14 +108,18 @@ def offer_summary_refresh(
     up again; counting rather than looking at the last day alone also catches events that arrived late.
     """
     store = Store(spark, out_dir)
-    before = store.seed("summary", rollup.summarize(_matched(spark, data_dir, bound - DAY)))
-    matched = _matched(spark, data_dir, bound)
-    counts = matched.groupBy(*OFFER_KEY).agg(F.count("*").alias("events"))
-    changed = counts.join(before, [*OFFER_KEY, "events"], "anti")
+    events, offers = _inputs(spark, data_dir)
+    before = store.seed("summary", rollup.summarize(rollup.matched_events(events, offers, bound - DAY)))
+    counts = rollup.matched_events(events, offers, bound).groupBy(*OFFER_KEY, *OFFER_RANGE).count()
+    changed = (
+        counts.withColumnRenamed("count", "events")
+        .join(before, [*OFFER_KEY, "events"], "anti")
+        .select(F.struct(*OFFER_KEY).alias("_id"), *OFFER_RANGE)
+    )
     with store.publish() as draft:
         if bound.isoformat() < draft.notes.get("bound", ""):
             raise ValueError(f"the stored summary already reaches {draft.notes['bound']}")
-        draft.upsert("summary", rollup.summarize(rollup.of_offers(matched, materialize(changed))), OFFER_KEY)
+        draft.upsert("summary", rollup.summarize(rollup.matched_events(events, materialize(changed), bound)), OFFER_KEY)
         draft.notes["bound"] = bound.isoformat()
     earlier = F.col("events_before")
     action = F.when(earlier.isNull(), "inserted").when(earlier != F.col("events"), "updated").otherwise("unchanged")

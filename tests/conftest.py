@@ -13,6 +13,7 @@ from tests.support.tables import settings, write_tables
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="comma-separated folders under TEST_DATA_DIR to compare on")
+    parser.addoption("--odd-seed", type=int, default=7, help="another seed gives other hand-made tables")
 
 
 def pytest_generate_tests(metafunc):
@@ -41,10 +42,10 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def odd_dir(spark, tmp_path_factory):
+def odd_dir(spark, tmp_path_factory, pytestconfig):
     """Each table is two files, so that partial results of different tasks have to be combined."""
     folder = tmp_path_factory.mktemp("odd")
-    for name, rows in odd_tables().items():
+    for name, rows in odd_tables(pytestconfig.getoption("odd_seed")).items():
         for half in (rows[::2], rows[1::2]):
             write_tables(folder, **{name: half})
     return str(folder)

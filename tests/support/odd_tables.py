@@ -31,8 +31,8 @@ def object_id(number):
     return f"{number:024x}"
 
 
-def odd_tables() -> dict[str, list[dict]]:
-    dice = random.Random(7)
+def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
+    dice = random.Random(seed)
     return {
         **_orders(dice),
         "locations": _locations(dice),
