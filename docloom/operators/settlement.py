@@ -6,13 +6,14 @@ over the open legs: the debit and the credit of every transfer that is still und
 * An *account pass* walks all accounts in parallel. Each keeps a lower and an upper bound on its balance, which
   differ by the credits it may or may not get. A debit within the lower bound commits and one above the upper bound
   fails. A large account is walked in slices, each starting from bounds on the slices before it.
-* A *front pass* runs the earliest open legs, at most ``task_rows`` of them, in one task. Nothing open precedes them,
-  so it decides them all. It finishes a small remainder, and gets through long chains of transfers that each wait for
-  the one before, where an account pass would advance by a single step.
+* When such a pass decides little, transfers are waiting for each other in long chains. The earlier half of the legs is
+  then settled on its own, by these same steps, which is possible because nothing open precedes it.
+* A remainder of at most ``task_rows`` legs is run in order in one task.
 
-Every pass decides at least the earliest open transfer, and its results are stored before the next one begins.
+The results of each step are stored before the next one begins.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from enum import Enum
@@ -26,6 +27,8 @@ from docloom.operators.funds import MONEY
 from docloom.operators.ordered import SLICE, OrderedGroups, sum_of, with_position
 from docloom.session import materialize, task_rows
 
+# An account pass is worth repeating as long as the step before it left less than this share of the legs open.
+_HEADWAY = 0.75
 _VERDICTS = "transfer_id string, covered boolean"
 
 
@@ -42,19 +45,26 @@ def covered_transfers(approved: DataFrame, spendable: Spendable) -> DataFrame:
     ``approved`` has ``transfer_id``, ``created_at``, a positive ``amount``, and the account and opening balance of
     both sides: ``from_account``, ``from_balance``, ``to_account`` and ``to_balance``.
     """
-    limit = task_rows(approved.sparkSession)
     legs = OrderedGroups.of(_legs(approved), ["account"], spendable.value)
-    passes, take_front, remaining = [], False, approved.count()
-    while True:
-        verdicts = materialize(_front_pass(legs, limit) if take_front else _account_pass(legs))
-        passes.append(verdicts)
-        decided = verdicts.count()
-        remaining -= decided
-        if remaining == 0:
-            return reduce(DataFrame.union, passes).where("covered").select("transfer_id")
-        legs = _without_decided(legs, verdicts)
-        stalled = not take_front and 2 * decided < limit
-        take_front = 2 * remaining <= limit or stalled
+    clear_cases = materialize(_account_pass(legs))
+    return clear_cases.union(_decide(_without_decided(legs, clear_cases))).where("covered").select("transfer_id")
+
+
+def _decide(legs: OrderedGroups) -> DataFrame:
+    """A verdict on every debit among the legs."""
+    limit, found, size_before = task_rows(legs.rows.sparkSession), [], math.inf
+    while (size := legs.rows.count()) > limit:
+        if size < _HEADWAY * size_before:
+            found.append(materialize(_account_pass(legs)))
+        else:
+            found.append(_decide(_earliest(legs, size // 2)))
+        legs, size_before = _without_decided(legs, found[-1]), size
+    return materialize(reduce(DataFrame.union, found, _in_one_task(legs)))
+
+
+def _earliest(legs: OrderedGroups, count: int) -> OrderedGroups:
+    rows = with_position(legs.result(), legs.order).where(F.col("position") <= count).drop("position")
+    return OrderedGroups.of(materialize(rows), legs.keys, legs.order)
 
 
 def _legs(approved: DataFrame) -> DataFrame:
@@ -110,13 +120,13 @@ def _walk_accounts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(verdicts, columns=["transfer_id", "covered"])
 
 
-def _front_pass(legs: OrderedGroups, limit: int) -> DataFrame:
-    front = with_position(legs.result(), legs.order).where(F.col("position") <= limit)
+def _in_one_task(legs: OrderedGroups) -> DataFrame:
+    in_order = legs.rows.repartition(1).sortWithinPartitions(*legs.order)
     columns = ["transfer_id", "account", "is_credit", "amount", "settled"]
-    return front.repartition(1).sortWithinPartitions("position").select(columns).mapInPandas(_run_front, _VERDICTS)
+    return in_order.select(columns).mapInPandas(_run_in_order, _VERDICTS)
 
 
-def _run_front(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _run_in_order(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     moved, covered = defaultdict(int), {}
     for frame in frames:
         for transfer_id, account, is_credit, amount, settled in frame.itertuples(False, None):

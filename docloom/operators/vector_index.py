@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.functions.matrices import unit_matrix, vector_column
-from docloom.functions.vectors import DIMENSIONS, fingerprint
+from docloom.functions.vectors import fingerprint
 from docloom.operators import clustering
 from docloom.operators.lookup import attach, ordered_list
 from docloom.operators.nearest import exact_nearest, nearest_in_tiles, nearest_within_cells
@@ -77,18 +77,14 @@ def _cell_orders(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray
         yield from np.argsort(-(part @ centres.reshape(-1, part.shape[1]).T), axis=1)
 
 
-def build_vector_index(
-    draft: Draft, name: str, items: DataFrame, cells: int | None = None, dimensions: int = DIMENSIONS
-) -> VectorIndex:
+def build_vector_index(draft: Draft, name: str, items: DataFrame, cells: int | None = None) -> VectorIndex:
     """Learn at most ``cells`` centres, by default the root of the number of distinct vectors, and store the index."""
     if cells is not None and not 1 <= cells <= MAX_CELLS:
         raise ValueError(f"cells must lie between 1 and {MAX_CELLS}")
     distinct = clustering.count_distinct(items)
     cells = cells or min(MAX_CELLS, math.isqrt(distinct) + 1)
     sample = clustering.sample_distinct(items, min(MAX_SAMPLE, SAMPLE_PER_CELL * cells), distinct)
-    centres = np.empty((0, dimensions))
-    if len(sample):
-        centres = clustering.refine_centres(items, clustering.seed_centres(sample, cells))
+    centres = clustering.refine_centres(items, clustering.seed_centres(sample, cells)) if len(sample) else sample
 
     # Storing each cell's vectors together lets a search skip the other cells; a crowded cell is spread over files.
     by_cell = _assigned(items, centres).hint("rebalance", "cell_id").sortWithinPartitions("cell_id")
@@ -98,7 +94,7 @@ def build_vector_index(
         lambda: _probes_needed(vectors, centres, sample[:_TRIAL_QUERIES]) if len(sample) else 1,
     )
     sizes, probes = side_by_side(draft.spark, operator.call, steps)
-    definition = {"dimensions": dimensions, "similarity": "cosine", "cells": len(centres), "probes": probes}
+    definition = {"dimensions": centres.shape[1], "similarity": "cosine", "cells": len(centres), "probes": probes}
     draft.notes.setdefault("indexes", {})[name] = {"kind": "vector", **definition}
     return VectorIndex(vectors, centres, sizes, probes)
 

@@ -22,6 +22,7 @@ from docloom.streaming.search import keep_text_index
 MOVIE_INDEX = "movie_text"
 SEARCHED_FIELDS = ("title", "plot", "fullplot")
 INDEXED_FIELDS = (*SEARCHED_FIELDS, "genres")
+SEARCH_SCHEMA = "request_id bigint, field string, text string, match_all boolean"
 
 
 def movie_index(
@@ -41,10 +42,9 @@ def _searches(spark: SparkSession, data_dir: str, fuzzy: bool) -> DataFrame:
     )
 
 
-def _matching_movies(searches: DataFrame, data_dir: str, index_dir: str | None, fuzzy: bool) -> DataFrame:
-    spark = searches.sparkSession
-    found = text_search.search(movie_index(spark, data_dir, index_dir), searches, text_search.MAX_EDITS if fuzzy else 0)
-    movies = read_table(spark, data_dir, "movies").withColumnRenamed("_id", "doc_id")
+def _matching_movies(index: TextIndex, searches: DataFrame, data_dir: str, fuzzy: bool) -> DataFrame:
+    found = text_search.search(index, searches, text_search.MAX_EDITS if fuzzy else 0)
+    movies = read_table(searches.sparkSession, data_dir, "movies").withColumnRenamed("_id", "doc_id")
     return materialize(found).join(movies, "doc_id").selectExpr(
         "request_id", "doc_id AS movie_id", "title", "year", "plot", "matched_terms"
     )
@@ -52,7 +52,7 @@ def _matching_movies(searches: DataFrame, data_dir: str, index_dir: str | None,
 
 def _answer(spark: SparkSession, data_dir: str, index_dir: str | None, *, fuzzy: bool, match_all: bool) -> DataFrame:
     searches = _searches(spark, data_dir, fuzzy).where(F.col("match_all") == match_all)
-    return _matching_movies(searches, data_dir, index_dir, fuzzy)
+    return _matching_movies(movie_index(spark, data_dir, index_dir), searches, data_dir, fuzzy)
 
 
 def search_movies(
@@ -68,9 +68,9 @@ def search_movies(
     """Answer one search that is given directly rather than stored as a request."""
     if field not in SEARCHED_FIELDS:
         raise ValueError(f"field must be one of {SEARCHED_FIELDS}, not {field!r}")
-    schema = "request_id bigint, field string, text string, match_all boolean"
-    search = small_table(spark, [(1, field, query, match_all)], schema)
-    return _matching_movies(search, data_dir, index_dir, fuzzy).drop("request_id")
+    search = small_table(spark, [(1, field, query, match_all)], SEARCH_SCHEMA)
+    index = movie_index(spark, data_dir, index_dir, [field])
+    return _matching_movies(index, search, data_dir, fuzzy).drop("request_id")
 
 
 def text_search_any(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:

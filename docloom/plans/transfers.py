@@ -23,7 +23,7 @@ from docloom.streaming.runner import wait_for
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    transfers = read_table(spark, data_dir, "transfers").withColumnRenamed("_id", "transfer_id")
+    transfers = read_table(spark, data_dir, "transfers").withColumnRenamed("_id", "transfer_id").drop("note")
     return transfers, read_table(spark, data_dir, "accounts")
 
 

@@ -173,9 +173,9 @@ def semantic_prompt_search(
     """
     movies = read_table(spark, data_dir, "movies").where(is_embeddable(F.col("plot")))
     model = model or learn_word_model(movies.select(F.col("plot").alias("text")))
-    embedded = with_plot_embedding(movies, model).select("_id", "plot_embedding")
+    embedded = with_plot_embedding(movies, model).selectExpr("_id AS item_id", "plot_embedding AS vector")
     with Store(spark, index_dir).publish() as draft:
-        index = build_vector_index(draft, "embedded_plots", _items(materialize(embedded)))
+        index = build_vector_index(draft, "embedded_plots", materialize(embedded))
     if prompts:
         requests = small_table(spark, list(enumerate(prompts, start=1)), "request_id bigint, query_text string")
     else:

@@ -72,7 +72,9 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    headers = F.map_from_entries("headers").cast("map<string, string>").alias("headers")
+    """Kafka lets a header be repeated; the first one counts."""
+    firsts = F.filter("headers", lambda header, place: F.array_position("headers.key", header.key) == place + 1)
+    headers = F.map_from_entries(firsts).cast("map<string, string>").alias("headers")
     return records.select(F.col("key").cast("string"), F.col("value").cast("string"), headers)
 
 

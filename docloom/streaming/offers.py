@@ -24,4 +24,4 @@ def keep_offer_summary(
         changed = draft.accumulate("devices", arrived, [*rollup.OFFER_KEY, "ifa"], rollup.combined_device_figures())
         draft.upsert("summary", rollup.per_offer(rollup.of_offers(draft.read("devices"), changed)), rollup.OFFER_KEY)
 
-    return maintain(events, store, update, every)
+    return maintain(events.select("_id", "event_time", "weight"), store, update, every)

@@ -87,3 +87,5 @@ def test_messages_survive_the_kafka_record_layout(spark):
     records = topics.to_kafka_records(messages)
     assert dict(records.dtypes)["headers"] == "array<struct<key:string,value:binary>>"
     assert_same_rows(topics.from_kafka_records(records), messages)
+    repeated = records.selectExpr("key", "value", "concat(headers, headers) AS headers")
+    assert_same_rows(topics.from_kafka_records(repeated), messages)

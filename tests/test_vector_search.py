@@ -165,7 +165,7 @@ def test_tiles_give_the_same_answer_as_one_scan(spark):
 def test_an_index_over_vectors_without_clusters_reads_more_cells_to_keep_its_recall(spark, out_dir):
     items, queries = random_vectors(spark, "item_id", 3000, 3), random_vectors(spark, "query_id", 100, 4)
     with Store(spark, out_dir).publish() as draft:
-        index = build_vector_index(draft, "noise", items, dimensions=24)
+        index = build_vector_index(draft, "noise", items)
     assert math.isqrt(len(index.centres)) < index.probes < len(index.centres)
     assert index.search(queries, 10).join(exact_nearest(items, queries, 10), ["query_id", "item_id"]).count() >= 900
 
