@@ -15,9 +15,9 @@ _SAMPLE_STEPS = 10
 _ROWS_PER_PRODUCT = 1024
 
 
-def count_distinct(vectors: DataFrame) -> int:
-    """About how many different vectors there are."""
-    return vectors.agg(F.approx_count_distinct(F.xxhash64("vector"))).first()[0]
+def count_vectors(vectors: DataFrame) -> tuple[int, int]:
+    """The number of rows, and about how many different vectors they have."""
+    return tuple(vectors.agg(F.count("*"), F.approx_count_distinct(F.xxhash64("vector"))).first())
 
 
 def sample_distinct(vectors: DataFrame, size: int, distinct: int) -> np.ndarray:

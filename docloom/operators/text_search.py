@@ -11,6 +11,7 @@ from docloom.functions.text import terms
 from docloom.functions.values import is_among
 from docloom.operators.lookup import attach
 from docloom.operators.ordered import best_scores
+from docloom.operators.stages import with_computed
 from docloom.operators.text_index import ENTRY, TextIndex
 from docloom.session import materialize
 
@@ -59,10 +60,10 @@ def expand(wanted: DataFrame, dictionary: DataFrame, max_edits: int = MAX_EDITS)
         .where((length > 0) & (start + shift >= 0) & (end + shift <= query_length))
         .withColumn("letters", F.col("query_term").substr(start + shift + 1, end - start))
     )
-    edits = F.levenshtein("query_term", "term", max_edits).alias("edits")
     return (
         pieces.join(probes, ["field", "length", "piece", "letters"])
-        .select(*wanted.columns, "term", "document_frequency", edits)
+        .select(*wanted.columns, "term", "document_frequency")
+        .transform(with_computed, "edits", F.levenshtein("query_term", "term", max_edits))
         .where(F.col("edits") >= 0)
         .distinct()
     )

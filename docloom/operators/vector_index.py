@@ -23,6 +23,8 @@ from docloom.sources.store import Draft, Store, Version
 MAX_CELLS = 16_384
 MAX_SAMPLE = 65_536
 SAMPLE_PER_CELL = 32
+# More rows than this no longer move a centre, so training reads a draw of them. Every vector is still indexed.
+TRAINING_ROWS_PER_CELL = 1024
 
 TARGET_RECALL = 0.95
 _TRIAL_QUERIES, _TRIAL_NEIGHBOURS = 128, 10
@@ -81,11 +83,7 @@ def build_vector_index(draft: Draft, name: str, items: DataFrame, cells: int | N
     """Learn at most ``cells`` centres, by default the root of the number of distinct vectors, and store the index."""
     if cells is not None and not 1 <= cells <= MAX_CELLS:
         raise ValueError(f"cells must lie between 1 and {MAX_CELLS}")
-    distinct = clustering.count_distinct(items)
-    cells = cells or min(MAX_CELLS, math.isqrt(distinct) + 1)
-    sample = clustering.sample_distinct(items, min(MAX_SAMPLE, SAMPLE_PER_CELL * cells), distinct)
-    centres = clustering.refine_centres(items, clustering.seed_centres(sample, cells)) if len(sample) else sample
-
+    centres, sample = _learn_centres(items, cells)
     # Storing each cell's vectors together lets a search skip the other cells; a crowded cell is spread over files.
     by_cell = _assigned(items, centres).hint("rebalance", "cell_id").sortWithinPartitions("cell_id")
     vectors = draft.replace(f"{name}.vectors", by_cell)
@@ -99,6 +97,18 @@ def build_vector_index(draft: Draft, name: str, items: DataFrame, cells: int | N
     return VectorIndex(vectors, centres, sizes, probes)
 
 
+def _learn_centres(items: DataFrame, cells: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """The centres, and the sample of distinct vectors that they were seeded from."""
+    rows, distinct = clustering.count_vectors(items)
+    cells = cells or min(MAX_CELLS, math.isqrt(distinct) + 1)
+    if (thinning := rows // (TRAINING_ROWS_PER_CELL * cells)) > 1:
+        items = materialize(items.select("vector").sample(1 / thinning, seed=0))
+        _, distinct = clustering.count_vectors(items)
+    sample = clustering.sample_distinct(items, min(MAX_SAMPLE, SAMPLE_PER_CELL * cells), distinct)
+    centres = clustering.refine_centres(items, clustering.seed_centres(sample, cells)) if len(sample) else sample
+    return centres, sample
+
+
 def _store_centres(draft: Draft, table: str, vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Store the centres with the sizes of their cells, and return those sizes."""
     counts = dict(vectors.groupBy("cell_id").count().collect())

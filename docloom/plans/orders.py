@@ -12,7 +12,7 @@ from docloom.operators.lookup import attach, lookup
 from docloom.operators.merge import merge_into
 from docloom.operators.ordered import with_position
 from docloom.session import materialize, output_folder
-from docloom.sources.json_files import write_array_document
+from docloom.sources.json_files import PART_BYTES, write_array_document
 from docloom.sources.store import Store
 from docloom.sources.tables import read_table, stream_table
 from docloom.streaming.orders import keep_orders_enriched
@@ -111,10 +111,12 @@ def order_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.union(audit("region", "warehouses", "value.region").where("match_count = 0"))
 
 
-def dependency_documents(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def dependency_documents(
+    spark: SparkSession, data_dir: str, *, part_bytes: int = PART_BYTES, out_dir: str | None = None
+) -> DataFrame:
     """Write all products and all warehouses as one JSON document each, and list the elements in their order.
 
-    ``out_dir`` must not hold the documents yet.
+    ``out_dir`` must not hold the documents yet. One larger than ``part_bytes`` is written as consecutive files.
     """
     folder = output_folder(spark, out_dir)
     layouts = {
@@ -131,5 +133,5 @@ def dependency_documents(spark: SparkSession, data_dir: str, *, out_dir: str | N
     for member, (_, code, label) in layouts.items():
         element = F.struct(F.struct(F.col("code").alias(code), F.col("label").alias(label)).alias("value"))
         elements = entries.where(F.col("member") == member).select("position", serialize(element).alias("element"))
-        write_array_document(elements, member, f"{folder}/{member}")
+        write_array_document(elements, member, f"{folder}/{member}", part_bytes)
     return entries.select("member", "position", "code", "label")

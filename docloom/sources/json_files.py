@@ -15,6 +15,7 @@ _TIME_FORMATS = {
 }
 GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 FILE_FORMS = ("lines", "array")
+PART_BYTES = 128 << 20
 
 
 def write_json_lines(rows: DataFrame, path: str, gzip: bool = False) -> None:
@@ -41,16 +42,18 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str, form: st
     return spark.read.schema(schema).options(mode="FAILFAST", multiLine=form == "array", **_TIME_FORMATS).json(path)
 
 
-def write_array_document(elements: DataFrame, member: str, path: str) -> None:
+def write_array_document(elements: DataFrame, member: str, path: str, part_bytes: int = PART_BYTES) -> None:
     """Write the one document ``{member: [...]}`` from rows of ``position`` (1, 2, ...) and JSON text ``element``.
 
-    No task holds the array: each writes a consecutive stretch of it, and the folder's files, in name order, are the
-    document. A document of up to one partition's size is a single file. Without elements the array is JSON null.
+    Up to ``part_bytes`` it is a single file. Beyond that each task writes a consecutive stretch of about that size, and
+    the folder's files, in name order, are the document.
     """
-    opening, count = f"{{{exact_json.dumps(member)}:", elements.count()
+    opening = f"{{{exact_json.dumps(member)}:"
+    count, size = elements.agg(F.count("*"), F.sum(F.octet_length("element"))).first()
     if count == 0:
         elements.sparkSession.range(1, numPartitions=1).select(F.lit(f"{opening}null}}")).write.text(path)
         return
     before = F.when(F.col("position") == 1, f"{opening}[").otherwise("")
     after = F.when(F.col("position") == count, "]}").otherwise(",")
-    elements.orderBy("position").select(F.concat(before, "element", after)).write.text(path)
+    stretches = elements.repartitionByRange(math.ceil(size / part_bytes), "position").sortWithinPartitions("position")
+    stretches.select(F.concat(before, "element", after)).write.text(path)

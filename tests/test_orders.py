@@ -11,7 +11,7 @@ from docloom.plans import orders, orders_sql
 from docloom.sources.store import Store
 from tests.support.compare import assert_same_rows
 from tests.support.streams import in_deliveries
-from tests.support.tables import settings, sql_rows, table_rows, write_tables
+from tests.support.tables import sql_rows, table_rows, write_tables
 
 JOBS_WITH_SQL = {
     orders.enrich_orders_merge: orders_sql.ENRICHED_ORDERS,
@@ -84,8 +84,7 @@ def test_array_documents_are_valid_json_when_written_by_several_tasks(spark, odd
         return [path.read_text() for path in sorted(Path(out_dir, member).glob("part-*"))]
 
     source = write_tables(tmp_path, products=table_rows(odd_dir, "products"), warehouses=[])
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        orders.dependency_documents(spark, source, out_dir=out_dir)
+    orders.dependency_documents(spark, source, part_bytes=400, out_dir=out_dir)
     assert len(parts("products_v1")) > 1
     products = elements(source, "products", "product_id", "description")
     assert json.loads("".join(parts("products_v1"))) == {"products_v1": products}

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from docloom.functions.embedding import word_hash_model
-from docloom.functions.matrices import sums_by_label
+from docloom.functions.matrices import sums_by_label, unit_matrix, unit_rows
 from docloom.operators.matrix_sums import sum_matrix
 from docloom.operators.nearest import exact_nearest, nearest_in_tiles
 from docloom.operators.vector_index import VectorIndex, build_vector_index
@@ -170,6 +170,17 @@ def test_an_index_over_vectors_without_clusters_reads_more_cells_to_keep_its_rec
     assert index.search(queries, 10).join(exact_nearest(items, queries, 10), ["query_id", "item_id"]).count() >= 900
 
 
+def test_centres_learned_from_a_draw_fit_all_vectors(spark, out_dir):
+    items = random_vectors(spark, "item_id", 7000, 6)
+    with Store(spark, out_dir).publish() as draft:
+        index = build_vector_index(draft, "noise", items, cells=2)
+    stored = index.vectors.toArrow()
+    points = unit_matrix(stored["vector"])
+    _, sums = sums_by_label(stored["cell_id"].to_numpy(), points)
+    assert index.sizes.sum() == len(stored) == 7000
+    assert (points @ unit_rows(sums).T).max(axis=1).mean() - np.mean(stored["similarity"].to_numpy()) < 0.01
+
+
 def test_learned_model_finds_more_movies_on_the_topic_than_shared_words_do(spark):
     """The topic is judged by the delivered vectors, which neither model sees."""
     data_dir = str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
