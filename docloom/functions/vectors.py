@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from docloom.functions.matrices import unit_matrix
 
+# The length of the vectors that the movies and the search requests carry.
 DIMENSIONS = 384
 _FLAT_ARRAY = r"""^\s*+\[[^\[\]"']*+\]\s*+\z"""
 

@@ -93,10 +93,11 @@ def build_text_index(draft: Draft, name: str, texts: DataFrame, definition: dict
     """Store an index in place of any of the same name. It is listed once the draft is published."""
     for table in _TABLES:
         draft.drop(f"{name}.{table}")
-    return extend_text_index(draft, name, texts, definition)
+    extend_text_index(draft, name, texts, definition)
+    return TextIndex.load(draft, name)
 
 
-def extend_text_index(draft: Draft, name: str, texts: DataFrame, definition: dict) -> TextIndex:
+def extend_text_index(draft: Draft, name: str, texts: DataFrame, definition: dict) -> None:
     """Add the texts of new documents to a stored index, rewriting only their terms in the dictionary.
 
     Each file of postings is sorted by term, which makes it small and lets Parquet's statistics answer a filter on term.
@@ -106,4 +107,3 @@ def extend_text_index(draft: Draft, name: str, texts: DataFrame, definition: dic
         sums = [F.sum(column).alias(column) for column in counts.columns if column not in key]
         draft.accumulate(f"{name}.{table}", counts, key, sums)
     draft.notes.setdefault("indexes", {})[name] = {"kind": "text", **definition}
-    return TextIndex.load(draft, name)

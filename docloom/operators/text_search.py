@@ -15,6 +15,7 @@ from docloom.operators.stages import with_computed
 from docloom.operators.text_index import ENTRY, TextIndex
 from docloom.session import materialize
 
+# How many typos a fuzzy search forgives in one term.
 MAX_EDITS = 2
 BM25_SATURATION, BM25_LENGTH_WEIGHT = 1.2, 0.75
 # Up to this many different terms become a filter on the scan of the postings.

@@ -26,6 +26,8 @@ SAMPLE_PER_CELL = 32
 # More rows than this no longer move a centre, so training reads a draw of them. Every vector is still indexed.
 TRAINING_ROWS_PER_CELL = 1024
 
+_RUNS_PER_CELL = 8
+
 TARGET_RECALL = 0.95
 _TRIAL_QUERIES, _TRIAL_NEIGHBOURS = 128, 10
 
@@ -84,8 +86,9 @@ def build_vector_index(draft: Draft, name: str, items: DataFrame, cells: int | N
     if cells is not None and not 1 <= cells <= MAX_CELLS:
         raise ValueError(f"cells must lie between 1 and {MAX_CELLS}")
     centres, sample = _learn_centres(items, cells)
-    # Storing each cell's vectors together lets a search skip the other cells; a crowded cell is spread over files.
-    by_cell = _assigned(items, centres).hint("rebalance", "cell_id").sortWithinPartitions("cell_id")
+    # Storing a cell's vectors in a few runs lets a search skip the other cells, and keeps a crowded cell spread out.
+    placed = _assigned(items, centres).withColumn("run", F.pmod(F.xxhash64("item_id"), F.lit(_RUNS_PER_CELL)))
+    by_cell = placed.hint("rebalance", "cell_id", "run").drop("run").sortWithinPartitions("cell_id")
     vectors = draft.replace(f"{name}.vectors", by_cell)
     steps = (
         lambda: _store_centres(draft, f"{name}.centres", vectors, centres),

@@ -19,6 +19,7 @@ from docloom.sources.topics import FolderTopic, Topic, open_topic
 from docloom.streaming import monitor, relay
 from docloom.streaming.runner import append_all, append_rows, read_appended, wait_for
 
+# What a plain watch keeps. Unlike the relay, it leaves out replacements.
 WATCHED_OPERATIONS = ("insert", "update", "delete")
 
 

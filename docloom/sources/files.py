@@ -25,6 +25,10 @@ class Folder:
         found = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(entry for entry in found if not entry.startswith("."))
 
+    def size(self, name: str = "") -> int:
+        """The bytes of all files under ``name``."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def make(self, name: str = "") -> None:
         self._system.mkdirs(self._child(name))
 

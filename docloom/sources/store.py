@@ -21,6 +21,7 @@ from docloom.session import output_folder
 from docloom.sources.files import Folder
 
 MAX_PENDING_UPSERTS = 8
+REWRITE_SHARE = 0.1
 _PARTITION = "partition"
 
 
@@ -107,8 +108,7 @@ class Draft(Version):
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert or replace by key, given one row per key, and return those rows as written.
 
-        Only the given rows are written, and readers lay them over the older ones. The table is rewritten once
-        every ``MAX_PENDING_UPSERTS`` calls, to keep reading cheap.
+        Only the given rows are written, and readers lay them over the older ones.
         """
         table = self._table_for(name, rows)
         if not table["folders"]:
@@ -116,7 +116,7 @@ class Draft(Version):
         written = list(self._write(rows, None))
         table.update(key=list(key), upserts=table["upserts"] + written)
         if len(table["upserts"]) >= MAX_PENDING_UPSERTS:
-            self.replace(name, self.read(name))
+            self._compact(name)
         return self._scan(table, written)
 
     def accumulate(self, name: str, rows: DataFrame, key: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
@@ -125,6 +125,14 @@ class Draft(Version):
             rows = _by_key(self.read(name), rows, key, "semi").unionByName(rows).groupBy(*key).agg(*aggregates)
         return self.upsert(name, rows, key)
 
+    def _compact(self, name: str) -> None:
+        """Keep reading cheap: merge the upserts into one, or into the table once they are a real share of it."""
+        table, root = self._tables[name], Folder(self.spark, self.path)
+        if sum(map(root.size, table["upserts"])) < REWRITE_SHARE * sum(map(root.size, table["folders"])):
+            table["upserts"] = list(self._write(self._latest_upserts(table), None))
+        else:
+            self.replace(name, self.read(name))
+
     def _table_for(self, name: str, rows: DataFrame) -> dict:
         if not self.has(name):
             self.create(name, rows.schema)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from docloom.operators.enrichment import enrich
+from docloom.operators.lookup import attach
+from docloom.session import cached
 from docloom.sources.store import Draft, Store
 from docloom.streaming.runner import maintain
 
@@ -11,9 +13,14 @@ from docloom.streaming.runner import maintain
 def keep_orders_enriched(
     orders: DataFrame, products: DataFrame, warehouses: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert each arriving order, enriched, into the table ``orders``. An order that comes again replaces itself."""
+    """Upsert each arriving order, enriched, into the table ``orders``. An order that comes again replaces itself.
+
+    Only the products that a batch names are grouped, so a small batch does not shuffle the catalog.
+    """
 
     def upsert(draft: Draft, batch: DataFrame) -> None:
-        draft.upsert("orders", enrich(batch.dropDuplicates(["_id"]), products, warehouses), ["_id"])
+        with cached(batch.select("value.product_id").distinct()) as ids:
+            ordered = attach(products, ids, "value.product_id", "product_id", "semi", null_matches=True)
+            draft.upsert("orders", enrich(batch.dropDuplicates(["_id"]), ordered, warehouses), ["_id"])
 
     return maintain(orders, store, upsert, every)

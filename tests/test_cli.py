@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +22,14 @@ def test_options_are_read_by_the_type_of_their_parameter():
     assert parse(["embed_plots", "data", "--model", model]).model is word_hash_model
 
 
+def test_the_readme_names_every_job_and_its_examples_run(spark, odd_dir, out_dir):
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    assert [name for name in cli.jobs() if f"`{name}`" not in readme] == []
+    for example in re.findall(r"```python\n(.*?)```", readme, re.DOTALL):
+        code = example.replace('build_session("local[8]")', "spark").replace('"/data/tables"', repr(odd_dir))
+        exec(code.replace('"/data/', f'"{out_dir}/'), {"spark": spark})
+
+
 def test_the_result_is_written_where_asked(spark, odd_dir, out_dir):
     assert cli.main(["movies_in_genres", odd_dir, "--genres", "Drama", "--result", out_dir], spark) == 0
     assert spark.read.parquet(out_dir).select("matched_genres").distinct().collect() == [(["Drama"],)]
@@ -27,6 +37,7 @@ def test_the_result_is_written_where_asked(spark, odd_dir, out_dir):
 
 @pytest.mark.parametrize(("line", "status"), [('{"_id":"1"}', 0), ("{", 1)])
 def test_restore_ends_with_an_error_if_a_database_failed(spark, out_dir, capsys, line, status):
+    """The cut-off line is made up for the test."""
     archives.write_database_archives(small_table(spark, [("shop", "orders", 1, line)], archives.LINE_SCHEMA), out_dir)
     assert cli.main(["restore_backup", out_dir], spark) == status
     assert "shop" in capsys.readouterr().out

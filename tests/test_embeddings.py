@@ -92,6 +92,7 @@ def test_vectors_come_back_from_text_exactly(spark, data_dir):
 
 
 def test_only_a_json_array_of_numbers_parses(spark):
+    # The damaged texts are made up for the test.
     unreadable = ["", "[1,", "[1,]", "[1] x", "[1][2]", "{}", "1"]
     unreadable += ['["1"]', '["NaN"]', "[NaN]", "[true]", "[[1]]", "[{}]"]
     expected = {" [-2.5E-002, 3] ": [-0.025, 3.0], "[]": [], **dict.fromkeys(unreadable)}

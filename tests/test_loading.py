@@ -41,6 +41,7 @@ def test_a_short_or_unreadable_delivery_is_not_published(spark, tmp_path, out_di
     delivery.write_text('{"_id":"1"}\n')
     with pytest.raises(loading.LoadError):
         loading.load_movie_files(spark, str(delivery), expected=2, out_dir=out_dir)
+    # The mistyped year is made up for the test.
     delivery.write_text('{"_id":"1","year":"soon"}\n')
     with pytest.raises(READ_ERRORS):
         loading.load_movie_files(spark, str(delivery), out_dir=out_dir)

@@ -83,6 +83,17 @@ def test_the_newest_upsert_wins_before_and_after_the_table_is_rewritten(store, r
     assert len({Path(file).parent for file in store.read("table").inputFiles()}) == 2
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, store, rows):
+    large = store.save("table", spark.range(20_000).selectExpr("string(id) AS key", "hash(id) AS value"))
+    with store.publish() as draft:
+        for step in range(MAX_PENDING_UPSERTS):
+            draft.upsert("table", rows((str(step % 2), step)), ["key"])
+    table = store.read("table")
+    assert len({Path(file).parent for file in set(table.inputFiles()) - set(large.inputFiles())}) == 1
+    assert set(large.inputFiles()) < set(table.inputFiles())
+    assert (table.count(), contents(table.where("key IN ('0', '1')"))) == (20_000, [("0", 6), ("1", 7)])
+
+
 def test_outputs_without_a_folder_go_to_the_configured_shared_one(spark):
     assert output_folder(spark).startswith(spark.conf.get(CHECKPOINT_DIR))
     assert output_folder(spark) != output_folder(spark)
