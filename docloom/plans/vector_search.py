@@ -54,17 +54,20 @@ def _with_movies(found: DataFrame, data_dir: str) -> DataFrame:
 
 
 def _approximate(spark: SparkSession, data_dir: str, k: int, index_dir: str | None) -> DataFrame:
-    """Search through the index, and store the requests without a usable vector as ``rejected_requests``."""
-    rejected = _judged_queries(spark, data_dir, "vector").where(F.col("verdict") != "ok")
+    """A stored index is only read, so any number of searches can share it."""
     with Store(spark, index_dir).publish() as draft:
         if PLOT_INDEX in draft.notes.get("indexes", {}):
             index = VectorIndex.load(draft, PLOT_INDEX)
         else:
             index = build_vector_index(draft, PLOT_INDEX, _items(read_table(spark, data_dir, "movies")))
-        draft.replace("rejected_requests", rejected.selectExpr("query_id AS request_id", "verdict"))
     return index.search(_queries(spark, data_dir), k)
 
 
+def _nearest_movies(spark: SparkSession, data_dir: str, k: int, index_dir: str | None) -> DataFrame:
+    found = _with_movies(_approximate(spark, data_dir, k, index_dir), data_dir)
+    return found.select("request_id", "rank", "movie_id", "score", *_DETAILS)
+
+
 def vector_index_train(
     spark: SparkSession, data_dir: str, *, cells: int | None = 64, index_dir: str | None = None
 ) -> DataFrame:
@@ -82,10 +85,16 @@ def vector_search_exact(spark: SparkSession, data_dir: str, *, k: int = 10) -> D
     )
 
 
-def vector_search_approx(spark: SparkSession, data_dir: str, *, k: int = 5, index_dir: str | None = None) -> DataFrame:
-    """The nearest movies of each query vector, found through the index. The scores are exact."""
-    found = _with_movies(_approximate(spark, data_dir, k, index_dir), data_dir)
-    return found.select("request_id", "rank", "movie_id", "score", *_DETAILS)
+def vector_search_approx(
+    spark: SparkSession, data_dir: str, *, k: int = 5, index_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The nearest movies of each query vector, found through the index. The scores are exact.
+
+    The requests without a usable vector are stored in ``out_dir`` as ``rejected_requests``, with the reason.
+    """
+    rejected = _judged_queries(spark, data_dir, "vector").where(F.col("verdict") != "ok")
+    Store(spark, out_dir).save("rejected_requests", rejected.selectExpr("query_id AS request_id", "verdict"))
+    return _nearest_movies(spark, data_dir, k, index_dir)
 
 
 def vector_search_genre_filter(
@@ -97,13 +106,13 @@ def vector_search_genre_filter(
     index_dir: str | None = None,
 ) -> DataFrame:
     """Of each query's ``k`` nearest movies, those that have one of the genres. Ranks stay, and nothing is refilled."""
-    return vector_search_approx(spark, data_dir, k=k, index_dir=index_dir).where(has_any(F.col("genres"), genres))
+    return _nearest_movies(spark, data_dir, k, index_dir).where(has_any(F.col("genres"), genres))
 
 
 def vector_search_by_year(spark: SparkSession, data_dir: str, *, k: int = 5, index_dir: str | None = None) -> DataFrame:
     """Each query's ``k`` nearest movies, newest first."""
     position = F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc_nulls_last("year"), "rank"))
-    found = vector_search_approx(spark, data_dir, k=k, index_dir=index_dir)
+    found = _nearest_movies(spark, data_dir, k, index_dir)
     return found.select("request_id", position.alias("position"), "movie_id", "score", *_DETAILS)
 
 

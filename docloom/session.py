@@ -1,5 +1,6 @@
 """Sessions, the shared working folder, and the settings that the operators read."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -30,6 +31,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+log = logging.getLogger(__name__)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs also run on any session that the caller makes."""
@@ -55,7 +58,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The chosen folder, or a new one inside the shared folder."""
-    return chosen or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    if chosen:
+        return chosen
+    folder = f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    log.info("no output folder was given; writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

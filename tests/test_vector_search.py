@@ -101,16 +101,18 @@ def test_index_assigns_nearest_centres_and_has_converged(spark, data_dir, out_di
     assert (points @ (means.T / np.linalg.norm(means, axis=1))).max(axis=1).mean() - similarity.mean() < 0.01
 
 
-def test_searches_through_one_stored_index(spark, data_dir, out_dir):
+def test_searches_through_one_stored_index(spark, data_dir, out_dir, tmp_path):
     movies, queries = movie_vectors(data_dir), query_vectors(data_dir)
     exact = {request: ranking(query, movies)[:10] for request, query in queries.items()}
 
-    nearest = grouped(vector_search.vector_search_approx(spark, data_dir, index_dir=out_dir), "request_id", "rank")
+    report_dir = str(tmp_path / "report")
+    found = vector_search.vector_search_approx(spark, data_dir, index_dir=out_dir, out_dir=report_dir)
+    nearest = grouped(found, "request_id", "rank")
     assert nearest.keys() == queries.keys()
     hits = sum(true_neighbours(rows, "movie_id", queries[request], movies, 5) for request, rows in nearest.items())
     assert hits >= 0.9 * 5 * len(queries)
     asked = {row["request_id"] for row in table_rows(data_dir, "search_requests") if row["kind"] == "vector"}
-    rejected = rows_of(Store(spark, out_dir).read("rejected_requests"))
+    rejected = rows_of(Store(spark, report_dir).read("rejected_requests"))
     assert {row["request_id"] for row in rejected} == asked - queries.keys()
 
     by_year = grouped(vector_search.vector_search_by_year(spark, data_dir, index_dir=out_dir), "request_id", "position")
@@ -132,6 +134,7 @@ def test_searches_through_one_stored_index(spark, data_dir, out_dir):
     ]
     filtered = vector_search.vector_search_genre_filter(spark, data_dir, index_dir=out_dir)
     assert_same_rows(filtered.select("request_id", "rank", "movie_id"), expected)
+    assert Store(spark, out_dir).current().number == 1
 
 
 def test_similar_movies(spark, data_dir):
