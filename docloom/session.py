@@ -65,7 +65,7 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which is removed when the application ends.
 
     The rows then outlive any executor, and the optimizer knows their true size: it broadcasts them in a join if they
@@ -73,7 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**parquet_options).parquet(path)
     Folder(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
