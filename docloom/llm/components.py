@@ -1,0 +1,55 @@
+"""Connected components of a graph that stays spread over the cluster."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from docloom.session import materialize
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """For links from a ``high`` node to a smaller ``low`` one: each ``node`` and the smallest that it reaches, ``root``.
+
+    Roots themselves are left out. The large-star and small-star steps of Kiveris et al. (2014) turn every component
+    into a star, in a number of passes that grows with the logarithm of its size. Neighbours are never gathered: they
+    are reduced by ``min`` before the shuffle. Each pass is stored, so a lost executor costs only the pass at hand.
+    """
+    links = materialize(links.select("high", "low", F.lit(True).alias("moved")).distinct().hint("rebalance"))
+    while not links.where("moved").isEmpty():
+        links = materialize(_small_star(_large_star(links)))
+    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few links as connect the same nodes as the given ones: from each node to the smallest that it reaches."""
+    nodes, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
+    ends, parents = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(parents, grandparents := parents[parents]):
+            parents = grandparents
+        ends = parents[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    is_member = parents != np.arange(len(nodes))
+    return nodes[is_member], nodes[parents[is_member]]
+
+
+def _lowest(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move the low end of each link to that node's lowest neighbour.
+
+    A root is the low end of all its component's links. Stored, the other side lets Spark split that key in the join.
+    """
+    joined = links.join(materialize(_lowest(links)).withColumnRenamed("high", "low"), "low", "left")
+    return joined.select("high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Leave each node the link to its lowest neighbour, and link its other lower neighbours to that one."""
+    moves = F.col("low") != F.col("lowest")
+    ends = F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"), F.col("lowest").alias("low")
+    moved = links.join(_lowest(links), "high").select(*ends, (F.col("moved") | moves).alias("moved"))
+    return moved.groupBy("high", "low").agg(F.max("moved").alias("moved"))
