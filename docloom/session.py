@@ -15,6 +15,7 @@ from docloom.sources.files import Folder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 TASK_ROWS = "spark.docloom.taskRows"
 DEFAULT_TASK_ROWS = 200_000
+BUCKETS = "spark.docloom.buckets"
 MAX_CONCURRENT_JOBS = 8
 
 SESSION_SETTINGS = {
@@ -45,6 +46,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """Into how many buckets a new stored table is cut; by default one for each core of the cluster."""
+    return int(spark.conf.get(BUCKETS, str(spark.sparkContext.defaultParallelism)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, for intermediate tables and for outputs that were given no folder."""
     context = spark.sparkContext
@@ -81,8 +87,8 @@ def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize`` for the length of a block, leaving nothing behind; for the batches of an endless stream."""
-    rows.persist().count()
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docloom.session import output_folder
+from docloom.functions.values import is_among
+from docloom.session import bucket_count, cached, output_folder
 from docloom.sources.files import Folder
 
 MAX_PENDING_UPSERTS = 8
 REWRITE_SHARE = 0.1
-_PARTITION = "partition"
+_PARTITION, _WRITE, _BUCKET = "partition", "write", "bucket"
 
 
 def _by_key(stored: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -30,6 +31,10 @@ def _by_key(stored: DataFrame, others: DataFrame, key: Sequence[str], how: str)
     return stored.join(others, [stored[column].eqNullSafe(others[column]) for column in key], how)
 
 
+def _bucket(table: dict) -> Column:
+    return F.pmod(F.xxhash64(*table["bucket_by"]), F.lit(table["buckets"])).cast("int")
+
+
 class Version:
     """The tables of a store at one moment. ``notes`` holds small facts that were published with them."""
 
@@ -50,22 +55,38 @@ class Version:
         paths = (path for table in self._tables.values() for path in (*table["folders"], *table["upserts"]))
         return {path.split("/")[1] for path in paths}
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """The table. With ``near``, which has the columns that it is bucketed by, only the buckets of those rows."""
+        table = self._table(name)
+        buckets = None
+        if near is not None and table.get("bucket_by"):
+            buckets = [bucket for (bucket,) in near.select(_bucket(table)).distinct().collect()]
+        rows = self._scan(table, list(table["folders"]), buckets)
+        if table["upserts"]:
+            newer = self._latest_upserts(table, buckets)
+            rows = _by_key(rows, newer, table["key"], "anti").unionByName(newer)
+        return rows.where(f"NOT ({table['deleted']})") if table.get("deleted") else rows
+
+    def read_partition(self, name: str, label: str) -> DataFrame:
+        """The rows that were written under one ``partition`` label."""
+        table = self._table(name)
+        return self._scan(table, [folder for folder, own in table["folders"].items() if own == label])
+
+    def _table(self, name: str) -> dict:
         if not self.has(name):
             raise LookupError(f"no table {name!r} in {self.path}")
-        table = self._tables[name]
-        rows = self._scan(table, list(table["folders"]))
-        if not table["upserts"]:
-            return rows
-        newer = self._latest_upserts(table)
-        return _by_key(rows, newer, table["key"], "anti").unionByName(newer)
-
-    def _scan(self, table: dict, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _latest_upserts(self, table: dict) -> DataFrame:
-        layers = [self._scan(table, [folder]) for folder in table["upserts"]]
+        return self._tables[name]
+
+    def _scan(self, table: dict, folders: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
+        schema, paths = StructType.fromJson(table["schema"]), [f"{self.path}/{folder}" for folder in folders]
+        if not (paths and table.get("bucket_by")):
+            return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(schema.add(_WRITE, "string").add(_BUCKET, "integer"))
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*paths)
+        return (rows if buckets is None else rows.where(is_among(_BUCKET, buckets))).drop(_WRITE, _BUCKET)
+
+    def _latest_upserts(self, table: dict, buckets: Sequence[int] | None = None) -> DataFrame:
+        layers = [self._scan(table, [folder], buckets) for folder in table["upserts"]]
         if len(layers) == 1:
             return layers[0]
         stacked = reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(layers)))
@@ -76,16 +97,21 @@ class Version:
 class Draft(Version):
     """The next version while it is being written. It reads its own changes; nobody else sees them yet."""
 
-    def create(self, name: str, schema: StructType) -> None:
-        """Make the table empty, whether or not it existed."""
+    def create(self, name: str, schema: StructType, bucket_by: Sequence[str] = ()) -> None:
+        """Make the table empty, whether or not it existed.
+
+        With ``bucket_by``, its files are partitioned by a hash of those columns, so that a read can skip most of them.
+        """
         self._tables[name] = {"schema": schema.jsonValue(), "folders": {}, "upserts": [], "key": []}
+        if bucket_by:
+            self._tables[name].update(bucket_by=list(bucket_by), buckets=bucket_count(self.spark))
 
     def drop(self, name: str) -> None:
         self._tables.pop(name, None)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
-        self.create(name, rows.schema)
+        self.create(name, rows.schema, bucket_by)
         return self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
@@ -94,56 +120,70 @@ class Draft(Version):
         ``partition`` labels each row for ``replace_partitions``.
         """
         table = self._table_for(name, rows)
-        written = self._write(rows, partition)
+        written = self._write(table, rows, partition)
         table["folders"].update(written)
         return self._scan(table, list(written))
 
     def replace_partitions(self, name: str, rows: DataFrame, partition: Column, clear: Iterable[str] = ()) -> None:
         """Replace the partitions that ``rows`` has and empty those in ``clear``; the others are not rewritten."""
         table = self._table_for(name, rows)
-        written = self._write(rows, partition)
+        written = self._write(table, rows, partition)
         replaced = {*written.values(), *clear}
         table["folders"] = {path: label for path, label in table["folders"].items() if label not in replaced} | written
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], bucket_by: Sequence[str] = (), deleted: str | None = None
+    ) -> DataFrame:
         """Insert or replace by key, given one row per key, and return those rows as written.
 
-        Only the given rows are written, and readers lay them over the older ones.
+        Only the given rows are written, and readers lay them over the older ones. A row for which the condition
+        ``deleted`` holds removes its key. ``bucket_by``, a part of the key, applies if the table is new.
         """
-        table = self._table_for(name, rows)
+        table = self._table_for(name, rows, bucket_by)
+        table.update(key=list(key), deleted=deleted)
         if not table["folders"]:
             return self.append(name, rows)
-        written = list(self._write(rows, None))
-        table.update(key=list(key), upserts=table["upserts"] + written)
+        written = list(self._write(table, rows))
+        table["upserts"] += written
         if len(table["upserts"]) >= MAX_PENDING_UPSERTS:
             self._compact(name)
         return self._scan(table, written)
 
-    def accumulate(self, name: str, rows: DataFrame, key: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    def accumulate(
+        self, name: str, rows: DataFrame, key: Sequence[str], aggregates: Sequence[Column], **options
+    ) -> DataFrame:
         """``upsert``, after combining each row with the stored one of its key through the given aggregates."""
-        if self.has(name):
-            rows = _by_key(self.read(name), rows, key, "semi").unionByName(rows).groupBy(*key).agg(*aggregates)
-        return self.upsert(name, rows, key)
+        if not self.has(name):
+            return self.upsert(name, rows, key, **options)
+        with cached(rows):
+            both = _by_key(self.read(name, near=rows), rows, key, "semi").unionByName(rows)
+            return self.upsert(name, both.groupBy(*key).agg(*aggregates), key, **options)
 
     def _compact(self, name: str) -> None:
         """Keep reading cheap: merge the upserts into one, or into the table once they are a real share of it."""
         table, root = self._tables[name], Folder(self.spark, self.path)
         if sum(map(root.size, table["upserts"])) < REWRITE_SHARE * sum(map(root.size, table["folders"])):
-            table["upserts"] = list(self._write(self._latest_upserts(table), None))
+            table["upserts"] = list(self._write(table, self._latest_upserts(table)))
         else:
-            self.replace(name, self.read(name))
+            table.update(folders=self._write(table, self.read(name)), upserts=[])
 
-    def _table_for(self, name: str, rows: DataFrame) -> dict:
+    def _table_for(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> dict:
         if not self.has(name):
-            self.create(name, rows.schema)
+            self.create(name, rows.schema, bucket_by)
         stored, given = StructType.fromJson(self._tables[name]["schema"]), rows.schema
         if {field.simpleString() for field in stored} != {field.simpleString() for field in given}:
             raise ValueError(f"table {name!r} is {stored.simpleString()}, but the rows are {given.simpleString()}")
         return self._tables[name]
 
-    def _write(self, rows: DataFrame, partition: Column | None) -> dict[str, str | None]:
+    def _write(self, table: dict, rows: DataFrame, partition: Column | None = None) -> dict[str, str | None]:
         """Write to a new folder; return the folders made, each with its partition label."""
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = f"data/{_WRITE}={uuid.uuid4().hex}"
+        if table.get("bucket_by"):
+            # Rebalancing gives a bucket as few files as it needs, and spreads a crowded one over several tasks.
+            spread = rows.withColumn(_BUCKET, _bucket(table)).hint("rebalance", _BUCKET)
+            in_order = spread.sortWithinPartitions(_BUCKET, *table["bucket_by"])
+            in_order.write.partitionBy(_BUCKET).parquet(f"{self.path}/{folder}")
+            return {folder: None}
         if partition is None:
             rows.write.parquet(f"{self.path}/{folder}")
             return {folder: None}
@@ -196,10 +236,10 @@ class Store:
         with self.publish() as draft:
             return draft.replace(name, rows)
 
-    def seed(self, name: str, rows: DataFrame) -> DataFrame:
+    def seed(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
         """The stored table, which is first filled with ``rows`` if it does not exist yet."""
-        version = self.current()
-        return version.read(name) if version.has(name) else self.save(name, rows)
+        with self.publish() as draft:
+            return draft.read(name) if draft.has(name) else draft.replace(name, rows, bucket_by)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The data folders that none of the newest versions needs. Their owner may delete them while no job runs."""

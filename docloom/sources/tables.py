@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -54,6 +55,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A mark that changes whenever a file of the table is added, removed or rewritten. No row is read for it."""
+    files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
+    stamp = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
+    return "{} files, {}".format(*files.agg(F.count("*"), F.bit_xor(stamp)).first())
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """The same table as a stream, at most ``batch_bytes`` of files at a time; files added later arrive as new rows."""
     if not data_dir or not Folder(spark, data_dir).exists(f"{name}.parquet"):

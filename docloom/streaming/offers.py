@@ -13,7 +13,7 @@ from docloom.streaming.runner import maintain
 def keep_offer_summary(
     events: DataFrame, offers: DataFrame, bound: datetime, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain the tables ``devices`` and ``summary``; a batch rewrites only the devices and offers that it touches.
+    """Maintain the tables ``devices`` and ``summary``; a batch reads only the buckets of the offers that it touches.
 
     The device table is the state, so no event is ever too late. Holding it in the store rather than in Spark's state
     also leaves adaptive execution switched on, which is what splits a hot offer in the join.
@@ -21,7 +21,8 @@ def keep_offer_summary(
 
     def update(draft: Draft, batch: DataFrame) -> None:
         arrived = rollup.per_device(rollup.matched_events(batch, offers, bound))
-        changed = draft.accumulate("devices", arrived, [*rollup.OFFER_KEY, "ifa"], rollup.combined_device_figures())
-        draft.upsert("summary", rollup.per_offer(rollup.of_offers(draft.read("devices"), changed)), rollup.OFFER_KEY)
+        offer, figures = rollup.OFFER_KEY, rollup.combined_device_figures()
+        changed = draft.accumulate("devices", arrived, [*offer, "ifa"], figures, bucket_by=offer)
+        draft.upsert("summary", rollup.per_offer(rollup.of_offers(draft.read("devices", near=changed), changed)), offer)
 
     return maintain(events.select("_id", "event_time", "weight"), store, update, every)

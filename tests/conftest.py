@@ -16,6 +16,11 @@ def pytest_addoption(parser):
     parser.addoption("--odd-seed", type=int, default=7, help="another seed gives other hand-made tables")
 
 
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+
+
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
         metafunc.parametrize("data_dir", ["handmade", *metafunc.config.getoption("tables").split(",")], indirect=True)

@@ -47,3 +47,10 @@ def assert_same_rows(actual, expected, json_columns=()):
     for (text, got_floats), (_, wanted_floats) in zip(got, wanted):
         for (name, one), (_, other) in zip(got_floats, wanted_floats):
             assert math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12), f"{name} is {one}, not {other}, in {text}"
+
+
+def files_read(rows: DataFrame) -> int:
+    """How many files the scans of a plan without a shuffle open."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(at).metrics().apply("numFiles").value() for at in range(leaves.size()))

@@ -6,9 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from docloom.session import CHECKPOINT_DIR, output_folder, shared_folder
+from docloom.session import BUCKETS, CHECKPOINT_DIR, output_folder, shared_folder
 from docloom.sources.store import MAX_PENDING_UPSERTS, Store
 from docloom.sources.tables import small_table
+from tests.support.compare import files_read
+from tests.support.tables import settings
 
 
 @pytest.fixture
@@ -94,6 +96,23 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, store, rows):
     assert (table.count(), contents(table.where("key IN ('0', '1')"))) == (20_000, [("0", 6), ("1", 7)])
 
 
+def test_a_change_of_one_key_reads_and_writes_only_its_bucket(spark, store, rows):
+    with settings(spark, {BUCKETS: 16}):
+        whole = store.seed("table", spark.range(2_000).selectExpr("string(id) AS key", "1 AS value"), bucket_by=["key"])
+    assert (files_read(whole), files_read(store.current().read("table", near=rows(("7", 0))))) == (16, 1)
+    with store.publish() as draft:
+        written = draft.accumulate("table", rows(("7", 2)), ["key"], [F.max("value").alias("value")])
+    assert (files_read(written), contents(written)) == (1, [("7", 2)])
+    assert contents(store.read("table").groupBy("value").count()) == [(1, 1999), (2, 1)]
+
+
+def test_a_deleted_key_can_come_back(store, rows):
+    for value, expected in [(1, [("a", 1)]), (None, []), (2, [("a", 2)])]:
+        with store.publish() as draft:
+            draft.upsert("table", rows(("a", value)), ["key"], bucket_by=["key"], deleted="value IS NULL")
+        assert contents(store.read("table")) == expected
+
+
 def test_outputs_without_a_folder_go_to_the_configured_shared_one(spark):
     assert output_folder(spark).startswith(spark.conf.get(CHECKPOINT_DIR))
     assert output_folder(spark) != output_folder(spark)
