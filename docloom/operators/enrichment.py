@@ -16,7 +16,8 @@ SQL_LOOKUPS = (
         SELECT o.*, coalesce(p.matches, array()) AS products_v1
         FROM orders o LEFT JOIN (
             SELECT value.product_id, sort_array(collect_list(struct(_id, struct(value) AS element))).element AS matches
-            FROM products WHERE value.product_id IS NOT NULL GROUP BY value.product_id
+            FROM products WHERE value.product_id IN (SELECT DISTINCT value.product_id FROM orders)
+            GROUP BY value.product_id
         ) p ON o.value.product_id <=> p.product_id
         """,
     ),
@@ -26,7 +27,8 @@ SQL_LOOKUPS = (
         SELECT o.*, coalesce(w.matches, array()) AS warehouses_v1
         FROM orders_with_products o LEFT JOIN (
             SELECT value.region, sort_array(collect_list(struct(_id, struct(value) AS element))).element AS matches
-            FROM warehouses WHERE value.region IS NOT NULL GROUP BY value.region
+            FROM warehouses WHERE value.region IN (SELECT DISTINCT value.region FROM orders_with_products)
+            GROUP BY value.region
         ) w ON o.value.region <=> w.region
         """,
     ),

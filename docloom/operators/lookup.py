@@ -53,10 +53,12 @@ def lookup(
 
     ``element`` shapes a match and defaults to the whole foreign document; filter ``foreign`` beforehand to add a
     condition. The defaults are the document rules: null equals null, and no match gives an empty array. For the SQL
-    rules pass ``null_matches=False, empty_as_null=True``. Each array is built once per key, not once per document.
+    rules pass ``null_matches=False, empty_as_null=True``. An array is built once for each key that a document has.
     """
     matches = ordered_list(F.struct(*foreign.columns) if element is None else element, order)
-    arrays = foreign.groupBy(_column(foreign_key).alias(_KEY)).agg(matches.alias("_matches"))
+    wanted = documents.select(_column(local_key).alias(_KEY)).distinct()
+    named = attach(foreign, wanted, foreign_key, _KEY, "semi", null_matches)
+    arrays = named.groupBy(_column(foreign_key).alias(_KEY)).agg(matches.alias("_matches"))
     found = F.col("_matches") if empty_as_null else F.coalesce("_matches", F.array())
     return attach(documents, arrays, local_key, _KEY, "left", null_matches).withColumn(name, found).drop("_matches")
 

@@ -33,19 +33,28 @@ def check_source_keys(target: DataFrame, source: DataFrame, on: str) -> None:
 
 def match_sources(target: DataFrame, source: DataFrame, on: str) -> DataFrame:
     """Check the keys, then give each target row its source row as the struct ``SOURCE``, null if it has none."""
-    check_source_keys(target, source, on)
+    check_source_keys(target.join(source.select(on), on, "semi"), source, on)
     return target.join(source.select(on, F.struct(*source.columns).alias(SOURCE)), on, "left")
 
 
 def merge_into(target: DataFrame, source: DataFrame, on: str = "_id") -> DataFrame:
     """The target with each column of a matching source row in place of its own. Other rows are unchanged."""
+    return match_sources(target, source, on).withColumns(_merged_columns(target, source, on)).drop(SOURCE)
+
+
+def merged_rows(target: DataFrame, source: DataFrame, on: str = "_id") -> DataFrame:
+    """Only the rows that ``merge_into`` changes, for an upsert. A small source spares the target any shuffle."""
+    matched = match_sources(target, source, on).where(F.col(SOURCE).isNotNull())
+    return matched.withColumns(_merged_columns(target, source, on)).drop(SOURCE)
+
+
+def _merged_columns(target: DataFrame, source: DataFrame, on: str) -> dict[str, Column]:
     matched = F.col(SOURCE).isNotNull()
-    merged = {
+    return {
         name: F.when(matched, F.col(SOURCE)[name]).otherwise(F.col(name) if name in target.columns else None)
         for name in source.columns
         if name != on
     }
-    return match_sources(target, source, on).withColumns(merged).drop(SOURCE)
 
 
 def update_where(documents: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:

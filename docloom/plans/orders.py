@@ -1,6 +1,6 @@
 """Jobs on the typed order, product and warehouse collections."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +9,12 @@ from docloom.functions.json_edit import serialize
 from docloom.functions.values import matches
 from docloom.operators import enrichment
 from docloom.operators.lookup import attach, lookup
-from docloom.operators.merge import merge_into
+from docloom.operators.merge import check_source_keys, merged_rows
 from docloom.operators.ordered import with_position
 from docloom.session import materialize, output_folder
+from docloom.sources.archives import run_name
 from docloom.sources.json_files import PART_BYTES, write_array_document
-from docloom.sources.store import Store
+from docloom.sources.store import Draft, Store
 from docloom.sources.tables import read_table, stream_table
 from docloom.streaming.orders import keep_orders_enriched
 from docloom.streaming.runner import wait_for
@@ -23,23 +24,30 @@ def _catalog(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in ("products", "warehouses")}
 
 
-def _merge_back(store: Store, data_dir: str, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    stored = store.seed("orders", read_table(store.spark, data_dir, "order_docs"))
-    return store.save("orders", merge_into(stored, enrich(stored).select("_id", "dependencies")))
+def _stored_orders(draft: Draft, data_dir: str) -> DataFrame:
+    if not draft.has("orders"):
+        draft.replace("orders", read_table(draft.spark, data_dir, "order_docs"))
+    return draft.read("orders")
 
 
 def enrich_orders_merge(
-    spark: SparkSession, data_dir: str, *, where: Column | str = "true", out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, where: Column | str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Nest each order's products and warehouses under ``dependencies`` and merge that into the stored orders.
 
-    ``where`` picks the orders to enrich. Old dependencies are replaced whole, so a second run changes nothing.
+    ``where`` picks the orders to enrich, and only those are written. Old dependencies are replaced whole, so a second
+    run changes nothing.
     """
-
-    def enrich_chosen(orders: DataFrame) -> DataFrame:
-        return enrichment.enrich(orders.where(where), **_catalog(spark, data_dir))
-
-    return _merge_back(Store(spark, out_dir), data_dir, enrich_chosen)
+    catalog = _catalog(spark, data_dir)
+    with Store(spark, out_dir).publish() as draft:
+        if where is None:
+            chosen = draft.read("orders") if draft.has("orders") else read_table(spark, data_dir, "order_docs")
+            merged = draft.replace("orders", enrichment.enrich(chosen, **catalog))
+        else:
+            chosen = _stored_orders(draft, data_dir).where(where)
+            merged = draft.upsert("orders", enrichment.enrich(chosen, **catalog), ["_id"])
+        check_source_keys(chosen, merged, "_id")
+    return draft.read("orders")
 
 
 def enrich_new_orders_sql(
@@ -53,12 +61,13 @@ def enrich_new_orders_sql(
 
     Each of ``lookups`` is the name under which a statement reads the stage before it, and that statement.
     """
-
-    def enrich_new(orders: DataFrame) -> DataFrame:
-        new = orders.where(F.col("dependencies").isNull())
-        return enrichment.enrich_with_statements(new, _catalog(spark, data_dir), lookups)
-
-    return _merge_back(Store(spark, out_dir), data_dir, enrich_new)
+    with Store(spark, out_dir).publish() as draft:
+        stored = _stored_orders(draft, data_dir)
+        enriched = enrichment.enrich_with_statements(
+            stored.where("dependencies IS NULL"), _catalog(spark, data_dir), lookups
+        )
+        draft.upsert("orders", merged_rows(stored, materialize(enriched.select("_id", "dependencies"))), ["_id"])
+    return draft.read("orders")
 
 
 def enrich_orders_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +125,9 @@ def dependency_documents(
 ) -> DataFrame:
     """Write all products and all warehouses as one JSON document each, and list the elements in their order.
 
-    ``out_dir`` must not hold the documents yet. One larger than ``part_bytes`` is written as consecutive files.
+    Each run adds a folder, named after its time, to ``out_dir``. A task writes ``part_bytes`` of a document.
     """
-    folder = output_folder(spark, out_dir)
+    folder = f"{output_folder(spark, out_dir)}/{run_name()}"
     layouts = {
         "products_v1": ("products", "product_id", "description"),
         "warehouses_v1": ("warehouses", "region", "warehouse"),
@@ -133,5 +142,5 @@ def dependency_documents(
     for member, (_, code, label) in layouts.items():
         element = F.struct(F.struct(F.col("code").alias(code), F.col("label").alias(label)).alias("value"))
         elements = entries.where(F.col("member") == member).select("position", serialize(element).alias("element"))
-        write_array_document(elements, member, f"{folder}/{member}", part_bytes)
+        write_array_document(elements, member, folder, part_bytes)
     return entries.select("member", "position", "code", "label")

@@ -1,12 +1,15 @@
 """Folder listings and small metadata files on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.errors import UnsupportedOperationException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import to_java_array
 
 
 class Folder:
-    """A folder on a Hadoop file system. Table data never goes through this class; Spark writes that."""
+    """A folder on a Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -51,9 +54,38 @@ class Folder:
             self._system.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
+    def create_from_lines(self, name: str, lines: DataFrame) -> None:
+        """Make one new file of at least one line of text, in the order of the partitions, which are written at once.
+
+        HDFS joins the parts without moving any data. On a file system that cannot, their bytes are streamed here.
+        """
+        parts = f".draft-{uuid.uuid4().hex}"
+        lines.write.text(f"{self.path}/{parts}")
+        first, *rest = (self._child(f"{parts}/{file}") for file in self.names(parts) if file.startswith("part-"))
+        try:
+            if rest:
+                self._system.concat(first, to_java_array(self._spark.sparkContext._gateway, self._path_class, rest))
+        except UnsupportedOperationException:
+            first = self._copied([first, *rest], self._child(f"{parts}/whole"))
+        self.rename(f"{parts}/{first.getName()}", name)
+        self._system.delete(self._child(parts), True)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        if self.exists(new) or not self._system.rename(self._child(old), self._child(new)):
+            raise FileExistsError(f"{self.path}/{new}")
+
     def remove_on_exit(self) -> None:
         """Only for a folder that this application has just made for its own use."""
         self._system.deleteOnExit(self._child(""))
 
+    def _copied(self, sources: list, target):
+        copy = getattr(self._spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+        with closing(self._system.create(target, False)) as output:
+            for source in sources:
+                with closing(self._system.open(source)) as stream:
+                    copy(stream, output, self._system.getConf(), False)
+        return target
+
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")

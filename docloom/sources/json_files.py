@@ -1,12 +1,13 @@
 """Typed collections as JSON files, and back without loss."""
 
+import json
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docloom.functions import exact_json
+from docloom.sources.files import Folder
 
 # Spark's default formats stop at milliseconds.
 _TIME_FORMATS = {
@@ -42,18 +43,17 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str, form: st
     return spark.read.schema(schema).options(mode="FAILFAST", multiLine=form == "array", **_TIME_FORMATS).json(path)
 
 
-def write_array_document(elements: DataFrame, member: str, path: str, part_bytes: int = PART_BYTES) -> None:
-    """Write the one document ``{member: [...]}`` from rows of ``position`` (1, 2, ...) and JSON text ``element``.
+def write_array_document(elements: DataFrame, member: str, folder: str, part_bytes: int = PART_BYTES) -> None:
+    """Write ``{member: [...]}`` as ``<member>.json``, from rows of ``position`` (1, 2, ...) and JSON text ``element``.
 
-    Up to ``part_bytes`` it is a single file. Beyond that each task writes a consecutive stretch of about that size, and
-    the folder's files, in name order, are the document.
+    Each task writes a consecutive stretch of about ``part_bytes``, and the stretches are joined into the one file.
     """
-    opening = f"{{{exact_json.dumps(member)}:"
+    target, name, opening = Folder(elements.sparkSession, folder), f"{member}.json", f"{{{json.dumps(member)}:"
     count, size = elements.agg(F.count("*"), F.sum(F.octet_length("element"))).first()
     if count == 0:
-        elements.sparkSession.range(1, numPartitions=1).select(F.lit(f"{opening}null}}")).write.text(path)
+        target.create_text(name, f"{opening}null}}")
         return
     before = F.when(F.col("position") == 1, f"{opening}[").otherwise("")
     after = F.when(F.col("position") == count, "]}").otherwise(",")
     stretches = elements.repartitionByRange(math.ceil(size / part_bytes), "position").sortWithinPartitions("position")
-    stretches.select(F.concat(before, "element", after)).write.text(path)
+    target.create_from_lines(name, stretches.select(F.concat(before, "element", after)))

@@ -79,13 +79,16 @@ def test_streamed_enrichment(spark, data_dir, tmp_path):
     assert_same_rows(result, sql_rows(data_dir, orders_sql.ENRICHED_ORDERS))
 
 
-def test_array_documents_are_valid_json_when_written_by_several_tasks(spark, odd_dir, tmp_path, out_dir):
-    def parts(member):
-        return [path.read_text() for path in sorted(Path(out_dir, member).glob("part-*"))]
+def test_a_merge_of_one_order_writes_only_that_order(spark, odd_dir, out_dir):
+    whole = orders.enrich_orders_merge(spark, odd_dir, out_dir=out_dir)
+    merged = orders.enrich_orders_merge(spark, odd_dir, where=f"_id = '{whole.first()._id}'", out_dir=out_dir)
+    assert spark.read.parquet(*set(merged.inputFiles()) - set(whole.inputFiles())).count() == 1
+    assert_same_rows(merged, whole)
 
+
+def test_an_array_document_is_one_valid_file_at_any_size_and_in_every_run(spark, odd_dir, tmp_path, out_dir):
     source = write_tables(tmp_path, products=table_rows(odd_dir, "products"), warehouses=[])
-    orders.dependency_documents(spark, source, part_bytes=400, out_dir=out_dir)
-    assert len(parts("products_v1")) > 1
-    products = elements(source, "products", "product_id", "description")
-    assert json.loads("".join(parts("products_v1"))) == {"products_v1": products}
-    assert json.loads("".join(parts("warehouses_v1"))) == {"warehouses_v1": None}
+    for part_bytes in (400, 1 << 20):
+        orders.dependency_documents(spark, source, part_bytes=part_bytes, out_dir=out_dir)
+    expected = [{"products_v1": elements(source, "products", "product_id", "description")}, {"warehouses_v1": None}]
+    assert [json.loads(path.read_text()) for path in sorted(Path(out_dir).glob("*/[!.]*"))] == expected * 2
