@@ -1,27 +1,79 @@
-"""JSON to Python values and back, for the helpers that run inside tasks. Numbers keep every digit."""
+"""Editing and comparing JSON as variants without changing any value.
 
-import json
-from json.encoder import encode_basestring_ascii
+A variant rounds a number that has an exponent or more than 38 digits, and loses half a surrogate pair. ``parse`` hides
+both in marked strings, which ``write`` turns back. The mark is a Unicode noncharacter, and where a text has that
+character itself it is hidden in the same way, so no document can imitate a hidden value.
+"""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-class Number(str):
-    """A JSON number, held as it was written."""
+from docloom.functions import json_read
+from docloom.functions.json_read import NUMBER_TOKEN, STRING_TOKEN
 
+_MARK, _MARK_ESCAPE = "\ufdd0", "ufdd0"
+_FRAGILE_NUMBER = r"-?(?:[0-9.]{39}|[0-9][0-9.]*+[eE])[0-9.eE+-]*+"
+_MAY_BE_FRAGILE = rf"[0-9](?:[eE][-+]?[0-9]++(?![\w\"])|[0-9.]{{38}})|\\u[dDfF]|{_MARK}"
+_SAFE_ESCAPE = rf"\\ud[89ab]..\\ud[c-f]..|\\(?!ud[89a-f]|{_MARK_ESCAPE})."
+_UP_TO_FRAGILE_ESCAPE = rf"(?i)\G((?:[^\\]++|{_SAFE_ESCAPE})*+)\\"
+_UP_TO_FRAGILE_NUMBER = rf'\G((?:{STRING_TOKEN}|[^"0-9-]++|(?!{_FRAGILE_NUMBER}){NUMBER_TOKEN})*+)({_FRAGILE_NUMBER})'
+_NUMBER_PARTS = rf'^(?:"{_MARK}#)?(-?)([0-9]++)\.?([0-9]*+)[eE]?([-+0-9]*+)'
 
-def loads(text: str):
-    return json.loads(text, parse_float=Number, parse_int=Number)
 
+def parse(text: Column | str) -> Column:
+    """Well-formed JSON text as a variant to be rearranged. Read its values from ``json_read.parse`` instead."""
+    unmarked = _replace(text, _MARK, f"\\{_MARK_ESCAPE}")
+    parts = F.split(F.regexp_replace(unmarked, _UP_TO_FRAGILE_ESCAPE, f"$1{_MARK}"), _MARK)
+    in_one_case = F.transform(parts, lambda part, at: F.when(at == 0, part).otherwise(_lower_escape(part)))
+    hidden = F.regexp_replace(F.array_join(in_one_case, _MARK), _UP_TO_FRAGILE_NUMBER, f'$1"{_MARK}#$2"')
+    return json_read.parse(F.coalesce(F.when(F.rlike(text, F.lit(_MAY_BE_FRAGILE)), hidden), text))
 
-def dumps(value) -> str:
-    if isinstance(value, str):
-        return value if isinstance(value, Number) else encode_basestring_ascii(value)
-    if isinstance(value, dict):
-        return "{" + ",".join(member_texts(value).values()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(dumps, value)) + "]"
-    return json.dumps(value)
 
+def write(value: Column | str) -> Column:
+    """The JSON text of a variant from ``parse``, or of a map or array of them."""
+    return revealed(F.to_json(value))
 
-def member_texts(document: dict) -> dict[str, str]:
-    """Each member of an object as the text ``"name":value``, by name."""
-    return {name: f"{encode_basestring_ascii(name)}:{dumps(value)}" for name, value in document.items()}
+
+def revealed(printed: Column) -> Column:
+    """JSON text that was put together from ``to_json`` of such variants, with its hidden values restored."""
+    return _replace(F.regexp_replace(printed, f'"{_MARK}#([^"]*+)"', "$1"), _MARK, "\\")
+
+
+def as_parsed(string: Column | str) -> Column:
+    """An ordinary string, such as a member name, in the form that it has inside a variant from ``parse``."""
+    return _replace(F.lit(string), _MARK, _MARK + _MARK_ESCAPE)
+
+
+def as_ordinary(string: Column) -> Column:
+    return _replace(string, _MARK + _MARK_ESCAPE, _MARK)
+
+
+def same_value(one: Column, other: Column) -> Column:
+    """Whether two texts, each ``to_json`` of a variant from ``parse``, are equal as JSON; two nulls are equal.
+
+    A variant prints with sorted members, uniform escapes and no trailing zeros, so equal values print alike unless
+    they have hidden numbers. Those are compared token by token.
+    """
+
+    def tokens(printed: Column) -> Column:
+        found = F.regexp_extract_all(printed, F.lit(rf'{STRING_TOKEN}|{NUMBER_TOKEN}|[^"0-9-]++'), 0)
+        return F.transform(found, lambda token: F.coalesce(F.when(token.rlike(_NUMBER_PARTS), _by_value(token)), token))
+
+    return one.eqNullSafe(other) | (F.concat_ws("", one, other).contains(_MARK) & tokens(one).eqNullSafe(tokens(other)))
+
+
+def _by_value(number: Column) -> Column:
+    """One spelling for each value: its sign, its significant digits, and the place of the first of them."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, group) for group in (1, 2, 3, 4))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("decimal(36,0)"))
+    place = power + F.length(digits) - F.length(fraction)
+    return F.when(digits == "", "0").otherwise(F.concat(sign, F.rtrim(digits, F.lit("0")), F.lit("e"), place))
+
+
+def _lower_escape(text: Column) -> Column:
+    return F.overlay(text, F.lower(F.left(text, F.lit(len(_MARK_ESCAPE)))), 1)
+
+
+def _replace(text: Column | str, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))

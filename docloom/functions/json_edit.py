@@ -1,13 +1,17 @@
-"""Changing and writing schema-free JSON. Members that are not touched keep their value, and JSON nulls stay."""
+"""Changing and writing schema-free JSON.
 
+Edit a variant from ``exact_json.parse`` and print it with ``exact_json.write``: members that are not touched then keep
+their exact value, and JSON nulls stay.
+"""
+
+import json
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docloom.functions import exact_json
-from docloom.functions.json_read import elements, members
+from docloom.functions.json_read import depth, elements, members
 
 
 def merge_top_level(document: Column, source: Column) -> Column:
@@ -20,7 +24,7 @@ def set_member(document: Column, path: Sequence[str], value: Column) -> Column:
     """Set the member at ``path``. Parents that are missing or are no objects become objects."""
     if not path:
         return value.cast("variant")
-    present = F.coalesce(members(document), F.create_map().cast("map<string,variant>"))
+    present = _members_or_empty(document)
     changed = F.create_map(F.lit(path[0]), set_member(present[path[0]], path[1:], value))
     return F.to_variant_object(F.map_concat(F.map_filter(present, lambda name, _: name != path[0]), changed))
 
@@ -52,34 +56,37 @@ def remove_in_elements(document: Column, array_member: str, names: Sequence[str]
     return F.to_variant_object(F.transform_values(members(document), trim))
 
 
-def _patched(target, patch):
-    if not isinstance(patch, dict):
-        return patch
-    result = target if isinstance(target, dict) else {}
-    for name, value in patch.items():
-        if value is None:
-            result.pop(name, None)
-        else:
-            result[name] = _patched(result.get(name), value)
-    return result
-
-
 def merge_patch(document: Column, patch: Column) -> Column:
-    """Apply an RFC 7396 patch to JSON text; a null patch changes nothing.
+    """Apply the text of an object to JSON text as an RFC 7396 patch; a null patch changes nothing.
 
-    The patch recurses to any depth, which a column expression cannot, so patched rows go through Python.
+    An expression cannot recurse, so the result is kept as a list of parts: some finished text, and perhaps a value that
+    still waits for its patch. Each step opens one more level, and a row takes as many steps as its patch has levels.
     """
+    parts_type = "array<struct<text: string, target: variant, patch: map<string,variant>>>"
+
+    def part(text: Column, target: Column | None = None, changes: Column | None = None) -> Column:
+        return F.struct(text.alias("text"), F.lit(target).alias("target"), F.lit(changes).alias("patch"))
+
+    def member(entry: Column, place: Column) -> Column:
+        old, new = entry.value.old, entry.value.new
+        finished = F.when(members(new).isNull(), F.to_json(F.coalesce(new, old)))
+        return part(F.concat_ws("", F.when(place > 0, ","), quoted(entry.key), F.lit(":"), finished), old, members(new))
+
+    def opened(waiting: Column) -> Column:
+        sides = _members_or_empty(waiting.target), waiting.patch
+        pairs = F.map_zip_with(*sides, lambda _, old, new: F.struct(old.alias("old"), new.alias("new")))
+        kept = F.transform(F.filter(F.map_entries(pairs), lambda entry: ~F.is_variant_null(entry.value.new)), member)
+        start, end = (F.array(part(text)) for text in (F.concat(waiting.text, F.lit("{")), F.lit("}")))
+        return F.when(waiting.patch.isNull(), F.array(waiting)).otherwise(F.concat(start, kept, end))
 
-    def apply(text: str | None, change: str | None) -> str | None:
-        if change is None:
-            return None
-        return exact_json.dumps(_patched(exact_json.loads(text or "null"), exact_json.loads(change)))
+    whole = F.array(part(F.lit(""), exact_json.parse(document), members(exact_json.parse(patch)))).cast(parts_type)
+    steps = F.array_repeat(F.lit(0), depth(patch))
+    parts = F.aggregate(steps, whole, lambda so_far, _: F.flatten(F.transform(so_far, opened)))
+    return F.when(patch.isNull(), document).otherwise(exact_json.revealed(F.array_join(parts.text, "")))
 
-    @F.arrow_udf("string")
-    def apply_patches(texts: pa.Array, changes: pa.Array) -> pa.Array:
-        return pa.array(map(apply, texts.to_pylist(), changes.to_pylist()), pa.string())
 
-    return F.coalesce(apply_patches(F.when(patch.isNotNull(), document), patch), document)
+def _members_or_empty(value: Column) -> Column:
+    return F.coalesce(members(value), F.create_map().cast("map<string,variant>"))
 
 
 def quoted(text: Column) -> Column:
@@ -89,7 +96,7 @@ def quoted(text: Column) -> Column:
 
 def object_text(fields: Mapping[str, Column]) -> Column:
     """A compact JSON object from values that are JSON text already, embedded unchanged. Null ones are left out."""
-    written = [F.concat(F.lit(f"{exact_json.dumps(name)}:"), text) for name, text in fields.items()]
+    written = [F.concat(F.lit(f"{json.dumps(name)}:"), text) for name, text in fields.items()]
     return F.concat(F.lit("{"), F.concat_ws(",", *written), F.lit("}"))
 
 

@@ -7,8 +7,8 @@ as for ``variant_get``, such as ``$.lines[0].sku``; names are case-sensitive.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER_TOKEN = r"-?[0-9][0-9.eE+-]*+"
+STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+NUMBER_TOKEN = r"-?[0-9][0-9.eE+-]*+"
 _NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _UTC_TIME = r"^((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)Z\z"
 
@@ -20,7 +20,7 @@ def parse(text: Column | str) -> Column:
 
 def parse_as_written(text: Column | str) -> Column:
     """Like ``parse``, but each number becomes a string with its original spelling, such as ``1.50`` or ``1e3``."""
-    up_to_next_number = rf'\G((?:{_STRING_TOKEN}|[^"0-9-]++)*+)({_NUMBER_TOKEN})'
+    up_to_next_number = rf'\G((?:{STRING_TOKEN}|[^"0-9-]++)*+)({NUMBER_TOKEN})'
     return parse(F.regexp_replace(text, up_to_next_number, '$1"$2"'))
 
 
@@ -98,31 +98,14 @@ def lenient_text(value: Column, path: str, max_bytes: int) -> Column:
     return F.when(json_type(found).isin("string", "number", "boolean") & (F.octet_length(text) <= max_bytes), text)
 
 
-def same_value(one: Column, other: Column) -> Column:
-    """Whether two texts, each ``to_json`` of a variant, are equal as JSON; two missing values are equal.
+def depth(text: Column) -> Column:
+    """How many objects and arrays lie within each other at most in a JSON text."""
 
-    A variant prints with sorted members and uniform escapes, so equal values nearly always print alike. The
-    exception is a number written with an exponent, which is held as a double and prints as ``100.0`` or ``1.0E-9``.
-    Texts with such a number are compared token by token.
-    """
-    printed_double = r"[0-9](\.0|E-?[0-9]+)([,\]}]|\z)"
-    token = F.lit(rf'{_STRING_TOKEN}|{_NUMBER_TOKEN}|[^"0-9-]++')
-
-    def same_token(left: Column, right: Column) -> Column:
-        same_number = left.try_cast("double") == right.try_cast("double")
-        return (left == right) | (same_number & (left.rlike(printed_double) | right.rlike(printed_double)))
-
-    agreements = F.zip_with(F.regexp_extract_all(one, token, 0), F.regexp_extract_all(other, token, 0), same_token)
-    by_token = F.forall(agreements, lambda agrees: agrees).eqNullSafe(True)
-    return one.eqNullSafe(other) | (F.concat_ws(",", one, other).rlike(printed_double) & by_token)
-
-
-def _depth(text: Column) -> Column:
     def follow(state: Column, bracket: Column) -> Column:
         level = state[0] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
         return F.array(level, F.greatest(level, state[1]))
 
-    brackets = F.regexp_extract_all(F.regexp_replace(text, _STRING_TOKEN, ""), F.lit(r"[\[\]{}]"), 0)
+    brackets = F.regexp_extract_all(F.regexp_replace(text, STRING_TOKEN, ""), F.lit(r"[\[\]{}]"), 0)
     return F.aggregate(brackets, F.lit([0, 0]), follow)[1]
 
 
@@ -153,7 +136,7 @@ def nodes(text: Column, enter_arrays: bool = True) -> Column:
     node_list = "array<struct<path: string, is_member: boolean, value: variant>>"
     top = in_object(F.lit(""), parse(text))
     start = F.struct(F.array(), top).cast(f"struct<above: {node_list}, level: {node_list}>")
-    steps = F.array_repeat(F.lit(0), _depth(text) - 1)
+    steps = F.array_repeat(F.lit(0), depth(text) - 1)
     return F.aggregate(steps, start, open_level, lambda walk: F.concat(walk.above, walk.level))
 
 

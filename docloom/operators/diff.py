@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.functions import json_read
+from docloom.functions import exact_json, json_read
 from docloom.operators.stages import with_computed
 
 
@@ -20,13 +20,13 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
     operation = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
     is_update = operation == "update"
     difference = F.struct(
-        F.map_filter(now, lambda name, text: ~json_read.same_value(was[name], text)).alias("updated"),
+        F.map_filter(now, lambda name, text: ~exact_json.same_value(was[name], text)).alias("updated"),
         F.sort_array(F.array_except(F.map_keys(was), F.map_keys(now))).alias("removed"),
     )
     new_values = F.transform_values("difference.updated", lambda _, text: json_read.parse(text))
 
     def member_texts(document: Column) -> Column:
-        members = json_read.members(json_read.parse(F.when(is_update, document)))
+        members = json_read.members(exact_json.parse(F.when(is_update, document)))
         return F.transform_values(members, lambda _, value: F.to_json(value))
 
     return (
@@ -37,7 +37,7 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
         .select(
             *key,
             operation.alias("operation_type"),
-            F.to_json(new_values).alias("updated_fields"),
+            exact_json.write(new_values).alias("updated_fields"),
             F.col("difference.removed").alias("removed_fields"),
             F.when(before.isNull(), after).alias("full_document"),
             before.alias("full_document_before_change"),

@@ -4,6 +4,7 @@ A line is a document if its ``doc`` is exactly one JSON object with a string ``_
 a collection, the line with the lowest ``line_id`` counts.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,17 +13,16 @@ from pyspark.sql import functions as F
 from docloom.functions import json_read
 from docloom.operators.stages import with_computed
 
-_END_MARK = "end of line"
-
 
 def with_untrusted(rows: DataFrame, name: str, text: str) -> DataFrame:
     """Add the column ``text`` parsed as a variant; null unless it is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores what follows it. Parsing the text as the first element of
-    an array that must end in a known mark makes it read to the end.
+    an array that must end in a mark makes it read to the end. The mark is drawn anew, so no text can bring its own.
     """
-    wrapped = json_read.parse(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
+    end_mark = uuid.uuid4().hex
+    wrapped = json_read.parse(F.concat(F.lit("["), text, F.lit(f',"{end_mark}"]')))
+    is_whole = F.try_variant_get(name, "$[1]", "string") == end_mark
     return rows.withColumn(name, wrapped).withColumn(name, F.when(is_whole, json_read.at(F.col(name), "$[0]")))
 
 

@@ -7,28 +7,36 @@ counts as empty. ``key`` names the columns that identify a document and includes
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.functions import exact_json, json_read
+from docloom.functions.json_edit import quoted
 from docloom.operators.ordered import SLICE, OrderedGroups, max_of, sum_of
 from docloom.operators.stages import with_computed
 from docloom.session import materialize
 
 DOCUMENT = ("document_id",)
 _EDITS = "array<struct<member: string, change_id: bigint, value: string>>"
+_WRITES = "array<struct<member: string, value: variant>>"
 _EVENT = ("document_id", "change_id", "operation_type")
 _PAYLOAD = ("full_document", "updated_fields", "removed_fields")
 
 
 def member_writes() -> Column:
-    """What an update does, as one ``(member, value)`` per name. The value is a variant, or null for a removal."""
-    removed = F.array_distinct(F.array_compact(F.coalesce("removed_fields", F.array())))
-    updated = F.coalesce(F.map_entries(json_read.members(json_read.parse("updated_fields"))), F.array())
+    """What an update does, as one ``(member, value)`` per name. Both are as ``exact_json.parse`` gives them.
+
+    The value is null for a removal.
+    """
+    names = F.array_distinct(F.array_compact(F.coalesce("removed_fields", F.array())))
+    removed = F.transform(names, lambda name: exact_json.as_parsed(name))
+    updated = F.coalesce(F.map_entries(json_read.members(exact_json.parse("updated_fields"))), F.array())
     kept = F.filter(updated, lambda entry: ~F.array_contains(removed, entry.key))
     gone = F.transform(removed, lambda name: F.struct(name.alias("key"), F.lit(None).cast("variant").alias("value")))
-    return F.concat(kept, gone).cast("array<struct<member: string, value: variant>>")
+    return F.concat(kept, gone).cast(_WRITES)
 
 
 def net_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -86,13 +94,16 @@ def advance(replica: DataFrame, changes: DataFrame, key: Sequence[str] = DOCUMEN
     )
 
 
-def _edited(base: Column, edits: Column) -> Column:
+def _members_to_update(document: Column) -> Column:
     bare = F.to_json(F.struct(F.col("document_id").alias("_id")))
-    members = json_read.members(json_read.parse(F.coalesce(base, bare)))
-    kept = F.map_filter(members, lambda name, _: ~F.array_contains(edits.member, name).eqNullSafe(True))
+    return json_read.members(exact_json.parse(F.coalesce(document, bare)))
+
+
+def _edited(base: Column, edits: Column) -> Column:
+    kept = F.map_filter(_members_to_update(base), lambda name, _: ~F.array_contains(edits.member, name).eqNullSafe(True))
     written = F.filter(edits, lambda edit: edit.value.isNotNull())
     added = F.map_from_entries(F.transform(written, lambda edit: F.struct(edit.member, json_read.parse(edit.value))))
-    return F.when(F.size(edits) == 0, base).otherwise(F.to_json(F.map_concat(kept, added)))
+    return F.when(F.size(edits) == 0, base).otherwise(exact_json.write(F.map_concat(kept, added)))
 
 
 def existing(replica: DataFrame) -> DataFrame:
@@ -107,7 +118,7 @@ def with_images(documents: DataFrame, changes: DataFrame, carry: Sequence[str] =
     Rows keep their ids, their operation and the columns in ``carry``. The history of a busy document is walked in
     slices, each from the state in which the slices before it end.
     """
-    touched = documents.join(changes.select("document_id").distinct(), "document_id", "semi")
+    touched = changes.select("document_id").distinct().join(documents, "document_id", "left")
     starts = touched.select("document_id", F.col("doc").alias("full_document"))
     histories = OrderedGroups.of(changes.select(*_EVENT, *_PAYLOAD, *carry), DOCUMENT, ["change_id"], has_copies=True)
     if histories.is_sliced:
@@ -132,48 +143,58 @@ def _slice_starts(changes: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def _walk(histories: OrderedGroups, starts: DataFrame) -> DataFrame:
-    """A start row has no ``change_id``, so it sorts before the events of its slice."""
-    rows = histories.transform(lambda changes: changes.unionByName(starts, allowMissingColumns=True)).in_order()
-    return rows.mapInArrow(_add_images, f"{rows.drop(*_PAYLOAD).schema.toDDL()}, before string, after string")
+    """Every slice needs a start row. That has no ``change_id``, so it sorts before the events.
 
-
-class _Document:
-    """One document while its history is walked: its text and, once an update needs them, its members."""
-
-    def __init__(self, document_id: str, text: str | None = None):
-        self.document_id, self.text, self._members = document_id, text, None
-
-    def apply(self, operation: str, full_document: str | None, updated: str | None, removed: list[str] | None) -> None:
-        if operation != "update":
-            self.text, self._members = None if operation == "delete" else full_document or "{}", None
-            return
-        if self._members is None:
-            present = exact_json.loads(self.text) if self.text else {"_id": self.document_id}
-            self._members = exact_json.member_texts(present)
-        self._members.update(exact_json.member_texts(exact_json.loads(updated or "{}")))
-        for name in removed or ():
-            self._members.pop(name, None)
-        self.text = "{" + ",".join(self._members.values()) + "}"
+    All JSON is read and printed here. Python only gets the text of each written member, and puts those together.
+    """
+    rows = histories.transform(lambda changes: changes.unionByName(starts, allowMissingColumns=True)).in_order()
+    operation, whole = F.col("operation_type"), F.col("whole")
+    stored = F.when(operation.isin("insert", "replace"), F.coalesce("full_document", F.lit("{}")))
+    writes = F.when(F.col("resets"), F.map_entries(_members_to_update(whole)).cast(_WRITES)).otherwise(member_writes())
+
+    def printed(write: Column) -> Column:
+        text = exact_json.revealed(F.concat(quoted(write.member), F.lit(":"), F.to_json(write.value)))
+        return F.struct(write.member.alias("member"), text.alias("text"))
+
+    steps = (
+        rows.withColumn("resets", ~operation.eqNullSafe("update"))
+        .withColumn("whole", F.nvl2(operation, stored, "full_document"))
+        .withColumn("writes", F.transform(writes, printed))
+        .drop(*_PAYLOAD)
+    )
+    return steps.mapInArrow(_add_images, f"{rows.drop(*_PAYLOAD).schema.toDDL()}, before string, after string")
 
 
 def _add_images(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    run = document = last_change = None
+    """The state in which a batch ends becomes a start row of the next."""
+    carried = []
     for batch in batches:
-        kept, before, after = [], [], []
-        columns = (batch[name].to_pylist() for name in (SLICE, *_EVENT, *_PAYLOAD))
-        for row, (part, document_id, change_id, operation, full_document, *update) in enumerate(zip(*columns)):
-            is_start = change_id is None
-            if run != (document_id, part):
-                run, document = (document_id, part), _Document(document_id, full_document if is_start else None)
-            if not is_start and change_id != last_change:
-                kept.append(row)
-                before.append(document.text)
-                document.apply(operation, full_document, *update)
-                after.append(document.text)
-            last_change = change_id
-        events = batch.drop_columns(_PAYLOAD).take(pa.array(kept, pa.int64()))
-        with_before = events.append_column("before", pa.array(before, pa.string()))
-        yield with_before.append_column("after", pa.array(after, pa.string()))
+        steps = pa.concat_batches([*carried, batch])
+        standing = _standing_writes(steps["writes"], steps["resets"].to_numpy(False))
+        texts = pa.ListArray.from_arrays(standing.offsets, standing.values.field("text"))
+        updated = pc.binary_join_element_wise("{", pc.binary_join(texts, ","), "}", "")
+        images, ids = pc.if_else(steps["resets"], steps["whole"], updated), steps["change_id"]
+        is_new_event = pc.coalesce(pc.not_equal(ids[1:], ids[:-1]), ids[1:].is_valid())
+        state = {"resets": pa.array([True]), "whole": images[-1:], "writes": standing[-1:]}
+        events = steps.drop_columns(list(state))[1:]
+        yield events.append_column("before", images[:-1]).append_column("after", images[1:]).filter(is_new_event)
+        carried = [pa.record_batch([state.get(name, steps[name][-1:]) for name in steps.schema.names], steps.schema)]
+
+
+def _standing_writes(writes: pa.ListArray, resets: np.ndarray) -> pa.ListArray:
+    """For each step, the last write of every member since the last reset, unless that removed it."""
+    flat, steps = writes.flatten(), pc.list_parent_indices(writes).to_numpy()
+    members = flat.field("member").dictionary_encode().indices.to_numpy()
+    until = np.append(np.flatnonzero(resets), len(resets))[np.cumsum(resets)[steps]]
+    by_member = np.argsort(members, kind="stable")
+    earlier, later = np.stack([by_member[:-1], by_member[1:]])[:, np.diff(members[by_member]) == 0]
+    until[earlier] = np.minimum(until[earlier], steps[later])
+    spans = (until - steps) * flat.field("text").is_valid().to_numpy(False)
+    standing = np.repeat(np.arange(len(flat)), spans)
+    at_step = np.arange(len(standing)) + (steps + spans - np.cumsum(spans))[standing]
+    in_order = np.argsort(at_step, kind="stable")
+    offsets = np.searchsorted(at_step[in_order], np.arange(len(resets) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, flat.take(standing[in_order]))
 
 
 def member_history(documents: DataFrame, changes: DataFrame, member: str) -> DataFrame:
@@ -217,8 +238,9 @@ def _member_steps(documents: DataFrame, changes: DataFrame, member: str) -> Data
     """For the backup and each event: whether the document then ``exists``, and what it ``writes`` to the member."""
     operation = F.col("operation_type")
     backup = documents.selectExpr("document_id", "'insert' AS operation_type", "doc AS full_document")
-    whole = json_read.parse(F.when(operation != "delete", F.col("full_document")))
-    written = F.when(operation == "update", F.col("write.value")).otherwise(json_read.members(whole)[member])
+    fields = F.when(F.col("write.value").isNotNull(), F.col("updated_fields"))
+    source = F.when(operation == "update", fields).when(operation != "delete", F.col("full_document"))
+    written = json_read.members(json_read.parse(source))[member]
     return (
         changes.unionByName(backup, allowMissingColumns=True)
         .withColumn("write", F.get(F.filter(member_writes(), lambda write: write.member == member), 0))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.functions import json_read
+from docloom.functions import exact_json, json_read
 from docloom.functions.shop import ORDERS, SHOP, order_fields
 from docloom.operators import replay
 from docloom.operators.diff import snapshot_changes
@@ -90,11 +90,11 @@ def cdc_gap_check(spark: SparkSession, data_dir: str, *, run: str = LATEST_RUN)
     problem = (
         F.when(is_insert, F.when(replayed.isNotNull(), "already_present"))
         .when(replayed.isNull(), "not_present")
-        .when(~json_read.same_value(F.col("claimed"), F.col("found")), "image_differs")
+        .when(~exact_json.same_value(F.col("claimed"), F.col("found")), "image_differs")
     )
 
     def normalised_if_unlike(image: Column) -> Column:
-        return F.when(supplied != replayed, F.to_json(json_read.parse(image)))
+        return F.when(supplied != replayed, F.to_json(exact_json.parse(image)))
 
     return (
         _history(spark, data_dir, run, "full_document_before_change")
@@ -110,17 +110,17 @@ def cdc_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = of_collection(read_changes(spark, data_dir), SHOP, ORDERS, ["update"]).dropDuplicates(["change_id"])
     image, old, new = F.col("image"), F.col("old_value"), F.col("new_value")
     return (
-        updates.withColumn("image", json_read.members(json_read.parse("full_document_before_change")))
+        updates.withColumn("image", json_read.members(exact_json.parse("full_document_before_change")))
         .select("change_id", "document_id", "image", F.inline(replay.member_writes()))
         .withColumns({"old_value": F.to_json(image[F.col("member")]), "new_value": F.to_json("value")})
         .select(
             "change_id",
-            F.col("member").alias("field"),
+            exact_json.as_ordinary(F.col("member")).alias("field"),
             F.col("document_id").alias("order_id"),
             F.when(new.isNull(), "removed").otherwise("set").alias("action"),
-            F.when(image.isNotNull(), ~json_read.same_value(old, new)).alias("changed"),
-            old,
-            new,
+            F.when(image.isNotNull(), ~exact_json.same_value(old, new)).alias("changed"),
+            exact_json.revealed(old).alias("old_value"),
+            exact_json.revealed(new).alias("new_value"),
         )
     )
 

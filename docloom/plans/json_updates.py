@@ -5,11 +5,12 @@ these jobs can be run one after another on the same folder.
 """
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.functions import json_edit, json_read
+from docloom.functions import exact_json, json_edit, json_read
 from docloom.functions.shop import ORDERS, SHOP, order_field, order_fields
 from docloom.operators.documents import with_body
 from docloom.operators.merge import SOURCE, match_sources, update_first, update_where
@@ -57,10 +58,10 @@ def merge_into_orders(
     orders = materialize(_current_orders(store, data_dir, run))
     patches = materialize(collection_documents(spark, data_dir, run, SHOP, PATCHES))
     matched = match_sources(orders, patches.join(orders, "document_id", "semi"), "document_id")
-    merged = json_edit.merge_top_level(json_read.parse("doc"), json_read.parse(f"{SOURCE}.doc"))
+    merged = exact_json.write(json_edit.merge_top_level(exact_json.parse("doc"), exact_json.parse(f"{SOURCE}.doc")))
     with store.publish() as draft:
         draft.replace("unmatched_patches", patches.join(orders, "document_id", "anti"))
-        draft.replace(ORDERS, update_where(matched, F.col(SOURCE).isNotNull(), {"doc": F.to_json(merged)}).drop(SOURCE))
+        draft.replace(ORDERS, update_where(matched, F.col(SOURCE).isNotNull(), {"doc": merged}).drop(SOURCE))
     body = F.col("body")
     return _report(
         draft.read(ORDERS),
@@ -83,8 +84,11 @@ def update_orders_where(
     """Add ``amount`` to the total of every order that has the status and a numeric total, and log how many did."""
     store, body = Store(spark, out_dir), F.col("body")
     due = (order_field(body, "status") == status) & order_field(body, "total").isNotNull()
-    raised = json_edit.set_member(body, ["total"], json_edit.add_to_number(json_read.at(body, "$.total"), amount))
-    updated = update_where(with_body(_current_orders(store, data_dir, run)), due, {"doc": F.to_json(raised)})
+    total = json_edit.add_to_number(json_read.at(body, "$.total"), amount)
+    edited = exact_json.write(json_edit.set_member(exact_json.parse("doc"), ["total"], total))
+    # A total beyond the range of a double has no sum that could be written, so it stays as it is.
+    raised = F.when(F.abs(order_field(body, "total")) < math.inf, edited).otherwise(F.col("doc"))
+    updated = update_where(with_body(_current_orders(store, data_dir, run)), due, {"doc": raised})
     stored = store.save(ORDERS, updated.drop("body"))
     log.info("updated %d orders", stored.where("matched").count())
     return _report(
@@ -98,7 +102,7 @@ def update_one_per_customer(
     """Set the status of each customer's first order only. ``modified`` says whether that changed the order."""
     store, body = Store(spark, out_dir), F.col("body")
     orders = with_body(_current_orders(store, data_dir, run)).withColumn("customer", order_field(body, "customer"))
-    marked = F.to_json(json_edit.set_member(body, ["status"], F.lit(status)))
+    marked = exact_json.write(json_edit.set_member(exact_json.parse("doc"), ["status"], exact_json.as_parsed(status)))
     modified = F.col("matched") & ~order_field(body, "status").eqNullSafe(status)
     updated = update_first(orders, per="customer", order="line_id", values={"doc": marked})
     stored = store.save(ORDERS, updated.select(*_STORED, "matched", modified.alias("modified")))
@@ -109,14 +113,17 @@ def reshape_orders(spark: SparkSession, data_dir: str, *, run: str = LATEST_RUN)
     """Drop ``orderId``, ``note`` and each line's ``_id``, and copy the shipping city to ``meta.delivery.city``."""
     body = F.col("body")
     trimmed = json_edit.remove_in_elements(json_edit.remove_members(body, ["orderId", "note"]), "lines", ["_id"])
+    unknown = F.lit("unknown")
+    city = F.nvl2("city", json_read.at(body, "$.shipping.address.city"), unknown.cast("variant"))
     return (
         with_body(collection_documents(spark, data_dir, run, SHOP, ORDERS))
-        .withColumn("city", F.coalesce(order_field(body, "city"), F.lit("unknown")))
+        .withColumn("city", order_field(body, "city"))
+        .transform(with_computed, "body", exact_json.parse("doc"))
         .transform(with_computed, "body", trimmed)
-        .withColumn("document", F.to_json(json_edit.set_member(body, ["meta", "delivery", "city"], F.col("city"))))
+        .withColumn("document", exact_json.write(json_edit.set_member(body, ["meta", "delivery", "city"], city)))
         .select(
             F.col("document_id").alias("order_id"),
-            "city",
+            F.coalesce("city", unknown).alias("city"),
             F.sort_array(F.array_distinct(json_read.member_paths(F.col("document")))).alias("paths"),
             "document",
         )

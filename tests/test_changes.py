@@ -11,11 +11,11 @@ from docloom.plans import changes, restores
 from docloom.sources.dumps import run_documents
 from docloom.sources.store import Store
 from tests.support import plain_json as plain
-from tests.support.compare import assert_same_rows, only
+from tests.support.compare import assert_same_rows, only, rows_of
 from tests.support.odd_tables import NEW_RUN, OLD_RUN
 from tests.support.plain_json import MISSING, at
 from tests.support.streams import in_deliveries, stopped_before_commit
-from tests.support.tables import table_rows, write_tables
+from tests.support.tables import settings, table_rows, write_tables
 
 FIELDS = ("customer", "status", "total")
 ORDERS = {"db": "shop", "coll": "orders"}
@@ -209,3 +209,9 @@ def test_point_in_time_restore(spark, data_dir):
         if key[0] not in plain.SYSTEM
     ]
     assert_same_rows(restores.restore_point_in_time(spark, data_dir), expected, ["document"])
+
+
+def test_images_do_not_depend_on_where_a_batch_of_rows_ends(spark, odd_dir):
+    expected = rows_of(changes.cdc_post_images(spark, odd_dir))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        assert_same_rows(changes.cdc_post_images(spark, odd_dir), expected, ["document"])
