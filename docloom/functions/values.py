@@ -5,12 +5,12 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OBJECT_ID = r"^[0-9a-fA-F]{24}\z"
+OBJECT_ID = r"^[0-9a-fA-F]{24}\z"
 
 
 def try_object_id(text: Column) -> Column:
     """Exactly 24 hex digits in their lower-case form; null for anything else."""
-    return F.when(text.rlike(_OBJECT_ID), F.lower(text))
+    return F.when(text.rlike(OBJECT_ID), F.lower(text))
 
 
 def object_id(text: Column) -> Column:
@@ -42,5 +42,5 @@ def has_any(array: Column, wanted: Sequence) -> Column:
 
 
 def matches(text: Column, pattern: str, ignore_case: bool = False) -> Column:
-    """Whether the pattern occurs in the text. Null text does not match."""
-    return text.rlike(f"(?i){pattern}" if ignore_case else pattern).eqNullSafe(True)
+    """Whether the pattern occurs in the text. Null text does not match. Case is ignored in every script."""
+    return text.rlike(f"(?iu){pattern}" if ignore_case else pattern).eqNullSafe(True)

@@ -7,13 +7,41 @@ digits, in any case; any other piece is malformed and names none.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.functions.values import object_id, split_list, try_object_id
+from docloom.functions.values import OBJECT_ID, object_id, split_list, try_object_id
 from docloom.operators.lookup import attach, link, lookup_any
 from docloom.operators.stages import unwind
 from docloom.sources.tables import read_table
 
 MALFORMED_VIEW = "malformed_plant_ids"
 
+# The views are SQL text over the table's path. Spark resolves that on every read; a DataFrame would keep its file list.
+_VIEW_SOURCES = """
+    WITH facilities AS (
+        SELECT _id AS facility_id, name AS facility, meta.mapping.atlas AS facility_atlas,
+               split(meta.hierarchy.parents.loc_plants, ',') AS pieces
+        FROM {locations} WHERE kind = 'facility'
+    ), plants AS (
+        SELECT _id AS plant_id, name AS plant, meta.mapping.atlas AS plant_atlas, meta.mapping.sap AS plant_sap
+        FROM {locations} WHERE kind = 'plant'
+    ), listed AS (
+        SELECT *, explode_outer(array_distinct(
+            transform(pieces, piece -> IF(piece RLIKE r'{object_id}', lower(piece), {if_malformed}))
+        )) AS listed_id
+        FROM facilities
+    ), pairs AS (SELECT * FROM listed LEFT JOIN plants ON listed_id <=> plant_id)"""
+_PLANT_MAP = """
+    SELECT facility_id, plant_id, facility, facility_atlas, plant, plant_atlas, plant_sap
+    FROM (SELECT *, row_number() OVER (PARTITION BY facility_id ORDER BY plant_id NULLS LAST) AS place FROM pairs)
+    WHERE plant_id IS NOT NULL OR place = 1"""
+_FIRST_PLANT = """
+    SELECT facility_id, facility, facility_atlas, sort_array(collect_list(plant_id)) AS plant_ids,
+           min_by(plant, plant_id) AS plant, min_by(plant_atlas, plant_id) AS plant_atlas,
+           min_by(plant_sap, plant_id) AS plant_sap
+    FROM pairs GROUP BY facility_id, facility, facility_atlas"""
+_MALFORMED_IDS = """
+    SELECT facility_id, place + 1 AS position, piece
+    FROM facilities LATERAL VIEW posexplode(pieces) AS place, piece WHERE piece NOT RLIKE r'{object_id}'"""
+
 
 def _facilities(locations: DataFrame) -> DataFrame:
     return locations.where("kind = 'facility'").select(
@@ -39,18 +67,17 @@ def _pieces(locations: DataFrame) -> DataFrame:
     )
 
 
-def _with_plants(locations: DataFrame, strict: bool) -> DataFrame:
-    """Each facility with the array ``plants``, which is never longer than its own list."""
-    listed = F.transform("pieces", object_id if strict else try_object_id)
-    return lookup_any(_facilities(locations), "facility_id", listed, _plants(locations), "plant_id", "plants")
-
-
-def _publish(name: str, rows: DataFrame, locations: DataFrame) -> DataFrame:
+def _publish(spark: SparkSession, data_dir: str, view: str, query: str, strict: bool) -> DataFrame:
     """Register the view and, beside it, the report of malformed ids."""
-    malformed = _pieces(locations).where("piece IS NOT NULL AND object_id IS NULL").drop("object_id")
-    malformed.createOrReplaceTempView(MALFORMED_VIEW)
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    parts = {
+        "locations": f"parquet.`{data_dir.replace('`', '``')}/locations.parquet`",
+        "object_id": OBJECT_ID,
+        "if_malformed": "raise_error('malformed object id: ' || piece)" if strict else "NULL",
+    }
+    for name, text in ((MALFORMED_VIEW, _MALFORMED_IDS), (view, query)):
+        definition = (_VIEW_SOURCES + text).format(**parts)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name.replace('`', '``')}` AS {definition}")
+    return spark.table(view)
 
 
 def facility_plant_map(
@@ -58,41 +85,25 @@ def facility_plant_map(
 ) -> DataFrame:
     """Publish a view with one row per facility and plant; a facility without a plant keeps one row.
 
-    The view stores nothing and is computed on each read; ``REFRESH TABLE`` makes it see new files. The view
-    ``malformed_plant_ids`` reports the bad ids, and with ``strict`` one of them fails the read instead.
+    The view stores nothing, and each read of it sees the table as it is then. The view ``malformed_plant_ids``
+    reports the bad ids, and with ``strict`` one of them fails the read instead.
     """
-    locations = read_table(spark, data_dir, "locations")
-    pairs = unwind(_with_plants(locations, strict), "plants", keep_empty=True).select(
-        "facility_id",
-        "plants.plant_id",
-        "facility",
-        "facility_atlas",
-        "plants.plant",
-        "plants.plant_atlas",
-        "plants.plant_sap",
-    )
-    return _publish(view, pairs, locations)
+    return _publish(spark, data_dir, view, _PLANT_MAP, strict)
 
 
 def facility_first_plant(
     spark: SparkSession, data_dir: str, *, view: str = "facility_first_plant", strict: bool = False
 ) -> DataFrame:
     """Publish a view with one row per facility: its plants' ids, and the codes of the one with the smallest id."""
-    locations = read_table(spark, data_dir, "locations")
-    first = F.get("plants", 0)
-    rows = _with_plants(locations, strict).select(
-        "facility_id",
-        "facility",
-        "facility_atlas",
-        F.col("plants.plant_id").alias("plant_ids"),
-        *(first[name].alias(name) for name in ("plant", "plant_atlas", "plant_sap")),
-    )
-    return _publish(view, rows, locations)
+    return _publish(spark, data_dir, view, _FIRST_PLANT, strict)
 
 
 def facility_plant_documents(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """One document per facility with all its plants and their codes nested in an array, ordered by plant id."""
-    return _with_plants(read_table(spark, data_dir, "locations"), strict).drop("pieces")
+    locations = read_table(spark, data_dir, "locations")
+    listed = F.transform("pieces", object_id if strict else try_object_id)
+    nested = lookup_any(_facilities(locations), "facility_id", listed, _plants(locations), "plant_id", "plants")
+    return nested.drop("pieces")
 
 
 def unwind_plant_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,5 +35,4 @@ def test_view_shows_a_plant_that_is_added_later(spark, tmp_path):
     source = write_tables(tmp_path, locations=[facility])
     assert only(facilities.facility_plant_map(spark, source, view="sites", strict=True), "plant") == [{"plant": None}]
     write_tables(source, locations=[{"_id": object_id(2), "kind": "plant", "name": "North"}])
-    spark.sql("REFRESH TABLE sites")
     assert only(spark.table("sites"), "plant") == [{"plant": "North"}]
