@@ -1,8 +1,8 @@
 """What a payer has left before each of its transfers, when money received cannot be spent.
 
-A claim that exceeds what is left takes nothing, so a later, smaller one may still be met. That makes this a walk
-through each payer's transfers rather than a running sum. A large payer is walked in slices, all at once, after working
-out what each slice starts with.
+Up to a payer's first refusal this is a running sum. But a refused claim takes nothing, so a later, smaller one may
+still be met, and the transfers after it have to be walked. A large payer is walked in slices, all at once, after
+working out what each slice starts with.
 """
 
 from collections import deque
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.operators.ordered import SLICE, OrderedGroups
+from docloom.operators.ordered import SLICE, OrderedGroups, max_of, sum_of
 from docloom.session import materialize
 from docloom.sources.tables import small_table
 
@@ -25,16 +25,23 @@ def by_payer(transfers: DataFrame) -> OrderedGroups:
 
 def with_available(payers: OrderedGroups) -> DataFrame:
     """Add ``available`` to rows that have the payer's opening ``from_balance`` and a ``claim``, which may be null."""
-    if not payers.is_sliced:
-        return _walk(payers.transform(lambda rows: rows.withColumn("start", F.col("from_balance"))))
-    stored = payers.transform(materialize)
-    return _walk(_starting_with(stored, _slice_starts(stored), "left"))
+    balance, claimed = F.col("from_balance"), F.col("claimed")
+    all_met = claimed <= F.greatest(balance, F.lit(0))
+    summed = (
+        payers.with_earlier(claimed=sum_of(F.col("claim")))
+        .with_earlier(met=max_of(F.when(all_met, claimed)))
+        .transform(materialize)
+    )
+    funded = summed.result().where(all_met).withColumn("available", (balance - claimed).cast(MONEY))
+    rest = summed.transform(lambda rows: rows.where(~all_met).withColumn("start", (balance - F.col("met")).cast(MONEY)))
+    walked = _walk(_starting_with(rest, _slice_starts(rest), "left") if rest.is_sliced else rest)
+    return funded.unionByName(walked).drop("claimed", "met")
 
 
 def _starting_with(payers: OrderedGroups, starts: list[tuple], how: str) -> OrderedGroups:
-    known = small_table(payers.rows.sparkSession, starts, f"from_account string, {SLICE} int, start {MONEY}")
+    known = small_table(payers.rows.sparkSession, starts, f"from_account string, {SLICE} int, carried {MONEY}")
     joined = payers.transform(lambda rows: rows.join(F.broadcast(known), ["from_account", SLICE], how))
-    return joined.transform(lambda rows: rows.withColumn("start", F.coalesce("start", "from_balance")))
+    return joined.transform(lambda rows: rows.withColumn("start", F.coalesce("carried", "start")).drop("carried"))
 
 
 def _slice_starts(payers: OrderedGroups) -> list[tuple]:
@@ -44,8 +51,8 @@ def _slice_starts(payers: OrderedGroups) -> list[tuple]:
     out has to be walked first, and as a rule each payer has one or two of those.
     """
     summaries = (
-        payers.rows.where(F.col(SLICE).isNotNull() & F.col("from_balance").isNotNull())
-        .groupBy("from_account", SLICE, "from_balance")
+        payers.rows.where(F.col(SLICE).isNotNull())
+        .groupBy("from_account", SLICE, "start")
         .agg(F.zeroifnull(F.sum("claim")), F.min("claim"))
     )
     left, ahead, starts = {}, {}, []

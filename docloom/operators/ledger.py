@@ -1,7 +1,5 @@
 """The rules of approval-gated transfers between accounts. A null balance counts as 0."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from docloom.functions.times import plus_seconds
 from docloom.operators.funds import MONEY, by_payer, with_available
 from docloom.operators.lookup import attach
 from docloom.operators.ordered import OrderedGroups, sum_of
-from docloom.operators.settlement import Spendable, covered_transfers
+from docloom.operators.settlement import covered_transfers
 from docloom.session import materialize
 
 # How long a request waits for its decision.
@@ -74,13 +72,37 @@ def settle_batch(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     return funded.withColumns({"outcome": outcome, "committed": outcome == "committed"})
 
 
-def settle_with_credits(transfers: DataFrame, accounts: DataFrame, spendable: Spendable) -> DataFrame:
-    """Every transfer with whether it is ``committed``, when money received can be spent."""
+def settle_with_credits(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every transfer with whether it is ``committed``, when money received can be spent at once."""
     screened = materialize(_screened(transfers, accounts))
-    covered = covered_transfers(screened.where("claim IS NOT NULL"), spendable)
+    covered = covered_transfers(screened.where("claim IS NOT NULL"))
     return screened.join(covered.withColumn("committed", F.lit(True)), "transfer_id", "left").fillna(False, "committed")
 
 
+def claims(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every transfer with its ``claim``: the amount if nothing but a lack of funds can stop it, else null."""
+    return _screened(transfers, accounts).select("transfer_id", "created_at", "from_account", "to_account", "claim")
+
+
+def settle_claims(due: DataFrame, balances: DataFrame) -> DataFrame:
+    """Each ``account_id`` and ``balance`` after one batch of ``claims``, and what it was ``debited`` and ``credited``.
+
+    Those two are null for an account without a committed transfer.
+    """
+    payers = balances.selectExpr("account_id", "balance AS from_balance")
+    with_funds = by_payer(due).transform(lambda rows: attach(rows, payers, "from_account", "account_id"))
+    moved = (
+        with_available(with_funds)
+        .where("claim <= available")
+        .selectExpr("stack(2, from_account, claim, NULL, to_account, NULL, claim) AS (account_id, debited, credited)")
+        .groupBy("account_id")
+        .agg(*(F.zeroifnull(F.sum(side)).cast(MONEY).alias(side) for side in ("debited", "credited")))
+    )
+    closing = F.col("balance") + F.zeroifnull(F.col("credited") - F.col("debited"))
+    posted = balances.select("account_id", "balance").join(moved, "account_id", "left")
+    return posted.withColumn("balance", closing.cast(MONEY))
+
+
 def entries(settled: DataFrame) -> DataFrame:
     """Two rows per transfer, with ``account_id``, ``is_credit``, ``opening`` and ``delta``, 0 unless it committed."""
     moved = F.when(F.col("committed"), F.col("amount")).otherwise(0)
@@ -108,12 +130,12 @@ def with_balances(booked: DataFrame) -> DataFrame:
     )
 
 
-def turnover(settled: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
+def turnover(settled: DataFrame) -> DataFrame:
     """The sums ``debited`` and ``credited`` of each account that has a committed transfer, with its ``opening``."""
     credit, delta = F.col("is_credit"), F.col("delta")
     return (
         entries(settled.where("committed"))
-        .groupBy(*by, "account_id", "opening")
+        .groupBy("account_id", "opening")
         .agg(
             F.sum(F.when(credit, 0).otherwise(-delta)).cast(MONEY).alias("debited"),
             F.sum(F.when(credit, delta).otherwise(0)).cast(MONEY).alias("credited"),

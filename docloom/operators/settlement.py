@@ -6,9 +6,8 @@ over the open legs: the debit and the credit of every transfer that is still und
 * An *account pass* walks all accounts in parallel. Each keeps a lower and an upper bound on its balance, which
   differ by the credits it may or may not get. A debit within the lower bound commits and one above the upper bound
   fails. A large account is walked in slices, each starting from bounds on the slices before it.
-* When such a pass decides little, transfers are waiting for each other in long chains. The earlier half of the legs is
-  then settled on its own, by these same steps, which is possible because nothing open precedes it.
-* A remainder of at most ``task_rows`` legs is run in order in one task.
+* When few legs are left, or a pass decides little, the rest wait for each other in chains. The accounts are then split
+  into groups that no open transfer connects, and all groups are run side by side, each in its order.
 
 The results of each step are stored before the next one begins.
 """
@@ -16,58 +15,57 @@ The results of each step are stored before the next one begins.
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from enum import Enum
 from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docloom.operators.components import component_roots
 from docloom.operators.funds import MONEY
-from docloom.operators.ordered import SLICE, OrderedGroups, sum_of, with_position
+from docloom.operators.lookup import attach
+from docloom.operators.ordered import SLICE, OrderedGroups, sum_of
 from docloom.session import materialize, task_rows
 
-# An account pass is worth repeating as long as the step before it left less than this share of the legs open.
+# An account pass is worth repeating as long as the one before it left less than this share of the legs open.
 _HEADWAY = 0.75
+_LEG_ORDER = ("created_at", "transfer_id", "is_credit")
 _VERDICTS = "transfer_id string, covered boolean"
 
 
-class Spendable(Enum):
-    """When a payee can spend what it receives. The value is the order of the legs that brings this about."""
-
-    NEXT_DAY = ("day", "is_credit", "created_at", "transfer_id")
-    AT_ONCE = ("created_at", "transfer_id", "is_credit")
-
-
-def covered_transfers(approved: DataFrame, spendable: Spendable) -> DataFrame:
+def covered_transfers(approved: DataFrame) -> DataFrame:
     """The ``transfer_id`` of each transfer that commits.
 
     ``approved`` has ``transfer_id``, ``created_at``, a positive ``amount``, and the account and opening balance of
     both sides: ``from_account``, ``from_balance``, ``to_account`` and ``to_balance``.
     """
-    legs = OrderedGroups.of(_legs(approved), ["account"], spendable.value)
-    clear_cases = materialize(_account_pass(legs))
-    return clear_cases.union(_decide(_without_decided(legs, clear_cases))).where("covered").select("transfer_id")
-
-
-def _decide(legs: OrderedGroups) -> DataFrame:
-    """A verdict on every debit among the legs."""
-    limit, found, size_before = task_rows(legs.rows.sparkSession), [], math.inf
-    while (size := legs.rows.count()) > limit:
-        if size < _HEADWAY * size_before:
-            found.append(materialize(_account_pass(legs)))
-        else:
-            found.append(_decide(_earliest(legs, size // 2)))
+    legs, found, size = OrderedGroups.of(legs_of(approved), ["account"], _LEG_ORDER), [], math.inf
+    while True:
+        found.append(materialize(_account_pass(legs)))
         legs, size_before = _without_decided(legs, found[-1]), size
-    return materialize(reduce(DataFrame.union, found, _in_one_task(legs)))
+        if not task_rows(approved.sparkSession) < (size := legs.rows.count()) < _HEADWAY * size_before:
+            break
+    found.append(materialize(independent_groups(legs.result()).mapInPandas(_run_in_order, _VERDICTS)))
+    return reduce(DataFrame.union, found).where("covered").select("transfer_id")
 
 
-def _earliest(legs: OrderedGroups, count: int) -> OrderedGroups:
-    rows = with_position(legs.result(), legs.order).where(F.col("position") <= count).drop("position")
-    return OrderedGroups.of(materialize(rows), legs.keys, legs.order)
+def independent_groups(legs: DataFrame) -> DataFrame:
+    """The legs that can affect a verdict, with each ``group`` of accounts in one partition and in order.
 
-
-def _legs(approved: DataFrame) -> DataFrame:
+    A credit matters only if its account has an open debit after it, so an account that merely collects joins nothing.
+    """
+    last_debits = legs.where("NOT is_credit").groupBy("account").agg(F.max("created_at").alias("last_debit"))
+    relevant = attach(legs, last_debits, "account", "account").where("created_at <= last_debit")
+    relevant = materialize(relevant.withColumn("node", F.xxhash64("account")))
+    links = relevant.groupBy("transfer_id").agg(F.max("node").alias("high"), F.min("node").alias("low"))
+    grouped = attach(relevant, component_roots(links.where("high > low").drop("transfer_id")), "node", "node")
+    partitions = int(legs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = grouped.withColumn("group", F.coalesce("root", "node")).repartition(partitions, "group")
+    in_order = spread.sortWithinPartitions("group", *_LEG_ORDER)
+    return in_order.select("group", "transfer_id", "account", "is_credit", "amount", "settled")
+
+
+def legs_of(approved: DataFrame) -> DataFrame:
     """``settled`` is the account's balance before the leg, counting only transfers that are already decided."""
     sides = [
         F.struct(
@@ -77,8 +75,7 @@ def _legs(approved: DataFrame) -> DataFrame:
         )
         for side in ("from", "to")
     ]
-    day = F.col("created_at").cast("date").alias("day")
-    return approved.select("transfer_id", "created_at", day, "amount", F.inline(F.array(*sides)))
+    return approved.select("transfer_id", "created_at", "amount", F.inline(F.array(*sides)))
 
 
 def _without_decided(legs: OrderedGroups, verdicts: DataFrame) -> OrderedGroups:
@@ -120,18 +117,17 @@ def _walk_accounts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(verdicts, columns=["transfer_id", "covered"])
 
 
-def _in_one_task(legs: OrderedGroups) -> DataFrame:
-    in_order = legs.rows.repartition(1).sortWithinPartitions(*legs.order)
-    columns = ["transfer_id", "account", "is_credit", "amount", "settled"]
-    return in_order.select(columns).mapInPandas(_run_in_order, _VERDICTS)
-
-
 def _run_in_order(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    moved, covered = defaultdict(int), {}
+    """The legs are streamed, and a credit follows its debit directly, so only one group's balances are held."""
+    current = None
     for frame in frames:
-        for transfer_id, account, is_credit, amount, settled in frame.itertuples(False, None):
+        verdicts = []
+        for group, transfer_id, account, is_credit, amount, settled in frame.itertuples(False, None):
+            if group != current:
+                current, moved = group, defaultdict(int)
             if not is_credit:
-                covered[transfer_id] = amount <= settled + moved[account]
-            if covered[transfer_id]:
+                covered = amount <= settled + moved[account]
+                verdicts.append((transfer_id, covered))
+            if covered:
                 moved[account] += amount if is_credit else -amount
-    yield pd.DataFrame(covered.items(), columns=["transfer_id", "covered"])
+        yield pd.DataFrame(verdicts, columns=["transfer_id", "covered"])

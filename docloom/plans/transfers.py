@@ -7,20 +7,22 @@ one batch, and money received in a batch cannot be spent in it.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docloom.functions.times import seconds_between
 from docloom.operators import ledger
 from docloom.operators.funds import MONEY
 from docloom.operators.ordered import with_position
-from docloom.operators.settlement import Spendable
 from docloom.session import materialize
-from docloom.sources.store import Store, Version
+from docloom.sources.store import Store
 from docloom.sources.tables import read_table, stream_table
 from docloom.streaming.approvals import keep_verdicts
 from docloom.streaming.runner import wait_for
 
+_DAYS = f"settle_date date, account_id string, debited {MONEY}, credited {MONEY}, closing_balance {MONEY}"
+
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     transfers = read_table(spark, data_dir, "transfers").withColumnRenamed("_id", "transfer_id").drop("note")
@@ -136,7 +138,7 @@ def transfer_serial_settlement(spark: SparkSession, data_dir: str, *, out_dir: s
     Stores the closing balances and returns each transfer with its payer's balance just after it.
     """
     transfers, accounts = _inputs(spark, data_dir)
-    settled = materialize(ledger.settle_with_credits(transfers, accounts, Spendable.AT_ONCE))
+    settled = materialize(ledger.settle_with_credits(transfers, accounts))
     with Store(spark, out_dir).publish() as draft:
         ledger.check_conserved(accounts, draft.replace("accounts", ledger.post(ledger.open_books(accounts), settled)))
     booked = ledger.with_balances(ledger.entries(settled).where("committed OR NOT is_credit"))
@@ -145,44 +147,34 @@ def transfer_serial_settlement(spark: SparkSession, data_dir: str, *, out_dir: s
 
 
 def transfer_daily_settlement(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    last_day: date = date.max,
-    days_per_version: int = 31,
-    out_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, last_day: date = date.max, out_dir: str | None = None
 ) -> DataFrame:
     """Settle day by day up to ``last_day``; money received can be spent from the next day on.
 
-    Whole days are published, ``days_per_version`` at a time, and a later run continues with the first unsettled day.
-    A published day is closed: a transfer dated in it that arrives afterwards is not booked.
+    Within a day all payers are independent. Each day is published alone, and a later run continues with the first
+    unsettled one. A published day is closed: a transfer dated in it that arrives afterwards is not booked, but listed
+    in the table ``late_transfers``.
     """
-    transfers, accounts = _inputs(spark, data_dir)
-    store, day = Store(spark, out_dir), F.col("created_at").cast("date")
-    closed = store.current().notes.get("settled_through", "")
-    calendar = sorted(row[0] for row in transfers.select(day).distinct().collect())
-    days = [each for each in calendar if each.isoformat() > closed and each <= last_day]
-    for start in range(0, len(days), days_per_version):
-        span = days[start : start + days_per_version]
+    store = Store(spark, out_dir)
+    for day in _take_in(store, *_inputs(spark, data_dir), last_day):
         with store.publish() as draft:
-            due = transfers.where(day.between(span[0], span[-1]))
-            draft.append("days", _settle_days(due, _carried_forward(accounts, draft)))
-            draft.notes["settled_through"] = span[-1].isoformat()
-    version = store.current()
-    return version.read("days") if version.has("days") else _settle_days(transfers.limit(0), accounts)
-
-
-def _carried_forward(accounts: DataFrame, version: Version) -> DataFrame:
-    if not version.has("days"):
-        return accounts
-    last = F.max_by("closing_balance", "settle_date").alias("carried")
-    carried = version.read("days").groupBy(F.col("account_id").alias("_id")).agg(last)
-    return accounts.join(carried, "_id", "left").withColumn("balance", F.coalesce("carried", "balance"))
-
-
-def _settle_days(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
-    settled = ledger.settle_with_credits(transfers, accounts, Spendable.NEXT_DAY)
-    daily = ledger.turnover(settled, by=[F.col("created_at").cast("date").alias("settle_date")])
-    net = F.sum(F.col("credited") - F.col("debited")).over(Window.partitionBy("account_id").orderBy("settle_date"))
-    closing = (F.col("opening") + net).cast(MONEY).alias("closing_balance")
-    return daily.select("settle_date", "account_id", "debited", "credited", closing)
+            due = draft.read_partition("claims", day.isoformat()).where("claim IS NOT NULL")
+            closing = draft.replace("balances", ledger.settle_claims(due, draft.read("balances")))
+            moved = closing.where("debited IS NOT NULL").withColumnRenamed("balance", "closing_balance")
+            draft.append("days", moved.withColumn("settle_date", F.lit(day.isoformat()).cast("date")))
+            draft.notes["settled_through"] = day.isoformat()
+    return store.read("days")
+
+
+def _take_in(store: Store, transfers: DataFrame, accounts: DataFrame, last_day: date) -> list[date]:
+    """File the claims of the open days by day, so that a day reads only its own, and return those days."""
+    day = F.col("created_at").cast("date")
+    with store.publish() as draft:
+        if "settled_through" not in draft.notes:
+            draft.create("days", StructType.fromDDL(_DAYS))
+            draft.replace("balances", accounts.selectExpr("_id AS account_id", "zeroifnull(balance) AS balance"))
+        is_closed = (day <= F.lit(draft.notes.get("settled_through")).cast("date")).eqNullSafe(True)
+        due = transfers.where(~is_closed & (day <= last_day))
+        draft.replace_partitions("claims", ledger.claims(due, accounts), day)
+        draft.replace("late_transfers", transfers.where(is_closed).join(draft.read("claims"), "transfer_id", "anti"))
+    return sorted(each for (each,) in due.select(day).distinct().collect())

@@ -6,12 +6,13 @@ from decimal import Decimal
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
-from docloom.operators import ledger
+from docloom.operators import funds, ledger, settlement
 from docloom.plans import transfers, transfers_sql
 from docloom.session import TASK_ROWS
 from docloom.sources.store import Store
-from docloom.sources.tables import stream_table
+from docloom.sources.tables import small_table, stream_table
 from docloom.streaming.approvals import keep_verdicts
 from docloom.streaming.runner import wait_for
 from tests.support.compare import assert_same_rows, rows_of
@@ -106,11 +107,46 @@ def test_daily_settlement(spark, data_dir):
 
 def test_daily_settlement_continues_with_the_first_unsettled_day(spark, odd_dir, out_dir):
     expected, stop = list(run_daily(odd_dir)), date(2024, 3, 9)
-    early = transfers.transfer_daily_settlement(spark, odd_dir, last_day=stop, days_per_version=1, out_dir=out_dir)
+    early = transfers.transfer_daily_settlement(spark, odd_dir, last_day=stop, out_dir=out_dir)
     assert_same_rows(early, [row for row in expected if row["settle_date"] <= stop])
     for _ in range(2):
         assert_same_rows(transfers.transfer_daily_settlement(spark, odd_dir, out_dir=out_dir), expected)
-    assert Store(spark, out_dir).current().number == 3
+    assert Store(spark, out_dir).read("late_transfers").isEmpty()
+
+
+def test_a_failure_keeps_the_earlier_days_and_a_late_transfer_is_set_aside(spark, tmp_path, out_dir, monkeypatch):
+    def on(day, number):
+        return approved(number, "a", "b", 1) | dict.fromkeys(["created_at", "decided_at"], NOON.replace(day=day))
+
+    source = write_tables(tmp_path, accounts=accounts(a=9, b=0), transfers=[on(1, 1), on(2, 2)])
+    working_days = [ledger.settle_claims]
+    with monkeypatch.context() as patched, pytest.raises(IndexError):
+        patched.setattr(ledger, "settle_claims", lambda *tables: working_days.pop()(*tables))
+        transfers.transfer_daily_settlement(spark, source, out_dir=out_dir)
+    expected = list(run_daily(source))
+    assert_same_rows(Store(spark, out_dir).read("days"), expected[:2])
+    write_tables(source, transfers=[on(1, 3)])
+    assert_same_rows(transfers.transfer_daily_settlement(spark, source, out_dir=out_dir), expected)
+    assert [row.transfer_id for row in Store(spark, out_dir).read("late_transfers").collect()] == ["t0003"]
+
+
+def test_chains_that_only_share_a_collecting_account_run_in_different_tasks(spark):
+    hops = [(f"{chain}{i}", f"{chain}{i + 1}" if i < 4 else "bank", i) for chain in "abcdefgh" for i in range(5)]
+    rows = [(f"{step} {payer}", NOON, Decimal(1), payer, payee, 0, 0) for payer, payee, step in hops]
+    schema = """transfer_id string, created_at timestamp_ntz, amount decimal(18,2), from_account string,
+        to_account string, from_balance int, to_balance int"""
+    legs = settlement.independent_groups(settlement.legs_of(small_table(spark, rows, schema)))
+    places = {tuple(row) for row in legs.select(F.left("account", F.lit(1)), "group", F.spark_partition_id()).collect()}
+    chains, groups, tasks = map(set, zip(*places))
+    assert len(places) == len(chains) == len(groups) == 8 and len(tasks) > 1
+
+
+def test_only_transfers_after_a_refusal_reach_python(spark, tmp_path, monkeypatch):
+    batch = [approved(i, payer, "rich", 4) for i, payer in enumerate(["rich", "poor"] * 4)]
+    source, walk, walked = write_tables(tmp_path, accounts=accounts(rich=99, poor=5), transfers=batch), funds._walk, []
+    monkeypatch.setattr(funds, "_walk", lambda payers: walked.extend(payers.rows.collect()) or walk(payers))
+    transfers.transfer_outcomes(spark, source)
+    assert sorted(row.transfer_id for row in walked) == ["t0005", "t0007"]
 
 
 def test_ledger_books_each_transfer_once_until_it_is_reset(spark, tmp_path, out_dir):
