@@ -1,6 +1,6 @@
-"""An inverted index as three tables. Building the postings takes no shuffle."""
+"""An inverted index as three tables. Stored, it is partitioned by a hash of field and term."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from docloom.functions import json_read
 from docloom.functions.text import terms
 from docloom.operators.stages import with_computed
+from docloom.session import cached
 from docloom.sources.store import Draft, Version
 
 ENTRY = ["field", "term"]
@@ -53,10 +54,14 @@ def postings_of(texts: DataFrame) -> DataFrame:
     )
 
 
-def presence_of(texts: DataFrame) -> DataFrame:
-    """Postings that count each term once per text. They cost half as much and do for all but ranking."""
-    distinct = with_computed(texts, "terms", F.array_distinct(terms("text")))
-    listed = distinct.select("field", "doc_id", F.size("terms").alias("field_length"), F.posexplode("terms"))
+def term_sets(texts: DataFrame) -> DataFrame:
+    """Each text as the array of its distinct ``terms``."""
+    return with_computed(texts, "terms", F.array_distinct(terms("text"))).drop("text")
+
+
+def presence_of(sets: DataFrame) -> DataFrame:
+    """Postings from ``term_sets``, which count each term once. They cost half as much and do for all but ranking."""
+    listed = sets.select("field", "doc_id", F.size("terms").alias("field_length"), F.posexplode("terms"))
     return listed.selectExpr("field", "doc_id", "field_length", "col term", "1 term_frequency", "pos = 0 is_first")
 
 
@@ -73,20 +78,29 @@ class TextIndex:
     postings: DataFrame
     dictionary: DataFrame
     fields: DataFrame
+    read_near: Callable[[str, DataFrame], DataFrame] | None = None
 
     @classmethod
-    def over(cls, postings: DataFrame) -> "TextIndex":
-        """The index of the given postings. It can be searched without being stored."""
+    def over(cls, postings: DataFrame, sign: Column | int = 1) -> "TextIndex":
+        """The index of the given postings. It can be searched without being stored. A ``sign`` of -1 counts down."""
+        one = F.lit(sign)
         dictionary = postings.groupBy(*ENTRY).agg(
-            F.count("*").alias("document_frequency"), F.sum("term_frequency").alias("occurrences")
+            F.sum(one).alias("document_frequency"), F.sum(one * F.col("term_frequency")).alias("occurrences")
         )
         texts = postings.where("is_first").groupBy("field")
-        fields = texts.agg(F.count("*").alias("documents"), F.sum("field_length").alias("occurrences"))
+        fields = texts.agg(F.sum(one).alias("documents"), F.sum(one * F.col("field_length")).alias("occurrences"))
         return cls(postings, dictionary, fields)
 
     @classmethod
     def load(cls, version: Version, name: str) -> "TextIndex":
-        return cls(*(version.read(f"{name}.{table}") for table in _TABLES))
+        def read(table: str, near: DataFrame | None = None) -> DataFrame:
+            return version.read(f"{name}.{table}", near)
+
+        return cls(*map(read, _TABLES), read_near=read)
+
+    def part(self, table: str, entries: DataFrame) -> DataFrame:
+        """At least the rows of a table that have one of the fields and terms; of a stored one only their buckets."""
+        return self.read_near(table, entries) if self.read_near else getattr(self, table)
 
 
 def build_text_index(draft: Draft, name: str, texts: DataFrame, definition: dict) -> TextIndex:
@@ -98,12 +112,29 @@ def build_text_index(draft: Draft, name: str, texts: DataFrame, definition: dict
 
 
 def extend_text_index(draft: Draft, name: str, texts: DataFrame, definition: dict) -> None:
-    """Add the texts of new documents to a stored index, rewriting only their terms in the dictionary.
+    """Add the texts of new documents to a stored index, rewriting only their terms in the dictionary."""
+    postings = postings_of(texts)
+    if not draft.has(f"{name}.postings"):
+        draft.create(f"{name}.postings", postings.schema, bucket_by=ENTRY)
+    _add_counts(draft, name, TextIndex.over(draft.append(f"{name}.postings", postings)))
+    draft.notes.setdefault("indexes", {})[name] = {"kind": "text", **definition}
 
-    Each file of postings is sorted by term, which makes it small and lets Parquet's statistics answer a filter on term.
-    """
-    added = TextIndex.over(draft.append(f"{name}.postings", postings_of(texts).sortWithinPartitions("term", "field")))
-    for table, counts, key in (("dictionary", added.dictionary, ENTRY), ("fields", added.fields, ["field"])):
+
+def revise_text_index(draft: Draft, name: str, before: DataFrame, after: DataFrame) -> None:
+    """Withdraw the texts that some documents had and add those that they have now, writing only what differs."""
+    text, sign = ["field", "doc_id"], F.col("sign")
+    pairs = before.selectExpr(*text, "text AS old").join(after.selectExpr(*text, "text AS new"), text, "full")
+    with cached(pairs.where("NOT old <=> new")) as changed:
+        withdrawn, added = (postings_of(changed.selectExpr(*text, f"{side} AS text")) for side in ("old", "new"))
+        signed = withdrawn.withColumn("sign", F.lit(-1)).union(added.withColumn("sign", F.lit(1)))
+        figures = [column for column in added.columns if column not in (*text, "term")]
+        latest = signed.groupBy(*text, "term").agg(*(F.max(F.when(sign > 0, F.col(f))).alias(f) for f in figures))
+        draft.upsert(f"{name}.postings", latest, [*text, "term"], deleted="term_frequency IS NULL")
+        _add_counts(draft, name, TextIndex.over(signed, sign))
+
+
+def _add_counts(draft: Draft, name: str, change: TextIndex) -> None:
+    layouts = (("dictionary", change.dictionary, ENTRY, ENTRY), ("fields", change.fields, ["field"], ()))
+    for table, counts, key, bucket_by in layouts:
         sums = [F.sum(column).alias(column) for column in counts.columns if column not in key]
-        draft.accumulate(f"{name}.{table}", counts, key, sums)
-    draft.notes.setdefault("indexes", {})[name] = {"kind": "text", **definition}
+        draft.accumulate(f"{name}.{table}", counts, key, sums, bucket_by=bucket_by, deleted="occurrences = 0")

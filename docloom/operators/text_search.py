@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.functions.text import terms
-from docloom.functions.values import is_among
 from docloom.operators.lookup import attach
 from docloom.operators.ordered import best_scores
 from docloom.operators.stages import with_computed
@@ -18,8 +17,6 @@ from docloom.session import materialize
 # How many typos a fuzzy search forgives in one term.
 MAX_EDITS = 2
 BM25_SATURATION, BM25_LENGTH_WEIGHT = 1.2, 0.75
-# Up to this many different terms become a filter on the scan of the postings.
-MAX_FILTER_TERMS = 1000
 
 
 def query_terms(searches: DataFrame) -> DataFrame:
@@ -71,26 +68,20 @@ def expand(wanted: DataFrame, dictionary: DataFrame, max_edits: int = MAX_EDITS)
 
 
 def _matches(hits: DataFrame, matched_terms: Column, *figures: Column) -> DataFrame:
-    pairs = hits.groupBy("request_id", "doc_id", "needed")
+    pairs = hits.groupBy("request_id", "field", "doc_id", "needed")
     counted = pairs.agg(matched_terms.cast("int").alias("matched_terms"), *figures)
     return counted.where("matched_terms >= needed").drop("needed")
 
 
-def _is_wanted(wanted: DataFrame) -> Column:
-    """A cheap test that every wanted ``term`` passes. As a list of values it lets Parquet skip all other postings."""
-    listed = wanted.select("term").distinct().limit(MAX_FILTER_TERMS + 1).toArrow()["term"].to_pylist()
-    return is_among("term", listed) if len(listed) <= MAX_FILTER_TERMS else F.lit(True)
-
-
 def search(index: TextIndex, searches: DataFrame, max_edits: int = 0) -> DataFrame:
-    """Every matching ``request_id`` and ``doc_id``, with the number of distinct query terms that matched."""
+    """Every matching ``request_id``, ``field`` and ``doc_id``, with the number of distinct query terms that matched."""
+    wanted = query_terms(searches)
     if max_edits:
-        wanted = materialize(expand(query_terms(searches), index.dictionary, max_edits))
-        matched_terms = F.count_distinct("query_term")
+        near = expand(wanted.select("field", "query_term").distinct(), index.dictionary, max_edits)
+        wanted, matched_terms = materialize(wanted.join(near, ["field", "query_term"])), F.count_distinct("query_term")
     else:
-        wanted = query_terms(searches).withColumnRenamed("query_term", "term")
-        matched_terms = F.count("*")
-    return _matches(index.postings.where(_is_wanted(wanted)).join(wanted, ENTRY), matched_terms)
+        wanted, matched_terms = wanted.withColumnRenamed("query_term", "term"), F.count("*")
+    return _matches(index.part("postings", wanted).join(wanted, ENTRY), matched_terms)
 
 
 def narrowed(postings: DataFrame, searches: DataFrame) -> TextIndex:
@@ -103,8 +94,7 @@ def ranked_search(index: TextIndex, searches: DataFrame, k: int) -> DataFrame:
     """The ``k`` best matches of each search by BM25, with ``score`` and ``rank``."""
     documents, holding = F.col("documents"), F.col("document_frequency")
     wanted = query_terms(searches).withColumnRenamed("query_term", "term")
-    is_wanted = _is_wanted(wanted)
-    known = wanted.join(index.dictionary.where(is_wanted).drop("occurrences"), ENTRY)
+    known = wanted.join(index.part("dictionary", wanted).drop("occurrences"), ENTRY)
     weighted = attach(known, index.fields, "field", "field", "inner").select(
         *wanted.columns,
         F.log1p((documents - holding + 0.5) / (holding + 0.5)).alias("rarity"),
@@ -113,5 +103,5 @@ def ranked_search(index: TextIndex, searches: DataFrame, k: int) -> DataFrame:
     frequency, relative_length = F.col("term_frequency"), F.col("field_length") / F.col("mean_length")
     damping = BM25_SATURATION * (1 - BM25_LENGTH_WEIGHT + BM25_LENGTH_WEIGHT * relative_length)
     score = F.sum(F.col("rarity") * (BM25_SATURATION + 1) * frequency / (frequency + damping)).alias("score")
-    hits = index.postings.where(is_wanted).join(weighted, ENTRY)
+    hits = index.part("postings", wanted).join(weighted, ENTRY)
     return best_scores(_matches(hits, F.count("*"), score), "request_id", "doc_id", k)

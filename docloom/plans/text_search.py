@@ -1,7 +1,8 @@
 """Jobs that index text and answer the batch of text searches over the movies.
 
-A search job reads the index that ``text_index_build`` or ``text_index_stream`` stored in ``index_dir``. Without that
-folder it derives what it needs from the movies, which is the cheaper way for a single batch.
+A search job reads the index that ``text_index_build`` or ``text_index_stream`` stored in ``index_dir``, and refuses
+one that was built from other files. Without that folder it derives what it needs from the movies, which is the cheaper
+way for a single batch.
 """
 
 from collections.abc import Sequence
@@ -9,28 +10,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docloom.functions.shop import ORDERS, SHOP
 from docloom.functions.values import has_any, shared_values
 from docloom.operators import text_index, text_search
 from docloom.operators.text_index import ENTRY, TextIndex, build_text_index, field_texts
-from docloom.session import materialize
-from docloom.sources.dumps import COLLECTION, LATEST_RUN, run_documents
+from docloom.session import materialize, output_folder
+from docloom.sources.change_feed import of_collection, stream_changes
+from docloom.sources.dumps import COLLECTION, LATEST_RUN, collection_documents, run_documents
 from docloom.sources.store import Store
-from docloom.sources.tables import read_table, small_table, stream_table
+from docloom.sources.tables import read_table, small_table, stream_table, table_stamp
+from docloom.streaming.replica import keep_search_index
 from docloom.streaming.runner import wait_for
 from docloom.streaming.search import keep_text_index
 
-MOVIE_INDEX = "movie_text"
+MOVIE_INDEX, DYNAMIC_INDEX = "movie_text", "all_strings"
 SEARCHED_FIELDS = ("title", "plot", "fullplot")
 INDEXED_FIELDS = (*SEARCHED_FIELDS, "genres")
+SEARCHED_PATHS = ("text", "note", "memo text", "shipping.address.city", "meta.checks[].area")
 SEARCH_SCHEMA = "request_id bigint, field string, text string, match_all boolean"
 
 
 def movie_index(
-    spark: SparkSession, data_dir: str, index_dir: str | None, fields: Sequence[str] = SEARCHED_FIELDS
+    spark: SparkSession,
+    data_dir: str,
+    index_dir: str | None,
+    fields: Sequence[str] = SEARCHED_FIELDS,
+    fuzzy: bool = False,
 ) -> TextIndex:
-    if index_dir:
-        return TextIndex.load(Store(spark, index_dir).current(), MOVIE_INDEX)
-    return TextIndex.over(text_index.presence_of(field_texts(read_table(spark, data_dir, "movies"), fields)))
+    """The stored index, or one derived from the movies. A ``fuzzy`` search reads that twice, so its terms are kept."""
+    if not index_dir:
+        sets = text_index.term_sets(field_texts(read_table(spark, data_dir, "movies"), fields))
+        return TextIndex.over(text_index.presence_of(materialize(sets) if fuzzy else sets))
+    version = Store(spark, index_dir).current()
+    built_from = version.notes.get("index_sources", {}).get(MOVIE_INDEX)
+    if built_from and built_from != table_stamp(spark, data_dir, "movies"):
+        raise ValueError(f"the movies have changed since the text index in {index_dir} was built")
+    return TextIndex.load(version, MOVIE_INDEX)
 
 
 def _searches(spark: SparkSession, data_dir: str, fuzzy: bool) -> DataFrame:
@@ -52,7 +67,7 @@ def _matching_movies(index: TextIndex, searches: DataFrame, data_dir: str, fuzzy
 
 def _answer(spark: SparkSession, data_dir: str, index_dir: str | None, *, fuzzy: bool, match_all: bool) -> DataFrame:
     searches = _searches(spark, data_dir, fuzzy).where(F.col("match_all") == match_all)
-    return _matching_movies(movie_index(spark, data_dir, index_dir), searches, data_dir, fuzzy)
+    return _matching_movies(movie_index(spark, data_dir, index_dir, fuzzy=fuzzy), searches, data_dir, fuzzy)
 
 
 def search_movies(
@@ -69,7 +84,7 @@ def search_movies(
     if field not in SEARCHED_FIELDS:
         raise ValueError(f"field must be one of {SEARCHED_FIELDS}, not {field!r}")
     search = small_table(spark, [(1, field, query, match_all)], SEARCH_SCHEMA)
-    index = movie_index(spark, data_dir, index_dir, [field])
+    index = movie_index(spark, data_dir, index_dir, [field], fuzzy)
     return _matching_movies(index, search, data_dir, fuzzy).drop("request_id")
 
 
@@ -113,9 +128,11 @@ def fuzzy_term_expansion(spark: SparkSession, data_dir: str, *, index_dir: str |
 
 def text_index_build(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
     """Build and store the index over all text fields of the movies, and return its postings."""
+    source = table_stamp(spark, data_dir, "movies")
     texts = field_texts(read_table(spark, data_dir, "movies"), INDEXED_FIELDS)
     with Store(spark, index_dir).publish() as draft:
         index = build_text_index(draft, MOVIE_INDEX, texts, {"fields": INDEXED_FIELDS})
+        draft.notes.setdefault("index_sources", {})[MOVIE_INDEX] = source
     return index.postings.join(index.dictionary, ENTRY).selectExpr(
         "field", "term", "doc_id AS movie_id", "bigint(term_frequency) AS term_frequency", "document_frequency"
     )
@@ -136,10 +153,62 @@ def dynamic_text_index(
     """Index every string of every schema-free document, without a mapping, and return the dictionary."""
     texts = text_index.dynamic_texts(run_documents(spark, data_dir, run), COLLECTION)
     with Store(spark, index_dir).publish() as draft:
-        index = build_text_index(draft, "all_strings", texts, {"dynamic": True})
+        index = build_text_index(draft, DYNAMIC_INDEX, texts, {"dynamic": True})
     return index.dictionary.select("field.*", "term", "document_frequency", "occurrences")
 
 
+def search_dynamic_index(
+    spark: SparkSession,
+    index_dir: str,
+    data_dir: str,
+    *,
+    paths: Sequence[str] = SEARCHED_PATHS,
+    db: str | None = None,
+    coll: str | None = None,
+) -> DataFrame:
+    """Run every text request of ``data_dir`` on each of the ``paths`` of a stored dynamic index, without any rebuild.
+
+    A path joins member names with dots and has ``[]`` for array elements. ``db`` and ``coll`` narrow the search.
+    """
+    index = TextIndex.load(Store(spark, index_dir).current(), DYNAMIC_INDEX)
+    fields = index.fields.select("field", "field.path")
+    for part, wanted in zip(COLLECTION, (db, coll)):
+        if wanted is not None:
+            fields = fields.where(F.col("field")[part] == wanted)
+    requests = read_table(spark, data_dir, "search_requests").where("kind = 'text'")
+    on_paths = requests.withColumn("path", F.explode(F.lit(sorted(set(paths))))).join(fields, "path")
+    searches = materialize(
+        on_paths.selectExpr("request_id", "field", "query_text text", "match_criteria <=> 'all' match_all", "fuzzy")
+    )
+    exact = text_search.search(index, searches.where("fuzzy IS NOT TRUE"))
+    found = exact.union(text_search.search(index, searches.where("fuzzy"), text_search.MAX_EDITS))
+    return found.selectExpr("request_id", "field.*", "doc_id AS document_id", "matched_terms")
+
+
+def dynamic_text_search(
+    spark: SparkSession, data_dir: str, *, paths: Sequence[str] = SEARCHED_PATHS, index_dir: str | None = None
+) -> DataFrame:
+    """Index every string of the schema-free collections, then answer the text requests on the ``paths`` from that."""
+    folder = output_folder(spark, index_dir)
+    dynamic_text_index(spark, data_dir, index_dir=folder)
+    return search_dynamic_index(spark, folder, data_dir, paths=paths)
+
+
+def cdc_search_index_sync(
+    spark: SparkSession, data_dir: str, *, run: str = LATEST_RUN, index_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep the dynamic index of the orders in step with their change stream, and return its postings.
+
+    Overwritten and deleted text is no longer found. ``search_dynamic_index`` can read the index at any time.
+    """
+    store, backup = Store(spark, index_dir), collection_documents(spark, data_dir, run, SHOP, ORDERS)
+    changes = of_collection(stream_changes(spark, data_dir), SHOP, ORDERS).where("document_id IS NOT NULL")
+    wait_for(keep_search_index(backup, changes, dict(zip(COLLECTION, (SHOP, ORDERS))), store, DYNAMIC_INDEX, every))
+    return TextIndex.load(store.current(), DYNAMIC_INDEX).postings.selectExpr(
+        "doc_id AS order_id", "field.path", "term", "bigint(term_frequency) AS term_frequency"
+    )
+
+
 def movies_in_genres(
     spark: SparkSession, data_dir: str, *, genres: Sequence[str] = ("Action", "Adventure", "Sci-Fi")
 ) -> DataFrame:

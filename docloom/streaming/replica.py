@@ -1,6 +1,6 @@
-"""Keeping a replica of a collection, and totals over it, current from the change feed."""
+"""Keeping a replica of a collection, and totals and a search index over it, current from the change feed."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docloom.functions.shop import order_fields
-from docloom.operators import replay
+from docloom.operators import replay, text_index
 from docloom.operators.documents import with_body
 from docloom.session import cached
 from docloom.sources.store import Draft, Store
@@ -17,11 +17,15 @@ from docloom.streaming.runner import maintain
 _SUMS = ("order_count", "with_total", "exact_sum")
 
 
+def _load(draft: Draft, documents: DataFrame) -> DataFrame:
+    return draft.replace("replica", replay.as_replica(documents), bucket_by=replay.DOCUMENT)
+
+
 @contextmanager
 def _touched(draft: Draft, batch: DataFrame) -> Iterator[DataFrame]:
-    """The replica's rows for a batch. Measuring the batch's ids first spares the replica a shuffle if they are few."""
+    """The replica's rows for a batch, read from their buckets alone, and without a shuffle if they are few."""
     with cached(batch.select("document_id").distinct()) as ids:
-        yield draft.read("replica").join(ids, "document_id", "semi")
+        yield draft.read("replica", near=ids).join(ids, "document_id", "semi")
 
 
 def keep_replica(documents: DataFrame, changes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -29,7 +33,7 @@ def keep_replica(documents: DataFrame, changes: DataFrame, store: Store, every:
 
     Read it through ``replay.existing``: a deleted document stays as a marker, so that no late event brings it back.
     """
-    store.seed("replica", replay.as_replica(documents))
+    store.seed("replica", replay.as_replica(documents), bucket_by=replay.DOCUMENT)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         with _touched(draft, batch) as before:
@@ -82,7 +86,7 @@ def keep_status_totals(
     """
     with store.publish() as first:
         if not first.has("totals"):
-            _publish_totals(first, _contributions(first.replace("replica", replay.as_replica(documents)), 1))
+            _publish_totals(first, _contributions(_load(first, documents), 1))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         with _touched(draft, batch) as before:
@@ -91,3 +95,28 @@ def keep_status_totals(
             _publish_totals(draft, draft.read("totals").union(difference))
 
     return maintain(changes, store, apply, every)
+
+
+def keep_search_index(
+    documents: DataFrame, changes: DataFrame, scope: Mapping, store: Store, name: str, every: str | None = None
+) -> StreamingQuery:
+    """Maintain ``replica`` and, in the same versions, a text index of every string in it.
+
+    A batch withdraws the texts that it overwrites or deletes and adds the new ones; a changed document's other texts
+    stay as they are. ``scope`` holds the constant parts of the index's fields, such as database and collection.
+    """
+
+    def texts(replica: DataFrame) -> DataFrame:
+        existing = replay.existing(replica).withColumnRenamed("document", "doc")
+        return text_index.dynamic_texts(existing.withColumns({part: F.lit(scope[part]) for part in scope}), list(scope))
+
+    with store.publish() as first:
+        if not first.has("replica"):
+            text_index.build_text_index(first, name, texts(_load(first, documents)), {"dynamic": True})
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        with _touched(draft, batch) as before:
+            after = draft.upsert("replica", replay.advance(before, batch), replay.DOCUMENT)
+            text_index.revise_text_index(draft, name, texts(before), texts(after))
+
+    return maintain(changes, store, apply, every)

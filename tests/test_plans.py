@@ -36,11 +36,11 @@ def test_postings_are_built_without_a_shuffle(spark, odd_dir, plan):
     assert "Exchange" not in plan(postings_of(field_texts(read_table(spark, odd_dir, "movies"), ["title", "genres"])))
 
 
-def test_search_terms_reach_the_scan_of_a_stored_index(spark, odd_dir, out_dir, plan):
+def test_search_terms_prune_the_partitions_of_a_stored_index(spark, odd_dir, out_dir, plan):
     text_search.text_index_build(spark, odd_dir, index_dir=out_dir)
     index = TextIndex.load(Store(spark, out_dir).current(), text_search.MOVIE_INDEX)
     searches = small_table(spark, [(1, "title", "robin hood", True)], text_search.SEARCH_SCHEMA)
-    assert re.search(r"PushedFilters: .*In\(term, \[hood,robin\]\)", plan(search(index, searches)))
+    assert re.search(r"PartitionFilters: .*bucket#\d+ (= \d+|IN \(\d+,\d+\))", plan(search(index, searches)))
 
 
 @pytest.mark.parametrize(
@@ -50,6 +50,7 @@ def test_search_terms_reach_the_scan_of_a_stored_index(spark, odd_dir, out_dir,
         orders.enrich_orders_json,
         facilities.facility_plant_map,
         json_queries.document_schema_profile,
+        json_updates.json_merge_patch,
         json_updates.reshape_orders,
         transfers.transfer_snapshot_check,
         changes.cdc_field_audit,

@@ -1,9 +1,10 @@
 """Text indexes and searches."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
 from itertools import product
+from os.path import commonprefix
 
 import pytest
 import regex
@@ -16,7 +17,7 @@ from docloom.sources.tables import small_table
 from tests.support import plain_json as plain
 from tests.support.compare import assert_same_rows, only
 from tests.support.streams import in_deliveries
-from tests.support.tables import sql_rows, write_tables
+from tests.support.tables import sql_rows, table_rows, write_tables
 
 JOBS_WITH_SQL = {
     text_search.text_search_any: text_search_sql.ANY_TERM_MATCHES,
@@ -38,6 +39,22 @@ def distance(one, other):
     return min(replaced, distance(one[1:], other) + 1, distance(one, other[1:]) + 1)
 
 
+def is_near(one, other, edits):
+    if not edits or abs(len(one) - len(other)) > edits or one == other:
+        return one == other
+    same = len(commonprefix([one, other]))
+    return any(is_near(one[same + i :], other[same + j :], edits - 1) for i, j in ((0, 1), (1, 0), (1, 1)))
+
+
+def terms(text):
+    return regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
+
+
+def path_terms(body):
+    strings = ((path, value) for path, _, value in plain.walk(body) if isinstance(value, str) and path != "_id")
+    return [(path, term) for path, value in strings for term in terms(value)]
+
+
 @pytest.mark.parametrize("job", JOBS_WITH_SQL)
 def test_job_equals_its_sql(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir), sql_rows(data_dir, JOBS_WITH_SQL[job]))
@@ -101,14 +118,50 @@ def test_joining_on_pieces_finds_exactly_the_near_pairs(spark, max_edits):
 def test_dynamic_index(spark, data_dir):
     documents, occurrences = Counter(), Counter()
     for (db, coll, _), line in plain.first_lines(data_dir).items():
-        found = [
-            (db, coll, path, term)
-            for path, _, value in plain.walk(line["body"])
-            if isinstance(value, str) and path != "_id"
-            for term in regex.findall(r"[\p{L}\p{N}]+", value.lower())
-        ]
+        found = [(db, coll, *use) for use in path_terms(line["body"])]
         occurrences.update(found)
         documents.update(set(found))
     columns = ("db", "coll", "path", "term", "document_frequency", "occurrences")
     expected = [dict(zip(columns, (*key, documents[key], count))) for key, count in occurrences.items()]
     assert_same_rows(text_search.dynamic_text_index(spark, data_dir), expected)
+
+
+def test_searching_the_dynamic_index_by_path(spark, data_dir, out_dir):
+    holders = defaultdict(set)
+    for (db, coll, document_id), line in plain.first_lines(data_dir).items():
+        for path, term in path_terms(line["body"]):
+            if path in (*text_search.SEARCHED_PATHS, "status"):
+                holders[term].add((db, coll, path, document_id))
+    expected, columns = [], ("request_id", "db", "coll", "path", "document_id", "matched_terms")
+    for request in table_rows(data_dir, "search_requests"):
+        wanted, matched = set(terms(request["query_text"])) if request["kind"] == "text" else (), Counter()
+        for word in wanted:
+            near = [term for term in holders if is_near(word, term, 2)] if request["fuzzy"] else [word]
+            matched.update({place for term in near for place in holders.get(term, ())})
+        needed = len(wanted) if request["match_criteria"] == "all" else 1
+        found = ((request["request_id"], *place, count) for place, count in matched.items() if count >= needed)
+        expected += [dict(zip(columns, row)) for row in found]
+    result = text_search.dynamic_text_search(spark, data_dir, index_dir=out_dir)
+    assert_same_rows(result, [row for row in expected if row["path"] != "status"])
+    other = text_search.search_dynamic_index(spark, out_dir, data_dir, paths=["status", "note"], db="shop")
+    assert_same_rows(other, [row for row in expected if row["path"] in ("status", "note") and row["db"] == "shop"])
+    assert Store(spark, out_dir).current().number == 1
+
+
+def test_an_index_that_follows_the_feed_equals_one_of_the_final_documents(spark, data_dir, tmp_path):
+    result = in_deliveries(spark, text_search.cdc_search_index_sync, data_dir, "change_events", tmp_path, "index_dir")
+    counts = Counter((key, *use) for key, body in plain.replay_orders(data_dir)[0].items() for use in path_terms(body))
+    columns = ("order_id", "path", "term", "term_frequency")
+    assert_same_rows(result, [dict(zip(columns, (*key, count))) for key, count in counts.items()])
+    stored = TextIndex.load(Store(spark, str(tmp_path / "out")).current(), text_search.DYNAMIC_INDEX)
+    recounted = TextIndex.over(stored.postings)
+    assert_same_rows(stored.dictionary, recounted.dictionary)
+    assert_same_rows(stored.fields, recounted.fields)
+
+
+def test_an_index_of_other_movies_is_refused(spark, tmp_path, out_dir):
+    source = write_tables(tmp_path, movies=[{"_id": "1", "title": "First"}])
+    text_search.text_index_build(spark, source, index_dir=out_dir)
+    assert text_search.search_movies(spark, source, "first", index_dir=out_dir).count() == 1
+    with pytest.raises(ValueError, match="have changed"):
+        text_search.search_movies(spark, write_tables(source, movies=[{"_id": "2"}]), "first", index_dir=out_dir)
