@@ -1,15 +1,15 @@
 """Turning text into vectors with a model of the caller's choice."""
 
 import hashlib
-import re
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docloom.functions.matrices import unit_rows, vector_column
+from docloom.functions.matrices import sparse_sums, unit_rows, vector_column
 from docloom.functions.vectors import DIMENSIONS
 
 # A model maps texts to a matrix with one row each. It is sent to the executors, so it must be picklable.
@@ -19,11 +19,6 @@ TextModel = Callable[[Sequence[str]], np.ndarray]
 MAX_TEXT_BYTES = 4000
 
 
-def distinct_words(text: str) -> list[str]:
-    """A text without letters or digits is its own single word, so that it still gets a direction."""
-    return sorted(set(re.findall(r"[^\W_]+", text.lower()))) or [text]
-
-
 def sign_vectors(words: Sequence[str]) -> np.ndarray:
     """For each word a fixed random vector of 1 and -1, read from the bits of its hash."""
     digests = b"".join(hashlib.blake2b(word.encode(), digest_size=DIMENSIONS // 8).digest() for word in words)
@@ -31,8 +26,16 @@ def sign_vectors(words: Sequence[str]) -> np.ndarray:
 
 
 def word_hash_model(texts: Sequence[str]) -> np.ndarray:
-    """A stand-in that needs no model file. Texts are close when they share words; it knows nothing of meaning."""
-    return np.array([sign_vectors(distinct_words(text)).sum(axis=0, dtype=np.int32) for text in texts])
+    """A stand-in that needs no model file. Texts are close when they share words; it knows nothing of meaning.
+
+    Each distinct word of the batch is hashed once. A text without letters or digits is its own single word.
+    """
+    whole = pa.array(texts, pa.string())
+    spaced = pc.utf8_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(whole), r"[^\pL\pN ]+", " "))
+    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(spaced, ""), whole, spaced))
+    words = lists.flatten().dictionary_encode()
+    uses = pc.unique(pc.list_parent_indices(lists).to_numpy() << 32 | words.indices.to_numpy()).to_numpy()
+    return sparse_sums(sign_vectors(words.dictionary.to_pylist()), uses & 0xFFFFFFFF, uses >> 32)
 
 
 def is_embeddable(text: Column, max_bytes: int = MAX_TEXT_BYTES) -> Column:

@@ -31,6 +31,20 @@ def sums_by_label(labels: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, n
     return distinct, np.reshape(sums, (len(distinct), matrix.shape[1]))
 
 
+def sparse_sums(matrix: np.ndarray, rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each group from 0 on, the sum of the matrix ``rows`` that are listed with it: a sparse product.
+
+    One step adds the next row of all groups that still have one, so many small groups cost few steps.
+    """
+    sizes, in_groups = np.bincount(groups), rows[np.argsort(groups, kind="stable")]
+    by_size = np.argsort(-sizes)
+    starts = (np.cumsum(sizes) - sizes)[by_size]
+    sums = np.zeros((len(sizes), matrix.shape[1]), np.result_type(matrix, np.int32))
+    for step, active in enumerate(len(sizes) - np.cumsum(np.bincount(sizes))):
+        sums[:active] += matrix[in_groups[starts[:active] + step]]
+    return sums[np.argsort(by_size)]
+
+
 def vector_column(matrix: np.ndarray) -> pa.ListArray:
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())

@@ -2,13 +2,9 @@
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docloom.functions.matrices import unit_matrix
-
 # The length of the vectors that the movies and the search requests carry.
 DIMENSIONS = 384
 _FLAT_ARRAY = r"""^\s*+\[[^\[\]"']*+\]\s*+\z"""
@@ -48,16 +44,6 @@ def norm(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value))
 
 
-def cosine(left: Column, right: Column) -> Column:
-    """The cosine similarity of two usable vectors. NumPy is several times faster here than Spark's array lambdas."""
-
-    @F.arrow_udf("double")
-    def row_cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(np.einsum("ij,ij->i", unit_matrix(ones), unit_matrix(others)))
-
-    return row_cosines(left, right)
-
-
 def fingerprint(vector: Column) -> Column:
     """128 bits that stand for the vector's exact values, so that copies can be grouped by a short key."""
     halves = [F.hex(F.xxhash64(F.lit(seed), vector)) for seed in (1, 2)]

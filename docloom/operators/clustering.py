@@ -1,4 +1,10 @@
-"""Spherical k-means: centres of length 1 that maximise the mean cosine similarity of vectors to their nearest."""
+"""Spherical k-means: centres of length 1 that maximise the mean cosine similarity of vectors to their nearest.
+
+Every vector takes part in the seeding and in each step. Only the centres themselves are ever held in one place.
+"""
+
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,24 +16,19 @@ from docloom.operators.matrix_sums import sum_matrix
 
 # Training ends when moving the centres raises the mean similarity by less than this.
 TOLERANCE = 0.002
-_MAX_SEED_STEPS = 256
-_SAMPLE_STEPS = 10
+_SEED_ROUNDS = 2
 _ROWS_PER_PRODUCT = 1024
+_SAME_DIRECTION = 1e-9
 
 
-def count_vectors(vectors: DataFrame) -> tuple[int, int]:
-    """The number of rows, and about how many different vectors they have."""
-    return tuple(vectors.agg(F.count("*"), F.approx_count_distinct(F.xxhash64("vector"))).first())
-
-
-def sample_distinct(vectors: DataFrame, size: int, distinct: int) -> np.ndarray:
-    """At most ``size`` of the about ``distinct`` different vectors, at length 1 and the same in every run.
-
-    Drawing by value rather than by row keeps a vector with very many copies from filling the sample.
-    """
-    draw = F.xxhash64("vector") / 2.0**64 + 0.5
-    lucky = vectors.select("vector").where(draw <= 1.5 * size / max(distinct, 1)).distinct()
-    return unit_matrix(lucky.orderBy(draw).limit(size).toArrow()["vector"])
+def learn_centres(vectors: DataFrame, cells: int, dimensions: int) -> np.ndarray:
+    """At most ``cells`` centres for the column ``vector``; fewer only if it has fewer directions."""
+    vectors, centres = vectors.select("vector"), np.zeros((0, dimensions))
+    while wanted := min(cells - len(centres), math.ceil(cells / _SEED_ROUNDS)):
+        if not len(drawn := _draw_seeds(vectors, centres, wanted)):
+            break
+        centres = np.vstack([centres, drawn])
+    return _refined(vectors, centres) if len(centres) else centres
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -36,22 +37,25 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(part @ centres.T).round(9).argmax(axis=1) for part in parts])
 
 
-def _moved(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    return np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
+def _draw_seeds(vectors: DataFrame, centres: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` new directions, each as likely as it is far from the centres so far, like k-means++.
+
+    The draw is a race with times from a hash of the vector, so reruns agree and copies count once.
+    """
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, distance = unit_matrix(batch["vector"]), np.ones(len(batch))
+            if len(shared.value):
+                distance -= np.sum(points * shared.value[nearest_centres(points, shared.value)], axis=1)
+            runners = np.flatnonzero(distance > _SAME_DIRECTION)
+            times, places = np.unique(batch["time"].to_numpy()[runners] / distance[runners], return_index=True)
+            yield pa.record_batch({"vector": batch["vector"].take(runners[places[:count]]), "time": times[:count]})
 
-def seed_centres(sample: np.ndarray, cells: int) -> np.ndarray:
-    """Starting centres from the sample alone: k-means++, several at a time if they are many, and then a few steps."""
-    random, chosen, distance = np.random.default_rng(0), [], np.full(len(sample), 2.0)
-    while draws := min(cells - len(chosen), 1 + cells // _MAX_SEED_STEPS, np.count_nonzero(distance > 1e-9)):
-        drawn = random.choice(len(sample), draws, replace=False, p=distance / distance.sum())
-        chosen.extend(drawn)
-        distance = np.clip(1 - (sample @ sample[drawn].T).max(axis=1), 0, distance)
-    centres = sample[chosen]
-    for _ in range(_SAMPLE_STEPS):
-        used, sums = sums_by_label(nearest_centres(sample, centres), sample)
-        centres[used] = _moved(centres[used], sums)
-    return centres
+    timed = vectors.withColumn("time", -F.ln((F.shiftrightunsigned(F.xxhash64("vector"), 11) + 1) / 2.0**53))
+    winners = unit_matrix(timed.mapInArrow(race, timed.schema).orderBy("time").limit(count).toArrow()["vector"])
+    return winners[np.unique(winners.round(6), axis=0, return_index=True)[1]] if len(winners) else winners
 
 
 def _cell_sums(batch: pa.RecordBatch, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,12 +64,11 @@ def _cell_sums(batch: pa.RecordBatch, centres: np.ndarray) -> tuple[np.ndarray,
     return sums_by_label(nearest_centres(points, centres), np.hstack([points, np.ones((len(points), 1))]))
 
 
-def refine_centres(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Take k-means steps over all vectors until one gains less than ``TOLERANCE``."""
+def _refined(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
     cells, dimensions = centres.shape
     while True:
-        totals = sum_matrix(vectors.select("vector"), _cell_sums, centres, (cells, dimensions + 1))
+        totals = sum_matrix(vectors, _cell_sums, centres, (cells, dimensions + 1))
         sums, count = totals[:, :-1], totals[:, -1].sum()
-        before, centres = centres, _moved(centres, sums)
+        before, centres = centres, np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
         if np.sum(sums * (centres - before)) / count < TOLERANCE:
             return centres

@@ -5,11 +5,13 @@ Results have ``query_id``, ``item_id``, ``score`` and ``rank``. Scores are matri
 passes on only each query's ``k`` best, so pairs never become rows.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -108,3 +110,31 @@ def nearest_in_tiles(items: DataFrame, queries: DataFrame, k: int, tile_rows: in
 
     tiles = tiled(items, "item_id", "column", "row").cogroup(tiled(queries, "query_id", "row", "column"))
     return best_scores(tiles.applyInArrow(score_tile, _pair_schema(items, queries)), "query_id", "item_id", k)
+
+
+def nearest_among(items: DataFrame, queries: DataFrame, pairs: DataFrame, k: int, tile_rows: int = 2048) -> DataFrame:
+    """Each query's ``k`` nearest among the items that ``pairs`` of ``query_id`` and ``item_id`` give it.
+
+    An item goes to a tile once, with the ids of the queries that ask for it, and a tile passes on only its best.
+    """
+    items_asked, queries_asked = pairs.agg(*map(F.approx_count_distinct, ("item_id", "query_id"))).first()
+    columns, rows = (math.ceil((count + 1) / tile_rows) for count in (items_asked, queries_asked))
+    row, column = F.pmod(F.xxhash64("query_id"), F.lit(rows)), F.pmod(F.xxhash64("item_id"), F.lit(columns))
+    askers = pairs.groupBy("item_id", row.alias("row")).agg(F.collect_list("query_id").alias("askers"))
+    asked = askers.join(items.select("item_id", "vector"), "item_id").withColumn("column", column)
+    all_columns = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(columns - 1)))
+    asking = queries.select("query_id", "vector", row.alias("row"), all_columns.alias("column"))
+
+    def score_tile(tile_items: pa.Table, tile_queries: pa.Table) -> pa.Table:
+        if not len(tile_items):
+            return _best_pairs(tile_items, tile_queries, k)
+        askers = tile_items["askers"].combine_chunks()
+        item, query = pc.list_parent_indices(askers).to_numpy(), pc.index_in(askers.flatten(), tile_queries["query_id"])
+        scores = (unit_matrix(tile_items["vector"]) @ unit_matrix(tile_queries["vector"]).T)[item, query.to_numpy()]
+        scored = pa.table({"query_id": askers.flatten(), "item_id": tile_items["item_id"].take(item), "score": scores})
+        in_order = np.lexsort([pc.rank(tile_items["item_id"]).to_numpy()[item], -np.rint(scores * 1e6), query])
+        ordered = query.to_numpy()[in_order]
+        return scored.take(in_order[np.arange(len(ordered)) - np.searchsorted(ordered, ordered) < k])
+
+    tiles = asked.groupBy("row", "column").cogroup(asking.groupBy("row", "column"))
+    return best_scores(tiles.applyInArrow(score_tile, _pair_schema(items, queries)), "query_id", "item_id", k)

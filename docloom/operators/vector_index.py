@@ -2,15 +2,15 @@
 
 import math
 import operator
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.functions.matrices import unit_matrix, vector_column
+from docloom.functions.matrices import as_matrix, unit_matrix, vector_column
 from docloom.functions.vectors import fingerprint
 from docloom.operators import clustering
 from docloom.operators.lookup import attach, ordered_list
@@ -19,27 +19,21 @@ from docloom.operators.ordered import top_per_group
 from docloom.session import materialize, side_by_side
 from docloom.sources.store import Draft, Store, Version
 
-# The centres are sent to every task and the sample is held in one place, so both have a fixed largest size.
-MAX_CELLS = 16_384
-MAX_SAMPLE = 65_536
-SAMPLE_PER_CELL = 32
-# More rows than this no longer move a centre, so training reads a draw of them. Every vector is still indexed.
-TRAINING_ROWS_PER_CELL = 1024
+# The centres are sent to every task, so more cells than this are refused. By default they hold 68 billion vectors.
+MAX_CELLS = 1 << 18
 
-_RUNS_PER_CELL = 8
-
-TARGET_RECALL = 0.95
-_TRIAL_QUERIES, _TRIAL_NEIGHBOURS = 128, 10
+# What a definition may say besides its ``dimensions``, with the defaults.
+SETTINGS = {"cells": None, "probes": None, "target_recall": 0.95, "trial_queries": 128}
+_TRIAL_NEIGHBOURS = 10
+_PLACE = ["cell_id", "item_id"]
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``vectors`` has ``item_id``, ``vector``, ``cell_id`` and the ``similarity`` to that cell's centre.
-
-    ``probes`` is the number of cells in which stored vectors were measured to find their neighbours.
-    """
+    """The index ``name`` as one version of its store has it. A search reads ``probes`` cells for each query."""
 
-    vectors: DataFrame
+    version: Version
+    name: str
     centres: np.ndarray
     sizes: np.ndarray
     probes: int
@@ -47,16 +41,21 @@ class VectorIndex:
     @classmethod
     def load(cls, version: Version, name: str) -> "VectorIndex":
         cells = version.read(f"{name}.centres").toArrow().sort_by("cell_id")
-        probes = version.notes["indexes"][name]["probes"]
-        return cls(version.read(f"{name}.vectors"), unit_matrix(cells["centre"]), cells["size"].to_numpy(), probes)
+        return cls(version, name, as_matrix(cells["centre"]), cells["size"].to_numpy(), version.notes["probes"][name])
+
+    @property
+    def vectors(self) -> DataFrame:
+        """Rows of ``item_id``, ``vector``, ``cell_id`` and the ``similarity`` to that cell's centre."""
+        return self.version.read(f"{self.name}.vectors")
 
     def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
-        """Like ``exact_nearest``, within each query's ``probes`` nearest cells.
+        """Like ``exact_nearest``, within each query's ``probes`` nearest cells. Only their buckets are read.
 
         New vectors are harder to place than stored ones, so the default is at least the root of the number of cells.
         """
-        default = max(self.probes, math.isqrt(len(self.centres)))
-        return nearest_within_cells(self.vectors, self.with_cells(queries, k, probes or default), k)
+        routed = materialize(self.with_cells(queries, k, probes or max(self.probes, math.isqrt(len(self.centres)))))
+        probed = self.version.read(f"{self.name}.vectors", near=routed.select(F.explode("cells").alias("cell_id")))
+        return nearest_within_cells(probed, routed, k)
 
     def with_cells(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """Queries with their ``probes`` nearest ``cells``, or more where those hold fewer than ``k`` vectors."""
@@ -81,43 +80,56 @@ def _cell_orders(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray
         yield from np.argsort(-(part @ centres.reshape(-1, part.shape[1]).T), axis=1)
 
 
-def build_vector_index(draft: Draft, name: str, items: DataFrame, cells: int | None = None) -> VectorIndex:
-    """Learn at most ``cells`` centres, by default the root of the number of distinct vectors, and store the index."""
-    if cells is not None and not 1 <= cells <= MAX_CELLS:
-        raise ValueError(f"cells must lie between 1 and {MAX_CELLS}")
-    centres, sample = _learn_centres(items, cells)
-    # Storing a cell's vectors in a few runs lets a search skip the other cells, and keeps a crowded cell spread out.
-    placed = _assigned(items, centres).withColumn("run", F.pmod(F.xxhash64("item_id"), F.lit(_RUNS_PER_CELL)))
-    by_cell = placed.hint("rebalance", "cell_id", "run").drop("run").sortWithinPartitions("cell_id")
-    vectors = draft.replace(f"{name}.vectors", by_cell)
+def build_vector_index(draft: Draft, name: str, items: DataFrame, definition: Mapping) -> VectorIndex:
+    """Learn centres from all the items, and store the index partitioned by cell.
+
+    The ``definition`` has the ``dimensions`` and any of the ``SETTINGS``. ``cells`` defaults to the root of the number
+    of distinct vectors. Unless ``probes`` is given, it is the number of cells at which ``trial_queries`` of the stored
+    vectors find ``target_recall`` of their true neighbours, so that data without clusters costs speed, not recall.
+    """
+    settings = SETTINGS | dict(definition)
+    if (cells := settings["cells"]) is None:
+        cells = math.isqrt(items.agg(F.approx_count_distinct(F.xxhash64("vector"))).first()[0]) + 1
+    if not 1 <= cells <= MAX_CELLS:
+        raise ValueError(f"an index has from 1 to {MAX_CELLS} cells, not {cells}")
+    centres = clustering.learn_centres(items, cells, settings["dimensions"])
+    vectors = draft.replace(f"{name}.vectors", _assigned(items, centres), bucket_by=["cell_id"])
     steps = (
-        lambda: _store_centres(draft, f"{name}.centres", vectors, centres),
-        lambda: _probes_needed(vectors, centres, sample[:_TRIAL_QUERIES]) if len(sample) else 1,
+        lambda: _store_centres(draft, name, centres, _cell_sizes(vectors, len(centres))),
+        lambda: settings["probes"] or _probes_needed(vectors, centres, settings),
     )
     sizes, probes = side_by_side(draft.spark, operator.call, steps)
-    definition = {"dimensions": centres.shape[1], "similarity": "cosine", "cells": len(centres), "probes": probes}
-    draft.notes.setdefault("indexes", {})[name] = {"kind": "vector", **definition}
-    return VectorIndex(vectors, centres, sizes, probes)
+    draft.notes.setdefault("indexes", {})[name] = {"kind": "vector", "similarity": "cosine", **definition}
+    draft.notes.setdefault("probes", {})[name] = probes
+    return VectorIndex(draft, name, centres, sizes, probes)
 
 
-def _learn_centres(items: DataFrame, cells: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """The centres, and the sample of distinct vectors that they were seeded from."""
-    rows, distinct = clustering.count_vectors(items)
-    cells = cells or min(MAX_CELLS, math.isqrt(distinct) + 1)
-    if (thinning := rows // (TRAINING_ROWS_PER_CELL * cells)) > 1:
-        items = materialize(items.select("vector").sample(1 / thinning, seed=0))
-        _, distinct = clustering.count_vectors(items)
-    sample = clustering.sample_distinct(items, min(MAX_SAMPLE, SAMPLE_PER_CELL * cells), distinct)
-    centres = clustering.refine_centres(items, clustering.seed_centres(sample, cells)) if len(sample) else sample
-    return centres, sample
+def refresh_vector_index(draft: Draft, name: str, changed: DataFrame, deleted: DataFrame) -> VectorIndex:
+    """Place the new or ``changed`` items in their cells and remove each ``item_id`` of ``deleted``, which wins.
 
-
-def _store_centres(draft: Draft, table: str, vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Store the centres with the sizes of their cells, and return those sizes."""
+    The centres stay, and no other vector is read or written. The same changes may be applied again without effect.
+    """
+    index, table = VectorIndex.load(draft, name), f"{name}.vectors"
+    changed = changed.join(deleted, "item_id", "anti").dropDuplicates(["item_id"])
+    if not len(index.centres):
+        return build_vector_index(draft, name, materialize(changed), draft.notes["indexes"][name])
+    entering = materialize(_assigned(changed, index.centres))
+    touched = entering.select("item_id").union(deleted.select("item_id"))
+    leaving = materialize(index.vectors.select(*_PLACE).join(touched, "item_id", "semi"))
+    rows = entering.unionByName(leaving.join(entering, _PLACE, "anti"), allowMissingColumns=True)
+    draft.upsert(table, rows, _PLACE, deleted="similarity IS NULL")
+    growth = _cell_sizes(entering, len(index.centres)) - _cell_sizes(leaving, len(index.centres))
+    return replace(index, sizes=_store_centres(draft, name, index.centres, index.sizes + growth))
+
+
+def _cell_sizes(vectors: DataFrame, cells: int) -> np.ndarray:
     counts = dict(vectors.groupBy("cell_id").count().collect())
-    sizes = np.array([counts.get(cell, 0) for cell in range(len(centres))], np.int64)
+    return np.array([counts.get(cell, 0) for cell in range(cells)], np.int64)
+
+
+def _store_centres(draft: Draft, name: str, centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     columns = {"cell_id": np.arange(len(centres), dtype=np.int32), "centre": vector_column(centres), "size": sizes}
-    draft.replace(table, draft.spark.createDataFrame(pa.table(columns)).coalesce(1))
+    draft.replace(f"{name}.centres", draft.spark.createDataFrame(pa.table(columns)).coalesce(1))
     return sizes
 
 
@@ -135,21 +147,22 @@ def _assigned(items: DataFrame, centres: np.ndarray) -> DataFrame:
     return stored.mapInArrow(assign, f"{stored.schema.toDDL()}, cell_id int, similarity double")
 
 
-def _probes_needed(vectors: DataFrame, centres: np.ndarray, trials: np.ndarray) -> int:
-    """How many cells a search must read to reach ``TARGET_RECALL``, measured by exact searches for stored vectors.
-
-    Data without clusters thus costs speed, not recall.
-    """
+def _probes_needed(vectors: DataFrame, centres: np.ndarray, settings: Mapping) -> int:
+    """Search all vectors exactly for some of them, and see in which of their nearest cells the neighbours lie."""
+    drawn = vectors.orderBy(F.xxhash64("item_id")).limit(settings["trial_queries"]).select("vector").toArrow()
+    if not len(drawn):
+        return 1
+    trials = np.unique(unit_matrix(drawn["vector"]), axis=0)
     queries = pa.table({"query_id": np.arange(len(trials)), "vector": vector_column(trials)})
     labelled = vectors.select(F.col("cell_id").alias("item_id"), "vector")
     found = exact_nearest(labelled, vectors.sparkSession.createDataFrame(queries), _TRIAL_NEIGHBOURS + 1)
     neighbours = found.where("rank > 1").toArrow()
     places = np.argsort(np.array(list(_cell_orders(trials, centres))), axis=1)
     needed = places[neighbours["query_id"].to_numpy(), neighbours["item_id"].to_numpy()] + 1
-    return int(np.quantile(needed, TARGET_RECALL, method="higher")) if len(needed) else 1
+    return int(np.quantile(needed, settings["target_recall"], method="higher")) if len(needed) else 1
 
 
-def nearest_others(items: DataFrame, k: int, store: Store) -> DataFrame:
+def nearest_others(items: DataFrame, k: int, store: Store, definition: Mapping) -> DataFrame:
     """For every item its approximate ``k`` nearest other items: ``item_id``, ``rank``, ``neighbour_id``, ``score``.
 
     Copies of a vector share one search, and only the first ``k + 1`` of them can be anybody's neighbour, so only those
@@ -158,7 +171,7 @@ def nearest_others(items: DataFrame, k: int, store: Store) -> DataFrame:
     keyed = items.withColumn("copy_of", fingerprint(F.col("vector")))
     leading = materialize(top_per_group(keyed, ["copy_of"], ["item_id"], k + 1))
     with store.publish() as draft:
-        index = build_vector_index(draft, "neighbours", leading)
+        index = build_vector_index(draft, "neighbours", leading, definition)
     queries = leading.where("rank = 1").withColumnRenamed("copy_of", "query_id")
     found = nearest_in_tiles(index.vectors, index.with_cells(queries, k + 1, index.probes), k + 1)
     lists = found.groupBy("query_id").agg(ordered_list(F.struct("item_id", "score"), "rank").alias("near"))

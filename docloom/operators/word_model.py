@@ -1,66 +1,113 @@
 """A text model learned from the collection itself, for searching by meaning without a pretrained model.
 
 Each word starts as a random vector and is then replaced by the mean of the texts it occurs in, so words that keep the
-same company end up close. This is reflective random indexing (Cohen, Schvaneveldt and Widdows, 2010).
+same company end up close. This is reflective random indexing (Cohen, Schvaneveldt and Widdows, 2010). The model is a
+table with a row for every word, and texts are joined with it.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.functions.embedding import distinct_words, sign_vectors
-from docloom.functions.matrices import sums_by_label, unit_rows
+from docloom.functions.embedding import sign_vectors
+from docloom.functions.matrices import as_matrix, sparse_sums, unit_rows, vector_column
 from docloom.functions.text import terms
-from docloom.functions.vectors import DIMENSIONS
-from docloom.operators.matrix_sums import sum_matrix
+from docloom.operators.lookup import attach
+from docloom.session import materialize
 
-# The model is sent to every task, so it holds at most this many words (50 MB).
-MAX_WORDS = 32_768
+_TEXTS_AT_ONCE = 1024
+_SALTS = 64
+_SUMS = "word string, weight double, vector array<float>"
+# A word that the model has never seen says nothing, but still gives a text of only such words a direction.
+_UNKNOWN_WEIGHT = 1e-6
 
 
-@dataclass(frozen=True)
-class WordModel:
-    """A text is the sum of its words' ``vectors``, whose lengths are the words' weights.
-
-    A word that is not among ``rows`` keeps its random vector, at the weight of a rare word, and so matches only itself.
-    """
-
-    rows: dict[str, int]
-    vectors: np.ndarray
-    rare_weight: float
-
-    def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        return np.array([self.of_words(distinct_words(text)) for text in texts])
-
-    def of_words(self, words: Sequence[str]) -> np.ndarray:
-        learned = self.vectors[[self.rows[word] for word in words if word in self.rows]].sum(axis=0)
-        rare = sign_vectors([word for word in words if word not in self.rows]).sum(axis=0)
-        return learned + rare * self.rare_weight / np.sqrt(DIMENSIONS)
+def learn_word_vectors(texts: DataFrame) -> DataFrame:
+    """A ``vector`` for every ``word`` in rows of a unique ``id`` and a non-null ``text``; longer for a rarer word."""
+    uses = texts.select("id", F.explode(_words()).alias("word"))
+    weights = materialize(uses.groupBy("word").agg(F.ln((texts.count() + 1) / F.count("*")).alias("weight")))
+    weighted = attach(uses, weights, "word", "word", "inner").groupBy("id")
+    parts = weighted.agg(F.collect_list(F.struct("word", "weight")).alias("uses")).mapInArrow(_context_sums, _SUMS)
+    # Every batch has a sum for a common word, so the sums are added up in two stages.
+    salted = _added_up(parts.repartition("word", F.pmod(F.xxhash64("vector"), F.lit(_SALTS))))
+    return _added_up(salted.repartition("word")).mapInArrow(_word_vectors, "word string, vector array<float>")
 
 
-def _context_sums(batch: pa.RecordBatch, model: WordModel) -> tuple[np.ndarray, np.ndarray]:
-    texts = [distinct_words(text) for text in batch["text"].to_pylist()]
-    contexts = unit_rows(np.array([model.of_words(words) for words in texts])).astype(np.float32)
-    uses = [(model.rows[word], i) for i, words in enumerate(texts) for word in words if word in model.rows]
-    rows, in_text = np.array(uses, np.int64).reshape(-1, 2).T
-    return sums_by_label(rows, contexts[in_text])
+def embed_with_words(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
+    """Each ``id`` with the ``vector`` of its non-null ``text``: the sum of its words' vectors, at length 1.
 
-
-def learn_word_model(texts: DataFrame, max_words: int = MAX_WORDS) -> WordModel:
-    """Learn vectors for the most frequent words of the non-null column ``text``. Rarer words weigh more."""
-    counts = texts.select(F.explode(F.array_distinct(terms("text"))).alias("word")).groupBy("word").count()
-    frequent = counts.orderBy(F.desc("count"), "word").limit(max_words).toArrow()
-    words, documents = frequent["word"].to_pylist(), texts.count()
-    weights = np.log((documents + 1) / frequent["count"].to_numpy())[:, None]
-
-    def weighted(directions: np.ndarray) -> np.ndarray:
-        return (unit_rows(directions) * weights).astype(np.float32)
-
-    own = sign_vectors(words)
-    start = WordModel({word: row for row, word in enumerate(words)}, weighted(own), np.log(documents + 2))
-    contexts = sum_matrix(texts.select("text"), _context_sums, start, own.shape)
-    return replace(start, vectors=weighted(contexts + unit_rows(own)))
+    Texts are taken in blocks, and a word's vector travels to a block once, however many of its texts have the word.
+    """
+    blocks = math.ceil((texts.count() + 1) / _TEXTS_AT_ONCE)
+    placed = texts.select("id", _words().alias("words"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
+    needed = placed.select(F.col("block").alias("for_block"), F.explode("words").alias("word")).distinct()
+    sent = attach(needed, word_vectors, "word", "word").groupBy("for_block")
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, vector array<float>"
+    return placed.groupBy("block").cogroup(sent).applyInArrow(_embed_block, schema)
+
+
+def words_in(texts: DataFrame) -> DataFrame:
+    return texts.select(F.explode(_words()).alias("word"))
+
+
+def _words() -> Column:
+    """A text without letters or digits is its own single word."""
+    return F.coalesce(F.nullif(F.array_distinct(terms("text")), F.array().cast("array<string>")), F.array("text"))
+
+
+def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each word of some texts, the sum of the directions that those with it have under the random vectors."""
+    for batch in batches:
+        for start in range(0, len(batch), _TEXTS_AT_ONCE):
+            uses = batch["uses"].slice(start, _TEXTS_AT_ONCE)
+            words, texts = uses.flatten().field("word").dictionary_encode(), pc.list_parent_indices(uses).to_numpy()
+            numbers, weights = words.indices.to_numpy(), np.zeros(len(words.dictionary))
+            weights[numbers] = uses.flatten().field("weight")
+            own = sign_vectors(words.dictionary.to_pylist()) * weights[:, None]
+            sums = sparse_sums(unit_rows(sparse_sums(own, numbers, texts)), texts, numbers)
+            yield _sum_rows(words.dictionary, weights, sums)
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    """One row for each word of a partition."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_word = []
+        for batch in batches:
+            rows = pa.concat_batches([*last_word, batch])
+            words = rows["word"].dictionary_encode()
+            numbers = words.indices.to_numpy()
+            sums = sparse_sums(as_matrix(rows["vector"]), np.arange(len(rows)), numbers)
+            added = _sum_rows(words.dictionary, rows["weight"].take(np.unique(numbers, return_index=True)[1]), sums)
+            yield added[:-1]
+            last_word = [added[-1:].cast(batch.schema)]
+        yield from last_word
+
+    return parts.sortWithinPartitions("word").mapInArrow(add, _SUMS)
+
+
+def _sum_rows(words: pa.Array, weights, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"word": words, "weight": weights, "vector": vector_column(sums.astype(np.float32))})
+
+
+def _word_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        directions = unit_rows(as_matrix(batch["vector"]) + unit_rows(sign_vectors(batch["word"].to_pylist())))
+        vectors = (directions * batch["weight"].to_numpy()[:, None]).astype(np.float32)
+        yield pa.record_batch({"word": batch["word"], "vector": vector_column(vectors)})
+
+
+def _embed_block(texts: pa.Table, words: pa.Table) -> pa.Table:
+    is_known = words["vector"].is_valid()
+    known, unknown = words.filter(is_known), words.filter(pc.invert(is_known))
+    faint = _UNKNOWN_WEIGHT * sign_vectors(unknown["word"].to_pylist())
+    matrix = np.vstack([as_matrix(known["vector"]).reshape(-1, faint.shape[1]), faint])
+    uses = texts["words"].combine_chunks()
+    rows = pc.index_in(uses.flatten(), pa.concat_tables([known, unknown])["word"]).to_numpy()
+    vectors = unit_rows(sparse_sums(matrix, rows, pc.list_parent_indices(uses).to_numpy()))
+    return pa.table({"id": texts["id"], "vector": vector_column(vectors.astype(np.float32))})

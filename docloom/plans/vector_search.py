@@ -1,11 +1,14 @@
 """Jobs that find movies by the cosine similarity of their plot vectors.
 
-Movies and requests without a usable vector are left out. The approximate searches use the index in ``index_dir`` and
-build it first if it is not there.
+Movies and requests without a usable vector are left out. The approximate searches use the index in ``index_dir``.
+They build it first if it is not there, or if the files of the movies have changed since. ``probes`` is how many of its
+cells a query reads; by default as many as the index was measured to need.
 """
 
+import zlib
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,20 +17,22 @@ from docloom.functions.embedding import TextModel, embed, is_embeddable
 from docloom.functions.values import has_any
 from docloom.operators import text_search
 from docloom.operators.lookup import attach, ordered_list
-from docloom.operators.nearest import exact_nearest
+from docloom.operators.nearest import exact_nearest, nearest_among
 from docloom.operators.ordered import best_scores
 from docloom.operators.stages import with_computed
-from docloom.operators.vector_index import VectorIndex, build_vector_index, nearest_others
-from docloom.operators.word_model import learn_word_model
-from docloom.plans.embeddings import PROMPT_KINDS, with_plot_embedding
+from docloom.operators.vector_index import VectorIndex, build_vector_index, nearest_others, refresh_vector_index
+from docloom.operators.word_model import embed_with_words, learn_word_vectors, words_in
+from docloom.plans.embeddings import PROMPT_KINDS
 from docloom.plans.text_search import movie_index
 from docloom.session import materialize
-from docloom.sources.store import Store
-from docloom.sources.tables import read_table, small_table, stream_table
+from docloom.sources.store import Draft, Store, Version
+from docloom.sources.tables import read_table, small_table, stream_table, table_stamp
 from docloom.streaming.runner import wait_for
 from docloom.streaming.search import keep_best_matches
 
-PLOT_INDEX = "plot_vectors"
+PLOT_INDEX, PROMPT_INDEX = "plot_vectors", "embedded_plots"
+PLOT_DEFINITION = {"kind": "vector", "similarity": "cosine", "path": "plot_embedding", "dimensions": vectors.DIMENSIONS}
+_WORD_VECTORS = f"{PROMPT_INDEX}.words"
 _DETAILS = ("title", "year", "genres", "fullplot")
 
 
@@ -53,27 +58,68 @@ def _with_movies(found: DataFrame, data_dir: str) -> DataFrame:
     return joined.withColumnsRenamed({"query_id": "request_id", "item_id": "movie_id"})
 
 
-def _approximate(spark: SparkSession, data_dir: str, k: int, index_dir: str | None) -> DataFrame:
-    """A stored index is only read, so any number of searches can share it."""
-    with Store(spark, index_dir).publish() as draft:
-        if PLOT_INDEX in draft.notes.get("indexes", {}):
-            index = VectorIndex.load(draft, PLOT_INDEX)
-        else:
-            index = build_vector_index(draft, PLOT_INDEX, _items(read_table(spark, data_dir, "movies")))
-    return index.search(_queries(spark, data_dir), k)
+def _is_current(version: Version, name: str, source: str) -> bool:
+    return version.notes.get("index_sources", {}).get(name) == source
+
+
+def _note_source(draft: Draft, name: str, source: str | None) -> None:
+    draft.notes.setdefault("index_sources", {})[name] = source
 
 
-def _nearest_movies(spark: SparkSession, data_dir: str, k: int, index_dir: str | None) -> DataFrame:
-    found = _with_movies(_approximate(spark, data_dir, k, index_dir), data_dir)
+def _approximate(spark: SparkSession, data_dir: str, k: int, probes: int | None, index_dir: str | None) -> DataFrame:
+    """A current index is only read, so any number of searches can share it."""
+    store, source = Store(spark, index_dir), table_stamp(spark, data_dir, "movies")
+    if _is_current(version := store.current(), PLOT_INDEX, source):
+        index = VectorIndex.load(version, PLOT_INDEX)
+    else:
+        settings = version.notes.get("indexes", {}).get(PLOT_INDEX, {})
+        index = index_movies(read_table(spark, data_dir, "movies"), store, source, **settings)
+    return index.search(_queries(spark, data_dir), k, probes)
+
+
+def _nearest_movies(spark: SparkSession, data_dir: str, k: int, probes: int | None, index_dir: str | None) -> DataFrame:
+    found = _with_movies(_approximate(spark, data_dir, k, probes, index_dir), data_dir)
     return found.select("request_id", "rank", "movie_id", "score", *_DETAILS)
 
 
+def index_movies(movies: DataFrame, store: Store, source: str | None = None, **settings) -> VectorIndex:
+    """Build and store the index of some movies, with any of ``vector_index.SETTINGS``."""
+    with store.publish() as draft:
+        _note_source(draft, PLOT_INDEX, source)
+        return build_vector_index(draft, PLOT_INDEX, _items(movies), PLOT_DEFINITION | settings)
+
+
+def refresh_movie_index(store: Store, changed: DataFrame, deleted_ids: DataFrame, source: str | None = None) -> None:
+    """Carry inserted or re-embedded movies, and the ``_id`` of deleted ones, into the stored index as one version.
+
+    A movie whose vector is no longer usable leaves the index. Give the ``table_stamp`` of the changed table as
+    ``source``, and the search jobs will take the index as current.
+    """
+    unusable = changed.where(~vectors.is_usable(F.col("plot_embedding"))).select("_id")
+    with store.publish() as draft:
+        _note_source(draft, PLOT_INDEX, source)
+        refresh_vector_index(draft, PLOT_INDEX, _items(changed), unusable.union(deleted_ids[["_id"]]).toDF("item_id"))
+
+
+def search_stored_index(
+    spark: SparkSession, data_dir: str, index_dir: str, *, name: str = PLOT_INDEX, k: int = 5, probes: int | None = None
+) -> DataFrame:
+    """The nearest movies of each query vector in an index exactly as it is stored, be it refreshed or restored."""
+    found = VectorIndex.load(Store(spark, index_dir).current(), name).search(_queries(spark, data_dir), k, probes)
+    return _with_movies(found, data_dir).select("request_id", "rank", "movie_id", "score", "title", "year")
+
+
 def vector_index_train(
-    spark: SparkSession, data_dir: str, *, cells: int | None = 64, index_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cells: int | None = 64,
+    probes: int | None = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Learn cells of similar plot vectors, store them as the index, and return each movie's cell."""
-    with Store(spark, index_dir).publish() as draft:
-        index = build_vector_index(draft, PLOT_INDEX, _items(read_table(spark, data_dir, "movies")), cells)
+    movies, source = read_table(spark, data_dir, "movies"), table_stamp(spark, data_dir, "movies")
+    index = index_movies(movies, Store(spark, index_dir), source, cells=cells, probes=probes)
     return index.vectors.selectExpr("item_id AS movie_id", "cell_id", "similarity")
 
 
@@ -86,7 +132,13 @@ def vector_search_exact(spark: SparkSession, data_dir: str, *, k: int = 10) -> D
 
 
 def vector_search_approx(
-    spark: SparkSession, data_dir: str, *, k: int = 5, index_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 5,
+    probes: int | None = None,
+    index_dir: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """The nearest movies of each query vector, found through the index. The scores are exact.
 
@@ -94,7 +146,7 @@ def vector_search_approx(
     """
     rejected = _judged_queries(spark, data_dir, "vector").where(F.col("verdict") != "ok")
     Store(spark, out_dir).save("rejected_requests", rejected.selectExpr("query_id AS request_id", "verdict"))
-    return _nearest_movies(spark, data_dir, k, index_dir)
+    return _nearest_movies(spark, data_dir, k, probes, index_dir)
 
 
 def vector_search_genre_filter(
@@ -103,20 +155,25 @@ def vector_search_genre_filter(
     *,
     k: int = 10,
     genres: Sequence[str] = ("Action", "Adventure", "Sci-Fi"),
+    probes: int | None = None,
     index_dir: str | None = None,
 ) -> DataFrame:
     """Of each query's ``k`` nearest movies, those that have one of the genres. Ranks stay, and nothing is refilled."""
-    return _nearest_movies(spark, data_dir, k, index_dir).where(has_any(F.col("genres"), genres))
+    return _nearest_movies(spark, data_dir, k, probes, index_dir).where(has_any(F.col("genres"), genres))
 
 
-def vector_search_by_year(spark: SparkSession, data_dir: str, *, k: int = 5, index_dir: str | None = None) -> DataFrame:
+def vector_search_by_year(
+    spark: SparkSession, data_dir: str, *, k: int = 5, probes: int | None = None, index_dir: str | None = None
+) -> DataFrame:
     """Each query's ``k`` nearest movies, newest first."""
     position = F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc_nulls_last("year"), "rank"))
-    found = _nearest_movies(spark, data_dir, k, index_dir)
+    found = _nearest_movies(spark, data_dir, k, probes, index_dir)
     return found.select("request_id", position.alias("position"), "movie_id", "score", *_DETAILS)
 
 
-def vector_search_recall(spark: SparkSession, data_dir: str, *, k: int = 10, index_dir: str | None = None) -> DataFrame:
+def vector_search_recall(
+    spark: SparkSession, data_dir: str, *, k: int = 10, probes: int | None = None, index_dir: str | None = None
+) -> DataFrame:
     """For each request, the share of its true nearest movies that the index finds."""
 
     def id_lists(found: DataFrame, name: str) -> DataFrame:
@@ -130,7 +187,7 @@ def vector_search_recall(spark: SparkSession, data_dir: str, *, k: int = 10, ind
     recall = F.array_size(F.array_intersect("exact_ids", "approx_ids")) / F.array_size("exact_ids")
     return (
         queries.join(id_lists(exact, "exact_ids"), "query_id", "left")
-        .join(id_lists(_approximate(spark, data_dir, k, index_dir), "approx_ids"), "query_id", "left")
+        .join(id_lists(_approximate(spark, data_dir, k, probes, index_dir), "approx_ids"), "query_id", "left")
         .withColumnRenamed("query_id", "request_id")
         .select("request_id", ids("exact_ids"), ids("approx_ids"), F.coalesce(recall, F.lit(1.0)).alias("recall"))
     )
@@ -145,9 +202,18 @@ def vector_search_stream(
     return store.read("matches").selectExpr("query_id AS request_id", "rank", "item_id AS movie_id", "score", "title")
 
 
-def similar_movies(spark: SparkSession, data_dir: str, *, k: int = 5, index_dir: str | None = None) -> DataFrame:
+def similar_movies(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 5,
+    cells: int | None = None,
+    probes: int | None = None,
+    index_dir: str | None = None,
+) -> DataFrame:
     """For every movie, its approximate nearest other movies."""
-    neighbours = nearest_others(_items(read_table(spark, data_dir, "movies")), k, Store(spark, index_dir))
+    definition = PLOT_DEFINITION | {"cells": cells, "probes": probes}
+    neighbours = nearest_others(_items(read_table(spark, data_dir, "movies")), k, Store(spark, index_dir), definition)
     return neighbours.withColumnRenamed("item_id", "movie_id")
 
 
@@ -155,15 +221,11 @@ def hybrid_search(spark: SparkSession, data_dir: str, *, k: int = 10, index_dir:
     """Of the movies whose plot has a word of the request, the nearest to its vector. ``index_dir`` is a text index."""
     queries = _queries(spark, data_dir, "hybrid")
     searches = queries.selectExpr("query_id request_id", "'plot' field", "query_text text", "false match_all")
-    candidates = materialize(text_search.search(movie_index(spark, data_dir, index_dir, ["plot"]), searches))
-    score = vectors.cosine(F.col("vector"), F.col("asked"))
-    scored = (
-        attach(candidates, _items(read_table(spark, data_dir, "movies"), "title"), "doc_id", "item_id", "inner")
-        .transform(attach, queries.selectExpr("query_id", "vector AS asked"), "request_id", "query_id", "inner")
-        .select("request_id", F.col("doc_id").alias("movie_id"), score.alias("score"), "matched_terms", "title")
-    )
-    best = best_scores(scored, "request_id", "movie_id", k)
-    return best.select("request_id", "rank", "movie_id", "score", "matched_terms", "title")
+    matches = text_search.search(movie_index(spark, data_dir, index_dir, ["plot"]), searches)
+    candidates = materialize(matches.withColumnsRenamed({"request_id": "query_id", "doc_id": "item_id"}))
+    best = nearest_among(_items(read_table(spark, data_dir, "movies")), queries, candidates, k)
+    found = _with_movies(best.join(candidates, ["query_id", "item_id"]), data_dir)
+    return found.select("request_id", "rank", "movie_id", "score", "matched_terms", "title")
 
 
 def semantic_prompt_search(
@@ -178,18 +240,36 @@ def semantic_prompt_search(
     """From text to answers: embed the plots, index them, embed each prompt and return its nearest movies.
 
     Without ``prompts`` the stored requests are answered. Without a ``model``, one is learned from which words occur
-    together in the plots.
+    together in the plots. That and the index are stored in ``index_dir``, so that a later call with the same movies
+    and the same model only embeds its prompts.
     """
-    movies = read_table(spark, data_dir, "movies").where(is_embeddable(F.col("plot")))
-    model = model or learn_word_model(movies.select(F.col("plot").alias("text")))
-    embedded = with_plot_embedding(movies, model).selectExpr("_id AS item_id", "plot_embedding AS vector")
     with Store(spark, index_dir).publish() as draft:
-        index = build_vector_index(draft, "embedded_plots", materialize(embedded))
+        index = _prompt_index(draft, data_dir, model)
     if prompts:
         requests = small_table(spark, list(enumerate(prompts, start=1)), "request_id bigint, query_text string")
     else:
         requests = read_table(spark, data_dir, "search_requests").where(F.col("kind").isin(*PROMPT_KINDS))
-    text = F.col("query_text")
-    queries = requests.where(text != "").withColumns({"query_id": F.col("request_id"), "vector": embed(text, model)})
-    found = _with_movies(index.search(queries, k), data_dir)
+    texts = requests.where("query_text != ''").selectExpr("request_id AS id", "query_text AS text")
+    found = _with_movies(index.search(_embedded(draft, texts, model).toDF("query_id", "vector"), k), data_dir)
     return found.select("request_id", "rank", "movie_id", "score", "title", "year", "genres", "plot")
+
+
+def _prompt_index(draft: Draft, data_dir: str, model: TextModel | None) -> VectorIndex:
+    """A caller's model is recognised by what it makes of one text."""
+    example = np.zeros(vectors.DIMENSIONS) if model is None else np.asarray(model(["a short example"]), float)[0]
+    source = f"{table_stamp(draft.spark, data_dir, 'movies')}, model {zlib.crc32(example.round(3).tobytes())}"
+    if _is_current(draft, PROMPT_INDEX, source):
+        return VectorIndex.load(draft, PROMPT_INDEX)
+    _note_source(draft, PROMPT_INDEX, source)
+    movies = read_table(draft.spark, data_dir, "movies")
+    plots = movies.where(is_embeddable(F.col("plot"))).selectExpr("_id AS id", "plot AS text")
+    if model is None:
+        draft.replace(_WORD_VECTORS, learn_word_vectors(plots), bucket_by=["word"])
+    items = materialize(_embedded(draft, plots, model).toDF("item_id", "vector"))
+    return build_vector_index(draft, PROMPT_INDEX, items, {"dimensions": len(example)})
+
+
+def _embedded(draft: Draft, texts: DataFrame, model: TextModel | None) -> DataFrame:
+    if model is None:
+        return embed_with_words(texts, draft.read(_WORD_VECTORS, near=words_in(texts)))
+    return texts.select("id", embed(F.col("text"), model))

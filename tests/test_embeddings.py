@@ -98,3 +98,12 @@ def test_only_a_json_array_of_numbers_parses(spark):
     expected = {" [-2.5E-002, 3] ": [-0.025, 3.0], "[]": [], **dict.fromkeys(unreadable)}
     texts = small_table(spark, [(text,) for text in expected], "text string")
     assert dict(texts.select("text", parse_vector(F.col("text"))).collect()) == expected
+
+
+def test_embedding_reports_its_counts_and_one_document(spark, tmp_path, caplog):
+    with caplog.at_level("INFO", embeddings.__name__):
+        embeddings.embed_plots(spark, write_tables(tmp_path, movies=[{"_id": "a"}, {"_id": "b", "plot": "A storm."}]))
+    counts, example = (record for record in caplog.records if record.name == embeddings.__name__)
+    assert counts.getMessage() == "1 of 2 documents have an embedding"
+    shown = json.loads(example.args[0])
+    assert (shown["_id"], len(shown["plot_embedding"])) == ("b", 384)

@@ -8,15 +8,18 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from docloom.functions.embedding import word_hash_model
 from docloom.functions.matrices import sums_by_label, unit_matrix, unit_rows
 from docloom.operators.matrix_sums import sum_matrix
-from docloom.operators.nearest import exact_nearest, nearest_in_tiles
+from docloom.operators.nearest import exact_nearest, nearest_among, nearest_in_tiles
 from docloom.operators.vector_index import VectorIndex, build_vector_index
+from docloom.operators.word_model import embed_with_words, learn_word_vectors
 from docloom.plans import vector_search, vector_search_sql
+from docloom.session import materialize
 from docloom.sources.store import Store
-from docloom.sources.tables import small_table
+from docloom.sources.tables import read_table, small_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.streams import in_deliveries
 from tests.support.tables import sql_rows, table_rows, write_tables
@@ -137,6 +140,31 @@ def test_searches_through_one_stored_index(spark, data_dir, out_dir, tmp_path):
     assert Store(spark, out_dir).current().number == 1
 
 
+def test_an_index_of_other_movies_is_rebuilt(spark, odd_dir, tmp_path, out_dir):
+    half = {"movies": table_rows(odd_dir, "movies")[::2], "search_requests": table_rows(odd_dir, "search_requests")}
+    vector_search.vector_index_train(spark, odd_dir, index_dir=out_dir)
+    found = vector_search.vector_search_approx(spark, write_tables(tmp_path, **half), index_dir=out_dir)
+    assert found.count() == 5 * len(query_vectors(odd_dir))
+
+
+def test_a_refresh_carries_in_new_changed_and_deleted_movies(spark, data_dir, out_dir):
+    store, table, movies = Store(spark, out_dir), read_table(spark, data_dir, "movies"), movie_vectors(data_dir)
+    new, negated, spoiled, deleted = (sorted(movies)[start::7] for start in range(4))
+    built = vector_search.index_movies(table.where(~table._id.isin(new)), store)
+    vector = F.when(table._id.isin(negated), F.transform("plot_embedding", lambda value: -value))
+    changed = table.where(table._id.isin(negated + spoiled)).withColumn("plot_embedding", vector)
+    for _ in range(2):
+        delivered = changed.union(table.where(table._id.isin(new)))
+        vector_search.refresh_movie_index(store, delivered, table.where(table._id.isin(deleted)))
+    current = {key: -value if key in negated else value for key, value in movies.items() if key not in spoiled + deleted}
+    index, queries = VectorIndex.load(store.current(), vector_search.PLOT_INDEX), query_vectors(data_dir)
+    assert sorted(row.item_id for row in index.vectors.select("item_id").collect()) == sorted(current)
+    assert index.sizes.sum() == len(current) and set(built.vectors.inputFiles()) < set(index.vectors.inputFiles())
+    nearest = grouped(vector_search.search_stored_index(spark, data_dir, out_dir), "request_id", "rank")
+    hits = sum(true_neighbours(rows, "movie_id", queries[request], current, 5) for request, rows in nearest.items())
+    assert hits >= 0.9 * 5 * len(queries)
+
+
 def test_similar_movies(spark, data_dir):
     movies = movie_vectors(data_dir)
     result = grouped(vector_search.similar_movies(spark, data_dir), "movie_id", "rank")
@@ -163,20 +191,22 @@ def test_tiles_give_the_same_answer_as_one_scan(spark):
     assert_same_rows(exact_nearest(items, queries, 4, max_broadcast=29), expected)
     in_one_cell = items.selectExpr("*", "0 AS cell_id"), queries.selectExpr("*", "array(0) AS cells")
     assert_same_rows(nearest_in_tiles(*in_one_cell, 4, tile_rows=7), expected)
+    all_pairs = spark.range(6000).selectExpr("int(id % 30) AS query_id", "int(id div 30) AS item_id")
+    assert_same_rows(nearest_among(items, queries, all_pairs, 4, tile_rows=13), expected)
 
 
 def test_an_index_over_vectors_without_clusters_reads_more_cells_to_keep_its_recall(spark, out_dir):
     items, queries = random_vectors(spark, "item_id", 3000, 3), random_vectors(spark, "query_id", 100, 4)
     with Store(spark, out_dir).publish() as draft:
-        index = build_vector_index(draft, "noise", items)
+        index = build_vector_index(draft, "noise", items, {"dimensions": 24})
     assert math.isqrt(len(index.centres)) < index.probes < len(index.centres)
     assert index.search(queries, 10).join(exact_nearest(items, queries, 10), ["query_id", "item_id"]).count() >= 900
 
 
-def test_centres_learned_from_a_draw_fit_all_vectors(spark, out_dir):
+def test_centres_of_crowded_cells_fit_all_vectors(spark, out_dir):
     items = random_vectors(spark, "item_id", 7000, 6)
     with Store(spark, out_dir).publish() as draft:
-        index = build_vector_index(draft, "noise", items, cells=2)
+        index = build_vector_index(draft, "noise", items, {"dimensions": 24, "cells": 2})
     stored = index.vectors.toArrow()
     points = unit_matrix(stored["vector"])
     _, sums = sums_by_label(stored["cell_id"].to_numpy(), points)
@@ -197,12 +227,24 @@ def test_learned_model_finds_more_movies_on_the_topic_than_shared_words_do(spark
     assert share_on_topic() > max(0.5, 1.5 * share_on_topic(model=word_hash_model))
 
 
-def test_a_prompt_finds_the_plots_of_its_subject(spark, tmp_path):
+def test_a_prompt_finds_the_plots_of_its_subject(spark, tmp_path, out_dir):
     subjects = [[f"{name}{i}" for i in range(12)] for name in ("sea", "space", "court", "farm")]
     dice = np.random.default_rng(5)
     movies = [{"_id": f"{i % 4}-{i}", "plot": " ".join(dice.choice(subjects[i % 4], 6))} for i in range(80)]
     prompts = [{"request_id": i, "kind": "vector", "query_text": " ".join(subjects[i][:3])} for i in range(4)]
     source = write_tables(tmp_path, movies=movies, search_requests=[*prompts, {"request_id": 9, "kind": "vector"}])
-    result = rows_of(vector_search.semantic_prompt_search(spark, source))
+    result = rows_of(vector_search.semantic_prompt_search(spark, source, index_dir=out_dir))
     assert len(result) == 20
     assert all(row["movie_id"].startswith(f"{row['request_id']}-") for row in result)
+    again = vector_search.semantic_prompt_search(spark, source, prompts=["space3 unheard", "?"], index_dir=out_dir)
+    assert (again.count(), again.where("request_id = 1 AND movie_id LIKE '1-%'").count()) == (10, 5)
+    assert Store(spark, out_dir).current().number == 1
+
+
+def test_the_rarest_words_of_a_large_vocabulary_are_learned_too(spark):
+    rows = [(at, " ".join([f"topic{at % 2}", *(f"w{at}x{word}" for word in range(9))])) for at in range(4_000)]
+    words = materialize(learn_word_vectors(small_table(spark, rows, "id int, text string")))
+    assert words.count() == 36_002
+    prompts = small_table(spark, list(enumerate(["w3999x1", "w3999x8", "w3998x8"])), "id int, text string")
+    one, companion, stranger = unit_matrix(embed_with_words(prompts, words).sort("id").toArrow()["vector"])
+    assert one @ companion > 0.5 > 0.2 > one @ stranger
