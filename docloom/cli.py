@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docloom import plans
 from docloom.functions.embedding import TextModel
 from docloom.functions.onnx_model import OnnxModel
-from docloom.plans import backups, restores
+from docloom.plans import backups, indexes, restores
 from docloom.session import build_session
 
 
@@ -39,6 +39,9 @@ _READERS = {
 _FAILED_ROWS = {
     restores.restore_backup: f"status = '{restores.FAILED}'",
     backups.backup_restore_verify: "missing_rows + extra_rows > 0",
+    indexes.restore_with_indexes: f"status = '{indexes.FAILED}'",
+    indexes.build_restored_indexes: f"status = '{indexes.FAILED}'",
+    indexes.restore_search_indexes: f"status = '{indexes.FAILED}'",
 }
 
 

@@ -1,19 +1,33 @@
-"""Jobs on the search indexes of a store as a whole."""
+"""Jobs on the search indexes of a store as a whole: listing them, and migrating a collection together with them."""
 
 import json
+import logging
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docloom.functions import vectors
+from docloom.operators.text_index import build_text_index, field_texts
+from docloom.operators.vector_index import build_vector_index
 from docloom.plans.text_search import text_index_build
-from docloom.plans.vector_search import vector_index_train
+from docloom.plans.vector_search import PLOT_DEFINITION, vector_index_train
 from docloom.session import output_folder
-from docloom.sources.store import Store
-from docloom.sources.tables import small_table
+from docloom.sources import archives
+from docloom.sources.files import Folder
+from docloom.sources.store import Draft, Store
+from docloom.sources.tables import read_table, small_table
+
+READY, SKIPPED, FAILED = "READY", "SKIPPED", "FAILED"
+MOVIE_DEFINITIONS = {"title_idx": {"kind": "text", "dynamic": True}, "plot_vec_idx": PLOT_DEFINITION}
+DEFINITIONS_FILE = "movies.indexes.json"
 
 # For each kind of index, the table of its entries and the column that names their document.
 _ENTRIES = {"text": ("postings", "doc_id"), "vector": ("vectors", "item_id")}
+_SUMMARY = "index_name string, status string, restored_documents bigint, indexed_documents bigint, entries bigint"
+
+log = logging.getLogger(__name__)
 
 
 def list_search_indexes(spark: SparkSession, index_dir: str) -> DataFrame:
@@ -33,3 +47,90 @@ def search_index_catalog(spark: SparkSession, data_dir: str, *, index_dir: str |
     text_index_build(spark, data_dir, index_dir=folder)
     vector_index_train(spark, data_dir, cells=None, index_dir=folder)
     return list_search_indexes(spark, folder)
+
+
+def backup_with_indexes(
+    spark: SparkSession,
+    data_dir: str,
+    backup_dir: str,
+    *,
+    index_dir: str | None = None,
+    definitions: Mapping[str, dict] = MOVIE_DEFINITIONS,
+) -> DataFrame:
+    """Archive the movies with the definitions of their indexes, but no index contents, and list the definitions.
+
+    With ``index_dir``, the definitions are those of the indexes stored there.
+    """
+    if index_dir:
+        definitions = Store(spark, index_dir).current().notes.get("indexes", {})
+    archives.write_table_archive(read_table(spark, data_dir, "movies"), backup_dir, "movies")
+    Folder(spark, backup_dir).create_text(DEFINITIONS_FILE, json.dumps(definitions, indent=2))
+    rows = [(name, json.dumps(definition)) for name, definition in definitions.items()]
+    return small_table(spark, rows, "index_name string, definition string")
+
+
+def restore_with_indexes(
+    spark: SparkSession, backup_dir: str, out_dir: str, *, skip_indexes: bool = False
+) -> DataFrame:
+    """Restore the movies from a backup and, unless told to skip that, build each index that it defines.
+
+    The documents are published first, so they stay whatever becomes of the indexes. One that cannot be built is
+    logged and reported as ``FAILED``. The result, counted from the target, is also written there as a summary file.
+    """
+    with Store(spark, out_dir).publish() as draft:
+        draft.replace("movies", archives.read_table_archive(spark, backup_dir, "movies"))
+        draft.notes.update(indexes={}, wanted_indexes=json.loads(Folder(spark, backup_dir).read_text(DEFINITIONS_FILE)))
+    return _summary(Store(spark, out_dir), SKIPPED) if skip_indexes else build_restored_indexes(spark, out_dir)
+
+
+def build_restored_indexes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Build the indexes that a restore skipped or failed on, from the documents and definitions in its target."""
+    store = Store(spark, out_dir)
+    notes = store.current().notes
+    for name in sorted(notes["wanted_indexes"].keys() - notes["indexes"].keys()):
+        try:
+            with store.publish() as draft:
+                _build(draft, name, draft.read("movies"), notes["wanted_indexes"][name])
+        except (KeyError, TypeError, ValueError, *archives.READ_ERRORS) as error:
+            log.error("the index %s cannot be built: %r", name, error)
+    return _summary(store, FAILED)
+
+
+def restore_search_indexes(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Rehearse a migration of the movies: back them up, and restore them once with and once without their indexes."""
+    folder = f"{output_folder(spark, out_dir)}/{archives.run_name()}"
+    backup_with_indexes(spark, data_dir, f"{folder}/backup")
+
+    def restored(target: str, skip: bool) -> DataFrame:
+        summary = restore_with_indexes(spark, f"{folder}/backup", f"{folder}/{target}", skip_indexes=skip)
+        return summary.select(F.lit(skip).alias("skip_indexes"), "*")
+
+    return restored("indexed", skip=False).union(restored("plain", skip=True))
+
+
+def _build(draft: Draft, name: str, documents: DataFrame, definition: dict) -> None:
+    """A dynamic text index covers every column of text but the id."""
+    if definition["kind"] == "text":
+        textual = [column for column, kind in documents.drop("_id").dtypes if kind in ("string", "array<string>")]
+        fields = textual if definition.get("dynamic") else definition["fields"]
+        build_text_index(draft, name, field_texts(documents, fields), definition)
+    elif (definition["kind"], definition.get("similarity")) == ("vector", "cosine"):
+        items = documents.select(F.col("_id").alias("item_id"), F.col(definition["path"]).alias("vector"))
+        usable = items.where(vectors.is_usable(F.col("vector"), definition["dimensions"]))
+        build_vector_index(draft, name, usable, definition)
+    else:
+        raise ValueError(f"there is no such kind of index: {json.dumps(definition)}")
+
+
+def _summary(store: Store, status_if_absent: str) -> DataFrame:
+    version = store.current()
+    built = {row.name: (row.documents, row.entries) for row in list_search_indexes(store.spark, store.path).collect()}
+    documents = version.read("movies").count()
+    rows = [
+        (name, READY if name in built else status_if_absent, documents, *built.get(name, (None, None)))
+        for name in version.notes["wanted_indexes"]
+    ]
+    summary = small_table(store.spark, rows, _SUMMARY)
+    text = json.dumps([dict(zip(summary.columns, row)) for row in rows], indent=2)
+    Folder(store.spark, store.path).create_text(f"summary-{archives.run_name()}.json", text)
+    return summary
