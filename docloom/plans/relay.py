@@ -3,7 +3,7 @@
 ``topic`` is a folder or ``kafka://host:port/name``; by default it is the folder ``topic`` inside ``out_dir``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +15,19 @@ from docloom.operators.ordered import with_position
 from docloom.session import output_folder
 from docloom.sources.change_feed import of_collection, stream_changes
 from docloom.sources.store import Store
-from docloom.sources.topics import FolderTopic, Topic, open_topic
+from docloom.sources.topics import FolderTopic, Gate, Recipient, Topic, open_topic
 from docloom.streaming import monitor, relay
+from docloom.streaming.logged_relay import LoggedRelay
 from docloom.streaming.runner import append_all, append_rows, read_appended, wait_for
 
 # What a plain watch keeps. Unlike the relay, it leaves out replacements.
 WATCHED_OPERATIONS = ("insert", "update", "delete")
 
 
-def _outputs(spark: SparkSession, out_dir: str | None, topic: str | None) -> tuple[str, Topic]:
+def _outputs(spark: SparkSession, out_dir: str | None, topic: Recipient | str | None) -> tuple[str, Topic]:
     folder = output_folder(spark, out_dir)
-    return folder, open_topic(topic or f"{folder}/topic")
+    chosen = topic or f"{folder}/topic"
+    return folder, open_topic(chosen) if isinstance(chosen, str) else chosen
 
 
 def watch_order_changes(
@@ -96,15 +98,46 @@ def cdc_publish_log(
     out_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Relay order changes and keep a status log. One over ``max_bytes`` is logged as an error and passed over."""
-    changes = of_collection(stream_changes(spark, data_dir), SHOP, ORDERS)
+    """Relay order changes and keep a status log: ``change_seen``, and then ``published`` or ``publish_error``.
+
+    The topic refuses a change of more than ``max_bytes``. No failed send stops the feed, whatever its reason.
+    """
+
+    def entries(outcomes: DataFrame) -> DataFrame:
+        kinds = F.explode(F.array_compact(F.array(F.when(F.col("attempts") > 0, "change_seen"), "outcome")))
+        return outcomes.withColumn("entry_type", kinds).selectExpr(
+            "change_id", "entry_type", "operation_type", "document_id AS order_id", "payload_bytes", "logged_at"
+        )
+
+    folder, target = _outputs(spark, out_dir, topic)
+    limited = Gate(target, F.when(F.col("payload_bytes") > max_bytes, "too large"))
+    sender = LoggedRelay(limited, Store(spark, f"{folder}/log"), entries, retries=0)
+    return sender.run(lambda: of_collection(stream_changes(spark, data_dir), SHOP, ORDERS), every)
+
+
+def cdc_publish_with_retries(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    retries: int = 3,
+    reopen_seconds: float = 3,
+    topic: Recipient | str | None = None,
+    feed: Callable[[SparkSession, str], DataFrame] = stream_changes,
+    out_dir: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Relay order changes through failures, and return the stored log of every message and every break of the feed.
+
+    A failed send is retried, and then given up with the topic's reason. A broken ``feed`` is opened again after
+    ``reopen_seconds`` and goes on from its checkpoint.
+    """
+
+    def entries(outcomes: DataFrame) -> DataFrame:
+        return outcomes.selectExpr("change_id", "document_id AS order_id", "outcome", "attempts", "detail")
+
     folder, target = _outputs(spark, out_dir, topic)
-    sending = relay.relay(changes.where(relay.fits(max_bytes)), target, f"{folder}/relay", every)
-    if not every:
-        wait_for(sending)
-    entries = relay.status_entries(changes, target, max_bytes).withColumnRenamed("document_id", "order_id")
-    wait_for(sending, append_rows(entries, f"{folder}/log", every))
-    return read_appended(spark, f"{folder}/log", entries.schema)
+    sender = LoggedRelay(target, Store(spark, f"{folder}/log"), entries, retries, reopen_seconds)
+    return sender.run(lambda: of_collection(feed(spark, data_dir), SHOP, ORDERS), every)
 
 
 def consume_order_changes(

@@ -3,18 +3,33 @@
 A message has the text columns ``key`` and ``value`` and a map of text ``headers``.
 """
 
+import uuid
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from docloom.sources.files import Folder
+
 MESSAGE_SCHEMA = "key string, value string, headers map<string, string>"
 _KAFKA_SCHEME = "kafka://"
 
 
-class Topic(Protocol):
+class Recipient(Protocol):
+    def send(self, messages: DataFrame, delivery: str) -> DataFrame:
+        """Send a batch now, and return it with each message's ``refusal``: the reason, or null if it was taken.
+
+        An error means that the whole send failed. ``delivery`` names the send, so that a repeat can be recognised.
+        """
+
+
+def _all_taken(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("refusal", F.lit(None).cast("string"))
+
+
+class Topic(Recipient, Protocol):
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer, not yet started, that sends a stream of messages."""
 
@@ -27,18 +42,25 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files written by Spark's file sink, which delivers each message exactly once. It takes one producer."""
+    """Parquet files that hold each message exactly once. It takes one producer, through ``writer`` or ``send``."""
 
     path: str
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.writeStream.format("parquet").option("path", self.path)
 
+    def send(self, messages: DataFrame, delivery: str) -> DataFrame:
+        folder, draft = Folder(messages.sparkSession, self.path), f".draft-{uuid.uuid4().hex}"
+        if not folder.exists(delivery):
+            messages.select("key", "value", "headers").write.parquet(f"{self.path}/{draft}")
+            folder.rename(draft, delivery)
+        return _all_taken(messages)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return spark.readStream.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -49,8 +71,11 @@ class KafkaTopic:
     name: str
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        return to_kafka_records(messages).writeStream.format("kafka").options(**options)
+        return to_kafka_records(messages).writeStream.format("kafka").options(**self._write_options())
+
+    def send(self, messages: DataFrame, delivery: str) -> DataFrame:
+        to_kafka_records(messages).write.format("kafka").options(**self._write_options()).save()
+        return _all_taken(messages)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self._read_options()).load())
@@ -58,6 +83,9 @@ class KafkaTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.readStream.format("kafka").options(**self._read_options()).load())
 
+    def _write_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+
     def _read_options(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
@@ -67,6 +95,18 @@ class KafkaTopic:
         }
 
 
+@dataclass(frozen=True)
+class Gate:
+    """A topic that refuses each message for which ``refusal`` gives a reason."""
+
+    topic: Recipient
+    refusal: Column
+
+    def send(self, messages: DataFrame, delivery: str) -> DataFrame:
+        taken = self.topic.send(messages.where(self.refusal.isNull()), delivery)
+        return taken.unionByName(messages.withColumn("refusal", self.refusal).where("refusal IS NOT NULL"))
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.withColumn("headers", F.map_entries("headers").cast("array<struct<key: string, value: binary>>"))
 

@@ -1,21 +1,22 @@
 """Recognising events that are delivered more than once."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["change_id"].to_numpy(), return_index=True)[1])
+def _is_first_in_batch(ids: pa.Array) -> pa.Array:
+    is_first = np.zeros(len(ids), bool)
+    is_first[np.unique(ids.to_numpy(False), return_index=True)[1]] = True
+    return pa.array(is_first)
 
 
 def first_deliveries(changes: DataFrame) -> DataFrame:
     """A stream with each ``change_id`` once, however much later a copy comes. Every id stays in Spark's state store.
 
     In a stream Spark does not drop duplicates before the shuffle, so a flood of copies of one event would all meet in
-    one task. Each task therefore first drops the copies among the rows it holds.
+    one task. Each task therefore first drops the copies among the rows it holds; only the ids go to Python.
     """
-    return changes.mapInArrow(_without_nearby_copies, changes.schema).dropDuplicates(["change_id"])
+    is_first = F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()
+    return changes.where(is_first("change_id")).dropDuplicates(["change_id"])

@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docloom.functions.shop import order_fields
-from docloom.functions.times import utc_now
-from docloom.operators.messages import from_messages, payload_bytes, to_messages, with_headers
+from docloom.operators.messages import from_messages, to_messages
 from docloom.sources.topics import Topic
 from docloom.streaming.copies import first_deliveries
 from docloom.streaming.runner import append_rows, start, wait_for
@@ -23,23 +22,6 @@ def relay(
     return start(topic.writer(to_messages(outgoing)), checkpoint, every)
 
 
-def fits(max_bytes: int) -> Column:
-    """Whether a topic that limits the payload takes the change."""
-    return payload_bytes() <= max_bytes
-
-
-def status_entries(changes: DataFrame, topic: Topic, max_bytes: int) -> DataFrame:
-    """The relay's log as a stream: ``change_seen`` for every change, then ``published`` or ``publish_error``.
-
-    ``published`` entries are read back from the topic, so the log never claims a message that is not there.
-    """
-    noticed = F.array_compact(F.array(F.lit("change_seen"), F.when(~fits(max_bytes), "publish_error")))
-    seen = changes.withColumn("payload_bytes", payload_bytes()).withColumn("entry_type", F.explode(noticed))
-    published = with_headers(topic.stream(changes.sparkSession)).withColumn("entry_type", F.lit("published"))
-    columns = ("change_id", "entry_type", "operation_type", "document_id", "payload_bytes")
-    return seen.select(*columns).union(published.select(*columns)).withColumn("logged_at", utc_now())
-
-
 def typed_order_changes(messages: DataFrame) -> DataFrame:
     """The readable messages as typed rows. Status and total come from the new document, or else from the update."""
     return (

@@ -47,6 +47,12 @@ def append_all(rows: DataFrame, path: str, every: str | None = None) -> DataFram
     return read_appended(rows.sparkSession, path, rows.schema)
 
 
+def batch_name(batch: DataFrame) -> str:
+    """While a batch is handled, a name that it has again when it is repeated, and that no other batch has."""
+    ask = batch.sparkSession.sparkContext.getLocalProperty
+    return f"{ask('sql.streaming.queryId')}-{ask('streaming.sql.batchId')}"
+
+
 def maintain(
     rows: DataFrame, store: Store, apply: Callable[[Draft, DataFrame], object], every: str | None = None
 ) -> StreamingQuery:

@@ -1,11 +1,15 @@
 """Watching the change feed, relaying it to a topic and consuming the topic."""
 
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from docloom.plans import relay, relay_sql
 from docloom.sources import topics
+from docloom.sources.change_feed import stream_changes
 from docloom.sources.tables import small_table
 from tests.support.compare import assert_same_rows, only, rows_of
 from tests.support.streams import in_deliveries, stopped_before_commit
@@ -89,3 +93,54 @@ def test_messages_survive_the_kafka_record_layout(spark):
     assert_same_rows(topics.from_kafka_records(records), messages)
     repeated = records.selectExpr("key", "value", "concat(headers, headers) AS headers")
     assert_same_rows(topics.from_kafka_records(repeated), messages)
+
+
+def test_refused_sends_are_retried_and_then_logged_with_their_reason(spark, tmp_path, out_dir):
+    source = write_tables(tmp_path, change_events=[UPDATE | {"change_id": number} for number in (1, 3, 3, 9, 2)])
+    topic = topics.FolderTopic(str(tmp_path / "topic"))
+    flaky = topics.Gate(topic, F.when(F.col("attempts") < F.col("change_id"), "busy"))
+    log = relay.cdc_publish_with_retries(spark, source, topic=flaky, out_dir=out_dir)
+    published = [(number, "7", "published", number, None) for number in (1, 2, 3, 3)]
+    assert sorted(map(tuple, log.collect())) == [*published, (9, "7", "publish_error", 4, "busy")]
+    assert sorted(row.headers["change_id"] for row in topic.read(spark).collect()) == ["1", "2", "3", "3"]
+
+
+def test_the_relay_goes_on_after_the_topic_could_not_be_written(spark, tmp_path, out_dir):
+    (tmp_path / "file").write_text("not a folder")
+    for number, topic in enumerate(("file/topic", "topic")):
+        source = write_tables(tmp_path, change_events=[UPDATE | {"change_id": number}])
+        log = relay.cdc_publish_with_retries(spark, source, retries=1, topic=str(tmp_path / topic), out_dir=out_dir)
+    failed, sent = sorted(log.collect())
+    assert (failed.outcome, failed.attempts, sent.outcome) == ("publish_error", 2, "published")
+    assert "not a directory" in failed.detail
+
+
+def test_a_broken_feed_is_reopened_at_its_checkpoint(spark, tmp_path, out_dir):
+    def feed(session, folder):
+        return stream_changes(session, folder).where(F.when(F.col("change_id") == 2, faults.pop()).otherwise(True))
+
+    faults = [F.lit(True), F.raise_error("connection lost")]
+    source = write_tables(tmp_path, change_events=[UPDATE])
+    relay.cdc_publish_with_retries(spark, source, out_dir=out_dir)
+    write_tables(source, change_events=[UPDATE | {"change_id": 2}])
+    log = relay.cdc_publish_with_retries(spark, source, feed=feed, reopen_seconds=0, out_dir=out_dir)
+    entries = sorted(map(tuple, log.select("outcome", "change_id", "detail").collect()))
+    assert entries == [("feed_error", None, "connection lost"), ("published", 1, None), ("published", 2, None)]
+    assert topics.FolderTopic(f"{out_dir}/topic").read(spark).count() == 2
+
+
+def test_a_feed_that_never_opens_is_given_up(spark, out_dir):
+    with pytest.raises(PySparkException, match="absent"):
+        relay.cdc_publish_with_retries(spark, "absent", feed=type(spark).table, reopen_seconds=0, out_dir=out_dir)
+
+
+def test_a_failing_consumer_holds_up_no_other(spark, tmp_path, out_dir):
+    source = write_tables(tmp_path, change_events=[UPDATE])
+    relay.cdc_fan_out(spark, source, consumers=["broken", "sound"], late_consumers=[], out_dir=out_dir)
+    # The checkpoint is corrupted on purpose for the test.
+    Path(out_dir, "consumers/broken/_checkpoint/offsets/0").write_text("garbage")
+    write_tables(source, change_events=[UPDATE | {"change_id": 2}])
+    with pytest.raises(ExceptionGroup, match="consumers failed"):
+        relay.cdc_fan_out(spark, source, consumers=["broken", "sound"], out_dir=out_dir)
+    held = {name: spark.read.parquet(f"{out_dir}/consumers/{name}").count() for name in ("broken", "sound", "audit")}
+    assert held == {"broken": 1, "sound": 2, "audit": 2}
