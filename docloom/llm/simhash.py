@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docloom.llm.columns import row_key, unused_name, whole_text, words
-from docloom.llm.components import component_roots, spanning_stars
+from docloom.operators.components import component_roots, spanning_stars
 from docloom.session import materialize
 
 _POINTS_AT_ONCE = 512
