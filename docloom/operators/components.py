@@ -53,7 +53,9 @@ def _contracted(links: DataFrame) -> DataFrame:
         if held:
             yield pa.record_batch(list(spanning_stars(*np.hstack(held))), ["high", "low"])
 
-    return links.hint("rebalance").mapInArrow(contract, "high bigint, low bigint").distinct()
+    # Sorted, so that a task which is run again passes on the same links as the one that was lost.
+    in_order = links.hint("rebalance").sortWithinPartitions(*links.columns)
+    return in_order.mapInArrow(contract, "high bigint, low bigint").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -32,7 +32,9 @@ def learn_word_vectors(texts: DataFrame) -> DataFrame:
     uses = texts.select("id", F.explode(_words()).alias("word"))
     weights = materialize(uses.groupBy("word").agg(F.ln((texts.count() + 1) / F.count("*")).alias("weight")))
     weighted = attach(uses, weights, "word", "word", "inner").groupBy("id")
-    parts = weighted.agg(F.collect_list(F.struct("word", "weight")).alias("uses")).mapInArrow(_context_sums, _SUMS)
+    listed = weighted.agg(F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("uses"))
+    # Sorted, so that a task which is run again passes on the same sums as the one that was lost.
+    parts = listed.sortWithinPartitions("id").mapInArrow(_context_sums, _SUMS)
     # Every batch has a sum for a common word, so the sums are added up in two stages.
     salted = _added_up(parts.repartition("word", F.pmod(F.xxhash64("vector"), F.lit(_SALTS))))
     return _added_up(salted.repartition("word")).mapInArrow(_word_vectors, "word string, vector array<float>")
