@@ -17,6 +17,7 @@ from docloom.operators.matrix_sums import sum_matrix
 # Training ends when moving the centres raises the mean similarity by less than this.
 TOLERANCE = 0.002
 _SEED_ROUNDS = 2
+_HEATS_PER_SEED = 4
 _ROWS_PER_PRODUCT = 1024
 _SAME_DIRECTION = 1e-9
 
@@ -40,7 +41,8 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _draw_seeds(vectors: DataFrame, centres: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` new directions, each as likely as it is far from the centres so far, like k-means++.
 
-    The draw is a race with times from a hash of the vector, so reruns agree and copies count once.
+    The draw is a race with times from a hash of the vector, so reruns agree and copies count once. It is run in heats,
+    so that the number of finalists does not grow with the number of tasks.
     """
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
@@ -54,7 +56,9 @@ def _draw_seeds(vectors: DataFrame, centres: np.ndarray, count: int) -> np.ndarr
             yield pa.record_batch({"vector": batch["vector"].take(runners[places[:count]]), "time": times[:count]})
 
     timed = vectors.withColumn("time", -F.ln((F.shiftrightunsigned(F.xxhash64("vector"), 11) + 1) / 2.0**53))
-    winners = unit_matrix(timed.mapInArrow(race, timed.schema).orderBy("time").limit(count).toArrow()["vector"])
+    heats = timed.mapInArrow(race, timed.schema).groupBy(F.pmod(F.hash("time"), F.lit(_HEATS_PER_SEED * count)))
+    finalists = heats.agg(F.min("time").alias("time"), F.min_by("vector", "time").alias("vector"))
+    winners = unit_matrix(finalists.orderBy("time").limit(count).toArrow()["vector"])
     return winners[np.unique(winners.round(6), axis=0, return_index=True)[1]] if len(winners) else winners
 
 

@@ -124,6 +124,16 @@ def top_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Sequence
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def draw(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """At most ``count`` rows with different values of ``key``, chosen by its hash so that reruns agree.
+
+    A plain limit would gather ``count`` rows from every task in one. Here little more than the result is shuffled.
+    """
+    luck = F.xxhash64(key) / 2.0**64 + 0.5
+    (distinct,) = rows.agg(F.approx_count_distinct(key)).first()
+    return rows.where(luck * distinct <= 2 * count + 20).dropDuplicates([key]).orderBy(luck).limit(count)
+
+
 def best_scores(rows: DataFrame, query: str, item: str, k: int) -> DataFrame:
     """Each query's ``k`` best items by ``score``. Scores equal to six decimals are tied and ordered by item."""
     return top_per_group(rows, [query], [F.round("score", 6).desc(), item], k)

@@ -100,7 +100,8 @@ def _members_to_update(document: Column) -> Column:
 
 
 def _edited(base: Column, edits: Column) -> Column:
-    kept = F.map_filter(_members_to_update(base), lambda name, _: ~F.array_contains(edits.member, name).eqNullSafe(True))
+    members = _members_to_update(base)
+    kept = F.map_filter(members, lambda name, _: ~F.array_contains(edits.member, name).eqNullSafe(True))
     written = F.filter(edits, lambda edit: edit.value.isNotNull())
     added = F.map_from_entries(F.transform(written, lambda edit: F.struct(edit.member, json_read.parse(edit.value))))
     return F.when(F.size(edits) == 0, base).otherwise(exact_json.write(F.map_concat(kept, added)))

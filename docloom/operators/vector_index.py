@@ -15,7 +15,7 @@ from docloom.functions.vectors import fingerprint
 from docloom.operators import clustering
 from docloom.operators.lookup import attach, ordered_list
 from docloom.operators.nearest import exact_nearest, nearest_in_tiles, nearest_within_cells
-from docloom.operators.ordered import top_per_group
+from docloom.operators.ordered import draw, top_per_group
 from docloom.session import materialize, side_by_side
 from docloom.sources.store import Draft, Store, Version
 
@@ -149,10 +149,10 @@ def _assigned(items: DataFrame, centres: np.ndarray) -> DataFrame:
 
 def _probes_needed(vectors: DataFrame, centres: np.ndarray, settings: Mapping) -> int:
     """Search all vectors exactly for some of them, and see in which of their nearest cells the neighbours lie."""
-    drawn = vectors.orderBy(F.xxhash64("item_id")).limit(settings["trial_queries"]).select("vector").toArrow()
+    drawn = draw(vectors.select("vector"), "vector", settings["trial_queries"]).toArrow()
     if not len(drawn):
         return 1
-    trials = np.unique(unit_matrix(drawn["vector"]), axis=0)
+    trials = unit_matrix(drawn["vector"])
     queries = pa.table({"query_id": np.arange(len(trials)), "vector": vector_column(trials)})
     labelled = vectors.select(F.col("cell_id").alias("item_id"), "vector")
     found = exact_nearest(labelled, vectors.sparkSession.createDataFrame(queries), _TRIAL_NEIGHBOURS + 1)

@@ -18,7 +18,6 @@ from docloom.functions.values import has_any
 from docloom.operators import text_search
 from docloom.operators.lookup import attach, ordered_list
 from docloom.operators.nearest import exact_nearest, nearest_among
-from docloom.operators.ordered import best_scores
 from docloom.operators.stages import with_computed
 from docloom.operators.vector_index import VectorIndex, build_vector_index, nearest_others, refresh_vector_index
 from docloom.operators.word_model import embed_with_words, learn_word_vectors, words_in

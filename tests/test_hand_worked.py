@@ -91,7 +91,7 @@ def test_the_reference_audit_lists_what_is_missing_or_doubled(spark, tmp_path):
     source = write_tables(
         tmp_path,
         order_docs=[{"_id": str(at), "value": value} for at, value in enumerate(ordered)],
-        products=[{"_id": str(at), "value": {"product_id": code}} for at, code in enumerate(["one", "two", "two", "x"])],
+        products=[{"_id": str(at), "value": {"product_id": code}} for at, code in enumerate("one two two x".split())],
         warehouses=[{"_id": key, "value": {"region": "N"}} for key in "ab"],
     )
     expected = {("product", "two", 2, 2), ("product", None, 1, 0), ("region", "n", 1, 0)}

@@ -156,7 +156,7 @@ def test_a_refresh_carries_in_new_changed_and_deleted_movies(spark, data_dir, ou
     for _ in range(2):
         delivered = changed.union(table.where(table._id.isin(new)))
         vector_search.refresh_movie_index(store, delivered, table.where(table._id.isin(deleted)))
-    current = {key: -value if key in negated else value for key, value in movies.items() if key not in spoiled + deleted}
+    current = {key: -movies[key] if key in negated else movies[key] for key in movies.keys() - {*spoiled, *deleted}}
     index, queries = VectorIndex.load(store.current(), vector_search.PLOT_INDEX), query_vectors(data_dir)
     assert sorted(row.item_id for row in index.vectors.select("item_id").collect()) == sorted(current)
     assert index.sizes.sum() == len(current) and set(built.vectors.inputFiles()) < set(index.vectors.inputFiles())
