@@ -4,6 +4,9 @@ The corpus is cut into blocks of a few megabytes and the structure into shards.
 with packed arrays of probes, and gets back one packed array of answers in the same order. So neither texts nor
 positions travel with a probe. Blocks are cut from the input as it lies, and a block asks about each key once, so no
 id, text or key can make a task large.
+
+There are never more messages than probes, but they shrink as the shards multiply. The default sizes suit tasks with a
+few hundred megabytes; for a corpus of many terabytes, raise both as far as the tasks' memory allows.
 """
 
 import math

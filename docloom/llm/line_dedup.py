@@ -4,32 +4,53 @@ Each shard of the index is one row: a minimal perfect hash over its distinct lin
 addresses. Documents stay whole. Their blocks probe the arrays with packed hashes and drop lines by the answers.
 """
 
+from dataclasses import dataclass
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from docloom.llm.blocks import ANSWERS, BLOCK_BYTES, Block, Blocks, Route, message_schema, received, replies
+from docloom.llm.blocks import ANSWERS, BLOCK_BYTES, LARGE_ROWS, Block, Blocks, Route, message_schema, received, replies
 from docloom.llm.columns import LAST_ID
 from docloom.llm.perfect_hash import PerfectHash
 from docloom.llm.pieces import Pieces, group_numbers, hash_pairs, smallest_per_group
 from docloom.session import materialize
 
 MAX_COUNT = 255
+SHARD_BYTES = 32 << 20
 _INDEX = "shard int, level_sizes array<bigint>, bits binary, fingerprints binary, counts binary, owners binary"
 
 
+@dataclass(frozen=True)
+class LineIndex:
+    """In how many rows of a corpus each line occurs, and where first. ``shards`` has no row for an empty shard."""
+
+    shards: DataFrame
+    shard_count: int
+    min_chars: int
+
+
+def index_lines(docs: DataFrame, min_chars: int = 10, shard_bytes: int = SHARD_BYTES) -> LineIndex:
+    """The index of a corpus, with which later batches can be cleaned of its shared lines."""
+    return _index(Blocks.of(docs.select("doc_id", "text")), min_chars, shard_bytes)
+
+
 def remove_shared_lines(
     docs: DataFrame,
     min_chars: int = 10,
     min_documents: int = 2,
-    shard_bytes: int = 32 << 20,
+    index: LineIndex | None = None,
+    shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Drop the lines that at least ``min_documents`` rows hold, except from the smallest ``doc_id`` among them.
 
     Lines end at ``\\n``. They are compared by a 128-bit hash of their key: the line without ASCII white space at its
-    ends and with A-Z in lower case. A line whose key has fewer than ``min_chars`` code points always stays.
+    ends and with A-Z in lower case. A line whose key has fewer than ``min_chars`` code points always stays. With an
+    ``index``, the rows are counted in its corpus instead of in ``docs``; one in four billion lines that it does not
+    know then passes for a known one.
 
     Every row is returned, with ``text`` replaced by its kept lines, and with ``n_lines`` and ``n_dropped``. A null
     text is one empty line, and a null id comes last. Rows that share an id take nothing from each other, so repeated
@@ -38,27 +59,33 @@ def remove_shared_lines(
     if not 2 <= min_documents <= MAX_COUNT:
         raise ValueError(f"min_documents must be from 2 to {MAX_COUNT}")
     blocks = Blocks.of(docs, block_bytes)
-    shards = blocks.shard_count(shard_bytes)
-
-    def tally(block: Block) -> pa.Table:
-        return _Keys(block, min_chars, shards).tallies()
+    index = index or _index(blocks, min_chars, shard_bytes)
+    keys_of = partial(_Keys, min_chars=max(min_chars, index.min_chars), shards=index.shard_count)
 
     def probe(shard: pa.Table, messages: pa.Table) -> pa.Table:
-        counts, owners = look_up(shard.to_pylist()[0], *_hashes(messages))
+        high, low = _hashes(messages)
+        if not len(shard):
+            return replies(messages, np.full(len(high), LAST_ID))
+        counts, owners = look_up(shard.to_pylist()[0], high, low)
         return replies(messages, np.where(counts >= min_documents, owners, LAST_ID))
 
     def drop(block: Block, heard: pa.Table) -> dict:
-        keys = _Keys(block, min_chars, shards)
+        keys = keys_of(block)
         lines, kept = keys.lines, keys.lines.without(keys.owned_elsewhere(heard))
         return {"text": kept.joined("\n"), "n_lines": lines.counts(), "n_dropped": lines.counts() - kept.counts()}
 
-    tallies = materialize(blocks.ask(tally, message_schema("high", "low", "counts", "ids")))
-    index = materialize(tallies.groupBy("shard").applyInArrow(_build_shard, _INDEX))
-    probes = tallies.drop("counts", "ids")
-    answers = index.groupBy("shard").cogroup(probes.groupBy("shard")).applyInArrow(probe, ANSWERS)
+    probes = blocks.ask(lambda block: keys_of(block).probes(), message_schema("high", "low"))
+    answers = index.shards.groupBy("shard").cogroup(probes.groupBy("shard")).applyInArrow(probe, ANSWERS)
     return blocks.rewrite(answers, drop, "text string, n_lines bigint, n_dropped bigint")
 
 
+def _index(blocks: Blocks, min_chars: int, shard_bytes: int) -> LineIndex:
+    count, schema = blocks.shard_count(shard_bytes), message_schema("high", "low", "counts", "ids")
+    tallies = blocks.ask(lambda block: _Keys(block, min_chars, count).tallies(), schema)
+    shards = materialize(tallies.groupBy("shard").applyInArrow(_build_shard, _INDEX), **LARGE_ROWS)
+    return LineIndex(shards, count, min_chars)
+
+
 def index_arrays(high: np.ndarray, low: np.ndarray, counts: np.ndarray, owners: np.ndarray) -> dict:
     """A shard over distinct hashes: five and a half bytes for each, and its first id only if it is shared."""
     perfect = PerfectHash.of(high, low)
@@ -107,6 +134,9 @@ class _Keys:
             ids=smallest_per_group(self._numbers, self._firsts, self._ids),
         )
 
+    def probes(self) -> pa.Table:
+        return self._route.messages(high=self._high[self._firsts], low=self._low[self._firsts])
+
     def owned_elsewhere(self, heard: pa.Table) -> np.ndarray:
         marks = np.zeros(len(self.lines.items), bool)
         marks[self._places] = self._route.answers(heard, np.int64)[self._numbers] < self._ids
