@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.llm import bpe, html_extraction, line_dedup, mixing, quality, simhash, substring_dedup, token_files
+from docloom.llm.columns import words
 from docloom.llm.tables import read_corpus_table, tokenizer_path
 from docloom.session import output_folder
 
@@ -17,9 +18,10 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to earlier 20-word passages, and a digest of the rest."""
+    """How many words each document loses to earlier 20-word passages, and a digest of the other words."""
     cut = substring_dedup.remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"), window=20)
-    return cut.select("doc_id", "n_words", "n_removed", sha256("text").alias("kept_sha256"))
+    kept = F.array_join(words(F.col("text")), " ")
+    return cut.select("doc_id", "n_words", "n_removed", sha256(kept).alias("kept_sha256"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

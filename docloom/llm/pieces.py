@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from docloom.llm.batches import count_marked, flat_lists, join_runs, offsets_of, owners_of
+from docloom.llm.batches import count_marked, flat_bytes, flat_lists, join_runs, offsets_of, owners_of, pack_runs
 
 # The multipliers of the SplitMix64 finalizer.
 _SCRAMBLERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -58,6 +58,20 @@ class Pieces:
         return np.cumsum(opened[:-1], dtype=np.int32) > 0
 
 
+def without_words(texts: pa.Array, removed: np.ndarray) -> pa.Array:
+    """The texts without those of their ``Pieces.words`` that are marked, each with the white space after it."""
+    data, offsets = flat_bytes(texts)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    is_bound = np.ones(len(data) + 1, bool)
+    is_bound[1:-1] = in_word[1:] & ~in_word[:-1]
+    is_bound[offsets] = True
+    bounds = np.flatnonzero(is_bound)
+    lengths, stays = np.diff(bounds), np.ones(len(bounds) - 1, bool)
+    stays[in_word[bounds[:-1]]] = ~removed
+    kept_offsets = offsets_of(lengths * stays)[np.searchsorted(bounds, offsets)]
+    return pack_runs(data[np.repeat(stays, lengths)], kept_offsets).view(pa.string())
+
+
 def hash_pairs(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The two halves of each string's 128-bit hash. A string that repeats is hashed once."""
     encoded = strings.dictionary_encode()

@@ -13,8 +13,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docloom.llm.batches import count_marked
 from docloom.llm.blocks import ANSWERS, BLOCK_BYTES, Block, Blocks, Route, message_schema, received, replies
-from docloom.llm.pieces import Pieces, group_numbers, hash_pairs, scrambled, smallest_per_group, window_hashes
+from docloom.llm.pieces import (
+    Pieces,
+    group_numbers,
+    hash_pairs,
+    scrambled,
+    smallest_per_group,
+    window_hashes,
+    without_words,
+)
 from docloom.session import materialize
 
 
@@ -29,9 +38,10 @@ def remove_repeated_passages(
     """Remove each word that lies in ``window`` consecutive words which also start earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same text. Windows are judged on the
-    input, not on what is left. Every row is returned, with ``text`` replaced by its kept words joined by one space,
-    and with ``n_words`` and ``n_removed``. A null text has no words, and a null id comes last. Rows that share an id
-    take nothing from each other, so repeated rows get equal results.
+    input, not on what is left. A word goes with the white space after it, and all else in ``text`` stays as it is.
+
+    Every row is returned, with ``n_words`` and ``n_removed``. A null text becomes empty, and a null id comes last.
+    Rows that share an id take nothing from each other, so repeated rows get equal results.
 
     The sketch has ``sketch_depth`` rows of ``counters_per_window`` counters for each window, and one shard for every
     ``shard_bytes`` of text. These sizes change the cost and never the result. The exact pass tells windows apart by
@@ -57,8 +67,9 @@ def remove_repeated_passages(
         windows = _Windows(block, window, shards)
         suspects = _Suspects(windows, heard.filter(pc.invert(heard["exact"])))
         later = suspects.later_starts(heard.filter(heard["exact"]))
-        words, kept = windows.words, windows.words.without(windows.words.covered(later, window))
-        return {"text": kept.joined(" "), "n_words": words.counts(), "n_removed": words.counts() - kept.counts()}
+        words, removed = windows.words, windows.words.covered(later, window)
+        counts = {"n_words": words.counts(), "n_removed": count_marked(removed, words.offsets)}
+        return counts | {"text": without_words(block.texts, removed)}
 
     sketches = blocks.ask(sketch, message_schema("probes", "counts"))
     estimates = materialize(sketches.groupBy("shard").applyInArrow(merge, ANSWERS))

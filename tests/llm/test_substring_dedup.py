@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from docloom.llm import jobs, jobs_sql
+from docloom.llm.columns import words
 from docloom.llm.substring_dedup import count_min_estimates, remove_repeated_passages
 from tests.llm.corpus import documents, rows_of, sql_rows
 
@@ -13,14 +15,14 @@ def test_report_equals_its_sql(spark, corpus_dir, docs):
 @pytest.mark.parametrize("sketch", [{}, {"sketch_depth": 1, "counters_per_window": 0.01}])
 def test_small_blocks_many_shards_and_a_full_sketch_change_nothing(odd_docs, sketch):
     cut = remove_repeated_passages(odd_docs, shard_bytes=20_000, block_bytes=2_000, **sketch)
-    found = cut.select("doc_id", "n_words", "n_removed", jobs.sha256("text"))
+    found = cut.select("doc_id", "n_words", "n_removed", jobs.sha256(F.array_join(words(cut["text"]), " ")))
     assert rows_of(found) == sql_rows(odd_docs, jobs_sql.REPEATED_PASSAGES)
 
 
 def test_worked_example(spark):
-    texts = {1: "a b c d", 2: "x a\tb  c y", 3: "b c y z", 4: "p q r p q r p", 5: "A b c", 6: None, None: "b c d e"}
+    texts = {1: " a b\nc d ", 2: "x a\tb  c y", 3: "b c y z", 4: "p q r p q r p", 5: "A b c", 6: None, None: "b c d e"}
     cut = remove_repeated_passages(documents(spark, texts.items()), window=3)
-    kept = {1: "a b c d", 2: "x y", 3: "z", 4: "p q r", 5: "A b c", 6: "", None: "e"}
+    kept = {1: " a b\nc d ", 2: "x y", 3: "z", 4: "p q r ", 5: "A b c", 6: "", None: "e"}
     assert dict(cut.select("doc_id", "text").collect()) == kept
 
 
