@@ -13,7 +13,7 @@ _MIN_LEAF_ROWS = 3
 
 @dataclass(frozen=True)
 class Forest:
-    """The nodes of all trees. A row goes to the node ``left``, or the one after it if its feature is above the threshold.
+    """The nodes of all trees. A row goes on to ``left``, or to the node after it if it exceeds the threshold.
 
     A leaf has an infinite threshold and leads to itself, so all rows can take ``depth`` steps in all trees at once.
     """

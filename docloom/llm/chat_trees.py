@@ -63,9 +63,9 @@ def format_chat_trees(
         if tree.ends:
             yield tree.to_batch(schema)
 
-    turn = F.struct(F.isnull("turn").alias("last"), "turn", whole_text("role").alias("role"), whole_text().alias("text"))
+    turn = F.struct(F.isnull("turn").alias("last"), "turn", "role", "text")
     in_order = F.transform(F.sort_array(F.collect_list(turn)), lambda each: each.dropFields("last", "turn"))
-    rows = turns.select(F.col("conv_id").cast("bigint"), "turn", "role", "text")
+    rows = turns.select(F.col("conv_id").cast("bigint"), "turn", *(whole_text(c).alias(c) for c in ("role", "text")))
     conversations = rows.groupBy("conv_id").agg(in_order.alias("turns"))
     order = F.transform("turns", lambda each: F.xxhash64(each["role"], each["text"])), F.col("conv_id")
     return conversations.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, TREES)

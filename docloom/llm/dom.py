@@ -22,7 +22,8 @@ _TAGS = {
     Kind.ITEM: "li dt dd td th",
     Kind.FORM: "form",
     Kind.ARTICLE: "article main",
-    Kind.CHROME: "nav menu header footer aside dialog button select label legend template svg canvas object audio video",
+    Kind.CHROME: """nav menu header footer aside dialog button select label legend template
+        svg canvas object audio video""",
 }
 _KIND_OF_TAG = {tag: kind for kind, tags in _TAGS.items() for tag in tags.split()}
 _BREAKS = {"br", "hr"}

@@ -40,7 +40,7 @@ def odd_documents() -> list[tuple]:
     sources = ["web", "web", "web", "Books", "écrits", None]
     rows = [(7 * place - 100, text, sources[place % 6]) for place, text in enumerate(texts)]
     rows += [(-500, f"{prose(70, 40)}\n{line}", "web")] * 2 + [(-500, prose(70, 50), "tiny"), (2**62, passage, None)]
-    return rows + [(None, prose(71, 40), "web"), (None, prose(71, 40), "web"), (None, passage, None), (None, None, None)]
+    return rows + [(None, prose(71, 40), "web")] * 2 + [(None, passage, None), (None, None, None)]
 
 
 def documents(spark, rows):

@@ -30,7 +30,7 @@ def test_collision_rate_is_the_generalised_jaccard_similarity(spark):
 def test_a_text_is_fingerprinted_as_its_word_counts(spark):
     texts = list(enumerate(text for _, text, _ in odd_documents()))
     counts = [(at, 0, word, count) for at, text in texts for word, count in Counter(words_of(text)).items()]
-    absent = [(at, 0, term, weight) for at, _ in texts for term, weight in [(None, 1), ("a", None), ("b", float("nan"))]]
+    absent = [(at, 0, *term) for at, _ in texts for term in [(None, 1), ("a", None), ("b", float("nan"))]]
     found = rows_of(fingerprint_texts(documents(spark, texts)))
     assert found == rows_of(fingerprint_terms(small_table(spark, counts + absent, TERMS)))
     assert {fingerprint for at, fingerprint in found if not words_of(texts[at][1])} == {"0" * 8 * SAMPLES}

@@ -65,7 +65,7 @@ def article_text(page: str) -> str:
 
 @pytest.fixture(scope="module")
 def trained(spark, corpus_dirs):
-    return train_extractor(label_by_markup(read_corpus_table(spark, corpus_dirs["given"], "pages").where("page_id < 99")))
+    return train_extractor(label_by_markup(read_corpus_table(spark, corpus_dirs["given"], "pages")), max_pages=99)
 
 
 def test_every_page_gives_its_article(spark, corpus_dirs):

@@ -29,7 +29,8 @@ def plain_groups(fingerprints, distance: int) -> dict[int, frozenset]:
 def test_groups_equal_those_of_all_pairs(spark, corpus_dir, docs):
     signed = [(row.doc_id, plain_simhash(row.text)) for row in docs.collect()]
     groups = plain_groups([fingerprint for _, fingerprint in signed], 2)
-    first = {groups[fingerprint]: at for at, fingerprint in sorted((s for s in signed if s[0] is not None), reverse=True)}
+    last_first = sorted((row for row in signed if row[0] is not None), reverse=True)
+    first = {groups[fingerprint]: at for at, fingerprint in last_first}
     expected = Counter((at, f"{fingerprint:016x}", first.get(groups[fingerprint])) for at, fingerprint in signed)
     assert rows_of(jobs.near_duplicate_report(spark, corpus_dir)) == expected
 
