@@ -16,7 +16,7 @@ from docloom.operators.matrix_sums import sum_matrix
 
 # Training ends when moving the centres raises the mean similarity by less than this.
 TOLERANCE = 0.002
-_SEED_ROUNDS = 2
+_SEED_DRAWS = 2
 _HEATS_PER_SEED = 4
 _ROWS_PER_PRODUCT = 1024
 _SAME_DIRECTION = 1e-9
@@ -25,7 +25,7 @@ _SAME_DIRECTION = 1e-9
 def learn_centres(vectors: DataFrame, cells: int, dimensions: int) -> np.ndarray:
     """At most ``cells`` centres for the column ``vector``; fewer only if it has fewer directions."""
     vectors, centres = vectors.select("vector"), np.zeros((0, dimensions))
-    while wanted := min(cells - len(centres), math.ceil(cells / _SEED_ROUNDS)):
+    while wanted := min(cells - len(centres), math.ceil(cells / _SEED_DRAWS)):
         if not len(drawn := _draw_seeds(vectors, centres, wanted)):
             break
         centres = np.vstack([centres, drawn])
@@ -52,11 +52,15 @@ def _draw_seeds(vectors: DataFrame, centres: np.ndarray, count: int) -> np.ndarr
             if len(shared.value):
                 distance -= np.sum(points * shared.value[nearest_centres(points, shared.value)], axis=1)
             runners = np.flatnonzero(distance > _SAME_DIRECTION)
-            times, places = np.unique(batch["time"].to_numpy()[runners] / distance[runners], return_index=True)
-            yield pa.record_batch({"vector": batch["vector"].take(runners[places[:count]]), "time": times[:count]})
-
-    timed = vectors.withColumn("time", -F.ln((F.shiftrightunsigned(F.xxhash64("vector"), 11) + 1) / 2.0**53))
-    heats = timed.mapInArrow(race, timed.schema).groupBy(F.pmod(F.hash("time"), F.lit(_HEATS_PER_SEED * count)))
+            times = batch["time"].to_numpy() / np.maximum(distance, _SAME_DIRECTION)
+            runners = runners[np.argsort(times[runners])]
+            leaders = runners[np.sort(np.unique(batch["heat"].to_numpy()[runners], return_index=True)[1])[:count]]
+            yield batch.set_column(1, "time", pa.array(times)).take(leaders)
+
+    luck = F.xxhash64("vector")
+    time, heat = -F.ln((F.shiftrightunsigned(luck, 11) + 1) / 2.0**53), F.pmod(luck, F.lit(_HEATS_PER_SEED * count))
+    timed = vectors.select("vector", time.alias("time"), heat.alias("heat"))
+    heats = timed.mapInArrow(race, timed.schema).groupBy("heat")
     finalists = heats.agg(F.min("time").alias("time"), F.min_by("vector", "time").alias("vector"))
     winners = unit_matrix(finalists.orderBy("time").limit(count).toArrow()["vector"])
     return winners[np.unique(winners.round(6), axis=0, return_index=True)[1]] if len(winners) else winners

@@ -5,6 +5,7 @@ They build it first if it is not there, or if the files of the movies have chang
 cells a query reads; by default as many as the index was measured to need.
 """
 
+import operator
 import zlib
 from collections.abc import Sequence
 
@@ -23,7 +24,7 @@ from docloom.operators.vector_index import VectorIndex, build_vector_index, near
 from docloom.operators.word_model import embed_with_words, learn_word_vectors, words_in
 from docloom.plans.embeddings import PROMPT_KINDS
 from docloom.plans.text_search import movie_index
-from docloom.session import materialize
+from docloom.session import materialize, side_by_side
 from docloom.sources.store import Draft, Store, Version
 from docloom.sources.tables import read_table, small_table, stream_table, table_stamp
 from docloom.streaming.runner import wait_for
@@ -144,8 +145,12 @@ def vector_search_approx(
     The requests without a usable vector are stored in ``out_dir`` as ``rejected_requests``, with the reason.
     """
     rejected = _judged_queries(spark, data_dir, "vector").where(F.col("verdict") != "ok")
-    Store(spark, out_dir).save("rejected_requests", rejected.selectExpr("query_id AS request_id", "verdict"))
-    return _nearest_movies(spark, data_dir, k, probes, index_dir)
+    store, report = Store(spark, out_dir), rejected.selectExpr("query_id AS request_id", "verdict")
+    steps = (
+        lambda: _nearest_movies(spark, data_dir, k, probes, index_dir),
+        lambda: store.save("rejected_requests", report),
+    )
+    return side_by_side(spark, operator.call, steps)[0]
 
 
 def vector_search_genre_filter(

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from docloom.operators import replay
 from docloom.plans import changes, restores
 from docloom.sources.dumps import run_documents
-from docloom.sources.store import Store
+from docloom.sources.store import Store, Version
 from tests.support import plain_json as plain
-from tests.support.compare import assert_same_rows, only, rows_of
+from tests.support.compare import assert_same_rows, files_read, only, rows_of
 from tests.support.odd_tables import NEW_RUN, OLD_RUN
 from tests.support.plain_json import MISSING, at
 from tests.support.streams import in_deliveries, stopped_before_commit
@@ -215,3 +215,19 @@ def test_images_do_not_depend_on_where_a_batch_of_rows_ends(spark, odd_dir):
     expected = rows_of(changes.cdc_post_images(spark, odd_dir))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
         assert_same_rows(changes.cdc_post_images(spark, odd_dir), expected, ["document"])
+
+
+def test_one_change_reads_one_bucket_of_the_replica_and_writes_one_row(spark, odd_dir, tmp_path, monkeypatch):
+    def recording(version, name, near=None):
+        rows = read(version, name, near)
+        opened.append(files_read(rows) if near else None)
+        return rows
+
+    event = {"change_id": 1, "operation_type": "delete", "ns": ("shop", "orders"), "document_key": {"_id": "hot"}}
+    source = write_tables(tmp_path, dump_lines=table_rows(odd_dir, "dump_lines"), change_events=[event])
+    store, read, opened = Store(spark), Version.read, []
+    monkeypatch.setattr(Version, "read", recording)
+    changes.cdc_apply_stream(spark, source, out_dir=store.path)
+    loaded = store.version(1).read("replica")
+    assert opened[0] == 1 < files_read(loaded)
+    assert spark.read.parquet(*set(store.read("replica").inputFiles()) - set(loaded.inputFiles())).count() == 1
