@@ -18,7 +18,15 @@ from docloom.llm.batches import per_worker, with_computed
 from docloom.llm.bpe_prefixes import PrefixEncoder
 from docloom.llm.columns import whole_text
 from docloom.llm.pieces import Pieces
-from docloom.llm.token_ids import ID_LISTS, TextEncoder, encodes_by_word, pack_ids, read_tokenizer, unpack_ids
+from docloom.llm.token_ids import (
+    ID_LISTS,
+    TextEncoder,
+    WordEncoder,
+    encodes_by_word,
+    pack_ids,
+    read_tokenizer,
+    unpack_ids,
+)
 
 _ENCODED = "n_tokens bigint, token_ids binary"
 _DECODED = "decoded string"
@@ -26,6 +34,10 @@ _SLICE_BYTES = 4 << 20
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
+# A byte-level vocabulary spells a visible byte as its Latin-1 letter, and the others as the letters from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte <= ord(" ") or not chr(byte).isprintable()]
+_BYTE_LETTERS = {byte: chr(letter) for letter, byte in enumerate(_INVISIBLE_BYTES, 0x100)}
+
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``token_ids``, as little-endian unsigned 32-bit integers, and ``n_tokens``.
@@ -73,7 +85,10 @@ class Codec:
         self._normalizer, self._splitter, self._decoder = steps.normalizer, steps.pre_tokenizer, steps.decoder
         names = {number: token for token, number in (vocabulary | self._specials).items()}
         self._names = pa.array([names.get(number) for number in range(max(names) + 2)], pa.string())
-        self._texts = TextEncoder(self._encode_strings, encodes_by_word(settings))
+        if encodes_by_word(settings):
+            self._texts = WordEncoder(self._encode_strings, self._encode_letters)
+        else:
+            self._texts = TextEncoder(self._encode_strings)
 
     def encode(self, texts: pa.Array) -> dict:
         ids, offsets = self._texts(texts)
@@ -98,10 +113,18 @@ class Codec:
                 ids.append(self._specials[part])
             elif part:
                 for piece in self._pieces(part):
-                    symbols = [*map(self._letters.get, piece[:-1]), self._last_letters.get(piece[-1:])]
-                    ids += self._prefixes.encode([symbol for symbol in symbols if symbol is not None])
+                    ids += self._encode_piece(piece)
         return ids
 
+    def _encode_letters(self, words: Sequence[str]) -> pa.ListArray:
+        pieces = " ".join(words).encode().decode("latin-1").translate(_BYTE_LETTERS).split(_BYTE_LETTERS[ord(" ")])
+        return pa.array(list(map(self._encode_piece, pieces)), ID_LISTS)
+
+    def _encode_piece(self, piece: str) -> list[int]:
+        """A letter that the vocabulary lacks is left out."""
+        symbols = [*map(self._letters.get, piece[:-1]), self._last_letters.get(piece[-1:])]
+        return self._prefixes.encode([symbol for symbol in symbols if symbol is not None])
+
     def _pieces(self, text: str) -> list[str]:
         if self._normalizer is not None:
             text = self._normalizer.normalize_str(text)

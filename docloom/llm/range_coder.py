@@ -33,7 +33,7 @@ def compress_ids(ids: np.ndarray) -> bytes:
     """Code a non-empty array of unsigned 32-bit ids, at most ``MAX_ALPHABET`` of them distinct."""
     alphabet, symbols = _numbered(ids)
     lanes, steps = _shape(len(ids))
-    table = np.pad(symbols, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.astype(np.int64, order="C")
+    table = np.pad(symbols, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy()
     model = _Model(len(alphabet), lanes, steps)
     low, width = np.zeros(lanes, np.int64), np.full(lanes, _FLOOR << _WORD_BITS)
     words, is_due = np.empty((steps + 2, lanes), np.int64), np.ones((steps + 2, lanes), bool)
@@ -65,12 +65,12 @@ def decompress_ids(coded: bytes) -> np.ndarray:
     stream = np.frombuffer(coded[stream_at:], "<u4").astype(np.int64)
     windows = stream[:-1] << _FLOOR_BITS | stream[1:] >> _WORD_BITS - _FLOOR_BITS
     lanes, steps = _shape(count)
-    model, table = _Model(len(alphabet), lanes, steps), np.empty((steps, lanes), alphabet.dtype)
+    model, table = _Model(len(alphabet), lanes, steps), np.empty((steps, lanes), np.int32)
     code, width = windows[places], np.full(lanes, _FLOOR << _WORD_BITS)
     for step in range(steps):
         model.predict()
         width >>= model.bits
-        actual = model.symbol_at(code // width)
+        actual = model.symbol_at((code // width).astype(np.int32))
         start, size = model.observe(actual)
         code -= width * start
         width *= size
@@ -78,8 +78,8 @@ def decompress_ids(coded: bytes) -> np.ndarray:
         places[due] += 1
         code[due] = code[due] << _WORD_BITS | windows[places[due]] & _WORD_MASK
         width[due] <<= _WORD_BITS
-        table[step] = alphabet[actual]
-    return table.T.ravel()[:count]
+        table[step] = actual
+    return alphabet.take(table.T.ravel()[:count])
 
 
 class _Model:
@@ -94,8 +94,8 @@ class _Model:
         self._total_bits = min(max(16, alphabet.bit_length() + 3), _FLOOR_BITS - _WEIGHT_BITS)
         self.bits = self._total_bits + _WEIGHT_BITS
         self._counts, self._credits = np.zeros(alphabet, np.int64), np.zeros((3, _CONFIDENCES), np.int64)
-        self._after_one = np.zeros(alphabet, np.int64)
-        self._after_two = np.zeros(1 << min(18, (lanes * steps).bit_length()), np.int64)
+        self._after_one = np.zeros(alphabet, np.int32)
+        self._after_two = np.zeros(1 << min(18, (lanes * steps).bit_length()), np.int32)
         self._one, self._two = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         self._step, self._recent = 0, []
         self._refresh()
@@ -105,33 +105,33 @@ class _Model:
         self._guess1, self._hits1 = entry1 >> _HIT_BITS, entry1 & _HIT_MASK
         self._guess2, self._hits2 = entry2 >> _HIT_BITS, entry2 & _HIT_MASK
         self._confidence = (self._hits1 << _HIT_BITS | self._hits2) << 1 | (self._guess1 == self._guess2)
-        self._scale0, self._mass1, self._mass2 = (weights[self._confidence] for weights in self._weights)
+        self._scale0, self._mass1, self._mass2 = self._weights.take(self._confidence, axis=1)
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds ``point``: take the two guesses' mass out, then ask order 0."""
         is_second_first = self._guess2 < self._guess1
-        past1 = point - self._scale0 * self._starts[self._guess1] - self._mass2 * is_second_first
-        past2 = point - self._scale0 * self._starts[self._guess2] - self._mass1 * ~is_second_first
+        past1 = point - self._scale0 * self._starts.take(self._guess1) - self._mass2 * is_second_first
+        past2 = point - self._scale0 * self._starts.take(self._guess2) - self._mass1 * ~is_second_first
         guessed = np.minimum(np.maximum(past1, 0), self._mass1) + np.minimum(np.maximum(past2, 0), self._mass2)
-        return self._symbols[(point - guessed) // self._scale0]
+        return self._symbols.take((point - guessed) // self._scale0)
 
     def observe(self, actual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from each lane's symbol; return the start and size of the interval that it had, out of 2**bits."""
-        hit1, hit2 = self._guess1 == actual, self._guess2 == actual
-        parts = self._scale0 * self._sizes[actual], self._mass1 * hit1, self._mass2 * hit2
+        hit1, hit2, places = self._guess1 == actual, self._guess2 == actual, actual.astype(np.int64)
+        parts = self._scale0 * self._sizes[places], self._mass1 * hit1, self._mass2 * hit2
         size = parts[0] + parts[1] + parts[2]
-        start = self._scale0 * self._starts[actual]
+        start = self._scale0 * self._starts[places]
         start += self._mass1 * (self._guess1 < actual) + self._mass2 * (self._guess2 < actual)
         entry = actual << _HIT_BITS
         self._after_one[self._one] = entry | self._hits1 << 1 & _HIT_MASK | hit1
         self._after_two[self._two] = entry | self._hits2 << 1 & _HIT_MASK | hit2
-        self._one, self._two = actual, self._one * _PAIR_MULTIPLIER + actual & len(self._after_two) - 1
+        self._one, self._two = places, self._one * _PAIR_MULTIPLIER + places & len(self._after_two) - 1
         self._recent.append(actual)
         self._step += 1
         is_early = self._step.bit_count() == 1
         if is_early or self._step % _CREDIT_STEPS == 0:
             for credits, part in zip(self._credits, parts):
-                np.add.at(credits, self._confidence, (part << _WEIGHT_BITS) // size)
+                np.add.at(credits, self._confidence, (part.astype(np.int64) << _WEIGHT_BITS) // size)
         if is_early or self._step % _REFRESH_STEPS == 0:
             self._counts += np.bincount(np.concatenate(self._recent), minlength=len(self._counts))
             self._recent = []
@@ -141,13 +141,13 @@ class _Model:
     def _refresh(self) -> None:
         """Turn the counts into intervals. Every symbol, and order 0 as a whole, keeps a share above zero."""
         counts = 8 * self._counts + 1
-        self._sizes = 1 + counts * ((1 << self._total_bits) - len(counts)) // counts.sum()
-        self._starts = np.cumsum(self._sizes) - self._sizes
-        self._symbols = np.repeat(np.arange(len(counts)), self._sizes)
+        self._sizes = (1 + counts * ((1 << self._total_bits) - len(counts)) // counts.sum()).astype(np.int32)
+        self._starts = np.cumsum(self._sizes, dtype=np.int32) - self._sizes
+        self._symbols = np.repeat(np.arange(len(counts), dtype=np.int32), self._sizes)
         self._credits = self._credits // 2 + (1 << _WEIGHT_BITS - 3)
         weight1, weight2 = self._credits[1:] * ((1 << _WEIGHT_BITS) - 1) // self._credits.sum(axis=0)
         weight0 = (1 << _WEIGHT_BITS) - weight1 - weight2
-        self._weights = weight0, weight1 << self._total_bits, weight2 << self._total_bits
+        self._weights = np.array([weight0, weight1 << self._total_bits, weight2 << self._total_bits], np.int32)
 
 
 def _shape(count: int) -> tuple[int, int]:

@@ -1,6 +1,8 @@
 """Token ids in batches. In a DataFrame, ``token_ids`` is a binary of little-endian unsigned 32-bit integers."""
 
 import json
+import re
+import string
 from collections.abc import Callable, Sequence
 from itertools import chain
 from pathlib import Path
@@ -21,22 +23,20 @@ _CACHE_BYTES = 32 << 20
 _CALL_BYTES = 128 << 10
 _WORDS_PER_CALL = 128
 
-# The steps of a tokenizer that are known to treat each word alone, and those among them that discard white space.
-_LOCAL_STEPS = [
-    *({"type": name} for name in ("NFC", "NFD", "Lowercase")),
+# The steps of a tokenizer that lower-cases its text and then keeps only runs of letters, digits and runs of signs.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
-]
-_WORD_SPLITS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
+    {"type": "Lowercase"},
 ]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_AS_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+_WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+
+# A plain word is Latin-1 letters, which those steps only lower-case, and perhaps some signs after them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_SIGNS = string.punctuation.replace("'", "")
+_PLAIN_WORD = f"^[{_LETTERS}]+[{re.escape(_SIGNS)}]*$"
 
 
 def read_tokenizer(path: str) -> dict:
@@ -56,72 +56,94 @@ def unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def encodes_by_word(settings: dict) -> bool:
-    """Whether the ids of a text are certain to be those of its words, one after another."""
-
-    def steps(part: dict | None, members: str) -> list[dict]:
-        return part.get(members, [part]) if part else []
-
-    splits = steps(settings["pre_tokenizer"], "pretokenizers")
+    """Whether the tokenizer is of the known kind for which the ids of a text are those of its words in turn."""
     return (
-        any(split in _WORD_SPLITS for split in splits[:1])
-        and all(step in _LOCAL_STEPS for step in steps(settings["normalizer"], "normalizers") + splits[1:])
-        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+        settings["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
+        and settings["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": [_WORD_SPLIT, _AS_BYTES]}
+        and bool(settings["model"].get("end_of_word_suffix"))
+        and all(re.fullmatch(r"<\S*[a-z]\S*", token["content"]) for token in settings["added_tokens"])
     )
 
 
 class TextEncoder:
-    """Encodes batches of texts. With ``by_word``, each distinct word is encoded once and kept in a bounded cache."""
+    """Encodes batches of texts, one text at a time."""
 
-    def __init__(self, encode: Encoder, by_word: bool, cache_bytes: int = _CACHE_BYTES):
-        self._encode, self._by_word, self._cache_bytes = encode, by_word, cache_bytes
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+    def __init__(self, encode: Encoder):
+        self._encode = encode
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text among them."""
-        texts = texts.cast(pa.string())
-        if not self._by_word:
-            ids, offsets = flat_lists(self._encoded(texts))
-            return ids.to_numpy(), offsets
-        words = Pieces.words(texts)
-        distinct = words.items.dictionary_encode()
-        ids, offsets = flat_lists(self._remembered(distinct.dictionary).take(distinct.indices))
+        ids, offsets = flat_lists(_encoded(texts, self._encode))
+        return ids.to_numpy(), offsets
+
+
+class WordEncoder:
+    """Like ``TextEncoder``, but each distinct word is encoded once and then kept in a cache of bounded size.
+
+    The letters of a plain word go to ``encode_letters``, in lower case, and all else to ``encode``. So ``Word,`` and
+    ``word.`` share an entry, and most words need no normalizer.
+    """
+
+    def __init__(self, encode: Encoder, encode_letters: Encoder, cache_bytes: int = _CACHE_BYTES):
+        self._letters, self._others = _Cache(encode_letters, cache_bytes), _Cache(encode, cache_bytes)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Pieces.words(texts.cast(pa.string()))
+        uses = words.items.dictionary_encode()
+        distinct = uses.dictionary
+        is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
+        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(distinct, _SIGNS)), "").dictionary_encode()
+        tails = pc.if_else(is_plain, pc.utf8_ltrim(distinct, _LETTERS), distinct).dictionary_encode()
+        parts = pa.concat_arrays([self._letters.ids_of(heads.dictionary), self._others.ids_of(tails.dictionary)])
+        halves = np.column_stack([heads.indices, tails.indices.to_numpy() + len(heads.dictionary)])
+        word_ids, bounds = flat_lists(parts.take(halves.ravel()))
+        ids, offsets = flat_lists(pa.ListArray.from_arrays(bounds[::2].astype(np.int32), word_ids).take(uses.indices))
         return ids.to_numpy(), offsets[words.offsets]
 
-    def _encoded(self, strings: pa.Array) -> pa.ListArray:
-        parts = (self._encode(strings[part].to_numpy(False).tolist()) for part in slices(strings, _CALL_BYTES))
-        return pa.concat_arrays([pa.array([], ID_LISTS), *parts])
 
-    def _remembered(self, words: pa.Array) -> pa.ListArray:
+def library_encoder(settings: dict) -> TextEncoder | WordEncoder:
+    """Encoding by the ``tokenizers`` library, which adds no special tokens."""
+    tokenizer = Tokenizer.from_str(json.dumps(settings))
+
+    def encode(texts: Sequence[str]) -> pa.ListArray:
+        return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts], ID_LISTS)
+
+    if not encodes_by_word(settings):
+        return TextEncoder(encode)
+    at_spaces = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, _AS_BYTES]}
+    bare = Tokenizer.from_str(json.dumps(settings | {"normalizer": None, "pre_tokenizer": at_spaces}))
+    model = settings["model"]
+    word_ends = np.array([at for token, at in model["vocab"].items() if token.endswith(model["end_of_word_suffix"])])
+
+    def encode_letters(words: Sequence[str]) -> pa.ListArray:
+        """A call costs more than a word, so many words share one and are told apart by their last tokens."""
+        lines = (" ".join(words[first : first + _WORDS_PER_CALL]) for first in range(0, len(words), _WORDS_PER_CALL))
+        ids = np.fromiter(chain(*(bare.encode(line, add_special_tokens=False).ids for line in lines)), ID_TYPE)
+        bounds = np.flatnonzero(np.append(True, np.isin(ids, word_ends)))
+        return pa.ListArray.from_arrays(bounds[offsets_of(list(map(bool, words)))].astype(np.int32), ids)
+
+    return WordEncoder(encode, encode_letters)
+
+
+class _Cache:
+    def __init__(self, encode: Encoder, max_bytes: int):
+        self._encode, self._max_bytes = encode, max_bytes
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+
+    def ids_of(self, distinct: pa.Array) -> pa.ListArray:
         # Common words are met early, so it is the younger half of a full cache that goes.
-        while self._words.nbytes + self._ids.nbytes > self._cache_bytes and len(self._words):
+        while self._words.nbytes + self._ids.nbytes > self._max_bytes and len(self._words):
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        asked = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
-        places = np.full(len(words) + 1, -1)
+        asked = pc.index_in(self._words, distinct).fill_null(len(distinct)).to_numpy()
+        places = np.full(len(distinct) + 1, -1)
         places[asked] = np.arange(len(asked))
         new = np.flatnonzero(places[:-1] < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, self._encoded(words.take(new))])
-        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, _encoded(distinct.take(new), self._encode)])
+        self._words = pa.concat_arrays([self._words, distinct.take(new)])
         return self._ids.take(places[:-1])
 
 
-def library_encoder(settings: dict) -> TextEncoder:
-    """Encoding by the ``tokenizers`` library, which adds no special tokens."""
-    tokenizer = Tokenizer.from_str(json.dumps(settings))
-
-    def encode_texts(texts: Sequence[str]) -> pa.ListArray:
-        return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts], ID_LISTS)
-
-    def encode_words(words: Sequence[str]) -> pa.ListArray:
-        """A call costs more than a word, so many words share one and are told apart by the tokens' offsets."""
-        word_starts = offsets_of([len(word) + 1 for word in words])
-        ids, token_starts = [], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            encoding = tokenizer.encode(" ".join(words[first : first + _WORDS_PER_CALL]), add_special_tokens=False)
-            ids += encoding.ids
-            token_starts.append(word_starts[first] + np.fromiter(chain(*encoding.offsets), np.int64)[::2])
-        bounds = np.searchsorted(np.concatenate(token_starts), word_starts).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, pa.array(ids, pa.uint32()))
-
-    by_word = encodes_by_word(settings)
-    return TextEncoder(encode_words if by_word else encode_texts, by_word)
+def _encoded(strings: pa.Array, encode: Encoder) -> pa.ListArray:
+    parts = (encode(strings[part].to_numpy(False).tolist()) for part in slices(strings, _CALL_BYTES))
+    return pa.concat_arrays([pa.array([], ID_LISTS), *parts])

@@ -5,14 +5,14 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from docloom.llm import bpe, jobs
 from docloom.llm.bpe_prefixes import PrefixEncoder
 from docloom.llm.tables import tokenizer_path
-from docloom.llm.token_ids import ID_LISTS, TextEncoder, encodes_by_word, library_encoder, read_tokenizer
+from docloom.llm.token_ids import ID_LISTS, WordEncoder, encodes_by_word, library_encoder, read_tokenizer
 from docloom.sources.tables import small_table
 from tests.llm.corpus import prose, rows_of
 
@@ -44,6 +44,7 @@ def test_any_text_gets_the_ids_of_the_library(name, by_word):
 
     @settings(deadline=None, database=None, max_examples=400)
     @given(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join))
+    @example(" ".join(f"{chr(code)} A{chr(code)}. a.{chr(code)} a{chr(code)}S" for code in range(0x250)))
     def agree(text):
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         assert codec.encode(pa.array([text]))["token_ids"].to_pylist() == [np.array(ids, "<u4").tobytes()]
@@ -74,7 +75,10 @@ def test_null_and_unknown_ids_decode_to_nothing(spark, word_tokenizer):
 
 
 def test_a_full_word_cache_changes_nothing():
-    encoder = TextEncoder(lambda words: pa.array([list(map(ord, word)) for word in words], ID_LISTS), True, 2_000)
+    def code_points(words):
+        return pa.array([list(map(ord, word)) for word in words], ID_LISTS)
+
+    encoder = WordEncoder(code_points, code_points, cache_bytes=2_000)
     for text in (prose(seed, 200) for seed in range(5)):
         assert "".join(map(chr, encoder(pa.array([text]))[0])) == "".join(text.split())
 
