@@ -146,11 +146,12 @@ class Blocks:
         added, carried = StructType.fromDDL(schema), _numbered(self.columns)
         kept = [place for place, name in enumerate(self.columns.names) if name.lower() not in added.names]
         result = StructType([*(carried[place] for place in kept), *added])
-        names, fields = result.names, list(to_arrow_schema(added))
+        declared, fields = to_arrow_schema(result), list(to_arrow_schema(added))
 
         def edited(block: Block, heard: pa.Table) -> pa.Table:
             found, others = edit(block, heard), block.rows.columns[2:]
-            return pa.table([*(others[at] for at in kept), *(pa.array(found[f.name], f.type) for f in fields)], names)
+            columns = [*(others[place] for place in kept), *(pa.array(found[f.name], f.type) for f in fields)]
+            return pa.table(columns, schema=declared)
 
         return self.hear(answers, edited, result).toDF(*(self.columns.names[place] for place in kept), *added.names)
 

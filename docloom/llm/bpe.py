@@ -43,7 +43,8 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``token_ids``, as little-endian unsigned 32-bit integers, and ``n_tokens``.
 
     A null or empty text has no tokens. The string of a special token in a text becomes that token. Every row is
-    encoded alone, so ids may be null or repeat.
+    encoded alone and whole, so rows may repeat and an empty table stays empty. Other columns may be null and pass
+    through, unless they are named like a result.
     """
     codec = per_worker(docs.sparkSession, Codec(read_tokenizer(tokenizer_file)))
     return with_computed(docs, whole_text(), lambda texts: codec().encode(texts), _ENCODED, _SLICE_BYTES)

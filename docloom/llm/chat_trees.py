@@ -44,7 +44,8 @@ def format_chat_trees(
     shared turns. A longer conversation is never cut: it gets a sequence of its own, and must fit in a task.
 
     Turns are ordered by ``turn`` with null last, then by role and text. A repeated row is a repeated turn. A null role
-    or text is empty, and the rows with a null ``conv_id`` are one conversation.
+    or text is empty, and the rows with a null ``conv_id`` are one conversation. An empty table gives no sequence, and
+    other columns are ignored.
     """
     tokenizer = per_worker(turns.sparkSession, ChatTokenizer(tokenizer_file))
     schema = to_arrow_schema(StructType.fromDDL(TREES))

@@ -28,6 +28,16 @@ def row_key(*others: str) -> Column:
     return F.struct(ordered_id().alias("id"), F.xxhash64("doc_id", "text", F.lit(0), *others).alias("digest"))
 
 
+def one_per_key(docs: DataFrame, name: str, key: Column) -> DataFrame:
+    """One row for each ``key``, which is added as ``name``. A hash of the other columns picks it, so reruns agree.
+
+    Spark drops a task's surplus rows before the shuffle, so a flood of copies does not meet in one task.
+    """
+    others = (F.col(f"`{column.replace('`', '``')}`").cast("string") for column in docs.drop("text").columns)
+    copy, copies = unused_name(docs, "copy"), Window.partitionBy(name).orderBy(F.xxhash64(*others))
+    return docs.withColumn(name, key).withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1).drop(copy)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

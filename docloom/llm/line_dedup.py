@@ -54,7 +54,8 @@ def remove_shared_lines(
 
     Every row is returned, with ``text`` replaced by its kept lines, and with ``n_lines`` and ``n_dropped``. A null
     text is one empty line, and a null id comes last. Rows that share an id take nothing from each other, so repeated
-    rows get equal results. The index has a shard for every ``shard_bytes`` of text, which never changes the result.
+    rows get equal results. An empty table stays empty. Other columns pass through, unless they are named like a
+    result. The index has a shard for every ``shard_bytes`` of text, which never changes the result.
     """
     if not 2 <= min_documents <= MAX_COUNT:
         raise ValueError(f"min_documents must be from 2 to {MAX_COUNT}")

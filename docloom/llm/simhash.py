@@ -11,10 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.columns import row_key, unused_name, whole_text, words
+from docloom.llm.columns import one_per_key, row_key, unused_name, whole_text, words
 from docloom.operators.components import component_roots, spanning_stars
 from docloom.session import materialize
 
@@ -32,8 +32,8 @@ def near_duplicate_groups(
     lower case. A text with fewer words than a shingle is one shingle. One without words, null included, has the
     fingerprint zero and links like any other. Fingerprints link when at most ``max_distance`` bits differ.
 
-    Every input row gives one result row. Rows are linked by their texts alone, whether or not they share an id. A
-    component in which all ids are null has a null ``component_id``.
+    Every input row gives one result row, and an empty table none. Rows are linked by their texts alone,
+    whether or not they share an id. A component in which all ids are null has a null ``component_id``.
 
     ``segment_bits`` never changes the result. Wider segments mean fewer cells to visit but fuller cells; with 2 bits,
     unrelated fingerprints meet about once in fifty billion pairs.
@@ -49,23 +49,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the ``near_duplicate_groups``: that of the smallest id.
 
-    Between rows that share that id a hash of their content decides, so reruns agree.
+    Between rows that share that id a hash of their content decides, so reruns agree. Texts without words are one group,
+    repeated rows leave one, and an empty table stays empty. Other columns may have any name.
     """
     members = _members(docs, shingle_words, max_distance, segment_bits)
-    key, copy = unused_name(docs, "row_key"), unused_name(docs, "copy")
+    key = unused_name(docs, "row_key")
     leaders = members.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     keepers = leaders.groupBy("root").agg(F.min("row_key").alias(key))
-    others = (F.col(f"`{name.replace('`', '``')}`").cast("string") for name in docs.drop("text").columns)
-    copies = Window.partitionBy(key).orderBy(F.xxhash64(*others))
-    once = docs.withColumn(key, row_key()).withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1)
-    return once.join(keepers, key, "left_semi").drop(key, copy)
+    return one_per_key(docs, key, row_key()).join(keepers, key, "left_semi").drop(key)
 
 
 def near_links(fingerprints: DataFrame, max_distance: int = 2, segment_bits: int = 2) -> DataFrame:
     """Links (``high``, ``low``) that connect the same fingerprints as all pairs within ``max_distance`` bits do.
 
     Copies count once, and each task reduces its pairs to a spanning forest, so a crowd of near copies gives no more
-    links than it has visits.
+    links than it has visits. Such a crowd also spreads over many cells, since nearly every differing bit moves a point.
     """
     if segment_bits not in (2, 4, 8, 16, 32) or max_distance < 0:
         raise ValueError("segments have 2, 4, 8, 16 or 32 bits, and a distance is not negative")

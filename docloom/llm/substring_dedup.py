@@ -41,7 +41,8 @@ def remove_repeated_passages(
     input, not on what is left. A word goes with the white space after it, and all else in ``text`` stays as it is.
 
     Every row is returned, with ``n_words`` and ``n_removed``. A null text becomes empty, and a null id comes last.
-    Rows that share an id take nothing from each other, so repeated rows get equal results.
+    Rows that share an id take nothing from each other, so repeated rows get equal results. An empty table stays empty.
+    Other columns pass through, unless they are named like a result.
 
     The sketch has ``sketch_depth`` rows of ``counters_per_window`` counters for each window, and one shard for every
     ``shard_bytes`` of text. These sizes change the cost and never the result. The exact pass tells windows apart by

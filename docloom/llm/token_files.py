@@ -36,7 +36,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     A null or empty text is the end id alone. Null ids come last, rows that share an id are ordered by a hash of their
     text, and a repeated row is written as often as it occurs. A block ends with the first slice of documents that
-    brings it to ``block_ids``, so no document is split.
+    brings it to ``block_ids``, so no document is split. An empty table gives files without blocks, and other columns
+    are ignored.
     """
     spark = docs.sparkSession
     encoder = per_worker(spark, library_encoder(read_tokenizer(tokenizer_file)))
