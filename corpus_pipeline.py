@@ -1,8 +1,9 @@
 """From raw documents to token ids: quality rules, line dedup, near-duplicate removal, mixing and BPE.
 
 Each stage takes (spark, docs, sf_dir), where ``docs`` is all that the stage before kept and ``sf_dir`` is the folder
-of the corpus tables. All but the last return the columns of ``documents``. Null and empty texts go in the first stage
-and repeated rows in the third; beyond that, a stage treats odd rows as its operator in ``docloom.llm`` does.
+of the corpus tables. All but the last return the columns of ``documents``. Any other column is left out, and an
+empty table stays empty. Null and empty texts go in the first stage and repeated rows in the third; beyond that, a
+stage treats odd rows as its operator in ``docloom.llm`` does.
 """
 
 from pyspark.sql import DataFrame, SparkSession
