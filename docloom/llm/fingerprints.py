@@ -19,12 +19,14 @@ def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",), sample
     """For each row, its ``keys`` and the ``fingerprint`` of its words, each weighted by how often it occurs.
 
     A fingerprint has eight hex digits for each of the ``samples``. Equal texts have equal fingerprints, and a text
-    without words, null included, has all zeros. Keys may be null or repeat: every input row gives one result row.
+    without words, null included, has all zeros. Keys may be null or repeat: every input row gives one result row,
+    and an empty table none. Other columns are ignored.
 
     Words are counted inside their row and the samples are reduced before the shuffle, so only signatures move.
+    Rows that are partitioned by some of the keys already are not shuffled at all.
     """
     bags = docs.select(
-        F.struct(*keys).alias("keys"),
+        *_renamed(keys),
         F.xxhash64("text").alias("digest"),
         F.sort_array(F.transform(words(whole_text()), lambda word: F.xxhash64(word))).alias("terms"),
     )
@@ -33,12 +35,12 @@ def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",), sample
     )
     # The last bound of a row starts no run. It has no term, and stands for the row itself.
     terms = runs.select("*", F.posexplode_outer("bounds").alias("run", "start")).selectExpr(
-        "keys", "digest", "get(terms, start) AS term", "ln(get(bounds, run + 1) - start) AS log_weight"
+        *_names(keys), "digest", "get(terms, start) AS term", "ln(get(bounds, run + 1) - start) AS log_weight"
     )
-    signed = terms.groupBy("keys", "digest").agg(
+    signed = terms.groupBy(*_names(keys), "digest").agg(
         _fingerprint(samples).alias("fingerprint"), F.count_if(F.isnull("term")).alias("copies")
     )
-    return _unnested(signed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), keys)
+    return _result(signed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), keys)
 
 
 def fingerprint_terms(terms: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = SAMPLES) -> DataFrame:
@@ -48,11 +50,11 @@ def fingerprint_terms(terms: DataFrame, keys: Sequence[str] = ("doc_id",), sampl
     """
     weight = F.col("weight").cast("double")
     weighted = terms.select(
-        F.struct(*keys).alias("keys"),
+        *_renamed(keys),
         F.xxhash64("term").alias("term"),
         F.when(F.isnotnull("term") & (weight < float("inf")), F.ln(weight)).alias("log_weight"),
     )
-    return _unnested(weighted.groupBy("keys").agg(_fingerprint(samples).alias("fingerprint")), keys)
+    return _result(weighted.groupBy(_names(keys)).agg(_fingerprint(samples).alias("fingerprint")), keys)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -94,6 +96,15 @@ def _gamma(one: str, other: str) -> str:
     return f"(-ln({one} * {other}))"
 
 
-def _unnested(signed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    kept = [key for key in keys if key.lower() != "fingerprint"]
-    return signed.select(*(F.col("keys")[key].alias(key) for key in kept), "fingerprint")
+def _names(keys: Sequence[str]) -> list[str]:
+    """Working names for the keys, whose own may clash with those of the other columns here."""
+    return [f"key{place}" for place in range(len(keys))]
+
+
+def _renamed(keys: Sequence[str]) -> list[Column]:
+    return [F.col(key).alias(name) for key, name in zip(keys, _names(keys))]
+
+
+def _result(signed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    kept = [F.col(name).alias(key) for key, name in zip(keys, _names(keys)) if key.lower() != "fingerprint"]
+    return signed.select(*kept, "fingerprint")
