@@ -18,6 +18,7 @@ from docloom.llm.columns import whole_text
 from docloom.llm.dom import Dom, Kind, single_spaced
 from docloom.llm.pieces import Pieces
 from docloom.llm.tree_model import TreeModel, Trees
+from docloom.operators.ordered import draw
 
 FRAME, CONTENT, BOILERPLATE = range(3)
 
@@ -83,8 +84,8 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
 
 
 def training_pages(pages: DataFrame, max_pages: int = 500, max_page_bytes: int = 256 << 10) -> DataFrame:
-    """At most ``max_pages`` of the pages of up to ``max_page_bytes``, chosen by a hash so that reruns agree."""
-    return pages.where(F.octet_length("html") <= max_page_bytes).orderBy(F.xxhash64("html")).limit(max_pages)
+    """At most ``max_pages`` different pages of up to ``max_page_bytes``, chosen by a hash so that reruns agree."""
+    return draw(pages.where(F.octet_length("html") <= max_page_bytes), "html", max_pages)
 
 
 def train_extractor(labelled: DataFrame, stiffness: float = 0.02, **bounds: int) -> TreeModel:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docloom.llm import bpe, html_extraction, line_dedup, mixing, quality, simhash, substring_dedup, token_files
 from docloom.llm.columns import words
 from docloom.llm.tables import read_corpus_table, tokenizer_path
-from docloom.session import output_folder
+from docloom.session import materialize, output_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -27,7 +27,7 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, by a model trained on pages whose markup says where their article is."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    labelled = html_extraction.label_by_markup(html_extraction.training_pages(pages.select("html")))
+    labelled = materialize(html_extraction.label_by_markup(html_extraction.training_pages(pages.select("html"))))
     extracted = html_extraction.extract_main_text(pages, html_extraction.train_extractor(labelled))
     return extracted.select("page_id", "url", "text", "n_chars")
 
