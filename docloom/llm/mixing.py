@@ -84,10 +84,10 @@ def mix_sources(
     sizes = _source_sizes(distinct)
     targets = capped_targets(sizes, weights(list(sizes)) if callable(weights) else weights, max_epochs, share)
     sources, slots = _source_table(spark, sizes, targets, block_words)
-    sources = F.broadcast(sources)
     rows = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    sized = rows.join(sources, rows["source"].eqNullSafe(sources["source"])).drop(sources["source"])
-    pieces = _block_pieces(sized, block_words, seed).join(schedule(sources, slots), ["stream", "block"])
+    sized = rows.join(F.broadcast(sources), rows["source"].eqNullSafe(sources["source"])).drop(sources["source"])
+    # The schedule is stored, or the optimizer would take it for as small as the table that it is made from.
+    pieces = _block_pieces(sized, block_words, seed).join(materialize(schedule(sources, slots)), ["stream", "block"])
     return Mix(pieces.drop("stream", "block"), sized)
 
 
