@@ -55,8 +55,8 @@ def extract_main_text(pages: DataFrame, model: TreeModel = PRIOR, min_probabilit
     """Add ``text``, the content blocks of the whole ``html`` joined by one space, and its length ``n_chars``.
 
     Character references are decoded, and white space inside a block becomes one space. A null or empty page, or one
-    without content, has an empty text; broken markup is read as far as it goes. Every row is extracted alone, so its
-    other columns may be null or repeat.
+    without content, has an empty text; broken markup is read as far as it goes. Every row is extracted alone, so rows
+    may repeat and an empty table stays empty. Other columns may be null and pass through, unless named like a result.
     """
 
     def extract(htmls: pa.Array) -> dict:

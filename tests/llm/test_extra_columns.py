@@ -40,7 +40,8 @@ def test_extra_columns_pass_through_or_are_replaced(plain, name):
 def test_columns_of_any_type_travel_in_blocks(plain):
     values = "timestamp'2024-06-01 12:00'", "1.50", "NULL", "map('k', array(1))", "struct(date'2024-01-01')"
     typed = plain.selectExpr("*", *(f"{value} AS extra{at}" for at, value in enumerate(values)))
-    assert sorted(line_dedup.remove_shared_lines(typed).drop("text").collect()) == sorted(typed.drop("text").collect())
+    carried = line_dedup.remove_shared_lines(typed).drop("text", "n_lines", "n_dropped")
+    assert sorted(carried.collect()) == sorted(typed.drop("text").collect())
 
 
 def test_token_files_ignore_extra_columns(spark, plain, word_tokenizer, out_dir):
