@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.llm.columns import row_key, shuffle_partitions, unused_name, whole_text, with_offset, words
+from docloom.llm.columns import one_per_key, row_key, shuffle_partitions, unused_name, whole_text, with_offset, words
 from docloom.session import materialize
 from docloom.sources.tables import small_table
 
@@ -47,12 +47,13 @@ class Mix:
     def documents(self, docs: DataFrame) -> DataFrame:
         """The rows of the mixed ``docs``, each once for every pass that takes it.
 
-        Texts stay whole: the one document in which a source reaches its target counts if half of it is taken.
+        Texts stay whole: the one document in which a source reaches its target counts if half of it is taken. Of rows
+        that agree in id, text and source, one stands for all.
         """
         key, times = unused_name(docs, "row_key"), unused_name(docs, "times")
         passes = F.floor(F.sum("n_words") / F.max("size") + 0.5)
         taken = self.pieces.groupBy(F.col("row_key").alias(key)).agg(passes.alias(times)).where(F.col(times) > 0)
-        chosen = docs.withColumn(key, row_key("source")).join(materialize(taken), key)
+        chosen = one_per_key(docs, key, row_key("source")).join(materialize(taken), key)
         return chosen.withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(key, times)
 
 
@@ -72,7 +73,8 @@ def mix_sources(
     word, so its last block may be short.
 
     A text without words, null included, is never taken. Repeated rows are separate documents, and ids may be null or
-    repeat. The plan depends on the rows and the ``seed`` alone. More than ``MAX_SOURCES`` sources are refused.
+    repeat. An empty table gives an empty mix, and other columns are ignored. The plan depends on the rows and the
+    ``seed`` alone. More than ``MAX_SOURCES`` sources are refused.
     """
     if max_epochs < 1 or block_words < 1 or share < 0:
         raise ValueError("max_epochs and block_words must be positive, and share must not be negative")

@@ -78,3 +78,9 @@ def test_documents_are_repeated_and_left_out_as_planned(spark):
     times = rows_of(mixed)
     assert times.keys() <= rows_of(docs).keys()
     assert Counter((row[3], count) for row, count in times.items()) == {("small", 3): 10, ("large", 1): 70}
+
+
+def test_repeated_rows_are_not_multiplied(spark):
+    docs = documents(spark, [(1, "a b", "copies")] * 7 + [(at, "c d", "others") for at in range(2, 5)])
+    mixed = mixing.mix_sources(docs, {"copies": 1, "others": 1}).documents(docs)
+    assert rows_of(mixed, "source") == {("copies",): 5, ("others",): 5}
