@@ -7,7 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,8 @@ from docloom.functions.onnx_model import OnnxModel
 from docloom.plans import backups, indexes, restores
 from docloom.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 
 def _text_model(name: str) -> TextModel:
     return pkgutil.resolve_name(name) if ":" in name else OnnxModel(name)
@@ -45,14 +47,14 @@ _FAILED_ROWS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``docloom.plans`` that take a session and return a DataFrame, by name."""
-    found = {}
-    for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
+def jobs(*modules: ModuleType) -> Jobs:
+    """The public functions that take a session and return a DataFrame; by default those of ``docloom.plans``."""
+    found, listed = {}, pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    for module in modules or (importlib.import_module(info.name) for info in listed):
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             hints = function.__annotations__
             is_job = hints.get("spark") is SparkSession and hints.get("return") is DataFrame
-            if is_job and function.__module__ == info.name and not name.startswith("_"):
+            if is_job and function.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = function
     return found
 
@@ -70,10 +72,10 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(option, default=parameter.default, help="default: %(default)s", **reader)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="docloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -83,9 +85,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None, offered: Jobs | None = None) -> int:
     """Run one job and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
