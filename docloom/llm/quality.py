@@ -10,6 +10,7 @@ from docloom.llm.batches import count_marked, flat_bytes, with_computed
 from docloom.llm.boosting import Forest, fit_forest
 from docloom.llm.columns import whole_text
 from docloom.llm.pieces import Pieces, group_numbers
+from docloom.operators.ordered import draw
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -49,7 +50,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int =
 
     At most ``max_labelled`` documents, chosen by a hash of their id, are measured and brought to one machine. Labels
     that are null or contradict each other are ignored, and so are documents that the fixed rules reject anyway.
-    Without any usable label the model scores everything 0.5.
+    Rows that share an id count once. Without any usable label the model scores everything 0.5.
     """
     quality = F.col("quality").cast("int")
     agreed = (
@@ -58,16 +59,15 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int =
         .agg(F.avg(quality).alias("quality"))
         .where("quality IN (0, 1)")
     )
-    draw = F.xxhash64("doc_id")
-    labelled = docs.select("doc_id", "text").join(F.broadcast(agreed.orderBy(draw).limit(max_labelled)), "doc_id")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(draw(agreed, "doc_id", max_labelled)), "doc_id")
 
     def measure(texts: pa.Array) -> dict:
         counts = text_statistics(texts)
         return {"features": list(feature_rows(counts)), "base_failed": _fails_base_rules(counts)}
 
     measured = with_computed(labelled, whole_text(), measure, "features array<double>, base_failed boolean")
-    usable = measured.where(~F.col("base_failed")).select("doc_id", "features", "quality")
-    sample = usable.orderBy(draw, "features").limit(max_labelled).toArrow()
+    usable = measured.where(~F.col("base_failed")).groupBy("doc_id", "quality").agg(F.min("features").alias("features"))
+    sample = usable.toArrow().sort_by("doc_id")
     rows = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(FEATURES))
     directions = [direction for _, _, direction in FEATURES.values()]
     return fit_forest(rows, sample["quality"].to_numpy(), directions, **tree_options)
@@ -77,7 +77,8 @@ def judge_quality(docs: DataFrame, model: Forest, min_score: float = 0.5) -> Dat
     """Add five of the ``text_statistics``, ``base_failed``, the model's ``quality_score``, and the verdict ``kept``.
 
     A text fails the base rules with fewer than 20 words, or with over 30% of them in repeated passages; so null and
-    empty texts fail. Any other is kept from ``min_score`` on. Every row is judged alone, so ids may be null or repeat.
+    empty texts fail. Any other is kept from ``min_score`` on. Every row is judged alone and whole, so rows may
+    repeat and an empty table stays empty. Other columns may be null and pass through, unless named like a result.
     """
 
     def judge(texts: pa.Array) -> dict:
