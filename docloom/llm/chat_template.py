@@ -2,8 +2,9 @@
 
 import json
 import re
+from array import array
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import filterfalse, groupby
 
 from tokenizers import Tokenizer
 
@@ -19,6 +20,9 @@ CONTROLS = (*(mark for marks in TURN_MARKS.values() for mark in marks), ROLE_STA
 _ANY_CONTROL = "|".join(map(re.escape, CONTROLS))
 _NEEDS_ESCAPE = re.compile(rf"(?={_ANY_CONTROL}).|\\")
 _ESCAPED = re.compile(r"\\(.)")
+_WORD_WITH_SPACE = re.compile(r"\s*+\S++(?:(?! )\s++\S*+)*+|\s++")
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+_REMEMBERED_WORDS = 500_000
 _ROLE_OPENED_BY = {opening: role for role, (opening, _) in TURN_MARKS.items()}
 
 
@@ -47,12 +51,13 @@ class ChatTokenizer:
     def __init__(self, tokenizer_file: str):
         settings = read_tokenizer(tokenizer_file)
         splitter = settings["pre_tokenizer"] or {}
-        if settings["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
+        if settings["normalizer"] or not splitter.items() >= _BYTE_LEVEL.items():
             raise ValueError("chat formatting needs a byte-level tokenizer that leaves its text unchanged")
         first_free = 1 + max([*settings["model"]["vocab"].values(), *(t["id"] for t in settings["added_tokens"])])
         self.control_ids = {mark: number for number, mark in enumerate(CONTROLS, first_free)}
         self._controls = dict(enumerate(CONTROLS, first_free))
         self._tokenizer = Tokenizer.from_str(json.dumps(settings | {"added_tokens": []}))
+        self._known: dict[str, bytes] = {}
 
     def encode_turn(self, role: str, text: str) -> list[int]:
         """The ids of one turn. Those of a turn with its own marks are the text's with one id on either side."""
@@ -70,4 +75,10 @@ class ChatTokenizer:
         )
 
     def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode(escape(text), add_special_tokens=False).ids
+        """No token reaches from a word into the space after it, so words are encoded alone and remembered."""
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
+        words = _WORD_WITH_SPACE.findall(escape(text))
+        for word in filterfalse(self._known.__contains__, words):
+            self._known[word] = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        return array("I", b"".join(map(self._known.get, words))).tolist()

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from docloom.llm.chat_template import CONTROLS, ChatTokenizer, escape, unescape
 from docloom.llm.chat_trees import format_chat_trees, read_chat_trees
@@ -58,7 +59,8 @@ def test_shared_turns_are_emitted_once_with_their_positions_and_ancestors(spark,
     for conv_id, last_node in tree.conversations:
         node = tree.nodes[last_node]
         seen = [at for span in [*node.attends, node] for at in range(span.start, span.stop)]
-        assert [tree.token_ids[at] for at in seen] == [t for turn in BRANCHES[conv_id] for t in tokenizer.encode_turn(*turn)]
+        alone = [token for turn in BRANCHES[conv_id] for token in tokenizer.encode_turn(*turn)]
+        assert [tree.token_ids[at] for at in seen] == alone
         assert [tree.position_ids[at] for at in seen] == list(range(len(seen)))
     path = [-1]
     for number, node in enumerate(tree.nodes):
@@ -81,6 +83,17 @@ def test_escaping_hides_control_strings_reversibly(text):
     assert not any(control in escape(text) for control in CONTROLS)
 
 
+def test_a_turn_has_the_ids_that_the_library_gives_its_text(byte_tokenizer):
+    tokenizer, library = ChatTokenizer(byte_tokenizer), Tokenizer.from_file(byte_tokenizer)
+
+    @settings(deadline=None, database=None, max_examples=1_000)
+    @given(st.lists(st.sampled_from([*"   \n\n\t\x1c\x85\u00a0\u2003.'1é", "the", "s"])).map("".join))
+    def agree(text):
+        assert tokenizer.encode_turn("user", text)[1:-1] == library.encode(text).ids
+
+    agree()
+
+
 def test_a_lossy_tokenizer_is_refused(word_tokenizer):
     with pytest.raises(ValueError, match="byte-level"):
         ChatTokenizer(word_tokenizer)
