@@ -23,7 +23,7 @@ _LANE_IDS = 512
 _CREDIT_STEPS, _REFRESH_STEPS = 8, 32
 _HIT_BITS = 3
 _HIT_MASK = (1 << _HIT_BITS) - 1
-_CONFIDENCES = 2 << 2 * _HIT_BITS
+_CONFIDENCES = 2 << (2 * _HIT_BITS)
 _PAIR_MULTIPLIER = 40_503
 # The number of ids, and the compressed sizes of the alphabet and of the lane lengths.
 _HEADER = "<III"
@@ -36,24 +36,26 @@ def compress_ids(ids: np.ndarray) -> bytes:
     table = np.pad(symbols, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy()
     model = _Model(len(alphabet), lanes, steps)
     low, width = np.zeros(lanes, np.int64), np.full(lanes, _FLOOR << _WORD_BITS)
-    words, is_due = np.empty((steps + 2, lanes), np.int64), np.ones((steps + 2, lanes), bool)
+    words, owners = [], []
     for step, actual in enumerate(table):
         model.predict()
         start, size = model.observe(actual)
         width >>= model.bits
         low += width * start
         width *= size
-        words[step], is_due[step] = low >> _FLOOR_BITS, width < _FLOOR
-        due = np.flatnonzero(is_due[step])
-        low[due] = (low[due] & _FLOOR - 1) << _WORD_BITS
+        (due,) = (width < _FLOOR).nonzero()
+        owners.append(due)
+        words.append(low[due] >> _FLOOR_BITS)
+        low[due] = (low[due] & (_FLOOR - 1)) << _WORD_BITS
         width[due] <<= _WORD_BITS
-    words[steps], words[steps + 1] = low >> _FLOOR_BITS, (low & _FLOOR - 1) << _WORD_BITS - _FLOOR_BITS
-    stream = words.T[is_due.T]
+    words += [low >> _FLOOR_BITS, (low & (_FLOOR - 1)) << (_WORD_BITS - _FLOOR_BITS)]
+    owners = np.concatenate([*owners, np.arange(lanes), np.arange(lanes)]).astype(np.min_scalar_type(lanes))
+    stream = np.concatenate(words)[np.argsort(owners, kind="stable")]
     # A word may have overflowed into the one before it. A lane's first word cannot, so lanes stay apart.
     while len(carries := np.flatnonzero(stream > _WORD_MASK)):
         stream[carries] &= _WORD_MASK
         stream[carries - 1] += 1
-    tables = zlib.compress(alphabet.astype("<u4").tobytes()), zlib.compress(is_due.sum(axis=0).astype("<u2").tobytes())
+    tables = zlib.compress(alphabet.astype("<u4")), zlib.compress(np.bincount(owners).astype("<u2"))
     return b"".join([struct.pack(_HEADER, len(ids), *map(len, tables)), *tables, stream.astype("<u4").tobytes()])
 
 
@@ -63,7 +65,7 @@ def decompress_ids(coded: bytes) -> np.ndarray:
     alphabet = np.frombuffer(zlib.decompress(coded[alphabet_at:lengths_at]), "<u4")
     places = offsets_of(np.frombuffer(zlib.decompress(coded[lengths_at:stream_at]), "<u2"))[:-1]
     stream = np.frombuffer(coded[stream_at:], "<u4").astype(np.int64)
-    windows = stream[:-1] << _FLOOR_BITS | stream[1:] >> _WORD_BITS - _FLOOR_BITS
+    windows = (stream[:-1] << _FLOOR_BITS) | (stream[1:] >> (_WORD_BITS - _FLOOR_BITS))
     lanes, steps = _shape(count)
     model, table = _Model(len(alphabet), lanes, steps), np.empty((steps, lanes), np.int32)
     code, width = windows[places], np.full(lanes, _FLOOR << _WORD_BITS)
@@ -74,9 +76,9 @@ def decompress_ids(coded: bytes) -> np.ndarray:
         start, size = model.observe(actual)
         code -= width * start
         width *= size
-        due = np.flatnonzero(width < _FLOOR)
+        (due,) = (width < _FLOOR).nonzero()
         places[due] += 1
-        code[due] = code[due] << _WORD_BITS | windows[places[due]] & _WORD_MASK
+        code[due] = (code[due] << _WORD_BITS) | (windows[places[due]] & _WORD_MASK)
         width[due] <<= _WORD_BITS
         table[step] = actual
     return alphabet.take(table.T.ravel()[:count])
@@ -123,9 +125,9 @@ class _Model:
         start = self._scale0 * self._starts[places]
         start += self._mass1 * (self._guess1 < actual) + self._mass2 * (self._guess2 < actual)
         entry = actual << _HIT_BITS
-        self._after_one[self._one] = entry | self._hits1 << 1 & _HIT_MASK | hit1
-        self._after_two[self._two] = entry | self._hits2 << 1 & _HIT_MASK | hit2
-        self._one, self._two = places, self._one * _PAIR_MULTIPLIER + places & len(self._after_two) - 1
+        self._after_one[self._one] = entry | ((self._hits1 << 1) & _HIT_MASK) | hit1
+        self._after_two[self._two] = entry | ((self._hits2 << 1) & _HIT_MASK) | hit2
+        self._one, self._two = places, (self._one * _PAIR_MULTIPLIER + places) & (len(self._after_two) - 1)
         self._recent.append(actual)
         self._step += 1
         is_early = self._step.bit_count() == 1
@@ -144,7 +146,7 @@ class _Model:
         self._sizes = (1 + counts * ((1 << self._total_bits) - len(counts)) // counts.sum()).astype(np.int32)
         self._starts = np.cumsum(self._sizes, dtype=np.int32) - self._sizes
         self._symbols = np.repeat(np.arange(len(counts), dtype=np.int32), self._sizes)
-        self._credits = self._credits // 2 + (1 << _WEIGHT_BITS - 3)
+        self._credits = self._credits // 2 + (1 << _WEIGHT_BITS) // 8
         weight1, weight2 = self._credits[1:] * ((1 << _WEIGHT_BITS) - 1) // self._credits.sum(axis=0)
         weight0 = (1 << _WEIGHT_BITS) - weight1 - weight2
         self._weights = np.array([weight0, weight1 << self._total_bits, weight2 << self._total_bits], np.int32)

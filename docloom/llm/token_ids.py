@@ -118,7 +118,8 @@ def library_encoder(settings: dict) -> TextEncoder | WordEncoder:
     def encode_letters(words: Sequence[str]) -> pa.ListArray:
         """A call costs more than a word, so many words share one and are told apart by their last tokens."""
         lines = (" ".join(words[first : first + _WORDS_PER_CALL]) for first in range(0, len(words), _WORDS_PER_CALL))
-        ids = np.fromiter(chain(*(bare.encode(line, add_special_tokens=False).ids for line in lines)), ID_TYPE)
+        encodings = (bare.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
         bounds = np.flatnonzero(np.append(True, np.isin(ids, word_ends)))
         return pa.ListArray.from_arrays(bounds[offsets_of(list(map(bool, words)))].astype(np.int32), ids)
 
