@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from docloom.llm.columns import one_per_key, row_key, unused_name, whole_text, words
 from docloom.operators.components import component_roots, spanning_stars
+from docloom.operators.lookup import attach
 from docloom.session import materialize
 
 _POINTS_AT_ONCE = 512
@@ -38,7 +39,8 @@ def near_duplicate_groups(
     ``segment_bits`` never changes the result. Wider segments mean fewer cells to visit but fuller cells; with 2 bits,
     unrelated fingerprints meet about once in fifty billion pairs.
     """
-    members = _members(docs, shingle_words, max_distance, segment_bits)
+    rooted = _with_roots(docs, shingle_words, max_distance, segment_bits)
+    members = attach(rooted, rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root", "root")
     return members.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
@@ -52,11 +54,9 @@ def drop_near_duplicates(
     Between rows that share that id a hash of their content decides, so reruns agree. Texts without words are one group,
     repeated rows leave one, and an empty table stays empty. Other columns may have any name.
     """
-    members = _members(docs, shingle_words, max_distance, segment_bits)
-    key = unused_name(docs, "row_key")
-    leaders = members.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keepers = leaders.groupBy("root").agg(F.min("row_key").alias(key))
-    return one_per_key(docs, key, row_key()).join(keepers, key, "left_semi").drop(key)
+    rooted, key = _with_roots(docs, shingle_words, max_distance, segment_bits), unused_name(docs, "row_key")
+    keepers = rooted.groupBy("root").agg(F.min("row_key").alias(key)).select(key)
+    return one_per_key(docs, key, row_key()).join(keepers, key).drop(key)
 
 
 def near_links(fingerprints: DataFrame, max_distance: int = 2, segment_bits: int = 2) -> DataFrame:
@@ -122,17 +122,11 @@ def _verified_links(cells: np.ndarray, visitors: np.ndarray, max_distance: int)
     return spanning_stars(*np.hstack(found))
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int, segment_bits: int) -> DataFrame:
-    """The distinct rows with their component. Joins are between stored tables, so Spark can split a large group."""
+def _with_roots(docs: DataFrame, shingle_words: int, max_distance: int, segment_bits: int) -> DataFrame:
+    """The distinct rows with their ``root``, the one fingerprint that stands for their component."""
     signed = materialize(_fingerprints(docs, shingle_words))
-    distinct = materialize(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = component_roots(near_links(distinct, max_distance, segment_bits)).withColumnRenamed("node", "fingerprint")
-
-    def with_root(rows: DataFrame) -> DataFrame:
-        return rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-
-    names = materialize(with_root(distinct).groupBy("root").agg(F.min("first_id").alias("component_id")))
-    return with_root(signed).join(names, "root", "left")
+    roots = component_roots(near_links(signed, max_distance, segment_bits))
+    return attach(signed, roots, "fingerprint", "node").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
