@@ -24,8 +24,14 @@ def ordered_id() -> Column:
 
 
 def row_key(*others: str) -> Column:
-    """A key that tells apart rows which share an id, or have none, but differ in text or in the ``others``."""
-    return F.struct(ordered_id().alias("id"), F.xxhash64("doc_id", "text", F.lit(0), *others).alias("digest"))
+    """A key that sorts like the ids, and tells apart rows which share one but differ in text or in the ``others``."""
+    halves = ordered_id().bitwiseXOR(-LAST_ID - 1), F.xxhash64("doc_id", "text", F.lit(0), *others)
+    return F.concat(*map(hex_digits, halves))
+
+
+def hex_digits(bits: Column | str) -> Column:
+    """A 64-bit integer as 16 lower-case hex digits."""
+    return F.lower(F.lpad(F.hex(bits), 16, "0"))
 
 
 def one_per_key(docs: DataFrame, name: str, key: Column) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.columns import one_per_key, row_key, unused_name, whole_text, words
+from docloom.llm.columns import hex_digits, one_per_key, row_key, unused_name, whole_text, words
 from docloom.operators.components import component_roots, spanning_stars
 from docloom.operators.lookup import attach
 from docloom.session import materialize
@@ -42,7 +42,7 @@ def near_duplicate_groups(
     rooted = _with_roots(docs, shingle_words, max_distance, segment_bits)
     members = attach(rooted, rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root", "root")
     return members.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", hex_digits("fingerprint").alias("fingerprint"), "component_id"
     )
 
 
@@ -133,15 +133,15 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Each distinct row's fingerprint and number of copies. Copies vote together, which changes no majority."""
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
-    split = docs.select(row_key().alias("key"), "doc_id", words(_ascii_lower(whole_text())).alias("words"))
+    split = docs.select(row_key().alias("row_key"), "doc_id", words(_ascii_lower(whole_text())).alias("words"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
     shingle = F.concat_ws(" ", *(F.get("words", F.col("start") + place) for place in range(shingle_words)))
     hashes = split.withColumn("start", F.explode_outer(starts)).select(
-        "key.*", "doc_id", "start", F.when(F.size("words") > 0, F.xxhash64(shingle)).otherwise(0).alias("hash")
+        "row_key", "doc_id", "start", F.when(F.size("words") > 0, F.xxhash64(shingle)).otherwise(0).alias("hash")
     )
     # One sum counts two bits, in its lower and its upper half.
     votes = [F.expr(f"sum(shiftright(hash, {bit}) & {1 << 32 | 1}L)").alias(f"votes{bit}") for bit in range(32)]
-    counted = hashes.groupBy("id", "digest", "doc_id").agg(
+    counted = hashes.groupBy("row_key", "doc_id").agg(
         F.count("*").alias("shingles"), F.count_if(F.col("start") == 0).alias("copies"), *votes
     )
     bits = (
@@ -149,7 +149,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
         for bit in range(64)
     )
     fingerprint = F.expr(" | ".join(bits)).alias("fingerprint")
-    return counted.select(F.struct("id", "digest").alias("row_key"), "doc_id", "copies", fingerprint)
+    return counted.select("row_key", "doc_id", "copies", fingerprint)
 
 
 def _ascii_lower(text: Column) -> Column:
