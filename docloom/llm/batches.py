@@ -37,6 +37,7 @@ def with_computed(
             for part in slices(values, slice_bytes):
                 found = compute(values[part])
                 yield pa.StructArray.from_arrays([pa.array(found[f.name], f.type) for f in fields], fields=fields)
+                pa.default_memory_pool().release_unused()
 
     # Marked so that the optimizer does not repeat the call in a filter on one of its results.
     result = unused_name(rows, "computed")
