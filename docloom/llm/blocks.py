@@ -69,10 +69,11 @@ class Route:
     """How a block's probes are dealt to shards, by the upper half of a 64-bit hash of each."""
 
     def __init__(self, block: Block, hashes: np.ndarray, shard_count: int):
-        shards = ((hashes >> 32) % shard_count).astype(np.min_scalar_type(shard_count))
+        shards = (((hashes >> 32) * shard_count) >> 32).astype(np.min_scalar_type(shard_count))
         self._block = block.number
         self._order = np.argsort(shards, kind="stable")
-        self._shards, self._sizes = np.unique(shards[self._order], return_counts=True)
+        runs = pc.run_end_encode(shards[self._order])
+        self._shards, self._sizes = runs.values.to_numpy(), np.diff(runs.run_ends, prepend=0)
 
     def messages(self, **probes: np.ndarray) -> pa.Table:
         """One row for each shard that is asked, with its part of each array."""

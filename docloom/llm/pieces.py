@@ -11,6 +11,9 @@ from docloom.llm.batches import count_marked, flat_bytes, flat_lists, join_runs,
 
 # The multipliers of the SplitMix64 finalizer.
 _SCRAMBLERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
+# So many values stay in the processor's cache during a series of array operations.
+_CACHED_VALUES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -73,11 +76,21 @@ def without_words(texts: pa.Array, removed: np.ndarray) -> pa.Array:
 
 
 def hash_pairs(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The two halves of each string's 128-bit hash. A string that repeats is hashed once."""
-    encoded = strings.dictionary_encode()
-    digests = b"".join(map(xxhash.xxh3_128_digest, encoded.dictionary.cast(pa.binary()).to_numpy(False)))
-    halves, places = np.frombuffer(digests, "<u8").reshape(-1, 2), encoded.indices.to_numpy()
-    return halves[:, 0][places], halves[:, 1][places]
+    """The two halves of each string's 128-bit hash.
+
+    A string of under 16 bytes fits in 128 bits together with its length, and is only mixed, one to one.
+    """
+    data, offsets = flat_bytes(strings)
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    eight_bytes = np.ndarray(len(data) + 9, "<u8", np.pad(data, (0, 16)), strides=1)
+    high = eight_bytes[starts] & _BYTE_MASKS.take(lengths, mode="clip")
+    low = (eight_bytes[starts + 8] & _BYTE_MASKS.take(lengths - 8, mode="clip")) | (lengths.view(np.uint64) << 56)
+    long = np.flatnonzero(lengths >= 16)
+    digests = b"".join(map(xxhash.xxh3_128_digest, strings.take(long).cast(pa.binary()).to_numpy(False)))
+    high[long], low[long] = np.frombuffer(digests, "<u8").reshape(-1, 2).T
+    low ^= scrambled(high)
+    high ^= scrambled(low)
+    return high, low ^ scrambled(high)
 
 
 def scrambled(hashes: np.ndarray) -> np.ndarray:
@@ -92,21 +105,25 @@ def scrambled(hashes: np.ndarray) -> np.ndarray:
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` values from each position on, built by doubling the span."""
-    span = 1
-    while span < width:
-        step = min(span, width - span)
-        hashes = scrambled(hashes[:-step]) + hashes[step:] * np.uint64(2 * span + 1)
-        span += step
-    return scrambled(hashes)
+    found = np.empty(max(0, len(hashes) - width + 1), np.uint64)
+    for start in range(0, len(found), _CACHED_VALUES):
+        part, span = hashes[start : start + _CACHED_VALUES + width - 1], 1
+        while span < width:
+            step = min(span, width - span)
+            part = scrambled(part[:-step]) + part[step:] * np.uint64(2 * span + 1)
+            span += step
+        found[start : start + _CACHED_VALUES] = scrambled(part)
+    return found
 
 
 def group_numbers(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct rows of integer columns in order of appearance: each row's number, and each first row."""
-    numbers = _numbered(columns[0])
+    leaders = _first_equals(columns[0])
     for column in columns[1:]:
-        if not np.array_equal(column, column[_firsts(numbers)][numbers]):
-            numbers = _numbered(numbers.astype(np.int64) * len(column) + _numbered(column))
-    return numbers, _firsts(numbers)
+        if not np.array_equal(column, column[leaders]):
+            leaders = _first_equals(leaders.astype(np.int64) * len(column) + _first_equals(column))
+    is_first = leaders == np.arange(len(leaders), dtype=np.int32)
+    return np.cumsum(is_first, dtype=np.int32)[leaders] - 1, np.flatnonzero(is_first)
 
 
 def smallest_per_group(numbers: np.ndarray, firsts: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -115,9 +132,12 @@ def smallest_per_group(numbers: np.ndarray, firsts: np.ndarray, values: np.ndarr
     return smallest
 
 
-def _numbered(values: np.ndarray) -> np.ndarray:
-    return pa.array(values).dictionary_encode().indices.to_numpy()
-
-
-def _firsts(numbers: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
+def _first_equals(values: np.ndarray) -> np.ndarray:
+    """Where each value occurs first. All race for the slots of a hash table, and the losers try a new one."""
+    keys, bits = scrambled(values.astype(np.uint64, copy=False)), len(values).bit_length() + 1
+    slots, table = (keys >> (64 - bits)).view(np.int64), np.empty(1 << bits, np.int32)
+    table[slots[::-1]] = np.arange(len(keys) - 1, -1, -1, dtype=np.int32)
+    winners = table[slots]
+    if len(losers := np.flatnonzero(keys[winners] != keys)):
+        winners[losers] = losers[_first_equals(keys[losers])]
+    return winners
