@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.columns import hex_digits, one_per_key, row_key, unused_name, whole_text, words
+from docloom.llm.columns import hex_digits, one_per_key, row_key, shuffle_partitions, unused_name, whole_text, words
 from docloom.operators.components import component_roots, spanning_stars
 from docloom.operators.lookup import attach
 from docloom.session import materialize
@@ -79,7 +79,9 @@ def near_links(fingerprints: DataFrame, max_distance: int = 2, segment_bits: int
         for cells, visitors in _whole_cells(batches):
             yield pa.record_batch(list(_verified_links(cells, visitors, max_distance)), ["high", "low"])
 
-    visits = fingerprints.select("fingerprint").distinct().mapInArrow(visit, "cell bigint, fingerprint bigint")
+    # Spark would size these tasks by the few bytes of the points, not by their many visits.
+    points = fingerprints.select("fingerprint").distinct().repartition(shuffle_partitions(fingerprints.sparkSession))
+    visits = points.mapInArrow(visit, "cell bigint, fingerprint bigint")
     return visits.repartition("cell").sortWithinPartitions("cell", "fingerprint").mapInArrow(verify, _LINKS)
 
 
