@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docloom.llm import bpe, html_extraction, line_dedup, mixing, quality, simhash, substring_dedup, token_files
 from docloom.llm.columns import words
-from docloom.llm.tables import read_corpus_table, tokenizer_path
+from docloom.llm.tables import read_corpus_table, read_labels, tokenizer_path
 from docloom.session import materialize, output_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -50,7 +50,7 @@ def token_file_report(
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics and verdict, by a model trained on the labelled ones."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    model = quality.train_quality_model(docs, read_corpus_table(spark, data_dir, "labels"))
+    model = quality.train_quality_model(docs, read_labels(spark, data_dir))
     return quality.judge_quality(docs, model).drop("text")
 
 

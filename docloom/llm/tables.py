@@ -1,9 +1,13 @@
 """The tables of a training corpus and their declared schemas."""
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docloom.sources.files import Folder
+from docloom.sources.tables import small_table
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -11,12 +15,22 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+log = logging.getLogger(__name__)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``labels``; none, with a warning, for a corpus that nobody has labelled."""
+    if Folder(spark, data_dir).exists("labels.parquet"):
+        return read_corpus_table(spark, data_dir, "labels")
+    log.warning("%s has no labels, so only the fixed quality rules apply", data_dir)
+    return small_table(spark, [], SCHEMAS["labels"])
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names. Executors need no copy."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from docloom.llm import jobs, jobs_sql, quality
 from docloom.llm.boosting import fit_forest
-from docloom.llm.tables import SCHEMAS, read_corpus_table
-from docloom.sources.tables import small_table
+from docloom.llm.tables import read_corpus_table, read_labels
 from tests.llm.corpus import rows_of, sql_rows
 
 
@@ -26,8 +25,9 @@ def test_held_out_documents_are_judged_as_labelled(spark):
     assert kept_share[1] > 0.99 and kept_share[0] < 0.1
 
 
-def test_without_labels_only_the_base_rules_reject(spark, odd_docs):
-    model = quality.train_quality_model(odd_docs, small_table(spark, [], SCHEMAS["labels"]))
+def test_without_labels_only_the_base_rules_reject(spark, odd_docs, tmp_path, caplog):
+    model = quality.train_quality_model(odd_docs, read_labels(spark, str(tmp_path)))
+    assert "has no labels" in caplog.text
     assert set(rows_of(quality.judge_quality(odd_docs, model), "base_failed", "kept")) == {(True, False), (False, True)}
 
 
