@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.llm import bpe, jobs, line_dedup, mixing, quality, simhash
-from docloom.llm.tables import read_corpus_table, tokenizer_path
+from docloom.llm.tables import read_corpus_table, read_labels, tokenizer_path
 from docloom.session import materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -18,7 +18,7 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the base rules reject, or the trees that were trained on the corpus's labelled documents."""
-    corpus, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    corpus, labels = read_corpus_table(spark, sf_dir, "documents"), read_labels(spark, sf_dir)
     judged = quality.judge_quality(docs.select(DOCUMENT_COLUMNS), quality.train_quality_model(corpus, labels))
     return judged.where("kept").select(DOCUMENT_COLUMNS)
 
