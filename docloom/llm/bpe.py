@@ -19,6 +19,7 @@ from docloom.llm.bpe_prefixes import PrefixEncoder
 from docloom.llm.columns import whole_text
 from docloom.llm.pieces import Pieces
 from docloom.llm.token_ids import (
+    BYTE_LETTERS,
     ID_LISTS,
     TextEncoder,
     WordEncoder,
@@ -34,10 +35,6 @@ _SLICE_BYTES = 4 << 20
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
-# A byte-level vocabulary spells a visible byte as its Latin-1 letter, and the others as the letters from U+0100 on.
-_INVISIBLE_BYTES = [byte for byte in range(256) if byte <= ord(" ") or not chr(byte).isprintable()]
-_BYTE_LETTERS = {byte: chr(letter) for letter, byte in enumerate(_INVISIBLE_BYTES, 0x100)}
-
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``token_ids``, as little-endian unsigned 32-bit integers, and ``n_tokens``.
@@ -118,7 +115,7 @@ class Codec:
         return ids
 
     def _encode_letters(self, words: Sequence[str]) -> pa.ListArray:
-        pieces = " ".join(words).encode().decode("latin-1").translate(_BYTE_LETTERS).split(_BYTE_LETTERS[ord(" ")])
+        pieces = " ".join(words).encode().decode("latin-1").translate(BYTE_LETTERS).split(BYTE_LETTERS[ord(" ")])
         return pa.array(list(map(self._encode_piece, pieces)), ID_LISTS)
 
     def _encode_piece(self, piece: str) -> list[int]:

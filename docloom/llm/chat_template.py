@@ -2,13 +2,17 @@
 
 import json
 import re
-from array import array
+import string
 from collections.abc import Iterator, Sequence
-from itertools import filterfalse, groupby
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from docloom.llm.token_ids import read_tokenizer
+from docloom.llm.batches import flat_bytes, flat_lists, offsets_of, pack_runs
+from docloom.llm.pieces import Pieces
+from docloom.llm.token_ids import BYTE_LETTERS, ID_TYPE, WordCache, read_tokenizer
 
 LEARNED_ROLE = "assistant"
 
@@ -18,13 +22,19 @@ ROLE_START, ROLE_END, TURN_END = "[ROLE]", "[/ROLE]", "[/TURN]"
 CONTROLS = (*(mark for marks in TURN_MARKS.values() for mark in marks), ROLE_START, ROLE_END, TURN_END)
 
 _ANY_CONTROL = "|".join(map(re.escape, CONTROLS))
-_NEEDS_ESCAPE = re.compile(rf"(?={_ANY_CONTROL}).|\\")
+_NEEDS_ESCAPE = re.compile("|".join([r"\\", *(f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in CONTROLS)]))
 _ESCAPED = re.compile(r"\\(.)")
-_WORD_WITH_SPACE = re.compile(r"\s*+\S++(?:(?! )\s++\S*+)*+|\s++")
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-_REMEMBERED_WORDS = 500_000
+_BYTE_OF_LETTER = {ord(letter): byte for byte, letter in BYTE_LETTERS.items()}
 _ROLE_OPENED_BY = {opening: role for role, (opening, _) in TURN_MARKS.items()}
 
+# What a byte of UTF-8 says about its character. White space beyond ASCII starts with one of four bytes.
+_SPACE, _PERHAPS_SPACE, _LETTER, _SIGN, _BEYOND_ASCII = range(5)
+_KIND_OF_BYTE = np.repeat(np.uint8([_SIGN, _BEYOND_ASCII]), 128)
+_KIND_OF_BYTE[list(string.ascii_letters.encode())] = _LETTER
+_KIND_OF_BYTE[list(string.whitespace.encode())] = _SPACE
+_KIND_OF_BYTE[[0xC2, 0xE1, 0xE2, 0xE3]] = _PERHAPS_SPACE
+
 
 def escape(text: str) -> str:
     """Double each backslash, and break each control string with one after its first character."""
@@ -55,30 +65,59 @@ class ChatTokenizer:
             raise ValueError("chat formatting needs a byte-level tokenizer that leaves its text unchanged")
         first_free = 1 + max([*settings["model"]["vocab"].values(), *(t["id"] for t in settings["added_tokens"])])
         self.control_ids = {mark: number for number, mark in enumerate(CONTROLS, first_free)}
-        self._controls = dict(enumerate(CONTROLS, first_free))
         self._tokenizer = Tokenizer.from_str(json.dumps(settings | {"added_tokens": []}))
-        self._known: dict[str, bytes] = {}
+        names = {number: token for token, number in (*settings["model"]["vocab"].items(), *self.control_ids.items())}
+        letters = (names.get(number, "").translate(_BYTE_OF_LETTER) for number in range(max(names) + 1))
+        self._spellings = pa.array([token.encode("latin-1", "replace") for token in letters], pa.large_binary())
+        self._lengths = pc.binary_length(self._spellings).to_numpy()
+        self._known = WordCache(self._encode_pieces)
+
+    def encode_turns(self, turns: Sequence[tuple[str, str]]) -> list[np.ndarray]:
+        """The ids of each role and text. Those of a turn with its own marks are the text's with one on either side."""
+        roles, texts = [role for role, _ in turns], [text for _, text in turns]
+        others, control = list(set(roles) - TURN_MARKS.keys()), self.control_ids
+        encoded = self._encode([*others, *texts])
+        marks = {role: ([control[opening]], [control[closing]]) for role, (opening, closing) in TURN_MARKS.items()}
+        for role, ids in zip(others, encoded):
+            marks[role] = [control[ROLE_START], *ids, control[ROLE_END]], [control[TURN_END]]
+        return [
+            np.concatenate([head, ids, tail], dtype=np.int32)
+            for (head, tail), ids in zip(map(marks.get, roles), encoded[len(others) :])
+        ]
 
     def encode_turn(self, role: str, text: str) -> list[int]:
-        """The ids of one turn. Those of a turn with its own marks are the text's with one id on either side."""
-        if role in TURN_MARKS:
-            opening, closing = TURN_MARKS[role]
-            return [self.control_ids[opening], *self._encode(text), self.control_ids[closing]]
-        head = [self.control_ids[ROLE_START], *self._encode(role), self.control_ids[ROLE_END]]
-        return [*head, *self._encode(text), self.control_ids[TURN_END]]
-
-    def decode(self, ids: Sequence[int]) -> str:
+        return self.encode_turns([(role, text)])[0].tolist()
+
+    def decode(self, ids: Sequence[int] | np.ndarray) -> str:
         """The formatted text, still escaped."""
-        return "".join(
-            "".join(map(self._controls.get, run)) if is_control else self._tokenizer.decode(list(run))
-            for is_control, run in groupby(ids, self._controls.__contains__)
-        )
-
-    def _encode(self, text: str) -> list[int]:
-        """No token reaches from a word into the space after it, so words are encoded alone and remembered."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = _WORD_WITH_SPACE.findall(escape(text))
-        for word in filterfalse(self._known.__contains__, words):
-            self._known[word] = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        return array("I", b"".join(map(self._known.get, words))).tolist()
+        return flat_bytes(self._spellings.take(np.asarray(ids, np.int32)))[0].tobytes().decode(errors="replace")
+
+    def _encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        pieces = _cut_between_tokens(pa.array(map(escape, texts), pa.string()))
+        uses = pieces.items.dictionary_encode()
+        ids, offsets = flat_lists(self._known.ids_of(uses.dictionary).take(uses.indices))
+        return np.split(ids.to_numpy(), offsets[pieces.offsets[1:-1]])
+
+    def _encode_pieces(self, pieces: Sequence[str]) -> pa.ListArray:
+        """A call costs more than a piece, so all share one and are told apart by the bytes that their tokens spell."""
+        [encoding] = self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        spelled, bounds = offsets_of(self._lengths[ids]), offsets_of([len(piece.encode()) for piece in pieces])
+        if spelled[-1] != bounds[-1]:
+            raise ValueError("chat formatting needs a byte-level tokenizer that has a token for every byte")
+        return pa.ListArray.from_arrays(np.searchsorted(spelled, bounds).astype(np.int32), ids)
+
+
+def _cut_between_tokens(texts: pa.Array) -> Pieces:
+    """Cut where the byte-level pattern always does: at the end of a run of letters, and before a word's last space.
+
+    Only ASCII letters and spaces are recognised. A missed cut costs time, since the tokenizer then makes it itself.
+    """
+    data, offsets = flat_bytes(texts)
+    kinds, is_cut = _KIND_OF_BYTE[data], np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (kinds[:-1] == _SPACE) & (kinds[1:] > _PERHAPS_SPACE)
+    is_cut[offsets - 1] = False
+    is_cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _SIGN)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return Pieces(pack_runs(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets))

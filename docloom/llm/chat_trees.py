@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from docloom.llm.batches import per_worker
+from docloom.llm.batches import flat_lists, join_runs, per_worker, slices
 from docloom.llm.chat_template import LEARNED_ROLE, ChatTokenizer, parse_turns, unescape
 from docloom.llm.columns import whole_text
 
@@ -24,7 +24,6 @@ TREES = """
     nodes array<struct<start: int, stop: int, parent: int, attends: array<struct<start: int, stop: int>>>>,
     conversations array<struct<conv_id: bigint, last_node: int>>"""
 _READ_BACK = "conv_id bigint, formatted string, turns array<struct<role: string, text: string>>, loss_text string"
-_ROWS_AT_ONCE = 256
 
 
 def format_chat_trees(
@@ -52,15 +51,12 @@ def format_chat_trees(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = _Tree()
-        for row in _rows(batches):
-            said = [(turn["role"], turn["text"]) for turn in row["turns"]]
-            shared = tree.shared_with(said)
-            tokens = [node.tokens for node in shared] + [tokenizer().encode_turn(*new) for new in said[len(shared) :]]
-            growth = sum(map(len, tokens[len(shared) :]))
+        for conv_id, said, tokens in _encoded(batches, tokenizer()):
+            growth = sum(map(len, tokens[len(tree.shared_with(said)) :]))
             if tree.ends and (growth and tree.size + growth > max_tokens or len(tree.ends) >= max_conversations):
                 yield tree.to_batch(schema)
                 tree = _Tree()
-            tree.add(row["conv_id"], said, tokens)
+            tree.add(conv_id, said, tokens)
         if tree.ends:
             yield tree.to_batch(schema)
 
@@ -83,8 +79,8 @@ def read_chat_trees(trees: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def conversation(conv_id: int | None, node: dict, ids: np.ndarray, weights: np.ndarray) -> dict:
         seen = np.concatenate([np.arange(span["start"], span["stop"]) for span in [*node["attends"], node]])
-        formatted = tokenizer().decode(ids[seen].tolist())
-        loss_text = unescape(tokenizer().decode(ids[seen[weights[seen] > 0]].tolist()))
+        formatted = tokenizer().decode(ids[seen])
+        loss_text = unescape(tokenizer().decode(ids[seen[weights[seen] > 0]]))
         return dict(zip(schema.names, (conv_id, formatted, list(parse_turns(formatted)), loss_text)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +96,7 @@ def read_chat_trees(trees: DataFrame, tokenizer_file: str) -> DataFrame:
 @dataclass
 class _Node:
     turn: tuple[str, str]
-    tokens: list[int]
+    tokens: np.ndarray
     number: int
     start: int
     parent: int = -1
@@ -133,7 +129,7 @@ class _Tree:
         differences = (depth for depth, (node, turn) in enumerate(zip(self._path, turns)) if node.turn != turn)
         return self._path[: next(differences, len(turns))]
 
-    def add(self, conv_id: int | None, turns: list[tuple[str, str]], tokens: list[list[int]]) -> None:
+    def add(self, conv_id: int | None, turns: list[tuple[str, str]], tokens: list[np.ndarray]) -> None:
         self._path = self.shared_with(turns)
         for depth in range(len(self._path), len(turns)):
             node = _Node(turns[depth], tokens[depth], number=len(self._nodes), start=self.size)
@@ -157,7 +153,13 @@ class _Tree:
         return pa.record_batch([[ids], [positions], [weights], [nodes], [self.ends]], schema=schema)
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: ChatTokenizer) -> Iterator[tuple]:
+    """Each conversation's id, its turns and their tokens. The turns of some megabytes are encoded together."""
     for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+        turns, offsets = flat_lists(batch["turns"])
+        for part in slices(join_runs(turns.field("text"), offsets, "")):
+            chosen, bounds = flat_lists(batch["turns"][part])
+            said = list(zip(*(chosen.field(name).to_numpy(False) for name in ("role", "text"))))
+            tokens = tokenizer.encode_turns(said)
+            for conv_id, start, stop in zip(batch["conv_id"][part].to_pylist(), bounds, bounds[1:]):
+                yield conv_id, said[start:stop], tokens[start:stop]

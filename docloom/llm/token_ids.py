@@ -23,6 +23,10 @@ _CACHE_BYTES = 32 << 20
 _CALL_BYTES = 128 << 10
 _WORDS_PER_CALL = 128
 
+# A byte-level vocabulary spells a visible byte as its Latin-1 letter, and the others as the letters from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte <= ord(" ") or not chr(byte).isprintable()]
+BYTE_LETTERS = {byte: chr(letter) for letter, byte in enumerate(_INVISIBLE_BYTES, 0x100)}
+
 # The steps of a tokenizer that lower-cases its text and then keeps only runs of letters, digits and runs of signs.
 _WORD_NORMALIZERS = [
     {"type": "NFC"},
@@ -85,7 +89,7 @@ class WordEncoder:
     """
 
     def __init__(self, encode: Encoder, encode_letters: Encoder, cache_bytes: int = _CACHE_BYTES):
-        self._letters, self._others = _Cache(encode_letters, cache_bytes), _Cache(encode, cache_bytes)
+        self._letters, self._others = WordCache(encode_letters, cache_bytes), WordCache(encode, cache_bytes)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Pieces.words(texts.cast(pa.string()))
@@ -126,8 +130,10 @@ def library_encoder(settings: dict) -> TextEncoder | WordEncoder:
     return WordEncoder(encode, encode_letters)
 
 
-class _Cache:
-    def __init__(self, encode: Encoder, max_bytes: int):
+class WordCache:
+    """The ids of the words met so far, in bounded memory. Only new words go to ``encode``."""
+
+    def __init__(self, encode: Encoder, max_bytes: int = _CACHE_BYTES):
         self._encode, self._max_bytes = encode, max_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
 

@@ -94,6 +94,20 @@ def test_a_turn_has_the_ids_that_the_library_gives_its_text(byte_tokenizer):
     agree()
 
 
+def test_turns_encoded_together_do_not_affect_each_other(byte_tokenizer):
+    tokenizer, library = ChatTokenizer(byte_tokenizer), Tokenizer.from_file(byte_tokenizer)
+    parts = st.sampled_from([*"  \n\n\r\x0b\x1f\x85\u00a0\u1680\u2028\u3000,'7éж€語😀", "the", "ll"])
+
+    @settings(deadline=None, database=None, max_examples=1_000)
+    @given(st.lists(st.lists(parts).map("".join)))
+    def agree(texts):
+        encoded = [ids[1:-1] for ids in tokenizer.encode_turns([("user", text) for text in texts])]
+        assert [ids.tolist() for ids in encoded] == [library.encode(text).ids for text in texts]
+        assert list(map(tokenizer.decode, encoded)) == texts
+
+    agree()
+
+
 def test_a_lossy_tokenizer_is_refused(word_tokenizer):
     with pytest.raises(ValueError, match="byte-level"):
         ChatTokenizer(word_tokenizer)
