@@ -2,7 +2,8 @@
 
 Conversations are sorted by the hashes of their turns. That is the depth-first order of their prefix tree, so each
 only has to be compared with the one before it. The sort is by ranges, which spreads a very common opening, or many
-copies of one conversation, over as many tasks as it needs.
+copies of one conversation, over as many tasks as it needs. A conversation that opens like no other can share nothing,
+so it skips the sort and is packed where its turns were gathered.
 """
 
 from collections.abc import Iterator
@@ -10,7 +11,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -60,12 +61,14 @@ def format_chat_trees(
         if tree.ends:
             yield tree.to_batch(schema)
 
-    turn = F.struct(F.isnull("turn").alias("last"), "turn", "role", "text")
-    in_order = F.transform(F.sort_array(F.collect_list(turn)), lambda each: each.dropFields("last", "turn"))
-    rows = turns.select(F.col("conv_id").cast("bigint"), "turn", *(whole_text(c).alias(c) for c in ("role", "text")))
-    conversations = rows.groupBy("conv_id").agg(in_order.alias("turns"))
+    # A key that is never null lets both joins read one shuffle of the turns, which also serves to gather them.
+    key = F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("key")
+    rows = turns.select(key, "turn", *(whole_text(name).alias(name) for name in ("role", "text")))
+    loners = _with_own_opening(rows).hint("shuffle_hash")
+    alone, related = (_conversations(rows.join(loners, "key", how)) for how in ("semi", "anti"))
     order = F.transform("turns", lambda each: F.xxhash64(each["role"], each["text"])), F.col("conv_id")
-    return conversations.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, TREES)
+    merged = related.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, TREES)
+    return merged.union(alone.sortWithinPartitions("conv_id").mapInArrow(pack, TREES))
 
 
 def read_chat_trees(trees: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -93,6 +96,22 @@ def read_chat_trees(trees: DataFrame, tokenizer_file: str) -> DataFrame:
     return trees.select("token_ids", "loss_weights", "nodes", "conversations").mapInArrow(read, _READ_BACK)
 
 
+def _with_own_opening(rows: DataFrame) -> DataFrame:
+    """The ``key`` of each conversation that has one clear first turn, which opens no other. Only hashes move."""
+    in_order = Window.partitionBy("key").orderBy(F.asc_nulls_last("turn"))
+    hashed = rows.select("key", "turn", F.xxhash64("role", "text").alias("opening"))
+    firsts = hashed.withColumn("rank", F.rank().over(in_order)).where("rank = 1")
+    openings = firsts.withColumn("tied", F.count("*").over(in_order)).groupBy("opening")
+    counted = openings.agg(F.sum("tied").alias("claims"), F.min("key.conv_id").alias("conv_id"))
+    return counted.where("claims = 1").select(F.struct("conv_id").alias("key"))
+
+
+def _conversations(rows: DataFrame) -> DataFrame:
+    turn = F.struct(F.isnull("turn").alias("last"), "turn", "role", "text")
+    in_order = F.transform(F.sort_array(F.collect_list(turn)), lambda each: each.dropFields("last", "turn"))
+    return rows.groupBy("key").agg(in_order.alias("turns")).select("key.conv_id", "turns")
+
+
 @dataclass
 class _Node:
     turn: tuple[str, str]

@@ -53,9 +53,12 @@ def test_every_conversation_can_be_read_back(spark, corpus_dirs, byte_tokenizer,
 
 def test_shared_turns_are_emitted_once_with_their_positions_and_ancestors(spark, byte_tokenizer):
     tokenizer = ChatTokenizer(byte_tokenizer)
-    [tree] = format_chat_trees(turns_table(spark, BRANCHES), byte_tokenizer).collect()
+    lone, tree = format_chat_trees(turns_table(spark, BRANCHES), byte_tokenizer).sort(F.size("nodes")).collect()
     prefixes = {tuple(turns[: at + 1]) for turns in BRANCHES for at in range(len(turns))}
-    assert len(tree.token_ids) == sum(len(tokenizer.encode_turn(*prefix[-1])) for prefix in prefixes)
+    assert len(tree.token_ids + lone.token_ids) == sum(len(tokenizer.encode_turn(*prefix[-1])) for prefix in prefixes)
+    assert lone.conversations == [(4, 0)] and lone.token_ids == tokenizer.encode_turn(*BRANCHES[4][0])
+    assert lone.position_ids == list(range(len(lone.token_ids))) and not any(lone.loss_weights)
+    assert lone.nodes == [(0, len(lone.token_ids), -1, [])] and len(tree.conversations) == 4
     for conv_id, last_node in tree.conversations:
         node = tree.nodes[last_node]
         seen = [at for span in [*node.attends, node] for at in range(span.start, span.stop)]
@@ -69,6 +72,20 @@ def test_shared_turns_are_emitted_once_with_their_positions_and_ancestors(spark,
     assert learned | {".": 0} == {"Red": 3, "Green": 1, "Blue": 1, ".": 0}
 
 
+def test_conversations_merge_even_if_their_first_turns_tie_or_have_no_number(spark, byte_tokenizer):
+    rows = [(1, 0, "user", "a"), (1, 0, "user", "b"), (2, 5, "user", "a"), (None, None, "user", "a")]
+    [tree] = format_chat_trees(small_table(spark, rows, SCHEMAS["conversations"]), byte_tokenizer).collect()
+    assert len(tree.nodes) == 2 and dict(tree.conversations) == {1: 1, 2: 0, None: 0}
+
+
+def test_the_turns_are_gathered_by_one_shuffle(spark, tmp_path, byte_tokenizer):
+    turns_table(spark, BRANCHES).write.parquet(f"{tmp_path}/conversations.parquet")
+    trees = format_chat_trees(read_corpus_table(spark, str(tmp_path), "conversations"), byte_tokenizer)
+    trees.collect()
+    plan = trees._jdf.queryExecution().executedPlan().toString()
+    assert any("ReusedExchange" in line and "text#" in line for line in plan.splitlines())
+
+
 def test_a_common_opening_is_split_into_bounded_sequences(spark, byte_tokenizer):
     conversations = [[*OPENING, ("assistant", f"Colour {min(number, 100)}.")] for number in range(300)]
     trees = format_chat_trees(turns_table(spark, conversations), byte_tokenizer, max_tokens=100, max_conversations=50)
