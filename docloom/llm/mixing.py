@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.llm.columns import one_per_key, row_key, shuffle_partitions, unused_name, whole_text, with_offset, words
+from docloom.operators.lookup import attach, ordered_list
 from docloom.session import materialize
 from docloom.sources.tables import small_table
 
@@ -56,6 +57,26 @@ class Mix:
         chosen = one_per_key(docs, key, row_key("source")).join(materialize(taken), key)
         return chosen.withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(key, times)
 
+    def blocks(self, docs: DataFrame) -> DataFrame:
+        """The mix of ``docs`` as text: for each ``slot`` its ``source``, ``n_words``, ``doc_ids`` and ``texts``.
+
+        ``texts`` has the words that the block takes from each of its documents, joined by spaces. A document is split
+        into words once, however many blocks it fills. Other columns are ignored, and an empty mix has no block.
+        """
+        span = F.struct("slot", "position", "source", "doc_id", "first_word", "n_words")
+        spans = self.pieces.groupBy("row_key", "copy").agg(F.collect_list(span).alias("spans"))
+        texts = one_per_key(docs.select("doc_id", "text", "source"), "row_key", row_key("source"))
+        split = attach(spans, texts.select("row_key", "text"), "row_key", "row_key", "inner").select(
+            "spans", words(whole_text()).alias("words")
+        )
+        taken = F.slice("words", F.col("first_word").cast("int") + 1, F.col("n_words").cast("int"))
+        cut = split.select("words", F.inline("spans")).withColumn("text", F.array_join(taken, " "))
+        return cut.groupBy("slot", "source").agg(
+            F.sum("n_words").alias("n_words"),
+            ordered_list(F.col("doc_id"), "position").alias("doc_ids"),
+            ordered_list(F.col("text"), "position").alias("texts"),
+        )
+
 
 def mix_sources(
     docs: DataFrame,

@@ -1,7 +1,9 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from docloom.llm import jobs, mixing
 from docloom.sources.tables import small_table
@@ -84,3 +86,25 @@ def test_repeated_rows_are_not_multiplied(spark):
     docs = documents(spark, [(1, "a b", "copies")] * 7 + [(at, "c d", "others") for at in range(2, 5)])
     mixed = mixing.mix_sources(docs, {"copies": 1, "others": 1}).documents(docs)
     assert rows_of(mixed, "source") == {("copies",): 5, ("others",): 5}
+
+
+def test_blocks_hold_every_word_of_a_full_pass_in_order(spark, odd_docs):
+    docs = odd_docs.withColumns({"source": F.lit(None).cast("string"), "spans": F.lit(1)})
+    blocks = mixing.mix_sources(docs, {None: 1}, block_words=100).blocks(docs).sort("slot").collect()
+    assert [block.slot for block in blocks] == list(range(len(blocks)))
+    assert {block.n_words for block in blocks[:-1]} == {100}
+    found, expected = defaultdict(list), defaultdict(list)
+    for block in blocks:
+        assert sum(len(words_of(text)) for text in block.texts) == block.n_words
+        for doc_id, text in zip(block.doc_ids, block.texts, strict=True):
+            found[doc_id] += words_of(text)
+    for row in docs.collect():
+        expected[row.doc_id].append(words_of(row.text))
+    assert found.keys() <= expected.keys()
+    for doc_id, texts in expected.items():
+        assert found[doc_id] in (sum(order, []) for order in permutations(texts))
+
+
+def test_an_empty_mix_has_no_block(spark):
+    docs = documents(spark, [])
+    assert mixing.mix_sources(docs, jobs.cycling_weights).blocks(docs).isEmpty()
