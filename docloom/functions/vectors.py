@@ -23,20 +23,32 @@ def vector_text(vector: Column) -> Column:
 
 def verdict(vector: Column, dimensions: int = DIMENSIONS) -> Column:
     """``ok`` if cosine search can use the vector, else ``missing``, ``wrong_length``, ``bad_value`` or ``zero``."""
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    # Looking for a value that is absent gives null rather than false exactly when an element is null.
-    has_null = F.array_contains(vector, math.inf).isNull()
+    largest = _largest(vector)
     return (
         F.when(vector.isNull(), "missing")
         .when(F.size(vector) != dimensions, "wrong_length")
-        .when(has_null | ~(largest < math.inf), "bad_value")
+        .when(_has_null(vector) | ~(largest < math.inf), "bad_value")
         .when(largest == 0, "zero")
         .otherwise("ok")
     )
 
 
 def is_usable(vector: Column, dimensions: int = DIMENSIONS) -> Column:
-    return verdict(vector, dimensions) == "ok"
+    """Whether the ``verdict`` is ``ok``, in fewer passes: only a positive, finite number has a finite logarithm."""
+    has_direction = F.ln(_largest(vector)) < math.inf
+    return ((F.size(vector) == dimensions) & has_direction & ~_has_null(vector)).eqNullSafe(True)
+
+
+def _largest(vector: Column) -> Column:
+    return F.greatest(F.array_max(vector), -F.array_min(vector))
+
+
+def _has_null(vector: Column) -> Column:
+    """Looking for an absent value gives null rather than false exactly when an element is null.
+
+    The value is a float, or a vector of floats would first be copied into doubles.
+    """
+    return F.array_contains(vector, F.lit(math.inf).cast("float")).isNull()
 
 
 def norm(vector: Column) -> Column:
