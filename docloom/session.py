@@ -1,6 +1,7 @@
 """Sessions, the shared working folder, and the settings that the operators read."""
 
 import logging
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -31,13 +32,16 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Saves every Python task a TCP handshake. Only for local Linux sessions: elsewhere the socket's path may be too long.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 log = logging.getLogger(__name__)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs also run on any session that the caller makes."""
-    builder = SparkSession.builder.appName("docloom").config(map=SESSION_SETTINGS | (settings or {}))
+    local = LOCAL_SETTINGS if sys.platform == "linux" and (master or "").startswith("local[") else {}
+    builder = SparkSession.builder.appName("docloom").config(map=SESSION_SETTINGS | local | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
