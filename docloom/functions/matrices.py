@@ -1,8 +1,13 @@
 """Arrow vector columns as NumPy matrices and back, for the code that runs inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
+# How many vectors are expanded to double precision at a time: 1.5 MB at 384 dimensions.
+BLOCK_ROWS = 512
+
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1 in double precision. A row of zeros stays as it is."""
@@ -23,6 +28,13 @@ def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_rows(as_matrix(vectors))
 
 
+def unit_blocks(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, np.ndarray]]:
+    """``unit_matrix`` in consecutive blocks, each with the rows it stands for, so that only one is held at a time."""
+    for start in range(0, len(vectors), BLOCK_ROWS):
+        rows = slice(start, start + BLOCK_ROWS)
+        yield rows, unit_matrix(vectors[rows])
+
+
 def sums_by_label(labels: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct labels, and for each the sum of the matrix rows that have it."""
     order = np.argsort(labels, kind="stable")

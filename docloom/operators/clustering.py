@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.functions.matrices import sums_by_label, unit_matrix, unit_rows
+from docloom.functions.matrices import sums_by_label, unit_blocks, unit_matrix, unit_rows
 from docloom.operators.matrix_sums import sum_matrix
 
 # Training ends when moving the centres raises the mean similarity by less than this.
@@ -38,6 +38,15 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(part @ centres.T).round(9).argmax(axis=1) for part in parts])
 
 
+def place(vectors: pa.Array, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector, the index of its nearest centre and its similarity to that centre."""
+    cells, similarity = np.empty(len(vectors), np.int32), np.empty(len(vectors))
+    for rows, points in unit_blocks(vectors):
+        cells[rows] = nearest_centres(points, centres)
+        similarity[rows] = np.sum(points * centres[cells[rows]], axis=1)
+    return cells, similarity
+
+
 def _draw_seeds(vectors: DataFrame, centres: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` new directions, each as likely as it is far from the centres so far, like k-means++.
 
@@ -48,9 +57,9 @@ def _draw_seeds(vectors: DataFrame, centres: np.ndarray, count: int) -> np.ndarr
 
     def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points, distance = unit_matrix(batch["vector"]), np.ones(len(batch))
+            distance = np.ones(len(batch))
             if len(shared.value):
-                distance -= np.sum(points * shared.value[nearest_centres(points, shared.value)], axis=1)
+                distance -= place(batch["vector"], shared.value)[1]
             runners = np.flatnonzero(distance > _SAME_DIRECTION)
             times = batch["time"].to_numpy() / np.maximum(distance, _SAME_DIRECTION)
             runners = runners[np.argsort(times[runners])]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docloom.functions.matrices import unit_matrix
+from docloom.functions.matrices import unit_blocks, unit_matrix
 from docloom.functions.values import is_among
 from docloom.operators.ordered import best_scores
 from docloom.session import materialize
@@ -25,7 +25,6 @@ from docloom.session import materialize
 MAX_BROADCAST = 1024
 # The most items, and the most queries, that a tile is meant to hold.
 TILE_ROWS = 8192
-_QUERIES_PER_PRODUCT = 256
 
 
 def _pair_schema(items: DataFrame, queries: DataFrame) -> StructType:
@@ -34,18 +33,28 @@ def _pair_schema(items: DataFrame, queries: DataFrame) -> StructType:
 
 
 def _best_pairs(items: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` best of these items, with ties settled as in ``best_scores``."""
-    items, k = items.sort_by("item_id"), min(k, len(items))
-    best, scores = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
-    stored, asked = unit_matrix(items["vector"]), unit_matrix(queries["vector"])
-    for start in range(0, len(queries) if k else 0, _QUERIES_PER_PRODUCT):
-        rows = slice(start, start + _QUERIES_PER_PRODUCT)
-        similarity = asked[rows] @ stored.T
-        badness = np.arange(len(items)) - np.rint(similarity * 1e6) * len(items)
-        best[rows] = np.argpartition(badness, k - 1, axis=1)[:, :k]
-        scores[rows] = np.take_along_axis(similarity, best[rows], axis=1)
+    """Each query's ``k`` best of these items, with ties settled as in ``best_scores``.
+
+    One block of items at a time competes with the best so far. An item is known by its place in the order of the ids.
+    """
+    by_id, k = pc.sort_indices(items["item_id"]).to_numpy(), min(k, len(items))
+    places = np.argsort(by_id)
+    best, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
+    for block, stored in unit_blocks(items["vector"]):
+        for rows, asked in unit_blocks(queries["vector"]):
+            rivals = np.hstack([best[rows], np.broadcast_to(places[block], (len(asked), len(stored)))])
+            similarity = np.hstack([scores[rows], asked @ stored.T])
+            kept = np.argpartition(rivals - np.rint(similarity * 1e6) * len(items), k - 1, axis=1)[:, :k]
+            best[rows], scores[rows] = np.take_along_axis(rivals, kept, 1), np.take_along_axis(similarity, kept, 1)
     query_ids = queries["query_id"].take(np.repeat(np.arange(len(queries)), k))
-    return pa.table({"query_id": query_ids, "item_id": items["item_id"].take(best.ravel()), "score": scores.ravel()})
+    item_ids = items["item_id"].take(by_id[best.ravel()])
+    return pa.table({"query_id": query_ids, "item_id": item_ids, "score": scores.ravel()})
+
+
+def _rows_at(batch: pa.RecordBatch, rows: np.ndarray) -> pa.Table:
+    """These rising rows of a batch; without a copy if they lie together, as those of a stored cell do."""
+    is_run = rows[-1] - rows[0] < len(rows)
+    return pa.table(batch.slice(rows[0], len(rows)) if is_run else batch.take(rows))
 
 
 def exact_nearest(items: DataFrame, queries: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST) -> DataFrame:
@@ -73,7 +82,7 @@ def nearest_within_cells(items: DataFrame, queries: DataFrame, k: int, max_broad
         for part in parts:
             cell_ids = part["cell_id"].to_numpy()
             for cell in np.unique(cell_ids):
-                in_cell = pa.table(part.filter(cell_ids == cell))
+                in_cell = _rows_at(part, np.flatnonzero(cell_ids == cell))
                 yield from _best_pairs(in_cell, asked.take(rows_by_cell[cell]), k).to_batches()
 
     probed = items.where(is_among("cell_id", askers)).select("cell_id", "item_id", "vector")

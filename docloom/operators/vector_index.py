@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.functions.matrices import as_matrix, unit_matrix, vector_column
+from docloom.functions.matrices import BLOCK_ROWS, as_matrix, unit_blocks, unit_matrix, vector_column
 from docloom.functions.vectors import fingerprint
 from docloom.operators import clustering
 from docloom.operators.lookup import attach, ordered_list
@@ -64,11 +64,12 @@ class VectorIndex:
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             centres, sizes = shared.value
             for batch in batches:
-                cells = [
-                    order[: max(probes, np.searchsorted(np.cumsum(sizes[order]), k) + 1)].astype(np.int32)
-                    for order in _cell_orders(unit_matrix(batch["vector"]), centres)
-                ]
-                yield batch.append_column("cells", pa.array(cells, pa.list_(pa.int32())))
+                for rows, points in unit_blocks(batch["vector"]):
+                    cells = [
+                        order[: max(probes, np.searchsorted(np.cumsum(sizes[order]), k) + 1)].astype(np.int32)
+                        for order in _cell_orders(points, centres)
+                    ]
+                    yield batch[rows].append_column("cells", pa.array(cells, pa.list_(pa.int32())))
 
         asked = queries.select("query_id", "vector")
         return asked.mapInArrow(route, f"{asked.schema.toDDL()}, cells array<int>")
@@ -138,10 +139,10 @@ def _assigned(items: DataFrame, centres: np.ndarray) -> DataFrame:
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = unit_matrix(batch["vector"])
-            cells = clustering.nearest_centres(points, shared.value)
-            placed = batch.append_column("cell_id", pa.array(cells, pa.int32()))
-            yield placed.append_column("similarity", pa.array(np.sum(points * shared.value[cells], axis=1)))
+            cells, similarity = map(pa.array, clustering.place(batch["vector"], shared.value))
+            placed = batch.append_column("cell_id", cells).append_column("similarity", similarity)
+            # A batch is copied on its way back to Spark, so it goes in blocks too.
+            yield from pa.table(placed).to_batches(BLOCK_ROWS)
 
     stored = items.select("item_id", "vector")
     return stored.mapInArrow(assign, f"{stored.schema.toDDL()}, cell_id int, similarity double")
