@@ -85,3 +85,8 @@ def test_a_full_tile_is_scored_in_little_memory_and_ties_between_its_blocks_go_b
     assert np.array_equal(np.sort(item.reshape(-1, 20)), np.sort(expected))
     assert score == pytest.approx(scores[query, item], abs=1e-12)
     assert peak < BATCH_BYTES
+
+
+def test_an_indexed_search_never_copies_a_whole_batch(spark, full_batch, largest_task):
+    assert vector_search.vector_search_genre_filter(spark, full_batch).count() == 10 * REQUESTS
+    assert largest_task() < BATCH_BYTES
