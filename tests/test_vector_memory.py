@@ -10,7 +10,9 @@ import pytest
 from docloom.functions.matrices import unit_rows, vector_column
 from docloom.functions.vectors import DIMENSIONS
 from docloom.operators import nearest
+from docloom.operators.vector_index import VectorIndex
 from docloom.plans import vector_search
+from docloom.sources.store import Store
 from tests.support.tables import settings, write_tables
 
 # As many as Spark puts in one Arrow batch by default.
@@ -90,3 +92,14 @@ def test_a_full_tile_is_scored_in_little_memory_and_ties_between_its_blocks_go_b
 def test_an_indexed_search_never_copies_a_whole_batch(spark, full_batch, largest_task):
     assert vector_search.vector_search_genre_filter(spark, full_batch).count() == 10 * REQUESTS
     assert largest_task() < BATCH_BYTES
+
+
+def test_training_never_copies_a_whole_batch_and_places_every_block(spark, full_batch, out_dir, largest_task):
+    placed = vector_search.vector_index_train(spark, full_batch, index_dir=out_dir).toArrow()
+    numbers = [int(movie.removeprefix("m")) for movie in placed["movie_id"].to_pylist()]
+    centres = VectorIndex.load(Store(spark, out_dir).current(), vector_search.PLOT_INDEX).centres
+    similarity = unit_rows(clustered_vectors(MOVIES)[numbers]) @ centres.T
+    assert sorted(numbers) == list(range(MOVIES))
+    assert np.array_equal(placed["cell_id"].to_numpy(), similarity.argmax(axis=1))
+    assert placed["similarity"].to_numpy() == pytest.approx(similarity.max(axis=1), abs=1e-9)
+    assert largest_task() < BATCH_BYTES
