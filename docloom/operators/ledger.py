@@ -81,15 +81,17 @@ def settle_with_credits(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def claims(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every transfer with its ``claim``: the amount if nothing but a lack of funds can stop it, else null."""
-    return _screened(transfers, accounts).select("transfer_id", "created_at", "from_account", "to_account", "claim")
+    screened = _screened(transfers, accounts.hint("merge"))
+    return screened.select("transfer_id", "created_at", "from_account", "to_account", "claim")
 
 
 def settle_claims(due: DataFrame, balances: DataFrame) -> DataFrame:
     """Each ``account_id`` and ``balance`` after one batch of ``claims``, and what it was ``debited`` and ``credited``.
 
-    Those two are null for an account without a committed transfer.
+    Those two are null for an account without a committed transfer. Both joins are shuffled: left to itself, Spark
+    would collect and broadcast a row per account again for every batch.
     """
-    payers = balances.selectExpr("account_id", "balance AS from_balance")
+    payers = balances.selectExpr("account_id", "balance AS from_balance").hint("merge")
     with_funds = by_payer(due).transform(lambda rows: attach(rows, payers, "from_account", "account_id"))
     moved = (
         with_available(with_funds)
@@ -99,7 +101,7 @@ def settle_claims(due: DataFrame, balances: DataFrame) -> DataFrame:
         .agg(*(F.zeroifnull(F.sum(side)).cast(MONEY).alias(side) for side in ("debited", "credited")))
     )
     closing = F.col("balance") + F.zeroifnull(F.col("credited") - F.col("debited"))
-    posted = balances.select("account_id", "balance").join(moved, "account_id", "left")
+    posted = balances.select("account_id", "balance").join(moved.hint("merge"), "account_id", "left")
     return posted.withColumn("balance", closing.cast(MONEY))
 
 

@@ -114,6 +114,23 @@ def test_daily_settlement_continues_with_the_first_unsettled_day(spark, odd_dir,
     assert Store(spark, out_dir).read("late_transfers").isEmpty()
 
 
+def test_daily_settlement_sends_no_accounts_through_a_broadcast(spark, tmp_path, monkeypatch):
+    batch = [approved(1, "a", "b", 5), approved(2, "a", "b", 5), approved(3, "a", "b", 4)]
+    source = write_tables(tmp_path, accounts=accounts(a=9, b=0), transfers=batch)
+    frame, plans = type(spark.range(0)), []
+    write = frame.write.fget
+
+    def planned_write(rows):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows)
+
+    monkeypatch.setattr(frame, "write", property(planned_write))
+    assert_same_rows(transfers.transfer_daily_settlement(spark, source), run_daily(source))
+    assert any("Join" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_a_failure_keeps_the_earlier_days_and_a_late_transfer_is_set_aside(spark, tmp_path, out_dir, monkeypatch):
     def on(day, number):
         return approved(number, "a", "b", 1) | dict.fromkeys(["created_at", "decided_at"], NOON.replace(day=day))
