@@ -103,3 +103,12 @@ def test_training_never_copies_a_whole_batch_and_places_every_block(spark, full_
     assert np.array_equal(placed["cell_id"].to_numpy(), similarity.argmax(axis=1))
     assert placed["similarity"].to_numpy() == pytest.approx(similarity.max(axis=1), abs=1e-9)
     assert largest_task() < BATCH_BYTES
+
+
+def test_an_exact_search_never_copies_a_whole_batch_and_weighs_every_block(spark, full_batch, largest_task):
+    found = vector_search.vector_search_exact(spark, full_batch).orderBy("request_id", "rank").collect()
+    points = unit_rows(clustered_vectors(MOVIES))
+    ids = np.array([f"m{i}" for i in range(MOVIES)])
+    expected = [ids[np.lexsort([ids, -(points @ query).round(6)])[:10]] for query in points[:REQUESTS]]
+    assert [row.movie_id for row in found] == np.ravel(expected).tolist()
+    assert largest_task() < BATCH_BYTES
