@@ -18,7 +18,7 @@ from docloom.operators.matrix_sums import sum_matrix
 TOLERANCE = 0.002
 _SEED_DRAWS = 2
 _HEATS_PER_SEED = 4
-_ROWS_PER_PRODUCT = 1024
+_CENTRES_PER_PRODUCT = 128
 _SAME_DIRECTION = 1e-9
 
 
@@ -33,9 +33,17 @@ def learn_centres(vectors: DataFrame, cells: int, dimensions: int) -> np.ndarray
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The index of each point's most similar centre. Near ties go to the lower index, so copies always agree."""
-    parts = np.split(points, range(_ROWS_PER_PRODUCT, len(points), _ROWS_PER_PRODUCT))
-    return np.concatenate([(part @ centres.T).round(9).argmax(axis=1) for part in parts])
+    """The index of each point's most similar centre. Near ties go to the lower index, so copies always agree.
+
+    A larger table has more centres, so they compete a few at a time with the best so far.
+    """
+    nearest, highest = np.zeros(len(points), np.int64), np.full(len(points), -np.inf)
+    for start in range(0, len(centres), _CENTRES_PER_PRODUCT):
+        similarity = (points @ centres[start : start + _CENTRES_PER_PRODUCT].T).round(9)
+        best = similarity.max(axis=1)
+        nearest = np.where(best > highest, start + similarity.argmax(axis=1), nearest)
+        highest = np.maximum(highest, best)
+    return nearest
 
 
 def place(vectors: pa.Array, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

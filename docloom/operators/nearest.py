@@ -25,6 +25,8 @@ from docloom.session import materialize
 MAX_BROADCAST = 1024
 # The most items, and the most queries, that a tile is meant to hold.
 TILE_ROWS = 8192
+# Scores that are further apart than this cannot be equal to six decimals.
+_TIE_MARGIN = 2e-6
 
 
 def _pair_schema(items: DataFrame, queries: DataFrame) -> StructType:
@@ -67,6 +69,7 @@ def nearest_within_cells(items: DataFrame, queries: DataFrame, k: int, max_broad
     """Each query's ``k`` nearest among the items whose ``cell_id`` is in its array ``cells``.
 
     A small batch of queries is sent to the items, which are read once and not shuffled. A larger one goes in tiles.
+    A task remembers each query's ``k`` highest scores, and passes on no pair that all of those beat.
     """
     batch = queries.select("query_id", "vector", "cells").limit(max_broadcast + 1).toArrow()
     if len(batch) > max_broadcast:
@@ -79,11 +82,16 @@ def nearest_within_cells(items: DataFrame, queries: DataFrame, k: int, max_broad
 
     def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked, rows_by_cell = shared.value
+        highest = np.full((len(asked), k), -np.inf)
         for part in parts:
             cell_ids = part["cell_id"].to_numpy()
             for cell in np.unique(cell_ids):
-                in_cell = _rows_at(part, np.flatnonzero(cell_ids == cell))
-                yield from _best_pairs(in_cell, asked.take(rows_by_cell[cell]), k).to_batches()
+                in_cell, rows = _rows_at(part, np.flatnonzero(cell_ids == cell)), rows_by_cell[cell]
+                found = _best_pairs(in_cell, asked.take(rows), k)
+                scores = found["score"].to_numpy().reshape(len(rows), -1)
+                highest[rows] = np.sort(np.hstack([highest[rows], scores]))[:, scores.shape[1] :]
+                to_beat = highest[rows].min(axis=1, keepdims=True, initial=np.inf) - _TIE_MARGIN
+                yield from found.filter((scores >= to_beat).ravel()).to_batches()
 
     probed = items.where(is_among("cell_id", askers)).select("cell_id", "item_id", "vector")
     pairs = probed.mapInArrow(scan, _pair_schema(items, queries))

@@ -16,7 +16,7 @@ from docloom.operators import clustering
 from docloom.operators.lookup import attach, ordered_list
 from docloom.operators.nearest import exact_nearest, nearest_in_tiles, nearest_within_cells
 from docloom.operators.ordered import draw, top_per_group
-from docloom.session import materialize, side_by_side
+from docloom.session import materialize, side_by_side, vector_batches
 from docloom.sources.store import Draft, Store, Version
 
 # The centres are sent to every task, so more cells than this are refused. By default they hold 68 billion vectors.
@@ -53,7 +53,9 @@ class VectorIndex:
 
         New vectors are harder to place than stored ones, so the default is at least the root of the number of cells.
         """
-        routed = materialize(self.with_cells(queries, k, probes or max(self.probes, math.isqrt(len(self.centres)))))
+        probes = probes or max(self.probes, math.isqrt(len(self.centres)))
+        with vector_batches(queries.sparkSession):
+            routed = materialize(self.with_cells(queries, k, probes))
         probed = self.version.read(f"{self.name}.vectors", near=routed.select(F.explode("cells").alias("cell_id")))
         return nearest_within_cells(probed, routed, k)
 

@@ -24,7 +24,7 @@ from docloom.operators.vector_index import VectorIndex, build_vector_index, near
 from docloom.operators.word_model import embed_with_words, learn_word_vectors, words_in
 from docloom.plans.embeddings import PROMPT_KINDS
 from docloom.plans.text_search import movie_index
-from docloom.session import materialize, side_by_side
+from docloom.session import materialize, side_by_side, vector_batches
 from docloom.sources.store import Draft, Store, Version
 from docloom.sources.tables import read_table, small_table, stream_table, table_stamp
 from docloom.streaming.runner import wait_for
@@ -54,7 +54,9 @@ def _queries(spark: SparkSession, data_dir: str, kind: str = "vector") -> DataFr
 
 def _with_movies(found: DataFrame, data_dir: str) -> DataFrame:
     """Matches with the columns of their movie. Only the few winners are joined with the wide rows."""
-    joined = attach(materialize(found), read_table(found.sparkSession, data_dir, "movies"), "item_id", "_id", "inner")
+    with vector_batches(found.sparkSession):
+        winners = materialize(found)
+    joined = attach(winners, read_table(found.sparkSession, data_dir, "movies"), "item_id", "_id", "inner")
     return joined.withColumnsRenamed({"query_id": "request_id", "item_id": "movie_id"})
 
 

@@ -17,6 +17,8 @@ TASK_ROWS = "spark.docloom.taskRows"
 DEFAULT_TASK_ROWS = 200_000
 BUCKETS = "spark.docloom.buckets"
 MAX_CONCURRENT_JOBS = 8
+ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+VECTOR_BATCH_ROWS = 1024
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -94,6 +96,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def vector_batches(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, the session hands Python at most ``VECTOR_BATCH_ROWS`` rows at a time.
+
+    A worker holds one batch while it reads the next, and at Spark's default each is 15 MB at 384 dimensions. Only the
+    block that lowered the setting puts it back, so blocks may nest or overlap.
+    """
+    before = spark.conf.get(ARROW_BATCH_ROWS)
+    if 0 < int(before) <= VECTOR_BATCH_ROWS:
+        yield
+        return
+    spark.conf.set(ARROW_BATCH_ROWS, VECTOR_BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_BATCH_ROWS, before)
+
+
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run an action that starts Spark jobs for each item concurrently, so that small jobs share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -9,7 +9,7 @@ import pytest
 
 from docloom.functions.matrices import unit_rows, vector_column
 from docloom.functions.vectors import DIMENSIONS
-from docloom.operators import nearest
+from docloom.operators import clustering, nearest
 from docloom.operators.vector_index import VectorIndex
 from docloom.plans import vector_search
 from docloom.sources.store import Store
@@ -19,6 +19,7 @@ from tests.support.tables import settings, write_tables
 MOVIES = 10_000
 REQUESTS = 20
 BATCH_BYTES = MOVIES * DIMENSIONS * 4
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def clustered_vectors(count):
@@ -64,6 +65,23 @@ def largest_task(spark, tmp_path, monkeypatch):
     return lambda: max(int(file.stem) for file in tmp_path.glob("*.peak"))
 
 
+@pytest.fixture
+def largest_input(spark, tmp_path, monkeypatch):
+    """Tells the bytes of the largest batch that a ``mapInArrow`` task was handed."""
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def noted(batch):
+        (tmp_path / f"{batch.nbytes}.input").touch()
+        return batch
+
+    def traced(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(noted, batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", traced)
+    return lambda: max(int(file.stem) for file in tmp_path.glob("*.input"))
+
+
 def test_similar_movies_never_copies_a_whole_batch(spark, full_batch, largest_task):
     with settings(spark, {"spark.sql.shuffle.partitions": 1}):
         assert vector_search.similar_movies(spark, full_batch).count() == 5 * MOVIES
@@ -112,3 +130,36 @@ def test_an_exact_search_never_copies_a_whole_batch_and_weighs_every_block(spark
     expected = [ids[np.lexsort([ids, -(points @ query).round(6)])[:10]] for query in points[:REQUESTS]]
     assert [row.movie_id for row in found] == np.ravel(expected).tolist()
     assert largest_task() < BATCH_BYTES
+
+
+def test_a_search_is_handed_small_batches_and_leaves_the_session_as_it_was(spark, full_batch, out_dir, request):
+    before = spark.conf.get(BATCH_ROWS)
+    vector_search.vector_index_train(spark, full_batch, cells=1, probes=1, index_dir=out_dir)
+    largest_input = request.getfixturevalue("largest_input")
+    assert vector_search.vector_search_genre_filter(spark, full_batch, index_dir=out_dir).count() == 10 * REQUESTS
+    assert largest_input() < BATCH_BYTES / 8
+    assert spark.conf.get(BATCH_ROWS) == before
+
+
+def test_many_centres_are_compared_in_little_memory_and_ties_go_to_the_first():
+    points = unit_rows(clustered_vectors(1000))
+    centres = np.tile(points, (5, 1))
+    tracemalloc.start()
+    try:
+        found, peak = clustering.nearest_centres(points, centres), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(found, np.arange(len(points)))
+    assert peak < 2 * points.nbytes
+
+
+def test_a_scan_drops_beaten_pairs_but_keeps_ties_from_later_batches(spark, monkeypatch):
+    # The first 20 tie to six decimals, and the last of those have the lowest scores and the winning ids.
+    rows = [(1000 - i, [1.0, i * 1e-5 if i < 20 else float(i)]) for i in range(200)]
+    items = spark.createDataFrame(rows, "item_id int, vector array<double>").coalesce(1)
+    queries = spark.createDataFrame([(1, [1.0, 0.0])], "query_id int, vector array<double>")
+    with settings(spark, {BATCH_ROWS: 10}):
+        found = nearest.exact_nearest(items, queries, 3).orderBy("rank").collect()
+        assert [row.item_id for row in found] == [981, 982, 983]
+        monkeypatch.setattr(nearest, "best_scores", lambda pairs, *_: pairs)
+        assert nearest.exact_nearest(items, queries, 3).count() == 6
