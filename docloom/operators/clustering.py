@@ -59,19 +59,22 @@ def _draw_seeds(vectors: DataFrame, centres: np.ndarray, count: int) -> np.ndarr
     """Up to ``count`` new directions, each as likely as it is far from the centres so far, like k-means++.
 
     The draw is a race with times from a hash of the vector, so reruns agree and copies count once. It is run in heats,
-    so that the number of finalists does not grow with the number of tasks.
+    so that the number of finalists does not grow with the number of tasks. A task passes on only the vectors that
+    beat its best time so far in their heat.
     """
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = np.full(_HEATS_PER_SEED * count, np.inf)
         for batch in batches:
-            distance = np.ones(len(batch))
+            distance, heat = np.ones(len(batch)), batch["heat"].to_numpy()
             if len(shared.value):
                 distance -= place(batch["vector"], shared.value)[1]
-            runners = np.flatnonzero(distance > _SAME_DIRECTION)
             times = batch["time"].to_numpy() / np.maximum(distance, _SAME_DIRECTION)
+            runners = np.flatnonzero((distance > _SAME_DIRECTION) & (times < records[heat]))
             runners = runners[np.argsort(times[runners])]
-            leaders = runners[np.sort(np.unique(batch["heat"].to_numpy()[runners], return_index=True)[1])[:count]]
+            leaders = runners[np.sort(np.unique(heat[runners], return_index=True)[1])[:count]]
+            records[heat[leaders]] = times[leaders]
             yield batch.set_column(1, "time", pa.array(times)).take(leaders)
 
     luck = F.xxhash64("vector")

@@ -95,13 +95,14 @@ def build_vector_index(draft: Draft, name: str, items: DataFrame, definition: Ma
         cells = math.isqrt(items.agg(F.approx_count_distinct(F.xxhash64("vector"))).first()[0]) + 1
     if not 1 <= cells <= MAX_CELLS:
         raise ValueError(f"an index has from 1 to {MAX_CELLS} cells, not {cells}")
-    centres = clustering.learn_centres(items, cells, settings["dimensions"])
-    vectors = draft.replace(f"{name}.vectors", _assigned(items, centres), bucket_by=["cell_id"])
-    steps = (
-        lambda: _store_centres(draft, name, centres, _cell_sizes(vectors, len(centres))),
-        lambda: settings["probes"] or _probes_needed(vectors, centres, settings),
-    )
-    sizes, probes = side_by_side(draft.spark, operator.call, steps)
+    with vector_batches(draft.spark):
+        centres = clustering.learn_centres(items, cells, settings["dimensions"])
+        vectors = draft.replace(f"{name}.vectors", _assigned(items, centres), bucket_by=["cell_id"])
+        steps = (
+            lambda: _store_centres(draft, name, centres, _cell_sizes(vectors, len(centres))),
+            lambda: settings["probes"] or _probes_needed(vectors, centres, settings),
+        )
+        sizes, probes = side_by_side(draft.spark, operator.call, steps)
     draft.notes.setdefault("indexes", {})[name] = {"kind": "vector", "similarity": "cosine", **definition}
     draft.notes.setdefault("probes", {})[name] = probes
     return VectorIndex(draft, name, centres, sizes, probes)

@@ -163,3 +163,18 @@ def test_a_scan_drops_beaten_pairs_but_keeps_ties_from_later_batches(spark, monk
         assert [row.item_id for row in found] == [981, 982, 983]
         monkeypatch.setattr(nearest, "best_scores", lambda pairs, *_: pairs)
         assert nearest.exact_nearest(items, queries, 3).count() == 6
+
+
+@pytest.mark.parametrize(("configured", "most_rows"), [(MOVIES, 1024), (0, 1024), (300, 300)])
+def test_training_is_handed_small_batches_on_any_session(spark, full_batch, largest_input, configured, most_rows):
+    with settings(spark, {BATCH_ROWS: configured}):
+        assert vector_search.vector_index_train(spark, full_batch).count() == MOVIES
+        assert spark.conf.get(BATCH_ROWS) == str(configured)
+    assert largest_input() < 1.1 * most_rows * DIMENSIONS * 4
+
+
+def test_the_centres_do_not_depend_on_the_size_of_the_batches(spark):
+    vectors = spark.createDataFrame(pa.table({"vector": vector_column(clustered_vectors(1000))})).coalesce(1)
+    at_once = clustering.learn_centres(vectors, 16, DIMENSIONS)
+    with settings(spark, {BATCH_ROWS: 7}):
+        assert clustering.learn_centres(vectors, 16, DIMENSIONS) == pytest.approx(at_once, abs=1e-6)
